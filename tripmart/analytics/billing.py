@@ -11,10 +11,13 @@ from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.intervals import chain_spans, slot_of, slot_spans
 from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.operators.running import exact_quantiles
+from tripmart.operators.salting import salt_of
 from tripmart.runtime import materialize
 from tripmart.schemas import AMOUNTS, ROUTE
 from tripmart.warehouse.staging import valid_trips
 
+_SALT = salt_of("trip_id")
+
 
 def total_amount_audit(raw: DataFrame) -> DataFrame:
     """Per vendor and payment type, how often and how far totals differ from their parts' sum."""
@@ -25,7 +28,7 @@ def total_amount_audit(raw: DataFrame) -> DataFrame:
         trips="count(*)",
         overbilled="count_if(gap > 0)",
         underbilled="count_if(gap < 0)",
-        net_gap=numbers.money_sum_or_zero("gap"),
+        net_gap=numbers.sum_or_zero("gap"),
         largest_gap="CAST(coalesce(max(abs(gap)), 0) AS DECIMAL(14,2))",
     )
 
@@ -43,13 +46,17 @@ def match_refunds(raw: DataFrame) -> DataFrame:
         .where("total_amount <> 0")
         .selectExpr("trip_id", "total_amount", f"struct({', '.join(same)}) AS ride")
     )
-    trips = derive(trips, digest="xxhash64(ride)", is_refund="total_amount < 0")
+    trips = derive(trips, digest="xxhash64(ride)", is_refund="total_amount < 0", salt=_SALT)
     refunded = materialize(trips.where("is_refund").select("digest").distinct())
     candidates = materialize(trips.join(refunded, "digest", "left_semi"))
     listed = number_rows(freeze_order(candidates, "digest", "ride", "is_refund", "trip_id"), "place")
 
-    counts = aggregate(candidates.groupBy("digest", "ride"), charges="count_if(NOT is_refund)")
-    refunds = listed.where("is_refund").join(counts, ["digest", "ride"])
+    lots = ["digest", "ride", "salt"]
+    counts = derive(
+        aggregate(candidates.groupBy(*lots), charges="count_if(NOT is_refund)"),
+        charges="sum(charges) OVER (PARTITION BY digest, ride)",
+    )
+    refunds = listed.where("is_refund").join(counts, lots)
     charges = listed.where("NOT is_refund").selectExpr("place", "trip_id AS charge_trip_id")
     return (
         derive(refunds, place="place - charges")
@@ -90,21 +97,23 @@ def near_duplicate_trips(raw: DataFrame, max_drift: int = 60) -> DataFrame:
     a run without a larger gap, so no pairs are formed.
     """
     ride = ["total_amount", "trip_distance", *ROUTE, "vendorid"]
-    trips = valid_trips(raw, "total_amount", "trip_distance")
+    trips = derive(valid_trips(raw, "total_amount", "trip_distance"), salt=_SALT)
     measures = {"trips": "count(*)", "lowest_id": "min(trip_id)"}
-    spans = slot_spans(trips, ride, "pickup_second", max_drift, measures)
+    spans = slot_spans(trips, [*ride, "salt"], "pickup_second", max_drift, measures)
 
     # Structs compare equal also where their fields are null.
     as_key = f"struct({', '.join(ride)}) AS ride"
     chain = f"(PARTITION BY {', '.join(ride)}, chain)"
     groups = chain_spans(spans, ride, max_drift).selectExpr(
         "slot",
+        "salt",
         as_key,
         f"min(lowest_id) OVER {chain} AS group_id",
         f"sum(trips) OVER {chain} AS group_size",
     )
+    slot = slot_of("pickup_second", max_drift)
     return (
-        trips.selectExpr("trip_id", f"{slot_of('pickup_second', max_drift)} AS slot", as_key)
-        .join(materialize(groups.where("group_size > 1")), ["slot", "ride"])
+        trips.selectExpr("trip_id", f"{slot} AS slot", "salt", as_key)
+        .join(materialize(groups.where("group_size > 1")), ["slot", "salt", "ride"])
         .selectExpr("trip_id", "group_id", "group_size", "trip_id <> group_id AS is_surplus")
     )

@@ -61,9 +61,9 @@ def open_trips_by_hour(staged: DataFrame) -> DataFrame:
 
 def concurrent_trips_at_pickup(raw: DataFrame) -> DataFrame:
     """For each trip, the others from its zone that were under way at its pickup or overlap it."""
-    times = ("pickup_second", "dropoff_second")
-    trips = valid_trips(raw).dropna(subset="pulocationid").select("trip_id", "pulocationid", *times)
-    return count_overlaps(trips, ["pulocationid"], *times).selectExpr(
+    trips = valid_trips(raw).dropna(subset="pulocationid")
+    loads = count_overlaps(trips, "trip_id", ["pulocationid"], "pickup_second", "dropoff_second")
+    return loads.selectExpr(
         "trip_id",
         "pulocationid",
         "open_at_start AS open_at_pickup",
@@ -76,7 +76,5 @@ def next_pickup_wait(raw: DataFrame, max_wait: int = 3600) -> DataFrame:
     trips = valid_trips(raw)
     dropoffs = trips.selectExpr("trip_id", "vendorid", "dolocationid zone", "dropoff_second second")
     pickups = trips.selectExpr("trip_id", "vendorid", "pulocationid zone", "pickup_second second")
-    waits = join_next_event(dropoffs, pickups, ["zone", "vendorid"], "second", "trip_id", max_wait)
-    return waits.selectExpr(
-        "trip_id", "next_value AS next_trip_id", "next_time - second AS wait_seconds"
-    )
+    waits = join_next_event(dropoffs, pickups, "trip_id", ["zone", "vendorid"], "second", max_wait)
+    return waits.selectExpr("trip_id", "next_id next_trip_id", "next_time - second AS wait_seconds")

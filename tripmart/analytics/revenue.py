@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tripmart.functions import clock, labels, numbers
-from tripmart.functions.numbers import MONEY_SUM, money_sum, money_sum_or_zero
+from tripmart.functions.numbers import MONEY_SUM, sum_of, sum_of_sums, sum_or_zero
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.ranking import top_per_group
 from tripmart.operators.series import fill_series
@@ -26,15 +26,15 @@ def revenue_cube(staged: DataFrame) -> DataFrame:
     days = aggregate(
         derive(staged, borough="pu_borough").groupBy("pickup_date_key", *axes),
         trips="count(*)",
-        revenue=money_sum("total_amount"),
-        tips=money_sum("tip_amount"),
+        revenue=sum_of("total_amount"),
+        tips=sum_of("tip_amount"),
     )
     months = derive(days, pickup_month=clock.month_label(clock.date_of_key("pickup_date_key")))
     return aggregate(
         months.cube("pickup_month", *axes),
         trips="sum(trips)",
-        revenue=money_sum("revenue"),
-        tips=money_sum("tips"),
+        revenue=sum_of_sums("revenue"),
+        tips=sum_of_sums("tips"),
         active_days="count(DISTINCT pickup_date_key)",
     )
 
@@ -58,7 +58,7 @@ def daily_fact_rollup(daily: DataFrame) -> DataFrame:
         derive(days, **levels).rollup(*levels),
         active_days="count(*)",
         trips="sum(trips)",
-        revenue=money_sum("revenue"),
+        revenue=sum_of_sums("revenue"),
         avg_open_morning="avg(open_morning)",
         avg_open_night="avg(open_night)",
         highest_cell_peak="max(peak)",
@@ -70,7 +70,7 @@ def drill_through_all_cells(staged: DataFrame, k: int = 50) -> DataFrame:
     group = ["pickup_date_key", *PICKUP_LABELS]
     trips = staged.select("trip_id", *group, "total_amount")
     totals = aggregate(
-        trips.groupBy(*group), group_trips="count(*)", group_revenue=money_sum("total_amount")
+        trips.groupBy(*group), group_trips="count(*)", group_revenue=sum_of("total_amount")
     )
     return (
         top_per_group(trips, group, "total_amount DESC, trip_id", k)
@@ -96,8 +96,8 @@ def tip_profile(raw: DataFrame) -> DataFrame:
         derive(tippable, **groups).groupBy(*groups),
         trips="count(*)",
         tipped_trips="count_if(tip_amount > 0)",
-        tips=money_sum("tip_amount"),
-        net_amount=money_sum("total_amount - tip_amount"),
+        tips=sum_of("tip_amount"),
+        net_amount=sum_of("total_amount - tip_amount"),
     )
     return derive(profile, tip_rate="DOUBLE(tips) / DOUBLE(net_amount)")
 
@@ -108,8 +108,8 @@ def surcharge_breakdown(raw: DataFrame) -> DataFrame:
         f"""named_struct(
             'component', '{name}',
             'charged_trips', count_if({name} > 0),
-            'collected', {money_sum_or_zero(f'IF({name} > 0, {name}, NULL)')},
-            'refunded', {money_sum_or_zero(f'IF({name} < 0, -{name}, NULL)')}
+            'collected', {sum_or_zero(f'IF({name} > 0, {name}, NULL)')},
+            'refunded', {sum_or_zero(f'IF({name} < 0, -{name}, NULL)')}
         )"""
         for name in SURCHARGES
     )
@@ -131,7 +131,7 @@ def zone_revenue_trend(raw: DataFrame, period: Period) -> DataFrame:
             "pulocationid", "midnight"
         ),
         trips="count(*)",
-        revenue=money_sum("total_amount"),
+        revenue=sum_of("total_amount"),
     )
     series = fill_series(days, ["pulocationid"], "midnight", period.every(clock.DAY))
     in_order = "PARTITION BY pulocationid ORDER BY midnight"
@@ -160,7 +160,7 @@ def year_over_year_change(staged: DataFrame, year: int) -> DataFrame:
         trips.groupBy("borough", "month"),
         trips="count_if(NOT is_prior)",
         prior_trips="count_if(is_prior)",
-        revenue=money_sum("IF(is_prior, NULL, total_amount)"),
-        prior_revenue=money_sum("IF(is_prior, total_amount, NULL)"),
+        revenue=sum_of("IF(is_prior, NULL, total_amount)"),
+        prior_revenue=sum_of("IF(is_prior, total_amount, NULL)"),
     )
     return derive(months, pct_change=numbers.percent("revenue - prior_revenue", "prior_revenue"))

@@ -27,7 +27,7 @@ def route_matrix(raw: DataFrame) -> DataFrame:
     routes = aggregate(
         valid_trips(raw, "total_amount").dropna(subset=ROUTE).groupBy(*ROUTE),
         trips="count(*)",
-        revenue=numbers.money_sum("total_amount"),
+        revenue=numbers.sum_of("total_amount"),
         avg_seconds="avg(seconds)",
     )
     origin = "PARTITION BY pulocationid"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from tripmart.functions.sql import literal
@@ -68,16 +69,26 @@ def without_returns(text: str) -> str:
 
 def clean_label(text: str) -> str:
     """Drop carriage returns, default a missing label, then trim: a blank label ends empty."""
-    return f"trim(coalesce(nullif({without_returns(text)}, ''), '{UNKNOWN}'))"
+    label = without_returns(text)
+    return f"IF({label} <> '', trim({label}), '{UNKNOWN}')"
+
+
+def is_any_of(text: str, *words: str) -> str:
+    """Whether a text equals one of some words, ignoring case.
+
+    A pattern is used because the first ``lower`` or ``upper`` in a JVM spends seconds on tables.
+    """
+    pattern = rf"(?iu)\A(?:{'|'.join(map(re.escape, words))})\z"
+    return f"({text} RLIKE {literal(pattern)})"
 
 
 def is_yes(text: str) -> str:
-    words = ", ".join(map(literal, YES_WORDS))
-    return f"coalesce(upper(trim({without_returns(text)})) IN ({words}), false)"
+    spelled_yes = is_any_of(f"trim({without_returns(text)})", *YES_WORDS)
+    return f"IF({text} <> 'N', {spelled_yes}, false)"
 
 
 def is_airport_zone(zone_name: str, service_zone: str) -> str:
-    return f"(lower({service_zone}) = 'airports' OR contains(lower({zone_name}), 'airport'))"
+    return f"({is_any_of(service_zone, 'Airports')} OR {zone_name} RLIKE '(?i)airport')"
 
 
 def location_id(borough: str, zone_name: str, service_zone: str) -> str:

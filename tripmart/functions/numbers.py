@@ -43,10 +43,10 @@ def cut_to_integer(double: str) -> str:
 
 def parse_integer(number_text: str) -> str:
     """Number text cut toward zero; null if it does not fit 64 bits."""
-    return (
-        f"IF(abs(DOUBLE({number_text})) < 0.5D, 0L, "
-        f"try_cast(try_cast({number_text} AS DECIMAL(38,19)) AS BIGINT))"
-    )
+    exact = "try_cast(try_cast(text AS DECIMAL(38,19)) AS BIGINT)"
+    quick = "BIGINT(DOUBLE(text))"
+    is_safe = "abs(DOUBLE(text)) < IF(length(text) < 16, 1E15, 0.5D)"
+    return f"transform(array({number_text}), text -> IF({is_safe}, {quick}, {exact}))[0]"
 
 
 def unrounded(number: str) -> str:
@@ -67,7 +67,10 @@ def rounded(estimate: str, exact: str, kind: Decimals, size: str | None = None)
     is_clear = f"abs({units} - rint({units})) < 0.499D AND {size or f'abs({estimate})'} < {limit}"
     # Only through an interval does Spark scale an integer to a decimal without a BigDecimal.
     scaled = f"INTERVAL '{10**-kind.scale:f}' SECOND * BIGINT(rint({units}))"
-    return f"IF({is_clear}, CAST({scaled} AS {kind}), try_cast({exact} AS {kind}))"
+    # A lambda is not compiled, and keeps its projection out of whole-stage code generation. A
+    # dozen roundings fused with joins make a method that is too large for the JVM to optimize.
+    rare = f"transform(array({exact}), value -> try_cast(value AS {kind}))[0]"
+    return f"IF({is_clear}, CAST({scaled} AS {kind}), {rare})"
 
 
 def ratio(numerator: str, denominator: str, kind: Decimals) -> str:
@@ -81,19 +84,30 @@ def ratio(numerator: str, denominator: str, kind: Decimals) -> str:
     return f"try_cast({cut} * 1E-{digits}BD AS {kind})"
 
 
-def mean(column: str, kind: Decimals) -> str:
-    """The exact mean of a decimal column within a group, skipping nulls."""
-    return ratio(f"sum({column})", f"count({column})", kind)
-
-
 def percent(part: str, whole: str, kind: Decimals = PERCENT) -> str:
     return ratio(f"100BD * ({part})", whole, kind)
 
 
-def money_sum(amount: str) -> str:
-    """The sum of an amount within a group; null if there is nothing to add."""
-    return f"CAST(sum({amount}) AS {MONEY_SUM})"
+def sum_of(measure: str, kind: Decimals = MONEY_SUM) -> str:
+    """The exact sum of a trip measure that has the scale of ``kind``; null if there is none.
+
+    It adds integers, which is several times quicker than Spark's sum into a wide decimal. For
+    adding up such sums in turn, use ``sum_of_sums``.
+    """
+    units = f"BIGINT(rint(DOUBLE({measure}) * 1E{kind.scale}))"
+    return f"try_cast(sum({units}) * 1E-{kind.scale}BD AS {kind})"
+
+
+def sum_or_zero(amount: str) -> str:
+    return f"coalesce({sum_of(amount)}, 0)"
+
+
+def sum_of_sums(revenue: str) -> str:
+    return f"CAST(sum({revenue}) AS {MONEY_SUM})"
 
 
-def money_sum_or_zero(amount: str) -> str:
-    return f"CAST(coalesce(sum({amount}), 0) AS {MONEY_SUM})"
+def mean(measure: str, measure_kind: Decimals) -> str:
+    """The exact mean of a trip measure, to four more digits than it has, skipping nulls."""
+    precision, scale = measure_kind
+    total = sum_of(measure, Decimals(MONEY_SUM.precision, scale))
+    return ratio(total, f"count({measure})", Decimals(precision + 4, scale + 4))

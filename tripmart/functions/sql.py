@@ -33,7 +33,10 @@ def look_up(column: str, table: Mapping[Value, Value], default: Value = None) ->
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as a SQL expression over the existing ones."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    existing = rows.columns
+    kept = {"*": "*"} if columns.keys().isdisjoint(existing) else {c: f"`{c}`" for c in existing}
+    derived = {name: f"{sql} AS `{name}`" for name, sql in columns.items()}
+    return rows.selectExpr(*(kept | derived).values())
 
 
 def aggregate(groups: GroupedData | DataFrame, /, **columns: str) -> DataFrame:

@@ -1 +1,6 @@
-"""Models learned from trips. Each is saved, so that later files are scored without training."""
+"""Models learned from trips.
+
+``fares``, ``durations``, ``payments`` and ``anomalies`` score single trips, and share one shape:
+``train(raw, path)`` fits and saves a model, ``load(spark, path)`` brings it back, and
+``score(raw, model)`` applies it, so later files are scored without training.
+"""

@@ -7,7 +7,7 @@ the faulty trips cannot drag along as they would a mean and a variance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import numbers
 from tripmart.functions.sql import aggregate, derive, literal
@@ -36,7 +36,7 @@ _DECILE_RANGE = 2.563
 _LARGEST_NUMBER = "1E12"
 
 
-def fit_anomaly_model(store: TableStore, raw: DataFrame) -> None:
+def train(raw: DataFrame, path: str) -> Snapshot:
     """Learn the tariffs, the route norms and the usual range of each signal, and save them."""
     routes = aggregate(
         fares.billable_trips(raw).dropna(subset=ROUTE).groupBy(*ROUTE),
@@ -44,14 +44,19 @@ def fit_anomaly_model(store: TableStore, raw: DataFrame) -> None:
         usual_distance="avg(asinh(trip_distance))",
         usual_duration="avg(ln(seconds))",
     )
-    with store.update(start_empty=True) as draft:
+    with TableStore(raw.sparkSession, path).update(start_empty=True) as draft:
         draft.write(fares.TARIFFS, fares.fit_tariffs(raw))
         draft.write(ROUTE_NORMS, routes.where(f"route_trips >= {_MIN_ROUTE_TRIPS}"))
         deciles = {name: f"percentile_approx({name}, array(0.1, 0.5, 0.9), 500)" for name in SIGNALS}
         draft.properties["ranges"] = aggregate(_signals(raw, draft), **deciles).first().asDict()
+    return draft
 
 
-def score_anomalies(raw: DataFrame, model: Snapshot, threshold: float = 6.0) -> DataFrame:
+def load(spark: SparkSession, path: str) -> Snapshot:
+    return TableStore(spark, path).snapshot()
+
+
+def score(raw: DataFrame, model: Snapshot, threshold: float = 6.0) -> DataFrame:
     """Score every valid trip by its strongest signal, in robust standard deviations.
 
     ``main_signal`` names that signal. A refund is judged like the charge that it mirrors.

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import clock
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.models.training import HAS_PLAUSIBLE_DURATION
 from tripmart.runtime import materialize
 from tripmart.schemas import ROUTE
-from tripmart.sources.store import Table
+from tripmart.sources.store import Table, TableStore
 from tripmart.warehouse.staging import valid_trips
 
 DURATION_EFFECTS = Table("duration_effects", ("factor", "level"))
@@ -34,8 +34,8 @@ _OVERALL = "overall"
 _PRIOR_TRIPS = 1
 
 
-def fit_durations(raw: DataFrame) -> DataFrame:
-    """The ``effect`` of each ``level`` of each ``factor``. Trips are read once, into cells."""
+def train(raw: DataFrame, path: str) -> DataFrame:
+    """Fit and save the ``effect`` of each ``level`` of each ``factor``, reading the trips once."""
     cells = materialize(
         aggregate(
             _timed_trips(raw).groupBy(*ROUTE, "pickup_hour", "is_weekend"),
@@ -55,10 +55,15 @@ def fit_durations(raw: DataFrame) -> DataFrame:
         unexplained = f"sum(trips * (log_seconds - estimate)) / (sum(trips) + {_PRIOR_TRIPS})"
         effects.append(materialize(aggregate(levels.groupBy("factor", "level"), effect=unexplained)))
         cells = _add_effects(cells, effects[-1], [factor])
-    return reduce(DataFrame.union, effects)
+    model = reduce(DataFrame.union, effects)
+    return TableStore(raw.sparkSession, path).save(DURATION_EFFECTS, model)
 
 
-def score_durations(raw: DataFrame, effects: DataFrame) -> DataFrame:
+def load(spark: SparkSession, path: str) -> DataFrame:
+    return TableStore(spark, path).read(DURATION_EFFECTS)
+
+
+def score(raw: DataFrame, effects: DataFrame) -> DataFrame:
     """The true and the predicted seconds of each plausible trip; null if nothing was learned."""
     overall = effects.where(f"factor = '{_OVERALL}'").first().effect
     trips = derive(_timed_trips(raw), estimate=f"DOUBLE({literal(overall)})")

@@ -7,12 +7,12 @@ null rate code is fitted to all trips, and serves codes that are missing or were
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.models.training import HAS_PLAUSIBLE_DURATION
 from tripmart.runtime import materialize
-from tripmart.sources.store import Table
+from tripmart.sources.store import Table, TableStore
 from tripmart.warehouse.staging import valid_trips
 
 TARIFFS = Table("tariffs")
@@ -38,6 +38,15 @@ def fit_tariffs(raw: DataFrame) -> DataFrame:
     return _least_squares(checked.where("abs(fare_amount - predicted_fare) <= 2 * spread + 0.01"))
 
 
+def train(raw: DataFrame, path: str) -> DataFrame:
+    """Fit the tariff table and save it."""
+    return TableStore(raw.sparkSession, path).save(TARIFFS, fit_tariffs(raw))
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    return TableStore(spark, path).read(TARIFFS)
+
+
 def with_expected_fare(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add ``predicted_fare`` to valid trips, and ``spread``, the usual error under their rate."""
     general = tariffs.where("ratecodeid IS NULL").first()
@@ -46,7 +55,7 @@ def with_expected_fare(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     return derive(rated, predicted_fare="base + per_mile * trip_distance + per_minute * seconds / 60")
 
 
-def score_fares(raw: DataFrame, tariffs: DataFrame) -> DataFrame:
+def score(raw: DataFrame, tariffs: DataFrame) -> DataFrame:
     """The billed and the expected fare of each billable trip; null if nothing was learned."""
     scored = with_expected_fare(billable_trips(raw), tariffs)
     return scored.select("trip_id", "fare_amount", "predicted_fare")

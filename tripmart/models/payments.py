@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import clock, labels
 from tripmart.functions.sql import aggregate, derive
@@ -35,35 +35,18 @@ _PENALTY = 2.0
 _SCORE_BINS = 10_000
 
 
-def fit_cash_model(raw: DataFrame, max_iterations: int = 25) -> PipelineModel:
-    """Fit the model; without card or cash trips it is a pipeline with no stages.
+def train(raw: DataFrame, path: str) -> PipelineModel:
+    """Fit the model and save it at a path that is still free."""
+    model = _fit(raw)
+    model.save(path)
+    return model
 
-    Trips with equal features become one weighted row, so the iterations do not read trips.
-    """
-    cases = materialize(
-        aggregate(_paid_trips(raw).groupBy(*FEATURES, "is_cash"), trips="DOUBLE(count(*))")
-    )
-    trips = aggregate(cases, trips="sum(trips)").first().trips
-    if not trips:
-        return PipelineModel([])
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES),
-        categoricalCols=list(FEATURES),
-        outputCol="features",
-        numFeatures=_HASH_SLOTS,
-    )
-    regression = LogisticRegression(
-        family="binomial",
-        weightCol="trips",
-        regParam=_PENALTY / trips,
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-4,
-    )
-    return Pipeline(stages=[hasher, regression]).fit(derive(cases, label="DOUBLE(is_cash)"))
+
+def load(spark: SparkSession, path: str) -> PipelineModel:
+    return PipelineModel.read().session(spark).load(path)
 
 
-def score_payments(raw: DataFrame, model: PipelineModel) -> DataFrame:
+def score(raw: DataFrame, model: PipelineModel) -> DataFrame:
     """The truth and the ``cash_probability`` of each card or cash trip; null without a fit."""
     trips = _paid_trips(raw)
     if not model.stages:
@@ -92,6 +75,34 @@ def report_accuracy(scored: DataFrame) -> dict[str, float | None]:
     return figures
 
 
+def _fit(raw: DataFrame) -> PipelineModel:
+    """Without card or cash trips, the model is a pipeline with no stages.
+
+    Trips with equal features become one weighted row, so the iterations do not read trips.
+    """
+    cases = materialize(
+        aggregate(_paid_trips(raw).groupBy(*FEATURES, "is_cash"), trips="DOUBLE(count(*))")
+    )
+    trips = aggregate(cases, trips="sum(trips)").first().trips
+    if not trips:
+        return PipelineModel([])
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES),
+        categoricalCols=list(FEATURES),
+        outputCol="features",
+        numFeatures=_HASH_SLOTS,
+    )
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="trips",
+        regParam=_PENALTY / trips,
+        standardization=False,
+        maxIter=25,
+        tol=1e-4,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(derive(cases, label="DOUBLE(is_cash)"))
+
+
 def _paid_trips(raw: DataFrame) -> DataFrame:
     trips = valid_trips(raw).where(f"payment_type IN ({labels.CARD}, {labels.CASH})")
     features = (f"{sql} AS {name}" for name, sql in FEATURES.items())

@@ -1,7 +1,8 @@
 """Database constraints as jobs that count violations, since Parquet enforces none.
 
 However many keys are checked, each table is scanned once and they all share the same shuffles.
-Every check returns one row per constraint, also for an empty table.
+Rows are counted per value within their task first, so a hot key cannot skew them. Every check
+returns one row per constraint, also for an empty table.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.sql import aggregate, constant_rows, literal
+from tripmart.functions.sql import aggregate, literal
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
-_VALUE = ["position", "number", "parts"]
 
 
 class Key(NamedTuple):
@@ -24,6 +24,10 @@ class Key(NamedTuple):
     rows: DataFrame
     columns: Sequence[str]
 
+    @property
+    def is_integer(self) -> bool:
+        return len(self.columns) == 1 and dict(self.rows.dtypes)[self.columns[0]] in _INTEGERS
+
 
 def check_unique_keys(keys: Mapping[str, Key]) -> DataFrame:
     """Count repeats of keys that should be unique.
@@ -32,33 +36,43 @@ def check_unique_keys(keys: Mapping[str, Key]) -> DataFrame:
     the others, ``repeated_keys`` are values held by several rows, and ``surplus_rows`` is the
     number of rows that would have to go.
     """
-    uses = aggregate(_values(list(keys.values())).groupBy(*_VALUE), uses="count(*)")
-    counts = aggregate(
-        uses.groupBy("position"),
-        null_rows="sum(uses) FILTER (WHERE number IS NULL)",
-        checked_rows="sum(uses) FILTER (WHERE number IS NOT NULL)",
+    return _findings(
+        {name: [key] for name, key in keys.items()},
+        null_rows="sum(IF(number IS NULL, uses, 0))",
+        checked_rows="sum(IF(number IS NULL, 0, uses))",
         repeated_keys="count_if(number IS NOT NULL AND uses > 1)",
-        surplus_rows="sum(uses - 1) FILTER (WHERE number IS NOT NULL)",
+        surplus_rows="sum(IF(number IS NULL, 0, uses - 1))",
     )
-    return _named(counts, list(keys))
 
 
 def check_foreign_keys(links: Mapping[str, tuple[Key, Key]]) -> DataFrame:
     """Count rows whose key, the first of a pair, is null or not among the values of the second.
 
     Per ``key_name``: ``checked_rows``, ``orphan_rows`` and their different ``missing_members``.
-    Rows are counted per value before the join, so a hot key cannot skew it.
     """
-    children, parents = zip(*links.values())
-    uses = aggregate(_values(children).groupBy(*_VALUE), uses="count(*)")
-    members = _values(parents).distinct().selectExpr("*", "true AS is_member")
-    counts = aggregate(
-        uses.join(members, _VALUE, "left").groupBy("position"),
+    is_missing = "uses > 0 AND (number IS NULL OR NOT is_member)"
+    return _findings(
+        links,
         checked_rows="sum(uses)",
-        orphan_rows="sum(uses) FILTER (WHERE is_member IS NULL)",
-        missing_members="count_if(is_member IS NULL)",
+        orphan_rows=f"sum(IF({is_missing}, uses, 0))",
+        missing_members=f"count_if({is_missing})",
+    )
+
+
+def check_unique_ids(rows: DataFrame, column: str) -> DataFrame:
+    """The ``row_count`` of a table and the ``broken_rows`` whose integer id is null or a repeat.
+
+    Ids are gathered as bits, 64 to a word, so for record numbers the shuffle is a 64th of that
+    of ``check_unique_keys``. For scattered ids it is no larger.
+    """
+    words = aggregate(
+        rows.selectExpr(f"shiftright({column}, 6) AS word", f"INT({column} & 63) AS bit").groupBy(
+            "word"
+        ),
+        uses="count(*)",
+        ids="nvl(bit_count(bit_or(shiftleft(1L, bit))), 0)",
     )
-    return _named(counts, list(links))
+    return aggregate(words, row_count="nvl(sum(uses), 0)", broken_rows="nvl(sum(uses - ids), 0)")
 
 
 def check_columns(rows: DataFrame, widths: Mapping[str, int | None]) -> DataFrame:
@@ -76,33 +90,44 @@ def check_columns(rows: DataFrame, widths: Mapping[str, int | None]) -> DataFram
     return aggregate(rows, findings=f"array({', '.join(findings)})").selectExpr("inline(findings)")
 
 
-def _values(keys: Sequence[Key]) -> DataFrame:
-    """The values of all keys in one shape, each with its key's ``position`` in the list."""
-    by_table: dict[int, list[int]] = {}
-    for position, key in enumerate(keys):
-        by_table.setdefault(id(key.rows), []).append(position)
-    scans = []
-    for positions in by_table.values():
-        values = ", ".join(f"{position}, {_encode(keys[position])}" for position in positions)
-        stacked = f"stack({len(positions)}, {values}) AS ({', '.join(_VALUE)})"
-        scans.append(keys[positions[0]].rows.selectExpr(stacked))
-    return reduce(DataFrame.union, scans)
+def _findings(constraints: Mapping[str, Sequence[Key]], **counts: str) -> DataFrame:
+    """Tally the values of each constraint, and aggregate the tally into ``counts``.
 
+    A value has its ``uses`` in the first key, and ``is_member`` if a second key holds it. Its
+    ``number`` is null exactly if one of its columns is.
+    """
+    is_numeric = all(key.is_integer for keys in constraints.values() for key in keys)
+    value = ["number"] if is_numeric else ["number", "text"]
+    tables: dict[int, tuple[DataFrame, list[str]]] = {}
+    for position, keys in enumerate(constraints.values()):
+        for side, key in enumerate(keys):
+            _, entries = tables.setdefault(id(key.rows), (key.rows, []))
+            entries.append(", ".join([str(position), str(side), *_encode(key)[: len(value)]]))
+
+    columns = ", ".join(["position", "side", *value])
+    scans = [
+        rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})")
+        for rows, entries in tables.values()
+    ]
+    # A null member per constraint counts for nothing, but keeps its row when the table is empty.
+    positions = scans[0].sparkSession.range(len(constraints), numPartitions=1)
+    scans.append(positions.selectExpr("INT(id)", "1", *("NULL" for _ in value)))
+
+    tally = aggregate(
+        reduce(DataFrame.union, scans).groupBy("position", *value),
+        uses="sum(1 - side)",
+        is_member="max(side) = 1",
+    )
+    names = ", ".join(map(literal, constraints))
+    return aggregate(tally.groupBy("position"), **counts).selectExpr(
+        f"array({names})[position] AS key_name", *counts
+    )
 
-def _encode(key: Key) -> str:
-    """A key as ``number`` and ``parts``: one integer stays a number, and the rest become text.
 
-    Each part is preceded by its length, so different keys never give the same text. The number
-    is null exactly if a column is.
-    """
-    first, *others = key.columns
-    if not others and dict(key.rows.dtypes)[first] in _INTEGERS:
-        return f"BIGINT({first}), ''"
+def _encode(key: Key) -> tuple[str, str]:
+    """Any key as a number and a text. Each part follows its length, so no two keys collide."""
+    if key.is_integer:
+        return f"BIGINT({key.columns[0]})", "''"
     complete = " AND ".join(f"{column} IS NOT NULL" for column in key.columns)
     parts = ", ".join(f"octet_length(STRING({c})), ':', STRING({c})" for c in key.columns)
-    return f"IF({complete}, 0L, NULL), concat({parts})"
-
-
-def _named(counts: DataFrame, names: Sequence[str]) -> DataFrame:
-    constraints = constant_rows(counts.sparkSession, ["position", "key_name"], enumerate(names))
-    return constraints.join(counts, "position", "left").drop("position").fillna(0)
+    return f"IF({complete}, 0L, NULL)", f"concat({parts})"

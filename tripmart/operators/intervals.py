@@ -1,8 +1,8 @@
 """Questions about times and intervals, answered without comparing rows in pairs.
 
-Times are whole seconds. Rows are first reduced to one per key and time, so what a window sorts
-is bounded by the calendar and not by traffic. Joining the answers back is an equi-join with one
-match per row, whose hot partitions Spark's adaptive execution splits.
+Times are whole seconds. Rows are first reduced to one per key, time and salt, so what a window
+sorts is bounded by the calendar and not by traffic. The answers are joined back on the same
+three, with one match per row. ``row_id`` is the unique column that the salt is taken from.
 """
 
 from __future__ import annotations
@@ -14,66 +14,65 @@ from pyspark.sql import DataFrame
 from tripmart.functions.clock import DAY, floor_to
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.running import running_sums
-from tripmart.runtime import materialize
+from tripmart.operators.salting import salt_of
 
 
-def count_overlaps(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+def count_overlaps(
+    rows: DataFrame, row_id: str, key: Sequence[str], start: str, end: str
+) -> DataFrame:
     """Compare each interval ``[start, end)`` with the others of its non-null key.
 
-    Adds ``open_at_start``, the others under way at its start, and ``overlapping``, those that
-    share a moment with it. Both are starts so far minus ends so far on the key's timeline.
+    Returns id and key with ``open_at_start``, the others under way at the start, and
+    ``overlapping``, those that share a moment. Both are starts so far less ends so far.
     """
-    events = rows.selectExpr(*key, f"stack(2, {start}, 1, 0, {end}, 0, 1) AS (time, starts, ends)")
-    counts = aggregate(events.groupBy(*key, "time"), starts="sum(starts)", ends="sum(ends)")
-    timeline = materialize(
-        running_sums(counts, key, "time", floor_to("time", DAY), ["starts", "ends"]).select(
-            *key, "time", "starts", "ends", "running_starts", "running_ends"
-        )
-    )
-    at_start = timeline.where("starts > 0").selectExpr(
-        *key, f"time AS {start}", "running_starts AS _started", "running_ends AS _ended"
+    point = [*key, "time", "salt"]
+    events = rows.selectExpr(
+        row_id,
+        *key,
+        f"{salt_of(row_id)} AS salt",
+        # Ends get the even half of a second and starts the odd one, so touching is no overlap.
+        f"stack(2, 2 * {start} + 1, 2 * {end}) AS time",
     )
-    at_end = timeline.where("ends > 0").selectExpr(
-        *key, f"time AS {end}", "running_starts - starts AS _started_before_end"
+    is_start = "(time & 1) = 1"
+    counts = aggregate(
+        events.groupBy(*point), starts=f"count_if({is_start})", ends=f"count_if(NOT {is_start})"
     )
-    return (
-        rows.join(at_start, [*key, start])
-        .join(at_end, [*key, end])
-        .selectExpr(
-            *rows.columns,
-            "_started - _ended - 1 AS open_at_start",
-            "_started_before_end - _ended - 1 AS overlapping",
-        )
+    timeline = running_sums(counts, key, "time", floor_to("time", 2 * DAY), ["starts", "ends"])
+    ended = f"max(IF({is_start}, running_ends, NULL))"
+    return aggregate(
+        events.join(timeline, point).groupBy(row_id, *key),
+        open_at_start=f"min(running_starts) - {ended} - 1",
+        overlapping=f"max(running_starts) - {ended} - 1",
     )
 
 
 def join_next_event(
-    rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, value: str, within: int
+    rows: DataFrame, events: DataFrame, row_id: str, key: Sequence[str], time: str, within: int
 ) -> DataFrame:
     """A forward as-of join: the earliest event of a row's key, 0 to ``within`` seconds later.
 
-    Both sides have the columns ``key`` and ``time``; null keys match nothing. Adds ``next_time``
-    and ``next_value``, the least ``value`` among the events at that time, or nulls.
+    Both sides have the columns ``row_id``, ``key`` and ``time``; null keys match nothing. Adds
+    ``next_time`` and ``next_id``, the lowest id among the events at that time, or nulls.
     """
     width = max(within, DAY)
-    point = [*key, time]
-    asked = rows.selectExpr(*point, "NULL AS value", "true AS is_asked")
-    offered = events.selectExpr(*point, f"{value} AS value", "false AS is_asked")
+    point = [*key, time, "salt"]
+    asking = derive(rows, salt=salt_of(row_id))
+    questions = asking.selectExpr(*point, "NULL AS event_id")
+    offers = events.selectExpr(*key, time, "-1 AS salt", f"{row_id} AS event_id")
     points = aggregate(
-        asked.unionByName(offered).dropna(subset=point).groupBy(*point),
-        value="min(value)",
-        is_asked="bool_or(is_asked)",
+        questions.union(offers).dropna(subset=point).groupBy(*point), event_id="min(event_id)"
     )
     # An event early in its band is copied to the band before, whose last rows may wait for it.
-    own, earlier = floor_to(time, width), floor_to(f"{time} - {within}", width)
-    banded = derive(points, band=f"explode(sequence({earlier}, {own}, {width}))")
-    ahead = f"PARTITION BY {', '.join(key)}, band ORDER BY {time} DESC ROWS UNBOUNDED PRECEDING"
+    own = floor_to(time, width)
+    earliest = floor_to(f"{time} - IF(event_id IS NULL, 0, {within})", width)
+    banded = derive(points, band=f"explode(sequence({earliest}, {own}, {width}))")
+    ahead = f"PARTITION BY band, {', '.join(key)} ORDER BY {time} DESC, salt ROWS UNBOUNDED PRECEDING"
     answers = derive(
         banded,
-        next_time=f"min(IF(value IS NULL, NULL, {time})) OVER ({ahead})",
-        next_value=f"last(value, true) OVER ({ahead})",
-    ).where(f"is_asked AND band = {own} AND next_time - {time} <= {within}")
-    return rows.join(answers.select(*point, "next_time", "next_value"), point, "left")
+        next_time=f"min(IF(event_id IS NULL, NULL, {time})) OVER ({ahead})",
+        next_id=f"last(event_id, true) OVER ({ahead})",
+    ).where(f"event_id IS NULL AND next_time - {time} <= {within}")
+    return asking.join(answers.select(*point, "next_time", "next_id"), point, "left").drop("salt")
 
 
 def slot_of(time: str, gap: int) -> str:

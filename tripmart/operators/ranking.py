@@ -9,16 +9,23 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions import numbers
 from tripmart.functions.sql import derive
+from tripmart.operators.salting import salt_of
 
 
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: str, k: int) -> DataFrame:
     """The first ``k`` rows of each group in a SQL order, with their ``place`` from 1.
 
-    Spark keeps only the best ``k`` of each input partition before it shuffles, so a hot group
-    stays small. It does so for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    A hot group stays small, because Spark keeps only the best ``k`` of each input partition
+    before it shuffles. For a ``k`` beyond which it stops doing so, the groups are salted.
     """
-    window = f"PARTITION BY {', '.join(group_by)} ORDER BY {order_by}"
-    return derive(rows, place=f"row_number() OVER ({window})").where(f"place <= {k}")
+
+    def best(candidates: DataFrame, *groups: str) -> DataFrame:
+        window = f"PARTITION BY {', '.join(groups)} ORDER BY {order_by}"
+        return derive(candidates, place=f"row_number() OVER ({window})").where(f"place <= {k}")
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows, *group_by, salt_of(", ".join(rows.columns)))
+    return best(rows, *group_by)
 
 
 def first_per_group(rows: DataFrame, group_by: Sequence[str], order_by: str) -> DataFrame:

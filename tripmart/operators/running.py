@@ -16,8 +16,8 @@ def running_sums(
     """Add ``running_<column>`` and ``total_<column>`` within each group.
 
     ``band`` is SQL that never decreases along ``order_by``, such as the day of a time. Each band
-    of a group is summed on its own and then raised by the totals of the bands before it. Group
-    columns must not be null, and ``order_by`` must be unique within a group.
+    of a group is summed on its own and then raised by the totals of the bands before it. Rows
+    that tie in the order all get the sum that includes them all. Group columns must not be null.
     """
     group = ", ".join(group_by)
     banded = derive(rows, _band=band)
@@ -28,7 +28,7 @@ def running_sums(
         *(f"sum({c}) OVER (PARTITION BY {group} ORDER BY _band) - {c} AS _to_{c}" for c in columns),
         *(f"sum({c}) OVER (PARTITION BY {group}) AS total_{c}" for c in columns),
     )
-    so_far = f"PARTITION BY {group}, _band ORDER BY {order_by} ROWS UNBOUNDED PRECEDING"
+    so_far = f"PARTITION BY {group}, _band ORDER BY {order_by}"
     within = derive(banded, **{f"running_{c}": f"sum({c}) OVER ({so_far})" for c in columns})
     raised = derive(
         within.join(carried, [*group_by, "_band"]),

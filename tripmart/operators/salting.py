@@ -1,0 +1,15 @@
+"""Splitting hot keys."""
+
+from __future__ import annotations
+
+SALTS = 32
+
+
+def salt_of(row_id: str) -> str:
+    """SQL that deals rows evenly into ``SALTS`` lots, the same way whenever it is computed.
+
+    Grouping by a key and its salt, and joining the answers back on both, spreads even a key with
+    a third of all rows, and copies nothing for the keys that are rare. Where one lot is still
+    too large, adaptive execution splits that join further.
+    """
+    return f"(hash({row_id}) & {SALTS - 1})"

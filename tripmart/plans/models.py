@@ -13,8 +13,7 @@ from tripmart.runtime import materialize, work_folder
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the tariffs from earlier months; returns the expected fare of later trips."""
     earlier, later = _split(spark, data_dir)
-    tariffs = new_store(spark, "model").save(fares.TARIFFS, fares.fit_tariffs(earlier))
-    scored = fares.score_fares(later, tariffs)
+    scored = fares.score(later, fares.train(earlier, work_folder(spark, "model")))
     training.report_errors(scored, "fare_amount", "predicted_fare")
     return scored
 
@@ -22,9 +21,7 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn trip times from earlier months; returns the time expected at pickup for later trips."""
     earlier, later = _split(spark, data_dir)
-    store = new_store(spark, "model")
-    effects = store.save(durations.DURATION_EFFECTS, durations.fit_durations(earlier))
-    scored = durations.score_durations(later, effects)
+    scored = durations.score(later, durations.train(earlier, work_folder(spark, "model")))
     training.report_errors(scored, "seconds", "predicted_seconds")
     return scored
 
@@ -32,9 +29,8 @@ def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cash_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn who pays cash from earlier months; returns that chance for later trips."""
     earlier, later = _split(spark, data_dir)
-    model = payments.fit_cash_model(earlier)
-    model.save(work_folder(spark, "model"))
-    scored = materialize(payments.score_payments(later, model))
+    model = payments.train(earlier, work_folder(spark, "model"))
+    scored = materialize(payments.score(later, model))
     payments.report_accuracy(scored)
     return scored
 
@@ -58,9 +54,8 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal trips look like; returns every valid trip's distance from that."""
-    raw, store = Inputs(spark, data_dir).raw(), new_store(spark, "model")
-    anomalies.fit_anomaly_model(store, raw)
-    return anomalies.score_anomalies(raw, store.snapshot())
+    raw = Inputs(spark, data_dir).raw()
+    return anomalies.score(raw, anomalies.train(raw, work_folder(spark, "model")))
 
 
 def _split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

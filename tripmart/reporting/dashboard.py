@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions import numbers
+from tripmart.functions import labels, numbers
 from tripmart.functions.numbers import Decimals
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.operators.ranking import first_per_group
@@ -56,9 +56,11 @@ def payment_split(payment_mix: DataFrame, boroughs: Sequence[str]) -> DataFrame:
 
     A name that matches no borough gets the busiest one.
     """
-    names = ", ".join(map(literal, dict.fromkeys(boroughs)))
-    candidates = derive(payment_mix, requested=f"explode(array({names}))")
-    preference = "lower(borough) = lower(requested) DESC, trips_total DESC, borough"
+    requests = [f"{literal(b)}, {labels.is_any_of('borough', b)}" for b in dict.fromkeys(boroughs)]
+    candidates = payment_mix.selectExpr(
+        "*", f"stack({len(requests)}, {', '.join(requests)}) AS (requested, is_match)"
+    )
+    preference = "is_match DESC, trips_total DESC, borough"
     paid = "trips_cash + trips_card"
     return first_per_group(candidates, ["requested"], preference).selectExpr(
         "requested",

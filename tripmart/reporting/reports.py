@@ -14,7 +14,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tripmart.functions import clock, labels, numbers
-from tripmart.functions.numbers import Decimals
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.operators.ranking import pareto
 from tripmart.period import Period, key_of
@@ -22,8 +21,8 @@ from tripmart.schemas import PICKUP_LABELS, ZONE_LABELS
 from tripmart.warehouse import facts
 
 _HOUR = "INT(pickup_time_key div 60)"
-_REVENUE = numbers.money_sum("total_amount")
-_AVERAGE_TOTAL = numbers.mean("total_amount", Decimals(14, 6))
+_REVENUE = numbers.sum_of("total_amount")
+_AVERAGE_TOTAL = numbers.mean("total_amount", numbers.MONEY)
 
 
 def trips_in_period(trips: DataFrame, period: Period) -> DataFrame:
@@ -36,13 +35,13 @@ def daily_revenue_rollup(trips: DataFrame) -> DataFrame:
     days = aggregate(trips.groupBy("pickup_date_key"), trips="count(*)", revenue=_REVENUE)
     dated = derive(days, full_date=clock.date_of_key("pickup_date_key"))
     return aggregate(
-        dated.rollup("full_date"), trips="sum(trips)", revenue=numbers.money_sum("revenue")
+        dated.rollup("full_date"), trips="sum(trips)", revenue=numbers.sum_of_sums("revenue")
     ).orderBy("full_date")
 
 
 def busiest_hours(trips: DataFrame, borough: str) -> DataFrame:
     """The pickup hours of a borough, named in any case, by trips, with the average ticket."""
-    within = derive(trips.where(f"lower(pu_borough) = lower({literal(borough)})"), hour=_HOUR)
+    within = derive(trips.where(labels.is_any_of("pu_borough", borough)), hour=_HOUR)
     hours = aggregate(within.groupBy("hour"), trips="count(*)", avg_total=_AVERAGE_TOTAL)
     return hours.orderBy(["trips", "hour"], ascending=[False, True])
 
@@ -57,7 +56,7 @@ def airport_weekend_nights(trips: DataFrame, hours: tuple[int, int] = (20, 23))
     return aggregate(
         named.groupBy("day_of_week_name", "hour"),
         trips="count(*)",
-        avg_miles=numbers.mean("trip_distance", Decimals(14, 7)),
+        avg_miles=numbers.mean("trip_distance", numbers.MILES),
         avg_total=_AVERAGE_TOTAL,
     ).orderBy("day_of_week_name", "hour")
 
@@ -163,8 +162,8 @@ def half_month_change(trips: DataFrame, split_day: int = 15) -> DataFrame:
     day = "pickup_date_key % 100"
     halves = aggregate(
         derive(trips, borough="pu_borough").groupBy("borough"),
-        rev_h1=numbers.money_sum(f"IF({day} <= {split_day}, total_amount, NULL)"),
-        rev_h2=numbers.money_sum(f"IF({day} > {split_day}, total_amount, NULL)"),
+        rev_h1=numbers.sum_of(f"IF({day} <= {split_day}, total_amount, NULL)"),
+        rev_h2=numbers.sum_of(f"IF({day} > {split_day}, total_amount, NULL)"),
     )
     return derive(
         halves,

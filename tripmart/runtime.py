@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +23,14 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a larger method, so a fused stage beyond it is better run in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates more classes than the default keeps, and each month or batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,6 +42,16 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def file_system(spark: SparkSession, path: str) -> JavaObject:
+    """The Hadoop file system of a path, for the file operations that Spark has no API for."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path(spark, path).getFileSystem(settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
@@ -68,10 +87,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    if (made := _temporary_folders.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that ``materialize`` created within it."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for path in made:
+            file_system(spark, path).delete(hadoop_path(spark, path), True)
+
+
 def run_concurrently(
     spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
@@ -81,6 +115,7 @@ def run_concurrently(
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     return {name: future.result() for name, future in running.items()}

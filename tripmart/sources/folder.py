@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tripmart.runtime import file_system, hadoop_path
+
 
 class Folder:
     """A folder, which need not exist yet. Nothing here overwrites or removes a file."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._java_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._java_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._files = file_system(spark, path)
 
     def _entry(self, name: str) -> JavaObject:
-        return self._java_path(f"{self.path}/{name}")
+        return hadoop_path(self._spark, f"{self.path}/{name}")
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
@@ -56,8 +58,7 @@ class Folder:
 
 def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob pattern names."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    matches = file_system(spark, pattern).globStatus(hadoop_path(spark, pattern))
     if not matches:
         raise FileNotFoundError(f"Nothing found at {pattern}")
     return sorted(status.getPath().toString() for status in matches)

@@ -7,7 +7,7 @@ in force. Until then readers see the version before::
     version-000001.json
     fact_trip/write=<id>/pickup_month=202507/part-....parquet
 
-A store has one writer at a time. Folders of earlier versions are never removed.
+A store has one writer at a time. It never removes a folder; ``unused_folders`` tells which may go.
 """
 
 from __future__ import annotations
@@ -66,6 +66,11 @@ class Snapshot:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
+    @property
+    def folders(self) -> set[str]:
+        """The folders that this version reads, relative to the store."""
+        return {f"{name}/{part}" for name, table in self._tables.items() for part in table["parts"]}
+
     def partitions(self, table: Table) -> set[int | None]:
         return set(self._parts(table).values())
 
@@ -88,7 +93,7 @@ class Snapshot:
     def matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with one of ``rows``."""
         columns = list(on or table.key)
-        return self.near(table, rows).join(rows.select(*columns), columns, "left_semi")
+        return self.near(table, rows).join(rows.select(*columns).distinct(), columns, "left_semi")
 
     def _parts(self, table: Table) -> Parts:
         return self._tables[table.name]["parts"] if table in self else {}
@@ -218,6 +223,23 @@ class TableStore:
         yield draft
         self._folder.create_text(_version_file(base + 1), draft.to_json())
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have left in small files."""
+        with self.update() as draft:
+            by = [table.partitioning.column] if table.partitioning else []
+            draft.write(table, draft.read_with_partition(table).hint("rebalance", *by).drop(*by))
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that earlier versions read, and none of the last ``keep_versions`` does."""
+        if keep_versions < 1:
+            raise ValueError("The current version has to be kept")
+        last = self.version
+        unused: set[str] = set()
+        for version in range(1, last + 1):
+            folders = self.snapshot(version).folders
+            unused = unused | folders if version <= last - keep_versions else unused - folders
+        return [f"{self.path}/{folder}" for folder in sorted(unused) if self._folder.holds(folder)]
+
     def _contents(self, version: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(_version_file(version))) if version else {}
 

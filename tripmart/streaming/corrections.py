@@ -83,7 +83,7 @@ def stream_correction_matches(
             waiting = draft.matching(CORRECTION_MATCHES, arrived, on=["trip_id"])
             due = due.union(waiting.select(*restatements.columns))
         due = materialize(due.distinct())
-        paired = due.join(draft.matching(RECEIVED_TOTALS, due), "trip_id", "left")
+        paired = due.join(materialize(draft.matching(RECEIVED_TOTALS, due)), "trip_id", "left")
         judged = paired.selectExpr(
             *restatements.columns,
             f"({in_time}) IS TRUE AS matched",

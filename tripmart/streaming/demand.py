@@ -57,7 +57,7 @@ def stream_zone_demand(
     windows = aggregate(
         events.groupBy("pulocationid", "is_timely", sliding),
         trips="count(*)",
-        revenue=numbers.money_sum("total_amount"),
+        revenue=numbers.sum_of("total_amount"),
     ).selectExpr(
         "pulocationid",
         f"{clock.from_seconds('unix_seconds(window.start)')} AS window_start",

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.runtime import temporary_results
 from tripmart.schemas import Layout, ddl
 from tripmart.sources.store import Draft, TableStore
 
@@ -45,7 +46,7 @@ def start_into(
             # A stateful stream saves its state only when the batch is read to the end.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update() as draft:
+        with temporary_results(store.spark), store.update() as draft:
             apply(draft, batch)
             draft.properties[progress] = batch_id
 

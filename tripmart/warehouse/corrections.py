@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.sql import derive
 from tripmart.operators.ranking import first_per_group
-from tripmart.runtime import materialize
+from tripmart.runtime import materialize, temporary_results
 from tripmart.schemas import TRIP_FIELDS
 from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.warehouse import facts, model
@@ -54,7 +54,7 @@ def merge_trip_corrections(store: TableStore, trips: DataFrame, corrections: Dat
         "CAST(NULL AS TIMESTAMP_NTZ) AS issued_at",
         "false AS is_deleted",
     )
-    with store.update() as draft:
+    with temporary_results(store.spark), store.update() as draft:
         if TRIPS in draft:
             mentioned = trips.select("trip_id").union(corrections.select("trip_id"))
             known = _over_stored(known, draft.matching(TRIPS, mentioned))
@@ -78,10 +78,10 @@ def refresh_daily_fact(
     Only the cells that some version of a corrected trip falls into are computed again. Returns
     those that differ, with ``cell_change``; a rerun finds none.
     """
-    winners = materialize(winning_corrections(corrections))
-    originals = trips.join(winners, "trip_id", "left_semi").selectExpr(*_TRIP)
-    versions = originals.union(corrections.where(IS_UPSERT).selectExpr(*_TRIP))
-    with store.update() as draft:
+    with temporary_results(store.spark), store.update() as draft:
+        winners = materialize(winning_corrections(corrections))
+        originals = trips.join(winners, "trip_id", "left_semi").selectExpr(*_TRIP)
+        versions = originals.union(corrections.where(IS_UPSERT).selectExpr(*_TRIP))
         restated = stage_trips(winners.where(IS_UPSERT), zones)
         members = write_dimensions(draft, restated, model.DAILY_DIMENSIONS)
 
@@ -98,9 +98,9 @@ def correct_warehouse(store: TableStore, corrections: DataFrame, zones: DataFram
     Raw trips are not read, and only the months that hold a corrected trip are rewritten.
     Returns the cells of the daily fact that changed, as ``refresh_daily_fact`` does.
     """
-    winners = materialize(winning_corrections(corrections))
-    restated = stage_trips(winners.where(IS_UPSERT), zones)
-    with store.update() as draft:
+    with temporary_results(store.spark), store.update() as draft:
+        winners = materialize(winning_corrections(corrections))
+        restated = stage_trips(winners.where(IS_UPSERT), zones)
         outdated = materialize(draft.read(model.FACT_TRIP).join(winners, "trip_id", "left_semi"))
         tables = write_dimensions(draft, restated)
         current = draft.upsert(model.FACT_TRIP, facts.fact_trip(restated, tables), outdated)

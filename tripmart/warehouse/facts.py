@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.numbers import Decimals
+from tripmart.functions.numbers import Decimals, sum_of
 from tripmart.functions.sql import aggregate, derive
 from tripmart.schemas import NUMBERS, PICKUP_LABELS
 from tripmart.sources.store import Table
@@ -83,7 +83,7 @@ def daily_totals(trips: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFram
     return aggregate(
         in_cells(trips).groupBy(*cell),
         trips_count="count(*)",
-        **{name: f"try_cast(sum({of}) AS {kind})" for name, (of, kind) in DAILY_SUMS.items()},
+        **{name: sum_of(measure, kind) for name, (measure, kind) in DAILY_SUMS.items()},
         **{name: open_trips_at(minute) for name, minute in SNAPSHOTS.items()},
     )
 

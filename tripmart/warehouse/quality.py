@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tripmart.functions import clock, labels
 from tripmart.functions.sql import aggregate, derive
-from tripmart.operators.constraints import Key, check_columns, check_foreign_keys, check_unique_keys
+from tripmart.operators.constraints import (
+    Key,
+    check_columns,
+    check_foreign_keys,
+    check_unique_ids,
+    check_unique_keys,
+)
 from tripmart.period import Period
 from tripmart.runtime import run_concurrently
 from tripmart.schemas import PICKUP_LABELS
@@ -27,12 +34,16 @@ class IntegrityError(RuntimeError):
     """A load broke a primary or foreign key, and was not published."""
 
 
-@dataclass(frozen=True)
+@dataclass
 class LoadReport:
-    """The rows counted in each checked table, and the faults that did not stop the load."""
+    """The rows counted in each checked table, and the faults found.
 
-    row_counts: dict[str, int]
-    warnings: list[str]
+    Errors stop a load, so the report of one that was published has warnings only.
+    """
+
+    row_counts: dict[str, int] = field(default_factory=dict)
+    warnings: list[str] = field(default_factory=list)
+    errors: list[str] = field(default_factory=list)
 
 
 def validate(tables: Mapping[Table, DataFrame]) -> LoadReport:
@@ -41,36 +52,25 @@ def validate(tables: Mapping[Table, DataFrame]) -> LoadReport:
     A broken primary or foreign key raises ``IntegrityError``. A repeated alternate key, a missing
     required value or an overlong label is only reported: dropping its trip would lose revenue.
     """
-    checks = {"unique": lambda: _unique_key_findings(tables)}
-    if tables.keys() & model.FOREIGN_KEYS.keys():
-        checks["foreign"] = lambda: _foreign_key_findings(tables)
+    checks = [_check_member_keys]
     if model.STG_TRIP in tables:
-        checks["columns"] = lambda: check_staged_columns(tables[model.STG_TRIP]).collect()
-    found = run_concurrently(next(iter(tables.values())).sparkSession, checks)
-
-    row_counts, errors, warnings = {}, [], []
-    for row in found["unique"]:
-        table_name, key_name = row.key_name.split(".")
-        if key_name == _PRIMARY:
-            row_counts[table_name] = row.checked_rows + row.null_rows
-            if broken := row.null_rows + row.surplus_rows:
-                errors.append(f"{row.key_name}: {broken} rows are null or repeated")
-        elif row.repeated_keys:
-            warnings.append(f"{row.key_name}: {row.repeated_keys} values are repeated")
-    for row in found.get("foreign", ()):
-        if row.orphan_rows:
-            errors.append(f"{row.key_name}: {row.orphan_rows} rows have no member")
-    for row in found.get("columns", ()):
-        if row.null_rows:
-            warnings.append(f"{row.column_name}: {row.null_rows} staged values are missing")
-        if row.too_long_rows:
-            warnings.append(f"{row.column_name}: {row.too_long_rows} staged labels are too long")
+        checks.append(_check_staging)
+    if model.FACT_TRIP in tables:
+        checks.append(_check_trip_ids)
+    if tables.keys() & model.FOREIGN_KEYS.keys():
+        checks.append(_check_references)
+    spark = next(iter(tables.values())).sparkSession
+    report = LoadReport()
+    for found in run_concurrently(spark, {c: partial(c, tables) for c in checks}).values():
+        report.row_counts |= found.row_counts
+        report.warnings += sorted(found.warnings)
+        report.errors += sorted(found.errors)
 
-    if errors:
-        raise IntegrityError("; ".join(sorted(errors)))
-    for warning in warnings:
-        log.warning(warning)
-    return LoadReport(row_counts, sorted(warnings))
+    if report.errors:
+        raise IntegrityError("; ".join(report.errors))
+    if report.warnings:
+        log.warning("Loaded despite: %s", "; ".join(report.warnings))
+    return report
 
 
 def check_staged_columns(staged: DataFrame) -> DataFrame:
@@ -168,16 +168,35 @@ def unmapped_codes(raw: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _unique_key_findings(tables: Mapping[Table, DataFrame]) -> list[Row]:
+def _check_member_keys(tables: Mapping[Table, DataFrame]) -> LoadReport:
+    """The primary and alternate keys of the dimensions and the daily fact."""
     keys = {
         f"{table.name}.{name}": Key(rows, columns)
         for table, rows in tables.items()
+        if table not in (model.STG_TRIP, model.FACT_TRIP)
         for name, columns in {_PRIMARY: table.key, **model.UNIQUE_KEYS.get(table, {})}.items()
     }
-    return check_unique_keys(keys).collect()
+    found = LoadReport()
+    for row in check_unique_keys(keys).collect():
+        table_name, key_name = row.key_name.split(".")
+        if key_name == _PRIMARY:
+            found.row_counts[table_name] = row.checked_rows + row.null_rows
+            if broken := row.null_rows + row.surplus_rows:
+                found.errors.append(f"{row.key_name}: {broken} rows are null or repeated")
+        elif row.repeated_keys:
+            found.warnings.append(f"{row.key_name}: {row.repeated_keys} values are repeated")
+    return found
+
 
+def _check_trip_ids(tables: Mapping[Table, DataFrame]) -> LoadReport:
+    """The trip fact's primary key, which is also that of the staging table."""
+    name = model.FACT_TRIP.name
+    rows, broken = check_unique_ids(tables[model.FACT_TRIP], "trip_id").first()
+    errors = [f"{name}.{_PRIMARY}: {broken} rows are null or repeated"] if broken else []
+    return LoadReport({name: rows}, errors=errors)
 
-def _foreign_key_findings(tables: Mapping[Table, DataFrame]) -> list[Row]:
+
+def _check_references(tables: Mapping[Table, DataFrame]) -> LoadReport:
     links = {
         f"{fact.name}.{role.name}": (
             Key(tables[fact], [column]),
@@ -187,4 +206,16 @@ def _foreign_key_findings(tables: Mapping[Table, DataFrame]) -> list[Row]:
         if fact in tables
         for role, column in columns.items()
     }
-    return check_foreign_keys(links).collect()
+    broken = check_foreign_keys(links).where("orphan_rows > 0").collect()
+    return LoadReport(errors=[f"{r.key_name}: {r.orphan_rows} rows have no member" for r in broken])
+
+
+def _check_staging(tables: Mapping[Table, DataFrame]) -> LoadReport:
+    found = LoadReport()
+    for row in check_staged_columns(tables[model.STG_TRIP]).collect():
+        found.row_counts[model.STG_TRIP.name] = row.checked_rows
+        if row.null_rows:
+            found.warnings.append(f"{row.column_name}: {row.null_rows} values are missing")
+        if row.too_long_rows:
+            found.warnings.append(f"{row.column_name}: {row.too_long_rows} labels are too long")
+    return found

@@ -9,7 +9,8 @@ and stray years all stay. A missing number is 0, and one too large for its colum
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,7 @@ from tripmart.period import Period
 from tripmart.schemas import DROPOFF_LABELS, NUMBERS, PICKUP_LABELS, SURCHARGES, ZONE_LABELS
 from tripmart.sources.store import Table
 from tripmart.warehouse.model import FLAGS, MEASURES
-from tripmart.warehouse.prepare import TRIP_ENDS, attach_zones, drop_missing_passengers
+from tripmart.warehouse.prepare import TRIP_ENDS, drop_missing_passengers
 
 QUARANTINE = Table("quarantine")
 
@@ -55,6 +56,45 @@ REJECTION_REASON = """CASE
     WHEN pickup_second = dropoff_second THEN 'zero_duration'
     WHEN pickup_second > dropoff_second THEN 'negative_duration'
 END"""
+_SECONDS = "dropoff_second - pickup_second"
+
+
+class _NumberSource(NamedTuple):
+    """How to get a number's ``estimate`` and its ``exact`` value, as ``numbers.rounded`` needs."""
+
+    estimate: Callable[[str], str]
+    exact: Callable[[str], str]
+
+    def rounded(self, column: str) -> str:
+        kind = MILES if column == "trip_distance" else MONEY
+        return numbers.rounded(self.estimate(column), self.exact(column), kind)
+
+    def is_positive(self, column: str) -> str:
+        return f"DOUBLE({self.exact(column)}) > 0"
+
+    def combined(self, operator: str, *amounts: str) -> str:
+        """A sum or difference of unrounded amounts, rounded once."""
+        exact = operator.join(numbers.unrounded(self.exact(amount)) for amount in amounts)
+        # Amounts too large for exact arithmetic may still cancel out.
+        loose = operator.join(f"DOUBLE({self.exact(amount)})" for amount in amounts)
+        return numbers.rounded(
+            operator.join(map(self.estimate, amounts)),
+            f"coalesce({exact}, {numbers.unrounded(loose)})",
+            MONEY,
+            size=" + ".join(f"abs({self.estimate(amount)})" for amount in amounts),
+        )
+
+    def speed(self) -> str:
+        miles = "trip_distance"
+        return numbers.rounded(
+            f"try_divide({self.estimate(miles)} * 3600, seconds)",
+            f"try_divide({numbers.unrounded(self.exact(miles))} * 3600, seconds)",
+            MILES,
+        )
+
+
+_FROM_DOUBLES = _NumberSource("coalesce({}, 0D)".format, numbers.finite_or_zero)
+_FROM_TEXT = _NumberSource("DOUBLE({})".format, str)
 
 
 def picked_up_in(raw: DataFrame, period: Period) -> DataFrame:
@@ -73,8 +113,7 @@ def with_seconds(trips: DataFrame) -> DataFrame:
 
 def staged_number(column: str) -> str:
     """SQL for a raw distance or amount as staging stores it."""
-    value = numbers.finite_or_zero(column)
-    return numbers.rounded(value, value, _kind_of(column))
+    return _FROM_DOUBLES.rounded(column)
 
 
 def valid_trips(raw: DataFrame, *staged_numbers: str) -> DataFrame:
@@ -85,7 +124,7 @@ def valid_trips(raw: DataFrame, *staged_numbers: str) -> DataFrame:
     """
     return derive(
         with_seconds(drop_missing_passengers(raw)).where(HAS_VALID_TIMES),
-        seconds="dropoff_second - pickup_second",
+        seconds=_SECONDS,
         pickup_date=clock.date_of("pickup_second"),
         pickup_hour=clock.hour_of("pickup_second"),
         **{column: staged_number(column) for column in staged_numbers},
@@ -94,9 +133,7 @@ def valid_trips(raw: DataFrame, *staged_numbers: str) -> DataFrame:
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
     """The raw trips that do not reach staging, whole, with the first ``reason`` that applies."""
-    judged = derive(
-        with_seconds(raw), reason=REJECTION_REASON, seconds="dropoff_second - pickup_second"
-    )
+    judged = derive(with_seconds(raw), reason=REJECTION_REASON, seconds=_SECONDS)
     return judged.where("reason IS NOT NULL").drop("pickup_second", "dropoff_second")
 
 
@@ -127,22 +164,27 @@ def with_code_labels(trips: DataFrame, unmapped: str = labels.UNMAPPED) -> DataF
 
 
 def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the clean labels of the trips' location ids, cleaning once per zone, not per trip."""
-    clean = derive(zones, **{label: labels.clean_label(label) for label in ZONE_LABELS})
-    added = (label for end, names in TRIP_ENDS.items() if end in trips.columns for label in names)
-    defaults = {label: f"coalesce({label}, {literal(labels.UNKNOWN)})" for label in added}
-    return derive(attach_zones(trips, clean), **defaults)
+    """Add the clean labels of the trips' location ids, and ``starts_at_airport``.
+
+    The text is cleaned and searched once per zone, and not once per trip.
+    """
+    defaults = {}
+    for location, names in TRIP_ENDS.items():
+        if location not in trips.columns:
+            continue
+        columns = [f"{labels.clean_label(old)} AS {new}" for old, new in zip(ZONE_LABELS, names)]
+        lookup = zones.selectExpr(f"locationid AS {location}", *columns)
+        defaults |= {name: f"coalesce({name}, {literal(labels.UNKNOWN)})" for name in names}
+        if names == PICKUP_LABELS:
+            lookup = derive(lookup, starts_at_airport=labels.is_airport_zone(*names[1:]))
+            defaults["starts_at_airport"] = "starts_at_airport IS TRUE"
+        trips = trips.join(lookup, location, "left")
+    return derive(trips, **defaults)
 
 
 def with_calendar_keys(trips: DataFrame) -> DataFrame:
     """Add the times, date keys and time keys of both ends to trips that have their seconds."""
-    columns = {}
-    for end in ("pickup", "dropoff"):
-        second = f"{end}_second"
-        columns[f"{end}_dt"] = clock.from_seconds(second)
-        columns[f"{end}_date_key"] = clock.date_key(clock.date_of(second))
-        columns[f"{end}_time_key"] = clock.time_key(second)
-    return derive(trips, **columns)
+    return derive(trips, **_calendar_columns())
 
 
 def stage_trips(raw: DataFrame, zones: DataFrame, keep: Sequence[str] = ("trip_id",)) -> DataFrame:
@@ -150,9 +192,8 @@ def stage_trips(raw: DataFrame, zones: DataFrame, keep: Sequence[str] = ("trip_i
 
     The result is that of preparing, delivering and staging them as text, without the detour.
     """
-    trips = with_zone_labels(with_code_labels(valid_trips(raw)), zones)
-    trips = derive(trips, **{column: numbers.finite_or_zero(column) for column in NUMBERS})
-    return _measured(trips, keep, exact={column: column for column in NUMBERS})
+    trips = with_code_labels(with_zone_labels(valid_trips(raw), zones))
+    return _staged(trips, keep, _FROM_DOUBLES)
 
 
 def stage_processed_trips(processed: DataFrame, keep: Sequence[str] = ("trip_id",)) -> DataFrame:
@@ -161,62 +202,48 @@ def stage_processed_trips(processed: DataFrame, keep: Sequence[str] = ("trip_id"
     Only unreadable or non-increasing times drop a trip. Text that is no number counts as 0.
     """
     text = labels.without_returns
-    times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
-    exact = {column: f"{column}_text" for column in NUMBERS}
-    trips = derive(processed, **{time: clock.parse_timestamp(text(time)) for time in times})
+    pickup, dropoff = times = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    timed = derive(processed, **{time: clock.parse_timestamp(text(time)) for time in times})
+    count = numbers.parse_integer(numbers.number_or_zero(text("passenger_count")))
     trips = derive(
-        with_seconds(trips.where(" < ".join(times))),
-        seconds="dropoff_second - pickup_second",
-        passenger_text=numbers.number_or_zero(text("passenger_count")),
-        **{exact[column]: numbers.number_or_zero(text(column)) for column in NUMBERS},
+        timed.where(f"{pickup} < {dropoff}"),
+        pickup_second=f"unix_timestamp({pickup})",
+        dropoff_second=f"unix_timestamp({dropoff})",
+        seconds=f"unix_timestamp({dropoff}) - unix_timestamp({pickup})",
+        starts_at_airport=labels.is_airport_zone(*map(labels.clean_label, PICKUP_LABELS[1:])),
+        passenger_count=f"IF({text('passenger_count')} <> '', {count}, NULL)",
+        **{column: numbers.number_or_zero(text(column)) for column in NUMBERS},
         **{name: labels.clean_label(code) for code, name in CODE_LABELS.items()},
         **{label: labels.clean_label(label) for label in (*PICKUP_LABELS, *DROPOFF_LABELS)},
     )
-    has_count = f"{text('passenger_count')} <> ''"
-    trips = derive(
-        trips,
-        passenger_count=f"IF({has_count}, {numbers.parse_integer('passenger_text')}, NULL)",
-        **{column: f"DOUBLE({exact[column]})" for column in NUMBERS},
-    )
-    return _measured(trips, keep, exact)
-
-
-def _kind_of(column: str) -> numbers.Decimals:
-    return MILES if column == "trip_distance" else MONEY
-
-
-def _measured(trips: DataFrame, keep: Sequence[str], exact: dict[str, str]) -> DataFrame:
-    """Derive flags and measures from the unrounded numbers, and round everything once.
-
-    Each number is a finite double; ``exact`` names the column that holds its true value.
-    """
+    return _staged(trips, keep, _FROM_TEXT)
+
+
+def _staged(trips: DataFrame, keep: Sequence[str], source: _NumberSource) -> DataFrame:
+    """Derive flags and measures from the unrounded numbers, and round everything once."""
+    derived = {
+        **_calendar_columns(),
+        "passenger_group_code": labels.passenger_group("passenger_count"),
+        "store_and_forward": labels.is_yes("store_and_fwd_flag"),
+        "has_airport_fee": source.is_positive("airport_fee"),
+        "is_airport_trip": f"starts_at_airport OR {source.is_positive('airport_fee')}",
+        "is_cbd_trip": source.is_positive("cbd_congestion_fee"),
+        "is_congestion_surcharge": source.is_positive("congestion_surcharge"),
+        "trip_duration_minutes": numbers.rounded("seconds / 60", "seconds / 60BD", MINUTES),
+        "average_speed_mph": source.speed(),
+        "total_surcharges": source.combined(" + ", *SURCHARGES),
+        "net_amount_excl_tips": source.combined(" - ", "total_amount", "tip_amount"),
+        **{column: source.rounded(column) for column in NUMBERS},
+    }
+    columns = (f"{derived[name]} AS {name}" if name in derived else name for name in STAGED_COLUMNS)
+    return trips.selectExpr(*keep, *columns)
 
-    def combined(operator: str, *terms: str) -> str:
-        estimate = operator.join(terms)
-        true_value = operator.join(numbers.unrounded(exact[term]) for term in terms)
-        return numbers.rounded(
-            estimate,
-            f"coalesce({true_value}, {numbers.unrounded(estimate)})",
-            MONEY,
-            size=" + ".join(f"abs({term})" for term in terms),
-        )
 
-    airport_pickup = labels.is_airport_zone("pu_zone", "pu_service_zone")
-    return derive(
-        with_calendar_keys(trips),
-        passenger_group_code=labels.passenger_group("passenger_count"),
-        store_and_forward=labels.is_yes("store_and_fwd_flag"),
-        has_airport_fee="airport_fee > 0",
-        is_airport_trip=f"airport_fee > 0 OR {airport_pickup}",
-        is_cbd_trip="cbd_congestion_fee > 0",
-        is_congestion_surcharge="congestion_surcharge > 0",
-        trip_duration_minutes=numbers.rounded("seconds / 60", "seconds / 60BD", MINUTES),
-        average_speed_mph=numbers.rounded(
-            "trip_distance * 3600 / seconds",
-            f"{numbers.unrounded(exact['trip_distance'])} * 3600 / seconds",
-            MILES,
-        ),
-        total_surcharges=combined(" + ", *SURCHARGES),
-        net_amount_excl_tips=combined(" - ", "total_amount", "tip_amount"),
-        **{column: numbers.rounded(column, exact[column], _kind_of(column)) for column in NUMBERS},
-    ).selectExpr(*keep, *STAGED_COLUMNS)
+def _calendar_columns() -> dict[str, str]:
+    columns = {}
+    for end in ("pickup", "dropoff"):
+        second = f"{end}_second"
+        columns[f"{end}_dt"] = clock.from_seconds(second)
+        columns[f"{end}_date_key"] = clock.date_key(clock.date_of(second))
+        columns[f"{end}_time_key"] = clock.time_key(second)
+    return columns

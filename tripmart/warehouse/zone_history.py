@@ -47,7 +47,7 @@ def revenue_by_zone_as_of(
     days = aggregate(
         valid_trips(raw, "total_amount").groupBy("pulocationid", "pickup_date"),
         trips="count(*)",
-        revenue="sum(total_amount)",
+        revenue=numbers.sum_of("total_amount"),
     )
     in_force = F.expr(
         "pulocationid = locationid"
@@ -62,5 +62,5 @@ def revenue_by_zone_as_of(
     return aggregate(
         labelled.groupBy("pickup_month", *ZONE_LABELS),
         trips="sum(trips)",
-        revenue=numbers.money_sum("revenue"),
+        revenue=numbers.sum_of_sums("revenue"),
     )
