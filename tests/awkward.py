@@ -17,7 +17,9 @@ from tripmart import schemas
 NAN, INF = float("nan"), float("inf")
 
 LEGACY_TRIPS = {
-    **{k: v for k, v in schemas.RAW_TRIPS.items() if k not in ("cbd_congestion_fee", "received_at")},
+    "trip_id": "bigint",
+    **{name: kind for name, kind in schemas.TRIP_FIELDS.items() if name != "cbd_congestion_fee"},
+    "file_month": "string",
     "vendorid": "bigint",
     "passenger_count": "double",
     "ratecodeid": "double",
@@ -61,10 +63,11 @@ MOMENTS = [
     "2024-07-04 12:00",
     "1969-12-31 23:50",
 ]
-ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, 0.004, 1.005, -2.675, 0.1 + 0.2, 1e-30, 99999999.995, 1e13]
+ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, 1e-30, 1e13]
+ODD_NUMBERS += [0.004, 1.005, -2.675, 0.1 + 0.2, 99999999.995]
 ODD_TEXT = {
-    "number": ["n/a", "NaN", "$1", "1.25e1", ".5", "5.", "-2.6755", " 3 ", "\t3", "1d", "1e13", "٣"],
-    "time": ["2025-06-31 10:00:00", "2025-07-01T10:00:00", "2025-7-1 10:00:00", "0000-00-00 00:00:00"],
+    "number": [" 3 ", "\t3", *"n/a NaN $1 1.25e1 .5 5. -2.6755 1d 1e13 ٣".split()],
+    "time": [f"{d}10:00:00" for d in ("2025-06-31 ", "2025-07-01T", "2025-7-1 ", "0000-00-00 ")],
     "label": ["  ", " Padded ", " x", "cash", "é" * 121, 'say "hi", then', " yes ", "T", "1"],
 }
 
@@ -185,7 +188,8 @@ def _lines(draw: random.Random, count: int) -> list[Record]:
         csv.writer(buffer, quoting=quoting).writerow(_processed_trip(draw).values())
         text = buffer.getvalue().removesuffix("\n")
         header = "﻿" + ",".join(schemas.PROCESSED_FIELDS).upper()
-        spoiled = ["", " ", '""', header, text[:70], f"{text},a,b", f'"{text}', f'x"{text}', f"#{text}"]
+        spoiled = ["", " ", '""', header, text[:70], f"{text},a,b"]
+        spoiled += [prefix + text for prefix in ('"', 'x"', "#")]
         lines.append(
             {
                 "line_id": line_id,

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables, write_empty_tables
+from tripmart.plans.inputs import Inputs
 from tripmart.runtime import build_session
 from tripmart.sources.store import TableStore
 
@@ -38,3 +40,20 @@ def data_root() -> Path:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def ordinary(spark: SparkSession, data_root: Path) -> Inputs:
+    """Some thirty thousand realistic trips."""
+    return Inputs(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Inputs:
+    """A few hundred trips, full of ties and extreme values."""
+    return Inputs(spark, str(write_awkward_tables(tmp_path_factory.mktemp("awkward"))))
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Inputs:
+    return Inputs(spark, str(write_empty_tables(tmp_path_factory.mktemp("empty"))))

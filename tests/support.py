@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
+from tripmart.plans.expected import expected_sql
 
 Record = dict[str, Any]
 
@@ -31,7 +32,9 @@ _ARROW_TYPES = {
 }
 
 
-def trip(trip_id: int, pickup: datetime | str = NOON, seconds: float = 600, **fields: Any) -> Record:
+def trip(
+    trip_id: int, pickup: datetime | str = NOON, seconds: float = 600, **fields: Any
+) -> Record:
     """An ordinary raw trip, with some fields replaced."""
     start = datetime.fromisoformat(pickup) if isinstance(pickup, str) else pickup
     end = start + timedelta(seconds=seconds)
@@ -111,14 +114,19 @@ def assert_same_rows(
     )
 
 
-def run_sql(folder: Path, statement: str) -> pa.Table:
+def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """Run DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
-        for path in folder.glob("*.parquet"):
+        for path in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
+def expected_rows(folder: Path | str, query: str) -> list[Record]:
+    """What a named query should return on the tables of a folder."""
+    return run_sql(folder, expected_sql()[query]).to_pylist()
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.13g}")

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from tests.awkward import write_awkward_tables, write_empty_tables
 from tests.support import assert_same_rows, comparable, run_sql
 from tripmart.plans import named_queries
 from tripmart.plans.expected import expected_sql
@@ -35,13 +33,9 @@ ORDERED = {
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
-def folder(request, data_root, tmp_path_factory) -> Path:
-    if request.param == "awkward":
-        return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-    if request.param == "empty":
-        return write_empty_tables(tmp_path_factory.mktemp("empty"))
-    return data_root / request.param
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param).folder
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +48,7 @@ def results(request, spark, folder) -> Iterator[dict[str, Future]]:
     )
 
     def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, str(folder)).toArrow()
+        return QUERIES[name](spark, folder).toArrow()
 
     pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(run, name) for name in selected}

@@ -49,7 +49,8 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     trips = derive(trips, digest="xxhash64(ride)", is_refund="total_amount < 0", salt=_SALT)
     refunded = materialize(trips.where("is_refund").select("digest").distinct())
     candidates = materialize(trips.join(refunded, "digest", "left_semi"))
-    listed = number_rows(freeze_order(candidates, "digest", "ride", "is_refund", "trip_id"), "place")
+    in_order = freeze_order(candidates, "digest", "ride", "is_refund", "trip_id")
+    listed = number_rows(in_order, "place")
 
     lots = ["digest", "ride", "salt"]
     counts = derive(

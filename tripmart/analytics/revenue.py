@@ -53,7 +53,8 @@ def daily_fact_rollup(daily: DataFrame) -> DataFrame:
         open_night="sum(open_trips_at_peak_hour_night)",
         peak="max(max_simultaneous_trips)",
     )
-    levels = {unit: f"{unit}({clock.date_of_key('date_key')})" for unit in ("year", "quarter", "month")}
+    day = clock.date_of_key("date_key")
+    levels = {unit: f"{unit}({day})" for unit in ("year", "quarter", "month")}
     return aggregate(
         derive(days, **levels).rollup(*levels),
         active_days="count(*)",

@@ -1,8 +1,8 @@
 """Scores for meter faults and fraud: how far each trip is from what is normal for trips like it.
 
-Normal means the typical distance and time of the trip's route, and the fare of its tariff. Each
-departure from that is a *signal*. Signals are centred and scaled by their own quantiles, which
-the faulty trips cannot drag along as they would a mean and a variance.
+Normal means the typical distance and time of the trip's route, the fare of its tariff, and its
+vendor's way of adding up a total. Each departure from that is a *signal*. Signals are centred and
+scaled by their own quantiles, which faulty trips cannot drag along as they would a variance.
 """
 
 from __future__ import annotations
@@ -12,42 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions import numbers
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.models import fares
+from tripmart.runtime import run_concurrently
 from tripmart.schemas import AMOUNTS, NUMBERS, ROUTE
 from tripmart.sources.store import Snapshot, Table, TableStore
 from tripmart.warehouse.staging import valid_trips
 
 ROUTE_NORMS = Table("route_norms", ROUTE)
+BILLING_HABITS = Table("billing_habits", ("vendorid", "gap_cents"))
 
-_PARTS = " + ".join(amount for amount in AMOUNTS if amount != "total_amount")
 # asinh grows like a logarithm but is defined for zero and negative values.
 SIGNALS = {
     "distance_for_route": "asinh(trip_distance) - usual_distance",
     "duration_for_route": "ln(seconds) - usual_duration",
-    "speed": "asinh(trip_distance * 3600 / seconds)",
-    "fare_for_tariff": "asinh(abs(fare_amount)) - asinh(predicted_fare)",
+    "speed": "asinh(try_divide(trip_distance * 3600, seconds))",
+    "fare_for_tariff": "asinh(abs(fare_amount)) - asinh(abs(predicted_fare))",
     "tip_for_fare": "asinh(abs(tip_amount) / (abs(fare_amount) + 1))",
-    "total_against_parts": f"asinh(total_amount - ({_PARTS}))",
+    "total_against_parts": "IF(is_habit, 0D, asinh(abs(gap_cents) / 100))",
 }
 _MIN_ROUTE_TRIPS = 5
+# A gap between total and parts is a vendor's habit once this many of its trips have it.
+_MIN_HABIT_SHARE, _MIN_HABIT_TRIPS = 0.02, 20
 # A signal that is nearly always 0 would otherwise make a cent look like fraud.
 _MIN_SCALE = 0.1
 # The 10th and 90th percentile of a normal distribution lie this many deviations apart.
 _DECILE_RANGE = 2.563
-_LARGEST_NUMBER = "1E12"
 
 
 def train(raw: DataFrame, path: str) -> Snapshot:
-    """Learn the tariffs, the route norms and the usual range of each signal, and save them."""
-    routes = aggregate(
-        fares.billable_trips(raw).dropna(subset=ROUTE).groupBy(*ROUTE),
-        route_trips="count(*)",
-        usual_distance="avg(asinh(trip_distance))",
-        usual_duration="avg(ln(seconds))",
-    )
+    """Learn what is normal and the usual range of each signal, and save both."""
     with TableStore(raw.sparkSession, path).update(start_empty=True) as draft:
-        draft.write(fares.TARIFFS, fares.fit_tariffs(raw))
-        draft.write(ROUTE_NORMS, routes.where(f"route_trips >= {_MIN_ROUTE_TRIPS}"))
-        deciles = {name: f"percentile_approx({name}, array(0.1, 0.5, 0.9), 500)" for name in SIGNALS}
+        parts = {
+            "tariffs": lambda: draft.write(fares.TARIFFS, fares.fit_tariffs(raw)),
+            "routes": lambda: draft.write(ROUTE_NORMS, _route_norms(raw)),
+            "habits": lambda: draft.write(BILLING_HABITS, _billing_habits(raw)),
+        }
+        run_concurrently(draft.spark, parts)
+        deciles = {s: f"percentile_approx({s}, array(0.1, 0.5, 0.9), 500)" for s in SIGNALS}
         draft.properties["ranges"] = aggregate(_signals(raw, draft), **deciles).first().asDict()
     return draft
 
@@ -61,25 +61,51 @@ def score(raw: DataFrame, model: Snapshot, threshold: float = 6.0) -> DataFrame:
 
     ``main_signal`` names that signal. A refund is judged like the charge that it mirrors.
     """
-    strengths = ["named_struct('score', 0D, 'signal', STRING(NULL))"]
+    signals = _signals(raw, model)
+    strengths = []
     for name, deciles in model.properties["ranges"].items():
         low, centre, high = deciles or (0.0, 0.0, 0.0)
         scale = max((high - low) / _DECILE_RANGE, _MIN_SCALE)
-        score = f"abs({name} - {literal(centre)}) / {literal(scale)}"
-        strengths.append(f"named_struct('score', {score}, 'signal', '{name}')")
-    return derive(_signals(raw, model), strongest=f"greatest({', '.join(strengths)})").selectExpr(
+        strength = f"abs({name} - {literal(centre)}) / {literal(scale)}"
+        strengths.append(f"named_struct('strength', {strength}, 'signal', '{name}')")
+    return derive(signals, strongest=f"greatest({', '.join(strengths)})").selectExpr(
         "trip_id",
-        "strongest.score AS anomaly_score",
+        "strongest.strength AS anomaly_score",
         "strongest.signal AS main_signal",
-        f"strongest.score > {threshold} AS is_anomaly",
+        f"strongest.strength > {threshold} AS is_anomaly",
+    )
+
+
+def _measured(raw: DataFrame) -> DataFrame:
+    """Valid trips with numbers that no arithmetic overflows, and total less parts, in cents."""
+    bounded = {c: f"greatest(least({numbers.finite_or_zero(c)}, 1E7), -1E7)" for c in NUMBERS}
+    parts = " + ".join(amount for amount in AMOUNTS if amount != "total_amount")
+    trips = derive(valid_trips(raw), **bounded)
+    return derive(trips, gap_cents=f"BIGINT(rint((total_amount - ({parts})) * 100))")
+
+
+def _route_norms(raw: DataFrame) -> DataFrame:
+    return aggregate(
+        fares.billable_trips(raw).dropna(subset=ROUTE).groupBy(*ROUTE),
+        route_trips="count(*)",
+        usual_distance="avg(asinh(trip_distance))",
+        usual_duration="avg(ln(seconds))",
+    ).where(f"route_trips >= {_MIN_ROUTE_TRIPS}")
+
+
+def _billing_habits(raw: DataFrame) -> DataFrame:
+    gaps = aggregate(_measured(raw).groupBy(*BILLING_HABITS.key), trips="count(*)")
+    vendors = aggregate(gaps.groupBy("vendorid"), vendor_trips="sum(trips)")
+    return (
+        gaps.where(f"trips >= {_MIN_HABIT_TRIPS}")
+        .join(vendors, "vendorid")
+        .where(f"trips >= {_MIN_HABIT_SHARE} * vendor_trips")
+        .selectExpr(*BILLING_HABITS.key, "true AS is_habit")
     )
 
 
 def _signals(raw: DataFrame, model: Snapshot) -> DataFrame:
-    bounded = {
-        column: f"greatest(least({numbers.finite_or_zero(column)}, {_LARGEST_NUMBER}), -{_LARGEST_NUMBER})"
-        for column in NUMBERS
-    }
-    trips = fares.with_expected_fare(derive(valid_trips(raw), **bounded), model.read(fares.TARIFFS))
-    normed = trips.join(model.read(ROUTE_NORMS), list(ROUTE), "left")
-    return derive(normed, **SIGNALS).select("trip_id", *SIGNALS)
+    trips = fares.with_expected_fare(_measured(raw), model.read(fares.TARIFFS))
+    for table in (ROUTE_NORMS, BILLING_HABITS):
+        trips = trips.join(model.read(table), list(table.key), "left")
+    return derive(trips, **SIGNALS).select("trip_id", *SIGNALS)

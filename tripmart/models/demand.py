@@ -131,10 +131,8 @@ def _best_k_means(points: DataFrame, k: int) -> KMeansModel:
     """The tightest of several runs to convergence that leave no cluster empty."""
     for attempt in count():
         seeds = range(attempt * _RESTARTS, (attempt + 1) * _RESTARTS)
-        runs = {
-            seed: partial(KMeans(k=k, seed=seed, initSteps=2 + attempt, maxIter=300, tol=1e-9).fit, points)
-            for seed in seeds
-        }
+        k_means = KMeans(k=k, initSteps=2 + attempt, maxIter=300, tol=1e-9)
+        runs = {seed: partial(k_means.fit, points, {k_means.seed: seed}) for seed in seeds}
         fits = run_concurrently(points.sparkSession, runs).values()
         if complete := [fit for fit in fits if sum(map(bool, fit.summary.clusterSizes)) == k]:
             return min(complete, key=lambda fit: fit.summary.trainingCost)

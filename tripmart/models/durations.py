@@ -53,7 +53,8 @@ def train(raw: DataFrame, path: str) -> DataFrame:
     for factor, level in FACTORS.items():
         levels = derive(cells, factor=literal(factor), level=level).dropna(subset="level")
         unexplained = f"sum(trips * (log_seconds - estimate)) / (sum(trips) + {_PRIOR_TRIPS})"
-        effects.append(materialize(aggregate(levels.groupBy("factor", "level"), effect=unexplained)))
+        fitted = aggregate(levels.groupBy("factor", "level"), effect=unexplained)
+        effects.append(materialize(fitted))
         cells = _add_effects(cells, effects[-1], [factor])
     model = reduce(DataFrame.union, effects)
     return TableStore(raw.sparkSession, path).save(DURATION_EFFECTS, model)

@@ -52,7 +52,8 @@ def with_expected_fare(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     general = tariffs.where("ratecodeid IS NULL").first()
     terms = {term: f"coalesce({term}, {literal(general and general[term])})" for term in _TERMS}
     rated = derive(trips.join(tariffs, "ratecodeid", "left"), **terms)
-    return derive(rated, predicted_fare="base + per_mile * trip_distance + per_minute * seconds / 60")
+    metered = "base + per_mile * trip_distance + per_minute * seconds / 60"
+    return derive(rated, predicted_fare=metered)
 
 
 def score(raw: DataFrame, tariffs: DataFrame) -> DataFrame:

@@ -66,7 +66,10 @@ def join_next_event(
     own = floor_to(time, width)
     earliest = floor_to(f"{time} - IF(event_id IS NULL, 0, {within})", width)
     banded = derive(points, band=f"explode(sequence({earliest}, {own}, {width}))")
-    ahead = f"PARTITION BY band, {', '.join(key)} ORDER BY {time} DESC, salt ROWS UNBOUNDED PRECEDING"
+    # Going back in time, with the events of a second ahead of its questions.
+    ahead = (
+        f"PARTITION BY band, {', '.join(key)} ORDER BY {time} DESC, salt ROWS UNBOUNDED PRECEDING"
+    )
     answers = derive(
         banded,
         next_time=f"min(IF(event_id IS NULL, NULL, {time})) OVER ({ahead})",

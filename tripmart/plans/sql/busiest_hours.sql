@@ -1,5 +1,6 @@
 -- Integer division cuts toward zero, so adding half the divisor rounds half away from zero.
-SELECT hour, trips, ((2 * units + sign(units) * n) // (2 * n) * 0.000001)::DECIMAL(14, 6) AS avg_total
+SELECT
+    hour, trips, ((2 * units + sign(units) * n) // (2 * n) * 0.000001)::DECIMAL(14, 6) AS avg_total
 FROM (
     SELECT
         hour(pickup_dt)::INT AS hour,

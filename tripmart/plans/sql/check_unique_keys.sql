@@ -12,7 +12,7 @@ month_places AS (
 ),
 appended(key_name, file_month, value) AS (
     SELECT 'dim_date.date_key', file_month, [day::VARCHAR] FROM month_days
-    UNION ALL SELECT 'dim_location.location_id', file_month, [location_id::VARCHAR] FROM month_places
+    UNION ALL SELECT 'dim_location.location_id', file_month, [location_id::TEXT] FROM month_places
     UNION ALL SELECT 'dim_location.labels', file_month, labels FROM month_places
     UNION ALL SELECT DISTINCT key_name, file_month, value
     FROM staged, LATERAL (

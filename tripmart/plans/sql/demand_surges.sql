@@ -11,4 +11,5 @@ FROM (
     LEFT JOIN hours AS past ON past.pulocationid = now.pulocationid AND past.hour_start = earlier
     GROUP BY ALL
 )
-WHERE hour_start::DATE BETWEEN '2025-07-01' AND '2025-08-31' AND trips >= greatest(5, 3 * usual_trips)
+WHERE hour_start::DATE BETWEEN '2025-07-01' AND '2025-08-31'
+    AND trips >= greatest(5, 3 * usual_trips)

@@ -17,7 +17,9 @@ FROM (
     SELECT * FROM busy
     UNION ALL
     SELECT
-        vendorid, unnest(range(TIMESTAMP '2025-07-01', TIMESTAMP '2025-08-01', INTERVAL 1 MINUTE)), 0
+        vendorid,
+        unnest(range(TIMESTAMP '2025-07-01', TIMESTAMP '2025-08-01', INTERVAL 1 MINUTE)),
+        0
     FROM (SELECT DISTINCT vendorid FROM busy)
 )
 GROUP BY ALL

@@ -14,9 +14,14 @@ links AS (
 reached AS (
     SELECT * FROM links
     UNION
-    SELECT reached.trip_id, links.other_id FROM reached JOIN links ON links.trip_id = reached.other_id
+    SELECT reached.trip_id, links.other_id
+    FROM reached
+    JOIN links ON links.trip_id = reached.other_id
 )
 SELECT
-    trip_id, min(other_id) AS group_id, count(*) AS group_size, min(other_id) < trip_id AS is_surplus
+    trip_id,
+    min(other_id) AS group_id,
+    count(*) AS group_size,
+    min(other_id) < trip_id AS is_surplus
 FROM reached
 GROUP BY trip_id

@@ -42,7 +42,8 @@ SELECT
         ELSE 'UNK'
     END AS passenger_group_code,
     (flag IN ('Y', 'YES', 'TRUE', '1')) IS TRUE AS store_and_forward,
-    paid_airport OR pu_service_zone ILIKE 'airports' OR pu_zone ILIKE '%airport%' AS is_airport_trip,
+    paid_airport OR pu_service_zone ILIKE 'airports' OR pu_zone ILIKE '%airport%'
+        AS is_airport_trip,
     paid_cbd AS is_cbd_trip,
     paid_congestion AS is_congestion_surcharge,
     TRY_CAST((seconds * 10 + 3) // 6 * 0.01 AS DECIMAL(10, 2)) AS trip_duration_minutes,

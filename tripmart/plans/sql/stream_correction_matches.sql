@@ -13,7 +13,7 @@ FROM (
         SELECT DISTINCT
             correction_id,
             trip_id,
-            (issued_at BETWEEN received_at - INTERVAL 1 DAY AND received_at + INTERVAL 7 DAY) IS TRUE
+            (issued_at - received_at BETWEEN INTERVAL '-1 day' AND INTERVAL '7 days') IS TRUE
                 AS matched,
             raw_trips.total_amount AS received_total,
             trip_corrections.total_amount AS restated_total

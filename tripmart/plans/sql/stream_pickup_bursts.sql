@@ -1,6 +1,8 @@
-SELECT pulocationid, min(pickup_dt) AS first_pickup, max(pickup_dt) AS last_pickup, count(*) AS trips
+SELECT
+    pulocationid, min(pickup_dt) AS first_pickup, max(pickup_dt) AS last_pickup, count(*) AS trips
 FROM (
-    SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY pulocationid ORDER BY pickup_dt) AS burst
+    SELECT
+        *, count(*) FILTER (gap > 600) OVER (PARTITION BY pulocationid ORDER BY pickup_dt) AS burst
     FROM (
         SELECT
             pulocationid,

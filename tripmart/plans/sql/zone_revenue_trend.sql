@@ -18,7 +18,9 @@ series AS (
 )
 SELECT
     *,
-    IF(full_date < '2025-06-07', NULL, sum(revenue) OVER (in_order ROWS 6 PRECEDING))::DECIMAL(20, 2)
+    IF(
+        full_date < '2025-06-07', NULL, sum(revenue) OVER (in_order ROWS 6 PRECEDING)
+    )::DECIMAL(20, 2)
         AS revenue_7d,
     (revenue - lag(revenue, 7) OVER in_order)::DECIMAL(20, 2) AS week_change,
     rank() OVER (PARTITION BY full_date ORDER BY revenue DESC)::INT AS day_rank

@@ -226,7 +226,7 @@ def publish_dashboard(
         folder.finish(unfinished, chart.name)
 
     run_concurrently(spark, {chart.name: partial(publish, chart) for chart in due})
-    log.info("Wrote %d datasets to %s; %d were there", len(due), folder.path, len(charts) - len(due))
+    log.info("Wrote %d of the %d datasets to %s", len(due), len(charts), folder.path)
     return spark.read.schema(POINT_SCHEMA).parquet(*(f"{folder.path}/{c.name}" for c in charts))
 
 

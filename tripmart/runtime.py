@@ -25,7 +25,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, so a fused stage beyond it is better run in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A load generates more classes than the default keeps, and each month or batch needs them again.
+    # A load generates more classes than the default keeps, and each month needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -59,7 +59,7 @@ def stream_correction_matches(
     days_after: int = 7,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Match restatements to the trips they amend, whichever of the two streams brings its row first.
+    """Match restatements to the trips they amend, whichever of the two comes first.
 
     A restatement matches if it was issued from ``days_before`` to ``days_after`` its trip was
     received. It is stored at once, unmatched if need be, and judged again when its trip comes;

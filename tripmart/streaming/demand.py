@@ -96,7 +96,8 @@ def stream_pickup_bursts(
     zone = ["pulocationid"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        spans = slot_spans(batch, zone, "pickup_second", max_gap, {"trips": "count(*)"}).drop("slot")
+        slots = slot_spans(batch, zone, "pickup_second", max_gap, {"trips": "count(*)"})
+        spans = slots.drop("slot")
         months = set()
         if PICKUP_BURSTS in draft:
             spans = materialize(spans)

@@ -122,7 +122,7 @@ def _over_stored(received: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _changes(known: DataFrame, winners: DataFrame) -> DataFrame:
     """As new versions, the winners that are later than what their trip already reflects."""
-    applied = known.selectExpr("trip_id", "was_received", "struct(issued_at, correction_id) AS last")
+    applied = known.selectExpr("trip_id", "was_received", "struct(issued_at, correction_id) last")
     return (
         winners.join(applied, "trip_id", "left")
         .where("last.correction_id IS NULL OR struct(issued_at, correction_id) > last")
