@@ -20,10 +20,8 @@ _ENDS = ["source", "target"]
 def zone_rank(raw: DataFrame, damping: float = 0.85) -> DataFrame:
     """How much of its time a cab that keeps following fares spends in each zone."""
     routes = materialize(aggregate(_moves(raw).groupBy(*_ENDS), weight="count(*)"))
-    ends = routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, out, in)")
-    traffic = aggregate(ends.groupBy("node"), departures="sum(out)", arrivals="sum(in)")
-    ranked = graphs.page_rank(routes, damping).join(traffic, "node")
-    return ranked.withColumnRenamed("node", "locationid")
+    ranked = graphs.page_rank(routes, damping).join(graphs.degrees(routes), "node")
+    return ranked.selectExpr("node AS locationid", "score", "outward departures", "inward arrivals")
 
 
 def zone_travel_times(raw: DataFrame, min_trips: int = 3) -> DataFrame:

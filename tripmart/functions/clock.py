@@ -32,9 +32,9 @@ def from_seconds(seconds: str) -> str:
 
 def to_seconds(timestamp: str) -> str:
     """Whole seconds since 1970 of a wall-clock time, its fraction dropped."""
-    # unix_timestamp cuts toward 1970, which moves earlier times forward.
-    cut = f"unix_timestamp({timestamp})"
-    return f"({cut} - IF({timestamp} < {_EPOCH} AND {from_seconds(cut)} > {timestamp}, 1, 0))"
+    # Both ways cut toward their origin. The first is far quicker, but would move earlier times on.
+    from_year_zero = f"BIGINT({timestamp} - TIMESTAMP_NTZ '0000-01-01 00:00:00') - {719_528 * DAY}"
+    return f"IF({timestamp} >= {_EPOCH}, unix_timestamp({timestamp}), {from_year_zero})"
 
 
 def floor_to(seconds: str, step: int) -> str:

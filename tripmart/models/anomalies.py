@@ -7,13 +7,15 @@ scaled by their own quantiles, which faulty trips cannot drag along as they woul
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions import numbers
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.models import fares
+from tripmart.operators.running import exact_quantiles
 from tripmart.runtime import run_concurrently
-from tripmart.schemas import AMOUNTS, NUMBERS, ROUTE
+from tripmart.schemas import AMOUNTS, ROUTE
 from tripmart.sources.store import Snapshot, Table, TableStore
 from tripmart.warehouse.staging import valid_trips
 
@@ -47,8 +49,7 @@ def train(raw: DataFrame, path: str) -> Snapshot:
             "habits": lambda: draft.write(BILLING_HABITS, _billing_habits(raw)),
         }
         run_concurrently(draft.spark, parts)
-        deciles = {s: f"percentile_approx({s}, array(0.1, 0.5, 0.9), 500)" for s in SIGNALS}
-        draft.properties["ranges"] = aggregate(_signals(raw, draft), **deciles).first().asDict()
+        draft.properties["ranges"] = _usual_ranges(_signals(raw, draft))
     return draft
 
 
@@ -63,8 +64,8 @@ def score(raw: DataFrame, model: Snapshot, threshold: float = 6.0) -> DataFrame:
     """
     signals = _signals(raw, model)
     strengths = []
-    for name, deciles in model.properties["ranges"].items():
-        low, centre, high = deciles or (0.0, 0.0, 0.0)
+    for name in SIGNALS:
+        low, centre, high = model.properties["ranges"].get(name, (0.0, 0.0, 0.0))
         scale = max((high - low) / _DECILE_RANGE, _MIN_SCALE)
         strength = f"abs({name} - {literal(centre)}) / {literal(scale)}"
         strengths.append(f"named_struct('strength', {strength}, 'signal', '{name}')")
@@ -78,10 +79,16 @@ def score(raw: DataFrame, model: Snapshot, threshold: float = 6.0) -> DataFrame:
 
 def _measured(raw: DataFrame) -> DataFrame:
     """Valid trips with numbers that no arithmetic overflows, and total less parts, in cents."""
-    bounded = {c: f"greatest(least({numbers.finite_or_zero(c)}, 1E7), -1E7)" for c in NUMBERS}
-    parts = " + ".join(amount for amount in AMOUNTS if amount != "total_amount")
-    trips = derive(valid_trips(raw), **bounded)
-    return derive(trips, gap_cents=f"BIGINT(rint((total_amount - ({parts})) * 100))")
+
+    def bounded(number: str) -> str:
+        return f"greatest(least(nanvl(nvl({number}, 0), 0), 1E7), -1E7)"
+
+    parts = " + ".join(f"nvl({amount}, 0)" for amount in AMOUNTS if amount != "total_amount")
+    return derive(
+        valid_trips(raw),
+        gap_cents=f"BIGINT(rint({bounded(f'total_amount - ({parts})')} * 100))",
+        **{number: bounded(number) for number in ("trip_distance", "fare_amount", "tip_amount")},
+    )
 
 
 def _route_norms(raw: DataFrame) -> DataFrame:
@@ -109,3 +116,13 @@ def _signals(raw: DataFrame, model: Snapshot) -> DataFrame:
     for table in (ROUTE_NORMS, BILLING_HABITS):
         trips = trips.join(model.read(table), list(table.key), "left")
     return derive(trips, **SIGNALS).select("trip_id", *SIGNALS)
+
+
+def _usual_ranges(signals: DataFrame) -> dict[str, list[float]]:
+    """The 10th, 50th and 90th percentile of each signal, to a hundredth."""
+    names = list(SIGNALS)
+    hundredths = ", ".join(f"INT(rint({name} * 100))" for name in names)
+    values = signals.selectExpr(f"posexplode(array({hundredths})) AS (signal, value)")
+    deciles = {f"decile_{n}": Fraction(n, 10) for n in (1, 5, 9)}
+    found = exact_quantiles(values, ["signal"], "value", deciles, band_width=1000).collect()
+    return {names[row.signal]: [row[decile] / 100 for decile in deciles] for row in found}

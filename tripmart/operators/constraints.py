@@ -19,10 +19,14 @@ _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 class Key(NamedTuple):
-    """Columns of a table that together identify something."""
+    """Columns of a table that together identify something.
+
+    Where the table is already aggregated, ``weight`` names the number of rows behind each.
+    """
 
     rows: DataFrame
     columns: Sequence[str]
+    weight: str = "1L"
 
     @property
     def is_integer(self) -> bool:
@@ -102,21 +106,22 @@ def _findings(constraints: Mapping[str, Sequence[Key]], **counts: str) -> DataFr
     for position, keys in enumerate(constraints.values()):
         for side, key in enumerate(keys):
             _, entries = tables.setdefault(id(key.rows), (key.rows, []))
-            entries.append(", ".join([str(position), str(side), *_encode(key)[: len(value)]]))
+            uses = key.weight if side == 0 else "0L"
+            entries.append(", ".join([str(position), uses, *_encode(key)[: len(value)]]))
 
-    columns = ", ".join(["position", "side", *value])
+    columns = ", ".join(["position", "uses", *value])
     scans = [
         rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})")
         for rows, entries in tables.values()
     ]
     # A null member per constraint counts for nothing, but keeps its row when the table is empty.
     positions = scans[0].sparkSession.range(len(constraints), numPartitions=1)
-    scans.append(positions.selectExpr("INT(id)", "1", *("NULL" for _ in value)))
+    scans.append(positions.selectExpr("INT(id)", "0L", *("NULL" for _ in value)))
 
     tally = aggregate(
         reduce(DataFrame.union, scans).groupBy("position", *value),
-        uses="sum(1 - side)",
-        is_member="max(side) = 1",
+        uses="sum(uses)",
+        is_member="min(uses) = 0",
     )
     names = ", ".join(map(literal, constraints))
     return aggregate(tally.groupBy("position"), **counts).selectExpr(

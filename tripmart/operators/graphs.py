@@ -12,7 +12,7 @@ from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.ranking import first_per_group
 from tripmart.runtime import materialize
 
-_STEPS_PER_PASS = 12
+_STEPS_PER_PASS = 9
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -20,50 +20,56 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     The walk follows an edge with probability ``damping``; otherwise, and from a node without
     edges, it jumps to any node. Jumps pass through an extra hub node, so that a step is one join
-    and needs no total. Steps end when the scores move by less than ``tolerance`` in all.
+    and needs no total. Steps end when one moves the scores by less than ``tolerance`` in all.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    nodes = materialize(
-        aggregate(
-            edges.selectExpr("stack(2, source, weight, target, 0L) AS (node, out)").groupBy("node"),
-            out="sum(out)",
-        )
-    )
-    size = nodes.count()
+    nodes = materialize(degrees(edges))
+    size, total = aggregate(nodes, size="count(*)", total="sum(inward)").first()
     if not size:
         return nodes.selectExpr("node", "0D AS score")
 
     follow = edges.join(nodes, edges.source == nodes.node).selectExpr(
-        "STRING(source) AS node", "STRING(target) AS next", f"{damping}D * weight / out AS chance"
+        "STRING(source) AS node", "STRING(target) AS next", f"{damping}D * weight / outward chance"
     )
     # The hub keeps half of what it holds, or the walk could swing between it and the nodes.
     jump = nodes.selectExpr(
         f"""stack(3,
-            STRING(node), 'hub', IF(out = 0, 1D, {1 - damping}D),
+            STRING(node), 'hub', IF(outward = 0, 1D, {1 - damping}D),
             'hub', STRING(node), 0.5D / {size},
             'hub', 'hub', 0.5D / {size}
         )"""
     )
     moves = materialize(follow.union(jump))
-    scores = nodes.selectExpr("STRING(node) AS node", f"1D / {size} AS score")
+    # Where traffic is balanced, scores are close to the nodes' shares of it; start from there.
+    guess = f"({damping}D * inward / {total} + {1 - damping}D / {size}) / {3 - 2 * damping}D"
+    in_hub = (2 - 2 * damping) / (3 - 2 * damping)
+    scores = nodes.selectExpr(
+        f"stack(2, STRING(node), {guess}, 'hub', {in_hub / size}D) AS (node, score)"
+    )
     while True:
-        previous = scores
-        for _ in range(_STEPS_PER_PASS):
-            arriving = moves.join(scores, "node").selectExpr("next AS node", "chance * score AS p")
-            scores = aggregate(arriving.groupBy("node"), score="sum(p)")
-        scores = materialize(scores)
-        both = scores.union(previous.selectExpr("node", "-score"))
-        shifts = aggregate(both.groupBy("node"), shift="abs(sum(score))")
-        if aggregate(shifts, moved="sum(shift)").first().moved < tolerance:
+        scores = materialize(_walk(scores, moves, _STEPS_PER_PASS))
+        both = _walk(scores, moves, 1).union(scores.selectExpr("node", "-score"))
+        shifts = aggregate(both.groupBy("node"), shift="abs(sum(score))", before="-min(score)")
+        moved, in_hub = aggregate(
+            shifts, moved="sum(shift)", in_hub="max(before) FILTER (WHERE node = 'hub')"
+        ).first()
+        if moved < tolerance:
             break
-    in_hub = scores.where("node = 'hub'").first().score
     node_type = dict(nodes.dtypes)["node"]
     return scores.where("node <> 'hub'").selectExpr(
         f"try_cast(node AS {node_type}) AS node", f"score / {1 - in_hub}D AS score"
     )
 
 
+def degrees(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the summed weight of its ``outward`` and of its ``inward`` edges."""
+    ends = edges.selectExpr(
+        "stack(2, source, weight, 0L, target, 0L, weight) AS (node, outward, inward)"
+    )
+    return aggregate(ends.groupBy("node"), outward="sum(outward)", inward="sum(inward)")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``weight`` from each ``source`` to each other ``target`` that it can reach.
 
@@ -91,7 +97,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-4) -> DataFrame:
+def communities(edges: DataFrame, start: DataFrame, min_gain: float = 9e-4) -> DataFrame:
     """Improve a grouping until no move of a node and no merger adds ``min_gain`` to modularity.
 
     ``edges`` lists each undirected edge in both directions, without loops. ``start`` gives a
@@ -99,24 +105,37 @@ def communities(edges: DataFrame, start: DataFrame, min_gain: float = 1e-4) -> D
     ``degree`` and, as ``community``, the lowest node of its group. Its modularity is neither
     below that of the start nor below 0.
     """
-    degrees = aggregate(derive(edges, node="source").groupBy("node"), degree="sum(weight)")
-    members = materialize(_regrouped(degrees.join(start, "node", "left"), "label"))
+    nodes = degrees(edges).selectExpr("node", "outward AS degree")
+    members = materialize(_regrouped(nodes.join(start, "node", "left"), "label"))
     total = aggregate(members, total="DOUBLE(sum(degree))").first().total
     while total:
-        moves = _compatible(_best_moves(edges, members, total, min_gain), total)
+        moves = _compatible(_best_moves(edges, members, total), total, min_gain)
         moved = aggregate(
             _blocks(members).join(moves, ["is_merger", "block"], "left").groupBy("node", "degree"),
-            label="coalesce(max(to), max(home))",
-            has_moved="count(to) > 0",
+            label="coalesce(max(to) FILTER (WHERE is_safe), max(home))",
+            best_gain="max(gain)",
         )
-        members = materialize(_regrouped(moved, "label"))
-        if members.where("has_moved").isEmpty():
-            if _modularity(edges, members, total) < 0:
-                members = _regrouped(derive(members, label="0"), "label")
+        improved = materialize(_regrouped(moved, "label"))
+        if improved.where(f"best_gain > {min_gain}D").isEmpty():
             break
+        members = improved
+    if total and _modularity(edges, members, total) < 0:
+        members = _regrouped(derive(members, label="0"), "label")
     return members.select("node", "community", "degree")
 
 
+def _walk(scores: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
+    """The scores some steps later. As one statement, the chain is analysed only once."""
+    statement = "{scores}"
+    for _ in range(steps):
+        statement = f"""(
+            SELECT next AS node, sum(chance * score) AS score
+            FROM {{moves}} JOIN {statement} AS now USING (node)
+            GROUP BY next
+        )"""
+    return scores.sparkSession.sql(statement, scores=scores, moves=moves)
+
+
 def _regrouped(nodes: DataFrame, label: str) -> DataFrame:
     """Name each group after its lowest node, and add its ``volume``, the sum of its degrees."""
     group = f"(PARTITION BY {label})"
@@ -134,7 +153,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _best_moves(edges: DataFrame, members: DataFrame, total: float, min_gain: float) -> DataFrame:
+def _best_moves(edges: DataFrame, members: DataFrame, total: float) -> DataFrame:
     """For each block, the neighbouring group ``to`` that it gains most by joining."""
     neighbours = members.selectExpr("node AS target", "community AS to", "volume AS to_volume")
     ties = aggregate(
@@ -146,31 +165,32 @@ def _best_moves(edges: DataFrame, members: DataFrame, total: float, min_gain: fl
     lost = "sum(IF(to = home AND NOT is_merger, weight, 0)) OVER (PARTITION BY is_merger, block)"
     expected = f"size / {total}D * (to_volume - home_volume + size)"
     gains = derive(ties, gain=f"2 * (weight - {lost} - {expected}) / {total}D")
-    worthwhile = gains.where(f"to <> home AND gain > {min_gain}D")
+    worthwhile = gains.where("to <> home AND gain > 0")
     return first_per_group(worthwhile, ["is_merger", "block"], "gain DESC, to")
 
 
-def _compatible(moves: DataFrame, total: float) -> DataFrame:
-    """Choose moves that are sure to raise modularity when made together.
+def _compatible(moves: DataFrame, total: float, min_gain: float) -> DataFrame:
+    """Mark as ``is_safe`` moves that are sure to raise modularity when made together.
 
     In one pass a group only takes, gives or dissolves, whichever its best move has it do. Moves
-    can then hurt each other only by crowding into or out of the same group, and one is kept if
-    its gain outweighs that cost from all better moves. The best move is always kept.
+    can then hurt each other only by crowding into or out of the same group, and one is safe if
+    its gain outweighs that cost from all better moves. The best move is always safe.
     """
     parts = moves.selectExpr(
         "*", "stack(2, to, 'takes', home, IF(is_merger, 'dissolves', 'gives')) AS (party, role)"
     )
-    best_first = "ORDER BY is_merger, gain DESC, block"
+    # Mergers cannot be undone, so they yield to single moves, unless those gain next to nothing.
+    best_first = f"ORDER BY gain <= {min_gain}D, is_merger, gain DESC, block"
     judged = derive(
         parts,
         fits=f"role = first(role) OVER (PARTITION BY party {best_first})",
         ahead=f"sum(size) OVER (PARTITION BY party, role {best_first}) - size",
     )
-    verdicts = aggregate(
+    return aggregate(
         judged.groupBy("is_merger", "block", "to"),
+        gain="max(gain)",
         is_safe=f"bool_and(fits) AND max(gain) > 2 * sum(size / {total}D * ahead) / {total}D",
     )
-    return verdicts.where("is_safe")
 
 
 def _modularity(edges: DataFrame, members: DataFrame, total: float) -> float:

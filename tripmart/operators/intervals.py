@@ -2,7 +2,8 @@
 
 Times are whole seconds. Rows are first reduced to one per key, time and salt, so what a window
 sorts is bounded by the calendar and not by traffic. The answers are joined back on the same
-three, with one match per row. ``row_id`` is the unique column that the salt is taken from.
+three, with one match per row. They grow with the input, so those joins are never broadcast.
+``row_id`` is the unique column that the salt is taken from.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def count_overlaps(
     timeline = running_sums(counts, key, "time", floor_to("time", 2 * DAY), ["starts", "ends"])
     ended = f"max(IF({is_start}, running_ends, NULL))"
     return aggregate(
-        events.join(timeline, point).groupBy(row_id, *key),
+        events.join(timeline.hint("merge"), point).groupBy(row_id, *key),
         open_at_start=f"min(running_starts) - {ended} - 1",
         overlapping=f"max(running_starts) - {ended} - 1",
     )
@@ -75,7 +76,8 @@ def join_next_event(
         next_time=f"min(IF(event_id IS NULL, NULL, {time})) OVER ({ahead})",
         next_id=f"last(event_id, true) OVER ({ahead})",
     ).where(f"event_id IS NULL AND next_time - {time} <= {within}")
-    return asking.join(answers.select(*point, "next_time", "next_id"), point, "left").drop("salt")
+    found = answers.select(*point, "next_time", "next_id")
+    return asking.join(found.hint("merge"), point, "left").drop("salt")
 
 
 def slot_of(time: str, gap: int) -> str:

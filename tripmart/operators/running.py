@@ -20,7 +20,8 @@ def running_sums(
     that tie in the order all get the sum that includes them all. Group columns must not be null.
     """
     group = ", ".join(group_by)
-    banded = derive(rows, _band=band)
+    # A nullable band would put a filter into only one branch below, and the input be read twice.
+    banded = derive(rows, _band=f"coalesce({band}, 0)")
     bands = aggregate(banded.groupBy(*group_by, "_band"), **{c: f"sum({c})" for c in columns})
     carried = bands.selectExpr(
         *group_by,
@@ -31,7 +32,7 @@ def running_sums(
     so_far = f"PARTITION BY {group}, _band ORDER BY {order_by}"
     within = derive(banded, **{f"running_{c}": f"sum({c}) OVER ({so_far})" for c in columns})
     raised = derive(
-        within.join(carried, [*group_by, "_band"]),
+        within.join(carried.hint("merge"), [*group_by, "_band"]),
         **{f"running_{c}": f"running_{c} + _to_{c}" for c in columns},
     )
     return raised.drop("_band", *(f"_to_{c}" for c in columns))

@@ -12,18 +12,18 @@ from tripmart.warehouse import facts, staging
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by month, borough, vendor and payment type, with all subtotals."""
-    return revenue.revenue_cube(Inputs(spark, data_dir).staged())
+    return revenue.revenue_cube(Inputs(spark, data_dir).pickups())
 
 
 def daily_fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact rolled up to months, quarters and years."""
-    daily = facts.fact_daily_zone_vendor(Inputs(spark, data_dir).staged(), facts.LABELLED_CELL)
+    daily = facts.fact_daily_zone_vendor(Inputs(spark, data_dir).pickups(), facts.LABELLED_CELL)
     return revenue.daily_fact_rollup(daily)
 
 
 def drill_through_all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most expensive trips of every day and pickup location."""
-    staged = Inputs(spark, data_dir).staged()
+    staged = Inputs(spark, data_dir).pickups()
     return revenue.drill_through_all_cells(staged, defaults.REPORTS.drill_trips)
 
 
@@ -45,7 +45,7 @@ def zone_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's months beside the same months a year earlier, across both file layouts."""
     inputs = Inputs(spark, data_dir)
-    staged = staging.stage_trips(inputs.history(), inputs.zones())
+    staged = staging.stage_pickups(inputs.history(), inputs.zones())
     return revenue.year_over_year_change(staged, defaults.MONTH.first.year)
 
 
@@ -61,7 +61,7 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact slow, typical and fast speeds per borough and hour."""
-    return traffic.speed_percentiles(Inputs(spark, data_dir).staged())
+    return traffic.speed_percentiles(Inputs(spark, data_dir).pickups())
 
 
 def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def fleet_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips open at every full hour, per day and pickup borough."""
-    return fleet.open_trips_by_hour(Inputs(spark, data_dir).staged())
+    return fleet.open_trips_by_hour(Inputs(spark, data_dir).pickups())
 
 
 def concurrent_trips_at_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,6 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an equal sample of each borough; returns its estimated revenue and standard error."""
-    sample = estimates.revenue_sample(Inputs(spark, data_dir).staged(), seed=defaults.SEED)
+    sample = estimates.revenue_sample(Inputs(spark, data_dir).pickups(), seed=defaults.SEED)
     stored = new_store(spark, "sample").save(estimates.REVENUE_SAMPLE, sample)
     return estimates.sampled_revenue_estimate(stored)

@@ -14,7 +14,7 @@ from tripmart.sources.trips import read_trip_history
 from tripmart.sources.zones import read_zones
 from tripmart.streaming.feeds import read_feed
 from tripmart.warehouse.prepare import repair_zones
-from tripmart.warehouse.staging import picked_up_in, stage_trips
+from tripmart.warehouse.staging import picked_up_in, stage_pickups, stage_trips
 
 _LAYOUTS = {
     "raw_trips": schemas.RAW_TRIPS,
@@ -57,8 +57,12 @@ class Inputs:
         """The repaired zone lookup."""
         return repair_zones(self.lookup())
 
-    def staged(self, period: Period | None = None) -> DataFrame:
-        return stage_trips(self.raw(period), self.zones())
+    def staged(self) -> DataFrame:
+        return stage_trips(self.raw(), self.zones())
+
+    def pickups(self, period: Period | None = None) -> DataFrame:
+        """The staged trips, or those of a period, without the labels of their dropoff."""
+        return stage_pickups(self.raw(period), self.zones())
 
 
 def new_store(spark: SparkSession, purpose: str) -> TableStore:

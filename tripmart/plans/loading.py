@@ -82,7 +82,7 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """What staging derives for each valid trip: calendar keys, party size, flags and measures."""
-    staged = Inputs(spark, data_dir).staged()
+    staged = Inputs(spark, data_dir).pickups()
     flags = (flag for flag in model.FLAGS if flag != "store_and_forward")
     return staged.select(
         "trip_id", *staging.CALENDAR_KEYS, "passenger_group_code", *flags, *model.MEASURES
@@ -156,7 +156,7 @@ def dim_passenger_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_trip_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the combinations of the four trip flags that occur."""
-    members = dimensions.dim_trip_characteristics(Inputs(spark, data_dir).staged())
+    members = dimensions.dim_trip_characteristics(Inputs(spark, data_dir).pickups())
     return _saved(model.DIM_TRIP_CHARACTERISTICS, members)
 
 

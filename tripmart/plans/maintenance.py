@@ -64,9 +64,9 @@ def reconcile_stale_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, zones = inputs.raw(MONTH), inputs.zones()
     winners = materialize(corrections.winning_corrections(inputs.read("trip_corrections")))
     corrected = staging.picked_up_in(corrections.corrected_trips(raw, winners), MONTH)
-    stale = facts.daily_totals(staging.stage_trips(raw, zones), facts.LABELLED_CELL)
+    stale = facts.daily_totals(staging.stage_pickups(raw, zones), facts.LABELLED_CELL)
     drift = reports.reconcile_facts(
-        staging.stage_trips(corrected, zones), stale, facts.LABELLED_CELL, by=["date_key"]
+        staging.stage_pickups(corrected, zones), stale, facts.LABELLED_CELL, by=["date_key"]
     )
     return drift.selectExpr(f"{clock.date_of_key('date_key')} AS full_date", "* EXCEPT (date_key)")
 

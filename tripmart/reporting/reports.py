@@ -1,8 +1,8 @@
 """The nine standard reports.
 
-Each takes trips under their staged column names, so it runs alike on freshly staged trips and
-on ``Warehouse.trips``. Revenue is the sum of ``total_amount``, tips and refunds included. Dates,
-hours and locations are those of the pickup.
+Each takes the trips of a period under their staged column names, so it runs alike on freshly
+staged trips and on ``Warehouse.trips``. Revenue is the sum of ``total_amount``, tips and refunds
+included. Dates, hours and locations are those of the pickup.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions import clock, labels, numbers
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.operators.ranking import pareto
-from tripmart.period import Period, key_of
+from tripmart.period import key_of
 from tripmart.schemas import PICKUP_LABELS, ZONE_LABELS
 from tripmart.warehouse import facts
 
@@ -25,11 +25,6 @@ _REVENUE = numbers.sum_of("total_amount")
 _AVERAGE_TOTAL = numbers.mean("total_amount", numbers.MONEY)
 
 
-def trips_in_period(trips: DataFrame, period: Period) -> DataFrame:
-    """The trips picked up in a period. Stray years make this necessary for every report."""
-    return trips.where(period.holds_key("pickup_date_key"))
-
-
 def daily_revenue_rollup(trips: DataFrame) -> DataFrame:
     """Trips and revenue per day, led by their total, whose date is null."""
     days = aggregate(trips.groupBy("pickup_date_key"), trips="count(*)", revenue=_REVENUE)

@@ -93,7 +93,7 @@ def stream_daily_fact(
         cells = totals.join(facts.peak_concurrency(minutes, cell), cell)
         draft.upsert(LIVE_DAILY_FACT, cells.select(*cell, *facts.DAILY_MEASURES))
 
-    trips = staging.stage_trips(raw, zones).select(
+    trips = staging.stage_pickups(raw, zones).select(
         *staging.CALENDAR_KEYS,
         "vendor_name",
         *PICKUP_LABELS,

@@ -16,7 +16,7 @@ from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import write_dimensions
 from tripmart.warehouse.quality import validate
-from tripmart.warehouse.staging import stage_trips
+from tripmart.warehouse.staging import stage_pickups, stage_trips
 
 # Withdrawn trips stay as marked rows, so that an older message arriving later cannot revive them.
 TRIPS = Table("trips", ("trip_id",), model.BY_TRIP_BLOCK)
@@ -86,7 +86,7 @@ def refresh_daily_fact(
         members = write_dimensions(draft, restated, model.DAILY_DIMENSIONS)
 
         def keyed(raw: DataFrame) -> DataFrame:
-            return facts.with_keys(stage_trips(raw, zones), members, model.DAILY_ROLES)
+            return facts.with_keys(stage_pickups(raw, zones), members, model.DAILY_ROLES)
 
         touched = materialize(facts.cells_of(keyed(versions)))
         return _refresh_cells(draft, keyed(corrected_trips(trips, winners)), touched)

@@ -18,6 +18,7 @@ from tripmart.runtime import checkpoint, run_concurrently
 from tripmart.schemas import DROPOFF_LABELS, PICKUP_LABELS, ZONE_LABELS
 from tripmart.sources.store import Draft, Table
 from tripmart.warehouse import model
+from tripmart.warehouse.staging import CODE_LABELS
 
 # How the attributes of one member combine across trips and loads.
 _COMBINE = {
@@ -162,19 +163,21 @@ FIXED = {model.DIM_TIME_OF_DAY: dim_time_of_day, model.DIM_PASSENGER_GROUP: dim_
 def members_seen(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Scan staged trips once for all that the dimension builders need of them.
 
-    Each row has the columns of one trip end, or the other labels and flags, and nulls in the
-    rest. The builders pass over nulls, so they take this small table in place of the trips.
+    Each row counts the ``trips`` of one pickup location, one dropoff location, or one combination
+    of the other labels and flags, and has nulls in the remaining columns. The builders pass over
+    nulls, so they take this small table in place of the trips.
     """
     fees = ("has_airport_fee", "is_cbd_trip")
     sets = [
         (*by, *PICKUP_LABELS, *fees),
         (*by, *DROPOFF_LABELS, *fees),
-        (*by, "vendor_name", "rate_code_desc", "payment_type_desc", *model.FLAGS),
+        (*by, *CODE_LABELS.values(), *model.FLAGS),
     ]
     columns = dict.fromkeys(column for columns in sets for column in columns)
     return checkpoint(
         aggregate(
             trips.groupingSets(sets, *columns),
+            trips="count(*)",
             pickup_date_key="min(pickup_date_key)",
             dropoff_date_key="max(dropoff_date_key)",
         )
@@ -182,10 +185,9 @@ def members_seen(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def build_dimensions(trips: DataFrame) -> dict[Table, DataFrame]:
-    """All eight dimensions of staged trips, without storing them."""
-    seen = members_seen(trips)
+    """All eight dimensions of staged trips, or of their ``members_seen``, without storing them."""
     fixed = {table: build(trips.sparkSession) for table, build in FIXED.items()}
-    return {table: build(seen) for table, build in FROM_TRIPS.items()} | fixed
+    return {table: build(trips) for table, build in FROM_TRIPS.items()} | fixed
 
 
 def write_dimensions(

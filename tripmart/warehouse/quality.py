@@ -80,12 +80,21 @@ def check_staged_columns(staged: DataFrame) -> DataFrame:
 
 def orphans_against(staged: DataFrame, known: Period) -> DataFrame:
     """Per foreign key, the orphans if all trips met dimensions built from one period only."""
-    members = dimensions.build_dimensions(staged.where(known.holds_key("pickup_date_key")))
-    cell = (column for role in model.DAILY_ROLES for column in role.columns)
-    rows = {model.FACT_TRIP: staged, model.FACT_DAILY: staged.select(*cell).distinct()}
+    marked = derive(staged, is_known=known.holds_key("pickup_date_key"))
+    seen = dimensions.members_seen(marked, by=["is_known"])
+    members = dimensions.build_dimensions(seen.where("is_known"))
+    cells = staged.select(*(c for role in model.DAILY_ROLES for c in role.columns)).distinct()
+
+    def uses(fact: Table, role: model.Role) -> Key:
+        if fact == model.FACT_DAILY:
+            return Key(cells, role.columns)
+        if role.needs_lookup and role.dimension in dimensions.FROM_TRIPS:
+            return Key(seen.dropna(subset=role.columns), role.columns, weight="trips")
+        return Key(staged, role.columns)
+
     links = {
         f"{fact.name}.{role.name}": (
-            Key(rows[fact], role.columns),
+            uses(fact, role),
             Key(members[role.dimension], model.NATURAL_KEYS[role.dimension]),
         )
         for fact, roles in model.FOREIGN_KEYS.items()
@@ -120,7 +129,7 @@ def row_counts(raw: DataFrame, zones: DataFrame) -> DataFrame:
         staging.with_seconds(raw),
         is_prepared="passenger_count IS NOT NULL",
         is_staged=f"({staging.REJECTION_REASON}) IS NULL",
-        pickup_date=clock.date_of("pickup_second"),
+        pickup_date="DATE(tpep_pickup_datetime)",
     )
     origin = ("pickup_date", "vendorid", "pulocationid")
     groups = aggregate(

@@ -125,7 +125,7 @@ def valid_trips(raw: DataFrame, *staged_numbers: str) -> DataFrame:
     return derive(
         with_seconds(drop_missing_passengers(raw)).where(HAS_VALID_TIMES),
         seconds=_SECONDS,
-        pickup_date=clock.date_of("pickup_second"),
+        pickup_date="DATE(tpep_pickup_datetime)",
         pickup_hour=clock.hour_of("pickup_second"),
         **{column: staged_number(column) for column in staged_numbers},
     )
@@ -196,6 +196,11 @@ def stage_trips(raw: DataFrame, zones: DataFrame, keep: Sequence[str] = ("trip_i
     return _staged(trips, keep, _FROM_DOUBLES)
 
 
+def stage_pickups(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """As ``stage_trips`` without the dropoff labels, whose lookup Spark cannot prune by itself."""
+    return stage_trips(raw.drop("dolocationid"), zones)
+
+
 def stage_processed_trips(processed: DataFrame, keep: Sequence[str] = ("trip_id",)) -> DataFrame:
     """Stage delivered trips whose 24 fields are all text, passing the columns ``keep`` through.
 
@@ -235,8 +240,8 @@ def _staged(trips: DataFrame, keep: Sequence[str], source: _NumberSource) -> Dat
         "net_amount_excl_tips": source.combined(" - ", "total_amount", "tip_amount"),
         **{column: source.rounded(column) for column in NUMBERS},
     }
-    columns = (f"{derived[name]} AS {name}" if name in derived else name for name in STAGED_COLUMNS)
-    return trips.selectExpr(*keep, *columns)
+    known = {name: name for name in trips.columns} | derived
+    return trips.selectExpr(*keep, *(f"{known[c]} AS {c}" for c in STAGED_COLUMNS if c in known))
 
 
 def _calendar_columns() -> dict[str, str]:
@@ -244,6 +249,6 @@ def _calendar_columns() -> dict[str, str]:
     for end in ("pickup", "dropoff"):
         second = f"{end}_second"
         columns[f"{end}_dt"] = clock.from_seconds(second)
-        columns[f"{end}_date_key"] = clock.date_key(clock.date_of(second))
+        columns[f"{end}_date_key"] = clock.date_key(f"DATE(tpep_{end}_datetime)")
         columns[f"{end}_time_key"] = clock.time_key(second)
     return columns
