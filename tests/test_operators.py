@@ -17,6 +17,7 @@ from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.operators.ranking import pareto, top_per_group
 from tripmart.operators.running import exact_quantiles, running_sums
 from tripmart.operators.series import fill_series
+from tripmart.runtime import session_setting
 
 
 def make_events() -> list[tuple[int, int, int, int]]:
@@ -35,9 +36,8 @@ EVENTS = make_events()
 @pytest.fixture
 def events(spark):
     """The events in several partitions, which the shuffles keep apart however small they are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield frame_of(spark, "id bigint, key int, start bigint, end bigint", EVENTS).repartition(5)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield frame_of(spark, "id bigint, key int, start bigint, end bigint", EVENTS).repartition(5)
 
 
 def test_rows_are_numbered_across_partitions(events):

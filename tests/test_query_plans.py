@@ -8,6 +8,7 @@ import pytest
 
 from tripmart.period import Period
 from tripmart.plans import named_queries
+from tripmart.runtime import session_setting
 from tripmart.sources.deliveries import read_line_table
 from tripmart.warehouse import dimensions, facts, load, model, staging
 from tripmart.warehouse.star import Warehouse
@@ -93,13 +94,10 @@ def test_a_period_opens_only_its_own_month_of_the_fact(awkward, store, plan_of):
 def test_the_widest_steps_generate_code_that_the_jvm_compiles(spark, awkward, store, plan_of):
     with store.update() as draft:
         members = dimensions.write_dimensions(draft, awkward.staged())
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    try:
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         from_raw = facts.fact_trip(awkward.staged(), members)
         from_text = staging.stage_processed_trips(awkward.read("processed_trips"), keep=[])
         code = plan_of(from_raw, "codegen") + plan_of(from_text, "codegen")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
 
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
     assert not re.search(r"\bExchange", plan_of(from_raw))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions import clock, numbers
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.intervals import chain_spans, slot_spans
-from tripmart.runtime import materialize
+from tripmart.runtime import materialize, session_setting
 from tripmart.sources.store import Draft, Partitioning, Table, TableStore
 from tripmart.streaming.feeds import start_into
 from tripmart.warehouse.staging import valid_trips
@@ -70,7 +70,11 @@ def stream_zone_demand(
     def apply(draft: Draft, changed: DataFrame) -> None:
         draft.upsert(DEMAND_WINDOWS, changed)
 
-    return start_into(store, "zone_demand", windows, apply, every=every, output_mode="update")
+    # A stream keeps the partition count of its first start, and commits each one's state with
+    # every batch. This state does not grow with traffic, so one partition per core is plenty.
+    cores = store.spark.sparkContext.defaultParallelism
+    with session_setting(raw.sparkSession, "spark.sql.shuffle.partitions", cores):
+        return start_into(store, "zone_demand", windows, apply, every=every, output_mode="update")
 
 
 def zone_demand(store: TableStore) -> DataFrame:
