@@ -45,7 +45,10 @@ def test_from_raw_files_to_the_dashboard(spark, awkward, run, tmp_path):
         "sql 'SELECT count(*) * :n AS n, :word AS word FROM fact_trip;' --warehouse {tmp}/dw"
         """ --param n:int=2 --param "word:str=it's=so" --save {tmp}/answer"""
     )
+    correct = "correct --corrections {trip_corrections} --zones {taxi_zones} --warehouse {tmp}/dw"
 
+    assert "lacks the trips' ids" in run(correct, exit_code=1)
+    assert "`nope` cannot be resolved" in run("sql 'SELECT nope' --warehouse {tmp}/dw", exit_code=1)
     assert_same_rows(
         spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/charts"),
         expected_rows(awkward.folder, "publish_dashboard"),

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, correction, expected_rows, frame, trip, tuples
 from tripmart.schemas import TRIP_CORRECTIONS
-from tripmart.warehouse import corrections, load, model
+from tripmart.warehouse import corrections, increments, load, model
 from tripmart.warehouse.staging import stage_trips
 from tripmart.warehouse.star import Warehouse
 
@@ -68,3 +68,23 @@ def test_a_trip_that_is_moved_twice_leaves_no_cell_behind(spark, awkward, store,
         (20250710, "Quellhaven", 1),
         (20250909, "Brinmoor", 1),
     ]
+
+
+def test_corrections_hold_against_older_messages_and_later_files(spark, awkward, store):
+    zones = awkward.zones()
+    raw = frame(spark, [trip(1, file_month="2025-06"), trip(2), trip(3), trip(4)])
+    ahead_of_their_trips = [
+        correction(1, trip(2, "2025-08-05", total_amount=99.0), hour=2),
+        correction(2, trip(3), hour=2, kind="delete"),
+    ]
+    outdated = [correction(3, trip(2, total_amount=1.0), hour=1), correction(4, trip(3), hour=1)]
+
+    increments.load_month(store, raw, zones, "2025-06")
+    for messages in (ahead_of_their_trips, outdated):
+        corrections.correct_warehouse(store, frame(spark, messages, TRIP_CORRECTIONS), zones)
+    increments.load_month(store, raw, zones, "2025-07")
+
+    trips = store.read(model.FACT_TRIP)
+    assert sorted(tuples(trips, "trip_id", "total_amount")) == [(1, 10), (2, 99), (4, 10)]
+    cells = tuples(stored_cells(store), "date_key", "trips_count")
+    assert sorted(cells) == [(20250710, 2), (20250805, 1)]

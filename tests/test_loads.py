@@ -147,10 +147,16 @@ def test_a_month_is_loaded_exactly_once_and_late_trips_raise_old_peaks(spark, zo
 def test_months_are_not_added_to_a_full_load(spark, zones, store):
     raw = frame(spark, [trip(1)])
     load.load_trip_fact(store, stage_trips(raw, zones))
-    with pytest.raises(ValueError, match="loaded in full"):
+    with pytest.raises(quality.LoadRefused, match="loaded in full"):
         increments.load_month(store, raw, zones, "2025-07")
 
 
+def test_a_month_without_trips_is_not_recorded_as_loaded(spark, zones, store):
+    with pytest.raises(quality.LoadRefused, match="No trip has the file_month 2025-7"):
+        increments.load_month(store, frame(spark, [trip(1)]), zones, "2025-7")
+    assert store.version == 0
+
+
 def test_locations_keep_their_keys_and_only_gain_flags(spark, zones, store):
     raw = frame(
         spark,

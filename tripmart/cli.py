@@ -12,6 +12,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
@@ -20,7 +21,7 @@ from tripmart.models import anomalies, durations, fares, payments
 from tripmart.period import Period
 from tripmart.plans import named_queries
 from tripmart.reporting.dashboard import MissingReportError, publish_dashboard
-from tripmart.reporting.suite import ReportSettings, run_report_suite
+from tripmart.reporting.suite import ReportSettings, control_totals, run_report_suite
 from tripmart.runtime import build_session
 from tripmart.sources.store import MissingTableError, TableStore
 from tripmart.sources.trips import read_trip_history
@@ -30,7 +31,7 @@ from tripmart.streaming import demand as demand_streams
 from tripmart.streaming import trips as trip_streams
 from tripmart.streaming.feeds import read_feed
 from tripmart.warehouse import corrections, increments, load, prepare
-from tripmart.warehouse.quality import IntegrityError
+from tripmart.warehouse.quality import LoadRefused
 from tripmart.warehouse.star import Parameter, Warehouse
 
 Options = argparse.Namespace
@@ -66,6 +67,16 @@ class CommandError(Exception):
     """A command cannot do what was asked, for a reason that needs no stack trace."""
 
 
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    CommandError,
+    LoadRefused,
+    MissingReportError,
+    MissingTableError,
+    OSError,
+)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit code."""
     options = build_parser().parse_args(arguments)
@@ -73,8 +84,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tripmart").setLevel(logging.INFO)
     try:
         options.run(build_session(options.master), options)
-    except (CommandError, IntegrityError, MissingReportError, MissingTableError, OSError) as error:
-        print(f"error: {error}", file=sys.stderr)
+    except _EXPECTED_ERRORS as error:
+        # After its first line, a message from Spark goes on with the whole query plan.
+        print("error:", str(error).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0
 
@@ -205,7 +217,7 @@ def _merge_corrections(spark: SparkSession, options: Options) -> None:
 
 
 def _correct(spark: SparkSession, options: Options) -> None:
-    """Apply corrections to both facts of the warehouse."""
+    """Apply corrections to both facts of a warehouse that is loaded by month."""
     store, messages = TableStore(spark, options.warehouse), _corrections(spark, options)
     changed = corrections.correct_warehouse(store, messages, _zones(spark, options))
     print(json.dumps({"changed_cells": changed.count()}))
@@ -231,7 +243,9 @@ def _reports(spark: SparkSession, options: Options) -> None:
         top_day_zones=options.top_day_zones,
         split_day=options.split_day,
     )
-    if failures := run_report_suite(spark, options.warehouse, options.output, settings):
+    failures = run_report_suite(spark, options.warehouse, options.output, settings)
+    control_totals(TableStore(spark, options.output).snapshot()).show(truncate=False)
+    if failures:
         raise CommandError(f"These reports failed: {', '.join(sorted(failures))}")
 
 

@@ -19,7 +19,7 @@ def load_monthly_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark, "warehouse")
     raw, zones = inputs.raw(), inputs.zones()
     for month in _months_to_load(raw):
-        increments.load_month(store, raw, zones, month)
+        increments.load_month(store, raw, zones, month, allow_empty=True)
     loaded = store.snapshot()
     return Warehouse(loaded).labelled_cells(increments.daily_fact_with_sources(loaded))
 

@@ -15,7 +15,7 @@ from tripmart.schemas import TRIP_FIELDS
 from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import write_dimensions
-from tripmart.warehouse.quality import validate
+from tripmart.warehouse.quality import LoadRefused, validate
 from tripmart.warehouse.staging import stage_pickups, stage_trips
 
 # Withdrawn trips stay as marked rows, so that an older message arriving later cannot revive them.
@@ -93,13 +93,18 @@ def refresh_daily_fact(
 
 
 def correct_warehouse(store: TableStore, corrections: DataFrame, zones: DataFrame) -> DataFrame:
-    """Apply all corrections so far to both facts of a warehouse keyed by source trip ids.
+    """Apply corrections, in any portions and order, to both facts of a warehouse.
 
     Raw trips are not read, and only the months that hold a corrected trip are rewritten.
     Returns the cells of the daily fact that changed, as ``refresh_daily_fact`` does.
     """
     with temporary_results(store.spark), store.update() as draft:
-        winners = materialize(winning_corrections(corrections))
+        if not draft.properties.get("source_ids", True):
+            raise LoadRefused(f"{store.path} was loaded from CSV, which lacks the trips' ids")
+        if model.APPLIED_CORRECTIONS in draft:
+            applied = draft.matching(model.APPLIED_CORRECTIONS, corrections)
+            corrections = corrections.unionByName(applied)
+        winners = draft.upsert(model.APPLIED_CORRECTIONS, winning_corrections(corrections))
         restated = stage_trips(winners.where(IS_UPSERT), zones)
         outdated = materialize(draft.read(model.FACT_TRIP).join(winners, "trip_id", "left_semi"))
         tables = write_dimensions(draft, restated)

@@ -2,7 +2,8 @@
 
 Six follow from staged trips. Their builders take the dimension as ``stored`` so far, whose
 members keep their keys, and ``by``, columns for each of whose values a separate dimension is
-built. New members are numbered in the order of their natural key, so reruns agree.
+built. New members are numbered in the order of their natural key, so reruns agree. That sort
+is of members only, whose number follows the zone lookup and the code tables, not the trips.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def dim_time_of_day(spark: SparkSession) -> DataFrame:
 def dim_passenger_group(spark: SparkSession) -> DataFrame:
     """The five party-size bands."""
     bands = constant_rows(spark, labels.PassengerGroup._fields, labels.PASSENGER_GROUPS)
-    return bands.selectExpr(
+    return bands.coalesce(1).selectExpr(
         "key AS passenger_group_key",
         "code AS passenger_group_code",
         "description AS passenger_group_desc",

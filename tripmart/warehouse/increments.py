@@ -10,7 +10,7 @@ from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.sources.store import Snapshot, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import dim_location, write_dimensions
-from tripmart.warehouse.quality import LoadReport, validate
+from tripmart.warehouse.quality import LoadRefused, LoadReport, validate
 from tripmart.warehouse.staging import stage_trips
 
 log = logging.getLogger(__name__)
@@ -29,22 +29,29 @@ def loaded_months(snapshot: Snapshot) -> list[str]:
 
 
 def load_month(
-    store: TableStore, raw: DataFrame, zones: DataFrame, file_month: str
+    store: TableStore, raw: DataFrame, zones: DataFrame, file_month: str, allow_empty: bool = False
 ) -> LoadReport | None:
     """Add the trips of one monthly file to the warehouse; do nothing if it is already there.
 
     Late trips change earlier days, and peaks cannot be added up, so the cells that the file
     touches are computed again from all their trips. The tables and the note that the month is
     loaded are published together: after a stop, the month is either all there or not at all.
+    A month without rows is refused unless ``allow_empty``, or its file would later be skipped.
     """
     before = store.snapshot()
     if file_month in loaded_months(before):
         log.info("%s is already loaded", file_month)
         return None
     if model.FACT_TRIP in before and not loaded_months(before):
-        raise ValueError(f"{store.path} was loaded in full, and does not know its monthly files")
-
-    staged = _stage_month(raw, zones, file_month)
+        raise LoadRefused(f"{store.path} was loaded in full, and does not know its monthly files")
+    records = _of_month(raw, file_month)
+    if not allow_empty and records.isEmpty():
+        raise LoadRefused(f"No trip has the file_month {file_month}")
+    if model.APPLIED_CORRECTIONS in before:
+        # A correction that came ahead of its trip has already replaced or withdrawn it.
+        records = records.join(before.read(model.APPLIED_CORRECTIONS), "trip_id", "left_anti")
+
+    staged = stage_trips(records, zones)
     with store.update() as draft:
         tables = write_dimensions(draft, staged)
         added = draft.append(model.FACT_TRIP, facts.fact_trip(staged, tables))
@@ -68,7 +75,8 @@ def daily_fact_with_sources(snapshot: Snapshot) -> DataFrame:
     sources = aggregate(
         snapshot.read(CELL_LOADS).groupBy(*facts.KEYED_CELL), file_months="INT(count(*))"
     )
-    return snapshot.read(model.FACT_DAILY).join(sources, list(facts.KEYED_CELL))
+    cells = snapshot.read(model.FACT_DAILY).join(sources, list(facts.KEYED_CELL), "left")
+    return cells.fillna({"file_months": 0})
 
 
 def upsert_locations(
@@ -79,11 +87,11 @@ def upsert_locations(
     New members get the next keys; existing ones keep theirs and can only gain flags. Applying
     a month again changes nothing.
     """
-    staged = _stage_month(raw, zones, file_month)
+    staged = stage_trips(_of_month(raw, file_month), zones)
     with store.update() as draft:
         members = dim_location(staged, draft.get(model.DIM_LOCATION), file_month=file_month)
         return draft.write(model.DIM_LOCATION, members)
 
 
-def _stage_month(raw: DataFrame, zones: DataFrame, file_month: str) -> DataFrame:
-    return stage_trips(raw.where(f"file_month = {literal(file_month)}"), zones)
+def _of_month(raw: DataFrame, file_month: str) -> DataFrame:
+    return raw.where(f"file_month = {literal(file_month)}")

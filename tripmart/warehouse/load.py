@@ -29,12 +29,13 @@ CSV_READERS = {
 
 
 def load_warehouse(
-    store: TableStore, staged: DataFrame, *, keep_staging: bool = True
+    store: TableStore, staged: DataFrame, *, keep_staging: bool = True, source_ids: bool = True
 ) -> LoadReport:
     """Build, check and publish the eight dimensions and both facts of staged trips.
 
     The trips are read twice, for the dimensions and for the fact. Keeping them as the staging
     table first pays where they are parsed from text, and allows the check of their columns.
+    ``source_ids`` records whether ``trip_id`` is the id that vendors' corrections refer to.
     """
     with store.update(start_empty=True) as draft:
         tables = {}
@@ -44,7 +45,7 @@ def load_warehouse(
         trips = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
         daily = draft.write(model.FACT_DAILY, facts.fact_daily_zone_vendor(trips))
         report = validate(tables | {model.FACT_TRIP: trips, model.FACT_DAILY: daily})
-        draft.properties["load"] = asdict(report)
+        draft.properties |= {"load": asdict(report), "source_ids": source_ids}
     log.info("Loaded %s; rows: %s", store.path, report.row_counts)
     return report
 
@@ -78,7 +79,7 @@ def load_warehouse_from_csv(
     # A file has no key. The position within its split serves, and a retried task repeats it.
     trip_id = "line_id" if "line_id" in processed.columns else "monotonically_increasing_id()"
     staged = stage_processed_trips(derive(processed, trip_id=trip_id))
-    return load_warehouse(TableStore(spark, warehouse_path), staged)
+    return load_warehouse(TableStore(spark, warehouse_path), staged, source_ids=False)
 
 
 def build_warehouse(

@@ -34,6 +34,8 @@ FACT_TRIP = Table("fact_trip", ("trip_id",), BY_PICKUP_MONTH)
 FACT_DAILY = Table(
     "fact_daily_zone_vendor", ("date_key", "vendor_key", "pickup_location_key"), BY_CELL_MONTH
 )
+# Kept beside the star: for each corrected trip, the message that the facts reflect.
+APPLIED_CORRECTIONS = Table("applied_corrections", ("trip_id",), BY_TRIP_BLOCK)
 
 # The columns that identify a member of each dimension.
 NATURAL_KEYS = {

@@ -30,8 +30,12 @@ log = logging.getLogger(__name__)
 _PRIMARY = "primary_key"
 
 
-class IntegrityError(RuntimeError):
-    """A load broke a primary or foreign key, and was not published."""
+class LoadRefused(RuntimeError):
+    """A load would have damaged the warehouse, and was not published."""
+
+
+class IntegrityError(LoadRefused):
+    """A load broke a primary or foreign key."""
 
 
 @dataclass
