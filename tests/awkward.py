@@ -63,7 +63,7 @@ MOMENTS = [
     "2024-07-04 12:00",
     "1969-12-31 23:50",
 ]
-ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, 1e-30, 1e13]
+ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, 1e-30, 1e13, -1.7e308]
 ODD_NUMBERS += [0.004, 1.005, -2.675, 0.1 + 0.2, 99999999.995]
 ODD_TEXT = {
     "number": [" 3 ", "\t3", *"n/a NaN $1 1.25e1 .5 5. -2.6755 1d 1e13 ٣".split()],
@@ -121,7 +121,7 @@ def _raw_trip(draw: random.Random, trip_id: int) -> Record:
             ratecodeid=draw.choice([1, 1, 1, 2, 99, 0]),
             store_and_fwd_flag=draw.choice(["N", "Y", " yes\r", "", "t"]),
             pulocationid=draw.choice([1, 1, 2, 2, *range(1, 10), 99]),
-            dolocationid=draw.choice([1, 2, 2, *range(1, 10), -7]),
+            dolocationid=draw.choice([1, 2, 2, *range(1, 10), -(2**63)]),
             payment_type=draw.choice([1, 1, 2, 5, 9]),
             file_month=draw.choice(["2025-06", "2025-07", "it's ${late}"]),
         )

@@ -5,15 +5,16 @@ from __future__ import annotations
 import csv
 import re
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import LEGACY_TRIPS, NAN
-from tests.support import assert_same_rows, frame, trip, tuples, write_parquet
+from tests.support import assert_same_rows, frame, frame_of, trip, tuples, write_parquet
 from tripmart.plans import loading
 from tripmart.schemas import PROCESSED_FIELDS, RAW_TRIPS, TAXI_ZONES
-from tripmart.sources.deliveries import read_delivery, read_foreign_csv
+from tripmart.sources.deliveries import parse_lines, read_delivery, read_foreign_csv, write_delivery
 from tripmart.sources.trips import read_trip_history, read_trips
 from tripmart.sources.zones import read_zones
 from tripmart.warehouse import prepare, staging
@@ -126,6 +127,34 @@ def test_a_broken_line_spoils_only_itself(spark, tmp_path):
     }
 
 
+def short_texts(alphabet: str, longest: int) -> list[str]:
+    return ["".join(text) for n in range(longest + 1) for text in product(alphabet, repeat=n)]
+
+
+def test_every_short_line_is_parsed_by_the_grammar(spark):
+    field = r'''((?:"(?:[^"]|"")*"|[^",]*)),'''
+
+    def parse(line: str) -> tuple:
+        is_well_formed = bool(re.fullmatch(f"(?:{field})*", f"{line},"))
+        found = re.findall(field, f"{line},") if is_well_formed else []
+        texts = [(f[1:-1].replace('""', '"') if f.startswith('"') else f) or None for f in found]
+        return is_well_formed, *(texts + [None] * 3)[:3]
+
+    lines = short_texts('a", \\\0', 5)
+    parsed = parse_lines(frame_of(spark, "line_text string", zip(lines)))
+
+    assert tuples(parsed, "well_formed", *PROCESSED_FIELDS[:3]) == list(map(parse, lines))
+
+
+def test_every_short_label_survives_a_delivery(spark, tmp_path):
+    labels = short_texts('a", \\\0\r\n#', 4)[1:]
+    ends = frame_of(spark, "vendorid string, do_service_zone string", zip(labels, labels))
+
+    delivered = read_delivery(spark, write_delivery(ends, str(tmp_path)))
+
+    assert sorted(tuples(delivered, *ends.columns)) == sorted(zip(labels, labels))
+
+
 def test_every_trip_is_either_staged_or_rejected(spark, awkward):
     staged = staging.stage_trips(awkward.raw(), frame(spark, [], TAXI_ZONES)).select("trip_id")
     rejected = staging.rejected_trips(awkward.raw())

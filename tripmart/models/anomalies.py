@@ -22,13 +22,13 @@ from tripmart.warehouse.staging import valid_trips
 ROUTE_NORMS = Table("route_norms", ROUTE)
 BILLING_HABITS = Table("billing_habits", ("vendorid", "gap_cents"))
 
-# asinh grows like a logarithm but is defined for zero and negative values.
+# asinh grows like a logarithm but is defined at zero.
 SIGNALS = {
     "distance_for_route": "asinh(trip_distance) - usual_distance",
     "duration_for_route": "ln(seconds) - usual_duration",
     "speed": "asinh(try_divide(trip_distance * 3600, seconds))",
-    "fare_for_tariff": "asinh(abs(fare_amount)) - asinh(abs(predicted_fare))",
-    "tip_for_fare": "asinh(abs(tip_amount) / (abs(fare_amount) + 1))",
+    "fare_for_tariff": "asinh(fare_amount) - asinh(abs(predicted_fare))",
+    "tip_for_fare": "asinh(tip_amount / (fare_amount + 1))",
     "total_against_parts": "IF(is_habit, 0D, asinh(abs(gap_cents) / 100))",
 }
 _MIN_ROUTE_TRIPS = 5
@@ -78,7 +78,7 @@ def score(raw: DataFrame, model: Snapshot, threshold: float = 6.0) -> DataFrame:
 
 
 def _measured(raw: DataFrame) -> DataFrame:
-    """Valid trips with numbers that no arithmetic overflows, and total less parts, in cents."""
+    """Valid trips with finite, unsigned numbers, and their total less its parts in cents."""
 
     def bounded(number: str) -> str:
         return f"greatest(least(nanvl(nvl({number}, 0), 0), 1E7), -1E7)"
@@ -87,7 +87,8 @@ def _measured(raw: DataFrame) -> DataFrame:
     return derive(
         valid_trips(raw),
         gap_cents=f"BIGINT(rint({bounded(f'total_amount - ({parts})')} * 100))",
-        **{number: bounded(number) for number in ("trip_distance", "fare_amount", "tip_amount")},
+        trip_distance=f"greatest({bounded('trip_distance')}, 0)",
+        **{amount: f"abs({bounded(amount)})" for amount in ("fare_amount", "tip_amount")},
     )
 
 

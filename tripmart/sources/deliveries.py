@@ -7,12 +7,14 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import labels
-from tripmart.functions.sql import derive
+from tripmart.functions.sql import derive, literal
 from tripmart.schemas import NUMBERS, PROCESSED_FIELDS, PROCESSED_LINES, PROCESSED_TEXT, ddl
 
 # Quotes may only enclose whole fields; within one, two in a row stand for one.
 _WELL_FORMED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+# Left to its defaults, Spark's parser gives a meaning to backslashes and NUL characters.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
 
 
 def write_delivery(prepared: DataFrame, folder: str, name: str = "trips") -> str:
@@ -69,8 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     lines = derive(lines, line_text=labels.without_returns("line_text"))
     lines = derive(lines, well_formed=f"line_text RLIKE r'{_WELL_FORMED}'")
-    fields = f"""from_csv(line_text, '{ddl(PROCESSED_TEXT)}', map('escape', '"'))"""
+    quoting = ", ".join(literal(word) for option in _QUOTING.items() for word in option)
+    fields = f"IF(well_formed, from_csv(line_text, '{ddl(PROCESSED_TEXT)}', map({quoting})), NULL)"
     # As the output of a generator, a line is parsed once and not again by every later filter.
-    return lines.selectExpr("*", f"inline(array(IF(well_formed, {fields}, NULL)))").drop(
-        "line_text"
-    )
+    return lines.selectExpr("* EXCEPT (line_text)", f"inline(array({fields}))")
