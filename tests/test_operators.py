@@ -10,8 +10,8 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import frame_of, tuples
-from tripmart.operators import constraints, intervals, sampling
+from tests.support import assert_same_rows, frame_of, tuples
+from tripmart.operators import constraints, intervals, sampling, skew
 from tripmart.operators.constraints import Key
 from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.operators.ranking import pareto, top_per_group
@@ -52,6 +52,19 @@ def test_rows_are_numbered_across_partitions(events):
     ]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_if_it_is_small(events, monkeypatch, capsys, how, limit, join):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    lookup = frame_of(events.sparkSession, "key int, name string", [(0, "hot"), (2, "rare")])
+
+    joined = skew.join_lookup(events, lookup, ["key"], how)
+
+    joined.explain()
+    assert join in capsys.readouterr().out
+    assert_same_rows(joined, events.join(lookup, "key", how))
+
+
 def test_running_sums_carry_over_from_band_to_band(events):
     summed = running_sums(events, ["key"], "start", "floor(start / 1000)", ["id"])
     for row in summed.collect():

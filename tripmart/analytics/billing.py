@@ -11,7 +11,7 @@ from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.intervals import chain_spans, slot_of, slot_spans
 from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.operators.running import exact_quantiles
-from tripmart.operators.salting import salt_of
+from tripmart.operators.skew import join_lookup, salt_of
 from tripmart.runtime import materialize
 from tripmart.schemas import AMOUNTS, ROUTE
 from tripmart.warehouse.staging import valid_trips
@@ -48,7 +48,7 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     )
     trips = derive(trips, digest="xxhash64(ride)", is_refund="total_amount < 0", salt=_SALT)
     refunded = materialize(trips.where("is_refund").select("digest").distinct())
-    candidates = materialize(trips.join(refunded, "digest", "left_semi"))
+    candidates = materialize(join_lookup(trips, refunded, ["digest"], "left_semi"))
     in_order = freeze_order(candidates, "digest", "ride", "is_refund", "trip_id")
     listed = number_rows(in_order, "place")
 
@@ -78,7 +78,7 @@ def fare_outliers(raw: DataFrame, min_group: int = 20, spreads: float = 3) -> Da
     trips = derive(metered, miles="BIGINT(trip_distance)")
     quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     usual = exact_quantiles(trips, group, "fare_amount", quartiles, 1000)
-    compared = trips.join(materialize(usual.where(f"size >= {min_group}")), group)
+    compared = join_lookup(trips, materialize(usual.where(f"size >= {min_group}")), group, "inner")
     margin = f"{spreads} * (q3 - q1)"
     return compared.where(f"fare_amount NOT BETWEEN q1 - {margin} AND q3 + {margin}").selectExpr(
         "trip_id",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.models import fares
 from tripmart.operators.running import exact_quantiles
+from tripmart.operators.skew import join_lookup
 from tripmart.runtime import run_concurrently
 from tripmart.schemas import AMOUNTS, ROUTE
 from tripmart.sources.store import Snapshot, Table, TableStore
@@ -115,7 +116,7 @@ def _billing_habits(raw: DataFrame) -> DataFrame:
 def _signals(raw: DataFrame, model: Snapshot) -> DataFrame:
     trips = fares.with_expected_fare(_measured(raw), model.read(fares.TARIFFS))
     for table in (ROUTE_NORMS, BILLING_HABITS):
-        trips = trips.join(model.read(table), list(table.key), "left")
+        trips = join_lookup(trips, model.read(table), table.key)
     return derive(trips, **SIGNALS).select("trip_id", *SIGNALS)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions import clock
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.models.training import HAS_PLAUSIBLE_DURATION
+from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 from tripmart.schemas import ROUTE
 from tripmart.sources.store import Table, TableStore
@@ -83,6 +84,6 @@ def _timed_trips(raw: DataFrame) -> DataFrame:
 def _add_effects(rows: DataFrame, effects: DataFrame, factors: Iterable[str]) -> DataFrame:
     for factor in factors:
         lookup = effects.where(f"factor = '{factor}'").select("level", "effect")
-        joined = derive(rows, level=FACTORS[factor]).join(lookup, "level", "left")
+        joined = join_lookup(derive(rows, level=FACTORS[factor]), lookup, ["level"])
         rows = derive(joined, estimate="estimate + coalesce(effect, 0)").drop("level", "effect")
     return rows

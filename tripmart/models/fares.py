@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.models.training import HAS_PLAUSIBLE_DURATION
+from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 from tripmart.sources.store import Table, TableStore
 from tripmart.warehouse.staging import valid_trips
@@ -51,7 +52,7 @@ def with_expected_fare(trips: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add ``predicted_fare`` to valid trips, and ``spread``, the usual error under their rate."""
     general = tariffs.where("ratecodeid IS NULL").first()
     terms = {term: f"coalesce({term}, {literal(general and general[term])})" for term in _TERMS}
-    rated = derive(trips.join(tariffs, "ratecodeid", "left"), **terms)
+    rated = derive(join_lookup(trips, tariffs, ["ratecodeid"]), **terms)
     metered = "base + per_mile * trip_distance + per_minute * seconds / 60"
     return derive(rated, predicted_fare=metered)
 

@@ -49,10 +49,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     )
     while True:
         scores = materialize(_walk(scores, moves, _STEPS_PER_PASS))
-        both = _walk(scores, moves, 1).union(scores.selectExpr("node", "-score"))
-        shifts = aggregate(both.groupBy("node"), shift="abs(sum(score))", before="-min(score)")
+        both = scores.selectExpr("node", "score AS before", "0D AS after").union(
+            _walk(scores, moves, 1).selectExpr("node", "0D", "score")
+        )
+        step = aggregate(both.groupBy("node"), before="sum(before)", after="sum(after)")
         moved, in_hub = aggregate(
-            shifts, moved="sum(shift)", in_hub="max(before) FILTER (WHERE node = 'hub')"
+            step, moved="sum(abs(after - before))", in_hub="sum(IF(node = 'hub', before, 0))"
         ).first()
         if moved < tolerance:
             break

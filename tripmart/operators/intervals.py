@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.clock import DAY, floor_to
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.running import running_sums
-from tripmart.operators.salting import salt_of
+from tripmart.operators.skew import salt_of
 
 
 def count_overlaps(

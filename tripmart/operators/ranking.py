@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions import numbers
 from tripmart.functions.sql import derive
-from tripmart.operators.salting import salt_of
+from tripmart.operators.skew import salt_of
 
 
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: str, k: int) -> DataFrame:

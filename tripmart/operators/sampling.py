@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.operators.ranking import top_per_group
+from tripmart.operators.skew import join_lookup
 from tripmart.runtime import checkpoint, materialize
 
 _TICKETS = 2**63
@@ -48,7 +49,7 @@ def sample_strata(
     _check_size(size)
     populations = materialize(aggregate(rows.groupBy(*strata), population="count(*)"))
     due = aggregate(populations, due=f"coalesce(sum(least(population, {size})), 0)").first().due
-    ticketed = _with_tickets(rows, seed, identity).join(populations, list(strata))
+    ticketed = join_lookup(_with_tickets(rows, seed, identity), populations, strata, "inner")
     order = ", ".join(["_ticket", *identity])
     expected = _expected_candidates(size)
     while True:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import clock, labels
 from tripmart.functions.sql import aggregate, derive
+from tripmart.operators.skew import join_lookup
 from tripmart.plans import defaults
 from tripmart.plans.inputs import Inputs, new_store
 from tripmart.runtime import checkpoint, work_folder
@@ -171,7 +172,7 @@ def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ids = mart.read(model.DIM_LOCATION).select("location_key", "location_id")
     for role in (model.PICKUP_LOCATION, model.DROPOFF_LOCATION):
-        resolved = resolved.join(ids.toDF(role.key, f"{role.name}_id"), role.key)
+        resolved = join_lookup(resolved, ids.toDF(role.key, f"{role.name}_id"), [role.key])
     return resolved.selectExpr(
         *fact.columns,
         "vendor_name",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.sql import aggregate, derive
+from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.streaming.feeds import start_into
@@ -83,7 +84,7 @@ def stream_correction_matches(
             waiting = draft.matching(CORRECTION_MATCHES, arrived, on=["trip_id"])
             due = due.union(waiting.select(*restatements.columns))
         due = materialize(due.distinct())
-        paired = due.join(materialize(draft.matching(RECEIVED_TOTALS, due)), "trip_id", "left")
+        paired = join_lookup(due, materialize(draft.matching(RECEIVED_TOTALS, due)), ["trip_id"])
         judged = paired.selectExpr(
             *restatements.columns,
             f"({in_time}) IS TRUE AS matched",

@@ -146,9 +146,8 @@ def _refresh_cells(draft: Draft, trips: DataFrame, touched: DataFrame) -> DataFr
     cell = list(facts.KEYED_CELL)
     measures = f"struct({', '.join(facts.DAILY_MEASURES)})"
     before = draft.matching(model.FACT_DAILY, touched).selectExpr(*cell, f"{measures} AS before")
-    after = facts.fact_daily_zone_vendor(
-        facts.in_cells(trips).join(touched, cell, "left_semi")
-    ).selectExpr(*cell, f"{measures} AS after")
+    recomputed = facts.fact_daily_zone_vendor(facts.trips_of(touched, trips))
+    after = recomputed.selectExpr(*cell, f"{measures} AS after")
     kind = "IF(before IS NULL, 'inserted', IF(after IS NULL, 'deleted', 'updated'))"
     differing = before.join(after, cell, "full").where("NOT before <=> after")
     changed = draft.write(

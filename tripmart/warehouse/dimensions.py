@@ -222,7 +222,8 @@ def _keyed(table: Table, seen: DataFrame, stored: DataFrame | None, by: Sequence
     attributes = {name: f"{how}({name})" for name, how in _COMBINE.items() if name in rows.columns}
     members = aggregate(rows.groupBy(*by, *natural), **{key: f"max({key})"}, **attributes)
 
-    # Stored keys run from 1 without gaps, so sorting their members first reproduces them.
     scope = f"PARTITION BY {', '.join(by)}" if by else ""
-    number = f"row_number() OVER ({scope} ORDER BY {key} NULLS LAST, {', '.join(natural)})"
-    return members.selectExpr(*by, f"{number} AS {key}", *natural, *attributes)
+    last_key = f"coalesce(max({key}) OVER ({scope}), 0)"
+    nth_new = f"row_number() OVER ({scope} ORDER BY {key} NULLS FIRST, {', '.join(natural)})"
+    keyed = derive(members, **{key: f"coalesce({key}, {last_key} + {nth_new})"})
+    return keyed.select(*by, key, *natural, *attributes)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.numbers import Decimals, sum_of
 from tripmart.functions.sql import aggregate, derive
+from tripmart.operators.skew import join_lookup
 from tripmart.schemas import NUMBERS, PICKUP_LABELS
 from tripmart.sources.store import Table
 from tripmart.warehouse import model
@@ -44,7 +45,7 @@ def with_keys(trips: DataFrame, dimensions: Dimensions, roles: Sequence[model.Ro
     """
     for role in roles:
         if role.needs_lookup:
-            trips = trips.join(_in_role(dimensions, role), list(role.columns), "left")
+            trips = join_lookup(trips, _in_role(dimensions, role), role.columns)
     return trips
 
 
@@ -52,7 +53,7 @@ def with_labels(fact: DataFrame, dimensions: Dimensions, roles: Sequence[model.R
     """Follow a fact's keys back to the labels and flags, under their staged names."""
     for role in roles:
         if role.needs_lookup:
-            fact = fact.join(_in_role(dimensions, role), role.key)
+            fact = join_lookup(fact, _in_role(dimensions, role), [role.key], "inner")
     return fact
 
 
@@ -73,6 +74,11 @@ def cells_of(trips: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
     return in_cells(trips).select(*cell).distinct()
 
 
+def trips_of(cells: DataFrame, trips: DataFrame) -> DataFrame:
+    """The keyed trips that belong to some stored cells."""
+    return join_lookup(in_cells(trips), cells.select(*KEYED_CELL), KEYED_CELL, "left_semi")
+
+
 def open_trips_at(minute: int) -> str:
     """SQL counting the same-day trips whose first through last minute include ``minute``."""
     return f"count_if({ENDS_SAME_DAY} AND {minute} BETWEEN pickup_time_key AND dropoff_time_key)"

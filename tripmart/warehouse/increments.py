@@ -60,8 +60,7 @@ def load_month(
         )
         months = model.BY_CELL_MONTH.values_in(touched)
         trips = draft.read(model.FACT_TRIP, months)
-        in_touched = facts.in_cells(trips).join(touched, list(facts.KEYED_CELL), "left_semi")
-        draft.upsert(model.FACT_DAILY, facts.fact_daily_zone_vendor(in_touched))
+        draft.upsert(model.FACT_DAILY, facts.fact_daily_zone_vendor(facts.trips_of(touched, trips)))
 
         daily = draft.read(model.FACT_DAILY, months)
         report = validate(tables | {model.FACT_TRIP: trips, model.FACT_DAILY: daily})

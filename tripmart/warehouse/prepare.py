@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions import labels
 from tripmart.functions.sql import aggregate, derive, literal, look_up
 from tripmart.operators.sampling import sample_exactly
+from tripmart.operators.skew import join_lookup
 from tripmart.schemas import DROPOFF_LABELS, PICKUP_LABELS, PROCESSED_FIELDS, ZONE_LABELS
 from tripmart.sources.deliveries import write_delivery
 from tripmart.sources.trips import read_trips
@@ -75,7 +76,7 @@ def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     for location, names in TRIP_ENDS.items():
         if location in trips.columns:
             lookup = zones.select("locationid", *ZONE_LABELS).toDF(location, *names)
-            trips = trips.join(lookup, location, "left")
+            trips = join_lookup(trips, lookup, [location])
     return trips
 
 

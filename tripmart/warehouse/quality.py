@@ -18,6 +18,7 @@ from tripmart.operators.constraints import (
     check_unique_ids,
     check_unique_keys,
 )
+from tripmart.operators.skew import join_lookup
 from tripmart.period import Period
 from tripmart.runtime import run_concurrently
 from tripmart.schemas import PICKUP_LABELS
@@ -62,7 +63,7 @@ def validate(tables: Mapping[Table, DataFrame]) -> LoadReport:
     if model.FACT_TRIP in tables:
         checks.append(_check_trip_ids)
     if tables.keys() & model.FOREIGN_KEYS.keys():
-        checks.append(_check_references)
+        checks.append(_check_fact_keys)
     spark = next(iter(tables.values())).sparkSession
     report = LoadReport()
     for found in run_concurrently(spark, {c: partial(c, tables) for c in checks}).values():
@@ -166,7 +167,7 @@ def unmapped_codes(raw: DataFrame, zones: DataFrame) -> DataFrame:
     for field in TRIP_ENDS:
         is_known[field] = f"{field}_is_listed"
         listed = zones.selectExpr(f"locationid AS {field}", f"true AS {is_known[field]}")
-        raw = raw.join(listed, field, "left")
+        raw = join_lookup(raw, listed, [field])
     fields = ", ".join(f"'{field}', BIGINT({field}), {known}" for field, known in is_known.items())
     unknown = (
         raw.where(f"({' AND '.join(is_known.values())}) IS NOT TRUE")
@@ -209,7 +210,7 @@ def _check_trip_ids(tables: Mapping[Table, DataFrame]) -> LoadReport:
     return LoadReport({name: rows}, errors=errors)
 
 
-def _check_references(tables: Mapping[Table, DataFrame]) -> LoadReport:
+def _check_fact_keys(tables: Mapping[Table, DataFrame]) -> LoadReport:
     links = {
         f"{fact.name}.{role.name}": (
             Key(tables[fact], [column]),

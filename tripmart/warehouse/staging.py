@@ -18,6 +18,7 @@ from tripmart.functions import clock, labels, numbers
 from tripmart.functions.numbers import MILES, MINUTES, MONEY
 from tripmart.functions.sql import derive, literal, look_up
 from tripmart.operators.numbering import freeze_order, number_rows
+from tripmart.operators.skew import join_lookup
 from tripmart.period import Period
 from tripmart.schemas import DROPOFF_LABELS, NUMBERS, PICKUP_LABELS, SURCHARGES, ZONE_LABELS
 from tripmart.sources.store import Table
@@ -178,7 +179,7 @@ def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
         if names == PICKUP_LABELS:
             lookup = derive(lookup, starts_at_airport=labels.is_airport_zone(*names[1:]))
             defaults["starts_at_airport"] = "starts_at_airport IS TRUE"
-        trips = trips.join(lookup, location, "left")
+        trips = join_lookup(trips, lookup, [location])
     return derive(trips, **defaults)
 
 
