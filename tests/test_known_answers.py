@@ -179,6 +179,7 @@ def test_sql_binds_named_and_positional_values(warehouse):
     named = warehouse.sql(statement.format(":z", ":m", ":d"), values)
     assert tuples(named) == [(1,), (3,)]
     assert tuples(warehouse.sql(statement.format(*"???"), [CENTRE[1], 202506, 0.0])) == [(10,)]
+    # An injection attempt made up for the test.
     assert tuples(warehouse.sql(statement.format(*"???"), ["x' OR true --", 202507, 0.0])) == []
 
 

@@ -63,6 +63,7 @@ def test_a_stopped_build_resumes_from_its_delivery_unless_the_input_changed(
 def test_a_reload_from_csv_replaces_everything_and_reports_faults(spark, zones, store, tmp_path):
     load.load_warehouse(store, stage_trips(frame(spark, [trip(1, "2024-01-01")]), zones))
     header = ",".join(PROCESSED_FIELDS)
+    # Made up for the test: the vendor is too long, and the distance too large to store.
     line = f"{'V' * 101},2025-07-01 10:00:00,2025-07-01 10:10:00,1.0,1e12,,,Cash,,,,,,,7.5"
     (tmp_path / "a.csv").write_text(f"{header}\n{line}\n{line}\n{header}\n")
     (tmp_path / "b.csv").write_text(f"{line}\n{line.replace('10:10', '09:10')}\n{line}\n")
@@ -110,6 +111,19 @@ def test_locations_that_share_a_checksum_are_reported_and_kept_apart(spark, stor
     assert dimensions.shared_location_ids(store.read(model.DIM_LOCATION)).count() == 2
 
 
+def test_dimensions_too_large_for_one_task_get_the_same_keys(awkward, store, monkeypatch):
+    def extend() -> dict:
+        with store.update(start_empty=True) as draft:
+            for trips in (awkward.staged().where("pu_borough = 'Tarnwick'"), awkward.staged()):
+                tables = dimensions.write_dimensions(draft, trips, model.DAILY_DIMENSIONS[1:])
+        return tables
+
+    in_one_task = extend()
+    monkeypatch.setattr(dimensions, "_MEMBERS_PER_TASK", 0)
+    for table, members in extend().items():
+        assert_same_rows(members, in_one_task[table])
+
+
 def test_a_month_is_loaded_exactly_once_and_late_trips_raise_old_peaks(spark, zones, store):
     raw = frame(
         spark,

@@ -1,20 +1,20 @@
 """The eight dimensions.
 
-Six follow from staged trips. Their builders take the dimension as ``stored`` so far, whose
-members keep their keys, and ``by``, columns for each of whose values a separate dimension is
-built. New members are numbered in the order of their natural key, so reruns agree. That sort
-is of members only, whose number follows the zone lookup and the code tables, not the trips.
+Two are fixed, and six follow from staged trips. New members are numbered in the order of their
+natural key, so reruns agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import clock, labels
 from tripmart.functions.sql import aggregate, constant_rows, derive, literal, look_up
+from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.runtime import checkpoint, run_concurrently
 from tripmart.schemas import DROPOFF_LABELS, PICKUP_LABELS, ZONE_LABELS
 from tripmart.sources.store import Draft, Table
@@ -28,6 +28,23 @@ _COMBINE = {
     "first_file_month": "min",
     "last_file_month": "max",
 }
+_MEMBERS_PER_TASK = 500_000
+
+
+class Scope(NamedTuple):
+    """What a dimension is built from besides trips, and how.
+
+    ``stored`` is the dimension so far, whose members keep their keys. For each value of the
+    columns ``by``, there is a separate set of members. ``is_large`` says that members may be too
+    many to number in one task: the lookups bound them for raw trips, but not for delivered text.
+    """
+
+    stored: DataFrame | None = None
+    by: Sequence[str] = ()
+    is_large: bool = False
+
+
+AFRESH = Scope()
 
 
 def date_bounds(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,10 +56,9 @@ def date_bounds(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def dim_date(
-    trips: DataFrame, stored: DataFrame | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def dim_date(trips: DataFrame, scope: Scope = AFRESH) -> DataFrame:
     """Every calendar day between the bounds of the trips, however far a stray year puts them."""
+    stored, by, _ = scope
     spans = trips.select(*by, "pickup_date_key", "dropoff_date_key")
     if stored is not None:
         spans = spans.union(stored.select(*by, "date_key", "date_key"))
@@ -85,21 +101,16 @@ def dim_passenger_group(spark: SparkSession) -> DataFrame:
     )
 
 
-def dim_vendor(
-    trips: DataFrame, stored: DataFrame | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def dim_vendor(trips: DataFrame, scope: Scope = AFRESH) -> DataFrame:
     """The vendor names seen, each with the warehouse's code for it if there is one."""
     code = look_up("vendor_name", labels.WAREHOUSE_VENDOR_CODES)
-    return _keyed(model.DIM_VENDOR, trips, stored, by).selectExpr(
-        *by, "vendor_key", f"{code} AS vendor_code", "vendor_name"
+    return _keyed(model.DIM_VENDOR, trips, scope).selectExpr(
+        *scope.by, "vendor_key", f"{code} AS vendor_code", "vendor_name"
     )
 
 
 def dim_location(
-    trips: DataFrame,
-    stored: DataFrame | None = None,
-    by: Sequence[str] = (),
-    file_month: str | None = None,
+    trips: DataFrame, scope: Scope = AFRESH, file_month: str | None = None
 ) -> DataFrame:
     """The locations seen at either end of a trip; a location is its three labels.
 
@@ -109,7 +120,7 @@ def dim_location(
     """
     both_ends = ", ".join((*PICKUP_LABELS, *DROPOFF_LABELS))
     ends = trips.selectExpr(
-        *by,
+        *scope.by,
         f"stack(2, {both_ends}) AS ({', '.join(ZONE_LABELS)})",
         "has_airport_fee AS is_airport",
         "is_cbd_trip AS is_cbd",
@@ -118,10 +129,10 @@ def dim_location(
         month = literal(file_month)
         ends = derive(ends, first_file_month=month, last_file_month=month)
     members = derive(
-        _keyed(model.DIM_LOCATION, ends, stored, by),
+        _keyed(model.DIM_LOCATION, ends, scope),
         is_airport=f"is_airport OR {labels.is_airport_zone('zone_name', 'service_zone')}",
     )
-    leading = [*by, "location_key"]
+    leading = [*scope.by, "location_key"]
     return members.selectExpr(
         *leading,
         f"{labels.location_id(*ZONE_LABELS)} AS location_id",
@@ -129,25 +140,19 @@ def dim_location(
     )
 
 
-def dim_rate_code(
-    trips: DataFrame, stored: DataFrame | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def dim_rate_code(trips: DataFrame, scope: Scope = AFRESH) -> DataFrame:
     """The rate labels seen."""
-    return _keyed(model.DIM_RATE_CODE, trips, stored, by)
+    return _keyed(model.DIM_RATE_CODE, trips, scope)
 
 
-def dim_payment_type(
-    trips: DataFrame, stored: DataFrame | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def dim_payment_type(trips: DataFrame, scope: Scope = AFRESH) -> DataFrame:
     """The payment labels seen."""
-    return _keyed(model.DIM_PAYMENT_TYPE, trips, stored, by)
+    return _keyed(model.DIM_PAYMENT_TYPE, trips, scope)
 
 
-def dim_trip_characteristics(
-    trips: DataFrame, stored: DataFrame | None = None, by: Sequence[str] = ()
-) -> DataFrame:
+def dim_trip_characteristics(trips: DataFrame, scope: Scope = AFRESH) -> DataFrame:
     """The combinations of the four trip flags seen, so that the fact needs one key for them."""
-    return _keyed(model.DIM_TRIP_CHARACTERISTICS, trips, stored, by)
+    return _keyed(model.DIM_TRIP_CHARACTERISTICS, trips, scope)
 
 
 FROM_TRIPS = {
@@ -196,11 +201,12 @@ def write_dimensions(
 ) -> dict[Table, DataFrame]:
     """Create dimensions for staged trips, or extend those that the draft already has."""
     seen = members_seen(trips)
+    is_large = seen.count() > _MEMBERS_PER_TASK
 
     def write(table: Table) -> DataFrame:
         stored = draft.get(table)
         if table in FROM_TRIPS:
-            return draft.write(table, FROM_TRIPS[table](seen, stored))
+            return draft.write(table, FROM_TRIPS[table](seen, Scope(stored, is_large=is_large)))
         return draft.write(table, FIXED[table](draft.spark)) if stored is None else stored
 
     return run_concurrently(draft.spark, {table: partial(write, table) for table in tables})
@@ -212,18 +218,24 @@ def shared_location_ids(locations: DataFrame) -> DataFrame:
     return counted.where("sharers > 1").select("location_id", *ZONE_LABELS)
 
 
-def _keyed(table: Table, seen: DataFrame, stored: DataFrame | None, by: Sequence[str]) -> DataFrame:
+def _keyed(table: Table, seen: DataFrame, scope: Scope) -> DataFrame:
     """One row per member, with its stored key or else the next free one."""
     (key,) = table.key
     natural = model.NATURAL_KEYS[table]
+    identity = [*scope.by, *natural]
     rows = derive(seen.dropna(subset=natural), **{key: "INT(NULL)"})
-    if stored is not None:
-        rows = rows.unionByName(stored, allowMissingColumns=True)
+    if scope.stored is not None:
+        rows = rows.unionByName(scope.stored, allowMissingColumns=True)
     attributes = {name: f"{how}({name})" for name, how in _COMBINE.items() if name in rows.columns}
-    members = aggregate(rows.groupBy(*by, *natural), **{key: f"max({key})"}, **attributes)
-
-    scope = f"PARTITION BY {', '.join(by)}" if by else ""
-    last_key = f"coalesce(max({key}) OVER ({scope}), 0)"
-    nth_new = f"row_number() OVER ({scope} ORDER BY {key} NULLS FIRST, {', '.join(natural)})"
-    keyed = derive(members, **{key: f"coalesce({key}, {last_key} + {nth_new})"})
-    return keyed.select(*by, key, *natural, *attributes)
+    members = aggregate(rows.groupBy(*identity), old_key=f"max({key})", **attributes)
+
+    # Nulls sort first, so the new members take the places from 1.
+    order = ["old_key", *identity]
+    if scope.is_large:
+        placed = number_rows(freeze_order(members, *order), "place")
+        last_key = literal(aggregate(placed, key="max(old_key)").first().key)
+    else:
+        placed = derive(members, place=f"row_number() OVER (ORDER BY {', '.join(order)})")
+        last_key = "max(old_key) OVER ()"
+    new_key = f"INT(coalesce({last_key}, 0) + place)"
+    return placed.selectExpr(*scope.by, f"nvl(old_key, {new_key}) AS {key}", *natural, *attributes)

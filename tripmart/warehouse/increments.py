@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.sources.store import Snapshot, Table, TableStore
 from tripmart.warehouse import facts, model
-from tripmart.warehouse.dimensions import dim_location, write_dimensions
+from tripmart.warehouse.dimensions import Scope, dim_location, write_dimensions
 from tripmart.warehouse.quality import LoadRefused, LoadReport, validate
 from tripmart.warehouse.staging import stage_trips
 
@@ -88,7 +88,7 @@ def upsert_locations(
     """
     staged = stage_trips(_of_month(raw, file_month), zones)
     with store.update() as draft:
-        members = dim_location(staged, draft.get(model.DIM_LOCATION), file_month=file_month)
+        members = dim_location(staged, Scope(draft.get(model.DIM_LOCATION)), file_month)
         return draft.write(model.DIM_LOCATION, members)
 
 

@@ -119,7 +119,7 @@ def repeats_if_appended(staged: DataFrame) -> DataFrame:
     declared = {model.DIM_DATE: {"date_key": model.DIM_DATE.key}} | model.UNIQUE_KEYS
     keys = {}
     for table, build in dimensions.FROM_TRIPS.items():
-        appended = build(seen, by=by)
+        appended = build(seen, dimensions.Scope(by=by))
         for name, columns in declared[table].items():
             keys[f"{table.name}.{name}"] = Key(appended, columns)
     cells = facts.cells_of(staged, [*by, *facts.LABELLED_CELL])
