@@ -237,5 +237,5 @@ def _keyed(table: Table, seen: DataFrame, scope: Scope) -> DataFrame:
     else:
         placed = derive(members, place=f"row_number() OVER (ORDER BY {', '.join(order)})")
         last_key = "max(old_key) OVER ()"
-    new_key = f"INT(coalesce({last_key}, 0) + place)"
-    return placed.selectExpr(*scope.by, f"nvl(old_key, {new_key}) AS {key}", *natural, *attributes)
+    keyed = derive(placed, **{key: f"coalesce(old_key, INT(coalesce({last_key}, 0) + place))"})
+    return keyed.select(*scope.by, key, *natural, *attributes).sortWithinPartitions(key)
