@@ -101,30 +101,42 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> list[list
     """Fill bins one after another with items, the rows of ``demands``; ties go to the first item.
 
     Dimensions are scaled to the capacity and weighted by the total demand for them, so that the
-    scarcest counts most.
+    scarcest counts most. The dot product favours large items. Where a bin can hold only few items,
+    that would leave the small ones to bins of their own, so each bin keeps room for its share.
     """
     if (demands > capacity).any():
         raise ValueError("An item is larger than a bin")
     weights = demands.sum(axis=0) / capacity.astype(float) ** 3
-    by_dimension = np.ascontiguousarray(demands.T, float)
-    waiting = np.ones(len(demands), bool)
+    waiting = np.argsort((demands * weights * capacity).sum(axis=1), kind="stable")
     bins = []
-    while waiting.any():
-        room, members = capacity.astype(float), []
-        fitting = np.flatnonzero(waiting)
-        needs = by_dimension[:, fitting]
-        while len(fitting):
-            best = np.argmax((needs * (weights * room)[:, None]).sum(axis=0))
-            members.append(int(fitting[best]))
-            room -= needs[:, best]
-            still_fits = (needs <= room[:, None]).all(axis=0)
-            still_fits[best] = False
-            fitting, needs = fitting[still_fits], needs.compress(still_fits, axis=1)
-        waiting[members] = False
-        bins.append(members)
+    while len(waiting):
+        needs = np.ascontiguousarray(demands[waiting].T, float)
+        share = int(len(waiting) / max((needs.sum(axis=1) / capacity).max(), 1))
+        is_crowded = (2 * share * needs.min(axis=1) > capacity).any()
+        chosen = _filling(needs, capacity, weights, share if is_crowded else 0)
+        bins.append(waiting[chosen].tolist())
+        waiting = np.delete(waiting, chosen)
     return bins
 
 
+def _filling(needs: np.ndarray, room: np.ndarray, weights: np.ndarray, share: int) -> list[int]:
+    """The items for one bin, out of the columns of ``needs``, which begin with the smallest."""
+    fitting, chosen = np.arange(needs.shape[1]), []
+    while len(fitting):
+        products = (needs * (weights * room)[:, None]).sum(axis=0)
+        if (to_follow := share - len(chosen) - 1) > 0:
+            spare = room - needs[:, :to_follow].sum(axis=1)
+            if (modest := (needs <= spare[:, None]).all(axis=0)).any():
+                products[~modest] = -1
+        best = np.argmax(products)
+        chosen.append(fitting[best])
+        room = room - needs[:, best]
+        still_fits = (needs <= room[:, None]).all(axis=0)
+        still_fits[best] = False
+        fitting, needs = fitting[still_fits], needs.compress(still_fits, axis=1)
+    return chosen
+
+
 def _cut(prompt_tokens: int, tokens: int, limits: Limits) -> Iterator[tuple[int, int, int]]:
     """The start, length and loss-bearing tokens of the fewest pieces that an example needs."""
     start = 0
