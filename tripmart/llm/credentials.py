@@ -74,7 +74,7 @@ DETECTORS = (
     ),
     Detector(
         "endpoint",
-        r"(?<![\w.])(?:[a-z][a-z0-9+]*+://[\w.-]*\w|\d{1,3}(?:\.\d{1,3}){3}\b)(?::\d{1,5})?",
+        r"(?<![\w.])(?:[a-z][a-z0-9+]*+://[\w.-]*\w|\d{1,3}(?:\.\d{1,3}){3}(?!\w))(?::\d{1,5})?",
         needs=("assign", "access", "short", "bare"),
     ),
 )
