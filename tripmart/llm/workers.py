@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import bounded_slices
 from tripmart.llm.text import or_empty
-from tripmart.runtime import file_system, hadoop_path, work_folder
+from tripmart.operators.skew import join_lookup
+from tripmart.runtime import file_system, hadoop_path, materialize, work_folder
 
 SLICE_BYTES = 2 * 2**20
 
@@ -66,9 +67,32 @@ def deal_into_lots(rows: DataFrame, max_bytes: int, max_rows: int) -> tuple[Data
 
     There are enough lots to keep their mean text size and row count within the limits. A row's lot
     depends on its contents alone, so a task that is run again deals the same way, and copies of a
-    text under different ids part company.
+    text under different ids part company. A row that is repeated more often than one lot holds is
+    counted, and dealt out again over as many lots as it needs.
     """
-    sizes = [F.octet_length(or_empty(name)) for name, kind in rows.dtypes if kind == "string"]
-    count, size = rows.select(F.count("*"), F.sum(sum(sizes, F.lit(0).cast("long")))).first()
-    lots = max(math.ceil((size or 0) / max_bytes), math.ceil(count / max_rows), 1)
-    return rows.withColumn("lot", F.pmod(F.xxhash64(*rows.columns), F.lit(lots))), lots
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    size = sum((F.octet_length(or_empty(name)) for name in texts), F.lit(0).cast("long"))
+    per_lot = F.greatest(F.least(F.floor(max_bytes / (size + 1)), F.lit(max_rows)), F.lit(1))
+    hashed = rows.withColumn("digest", F.xxhash64(*rows.columns))
+    alike = hashed.groupBy("digest").agg(
+        F.count("*").alias("copies"),
+        F.sum(size).alias("size"),
+        (F.count("*") > F.min(per_lot)).alias("overflows"),
+    )
+    count, total, overflows = alike.selectExpr("sum(copies)", "sum(size)", "any(overflows)").first()
+    lots = max(math.ceil((total or 0) / max_bytes), math.ceil((count or 0) / max_rows), 1)
+
+    if overflows:
+        marked = join_lookup(hashed, materialize(alike.where("overflows")), ["digest"])
+        here = F.least(per_lot, F.col("count") - F.col("first")).cast("int")
+        portions = (
+            marked.where("overflows")
+            .groupBy(*hashed.columns)
+            .count()
+            .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, per_lot)))
+            .withColumn("digest", F.xxhash64("digest", "first"))
+            .repartition("digest")
+            .select(F.inline(F.array_repeat(F.struct(*hashed.columns), here)))
+        )
+        hashed = marked.where("overflows IS NULL").select(hashed.columns).union(portions)
+    return hashed.select(*rows.columns, F.pmod("digest", F.lit(lots)).alias("lot")), lots
