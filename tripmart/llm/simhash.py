@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.arrays import bounded_slices, offsets_of, ranges
 from tripmart.llm.components import connected_components, spanning_stars
 from tripmart.llm.workers import ship_library, text_function
-from tripmart.operators.skew import join_lookup
+from tripmart.operators.skew import is_small, join_lookup
 from tripmart.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -75,7 +75,8 @@ def drop_near_duplicates(
         .drop("count")
     )
     rows = docs.select(F.struct("*").alias("doc"), _identity())
-    staying = join_lookup(rows, verdicts, ["identity"]).where("leads IS NULL").select("doc")
+    judged = rows.join(F.broadcast(verdicts) if is_small(verdicts) else verdicts, "identity", "left")
+    staying = judged.where("leads IS NULL").select("doc")
     if not (repeated_leaders := verdicts.where("leads")).isEmpty():
         place = F.row_number().over(Window.partitionBy("identity").orderBy("doc.text"))
         copies = join_lookup(rows, repeated_leaders, ["identity"], "left_semi")
@@ -86,20 +87,19 @@ def drop_near_duplicates(
 def near_links(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Links ``high`` and ``low`` that connect a table's distinct fingerprints as all near pairs do.
+    """Links ``high`` and ``low`` that connect distinct fingerprints just as all near pairs do.
 
     The join matches lists of fingerprints, so no pair becomes a row. A variant with more than
-    ``tile_size`` fingerprints is cut into a grid of tiles, which different tasks verify.
+    ``tile_size`` fingerprints is split by further bits. What is still crowded then, as a large
+    group of near copies is, becomes a grid of tiles, which different tasks verify.
     """
     if not 0 <= max_distance <= 64:
         raise ValueError("Fingerprints differ by 0 to 64 bits")
     ship_library(fingerprints.sparkSession)
     index = _variants(fingerprints, max_distance)
-    crowded = materialize(
-        index.groupBy("variant")
-        .agg(F.ceil(F.count("*") / tile_size).cast("int").alias("strips"))
-        .where("strips > 1")
-    )
+    if not (crowded := _crowded(index, tile_size)).isEmpty():
+        index = _refined(index, crowded, max_distance)
+        crowded = _crowded(index, tile_size)
     index = join_lookup(index, crowded, ["variant"]).fillna({"strips": 1})
 
     def tiles(side: str, own: str, across: str) -> DataFrame:
@@ -170,9 +170,9 @@ def _variants(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     for low, high in pairwise(64 * n // segments for n in range(segments + 1)):
         for wildcard in [0, *(1 << bit for bit in range(low, high) if max_distance)]:
             kept = (1 << high) - (1 << low) - wildcard
-            masks = np.array([kept, wildcard], np.uint64).view(np.int64)
-            patterns.append("named_struct('kept', {}L, 'wildcard', {}L)".format(*masks))
-    return fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(patterns)}))").selectExpr(
+            patterns.append(f"named_struct('kept', {_mask(kept)}, 'wildcard', {_mask(wildcard)})")
+    masked = fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(patterns)}))")
+    return masked.selectExpr(
         "fingerprint",
         "xxhash64(kept, fingerprint & kept) AS variant",
         "fingerprint & wildcard = 0 AS on_left",
@@ -180,6 +180,30 @@ def _variants(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _crowded(index: DataFrame, tile_size: int) -> DataFrame:
+    strips = F.ceil(F.count("*") / tile_size).cast("int").alias("strips")
+    return materialize(index.groupBy("variant").agg(strips).where("strips > 1"))
+
+
+def _refined(index: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Split crowded variants, which all are once a corpus has billions of fingerprints.
+
+    With the bits dealt into one set more than may differ, a near pair agrees on a whole set.
+    """
+    sets = range(max_distance + 1)
+    masks = (_mask(sum(1 << bit for bit in range(first, 64, len(sets)))) for first in sets)
+    finer = ", ".join(f"xxhash64(variant, {mask}, fingerprint & {mask})" for mask in masks)
+    return join_lookup(index, crowded, ["variant"]).selectExpr(
+        "* EXCEPT (variant, strips)",
+        f"explode(IF(strips IS NULL, array(variant), array({finer}))) AS variant",
+    )
+
+
+def _mask(bits: int) -> str:
+    """64 bits as a SQL literal."""
+    return f"{np.uint64(bits).view(np.int64)}L"
+
+
 def _verified_links(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in tiles:
         left, right = (side.flatten().to_numpy() for side in batch.columns)
