@@ -237,6 +237,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
