@@ -34,6 +34,25 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         runtime.shared_folder(session_on(master, {}))
 
 
+def test_a_cluster_is_warned_of_a_folder_on_each_machines_own_disk():
+    with pytest.warns(UserWarning, match="every machine mounts it"):
+        runtime.shared_folder(session_on("yarn", {runtime.SHARED_FOLDER_SETTING: "file:///work"}))
+
+
+def test_a_stored_job_releases_its_checkpoints_and_intermediate_results(spark):
+    def files() -> set[Path]:
+        folder = Path(urlparse(runtime.shared_folder(spark)).path)
+        return {file for file in folder.rglob("part-*") if file.is_file()}
+
+    runtime.checkpoint(spark.range(1))
+    before = files()
+    result = runtime.materialize_job(
+        spark, lambda: runtime.checkpoint(runtime.materialize(spark.range(5)))
+    )
+
+    assert result.count() == 5 and files() - before == set(files_of(result))
+
+
 def test_only_results_made_within_the_block_are_removed(spark):
     kept = runtime.materialize(spark.range(3))
     with runtime.temporary_results(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -66,14 +67,18 @@ def file_system(spark: SparkSession, path: str) -> JavaObject:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
-    A local session that names none gets a temporary folder; a cluster has to name one.
+    A local session that names none gets a temporary folder. A cluster has to name one, and is
+    warned if that is a path on each machine's own file system.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    is_cluster = context.master != "local" and not context.master.startswith("local[")
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if is_cluster:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="tripmart-")
+    elif is_cluster and folder.startswith("file:"):
+        warnings.warn(f"{folder} is shared only if every machine mounts it", stacklevel=1)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -87,7 +92,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, keeping partitions and row order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    _note_as_made(pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return pinned
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -96,17 +103,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the files tell the optimizer how large the rows really are. A later join
     broadcasts them if they are below Spark's threshold, and shuffles them if not.
     """
-    spark = rows.sparkSession
+    return materialize_job(rows.sparkSession, lambda: rows)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a job returns, and release the results that it kept on the way."""
     path = work_folder(spark, "rows")
-    rows.write.parquet(path, mode="errorifexists")
+    with temporary_results(spark):
+        rows = job()
+        rows.write.parquet(path, mode="errorifexists")
+    _note_as_made(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _note_as_made(path: str) -> None:
     if (made := _temporary_folders.get()) is not None:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the folders that ``materialize`` created within it."""
+    """Remove, when the block ends, what ``materialize`` and ``checkpoint`` wrote within it."""
     made: list[str] = []
     outer = _temporary_folders.set(made)
     try:
