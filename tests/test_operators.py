@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, frame_of, tuples
 from tripmart.operators import constraints, intervals, sampling, skew
 from tripmart.operators.constraints import Key
 from tripmart.operators.numbering import freeze_order, number_rows
+from tripmart.operators.pruning import in_ranges, near_ids
 from tripmart.operators.ranking import pareto, top_per_group
 from tripmart.operators.running import exact_quantiles, running_sums
 from tripmart.operators.series import fill_series
@@ -65,6 +66,44 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(events, monkeypatch, capsys,
     assert_same_rows(joined, events.join(lookup, "key", how))
 
 
+def test_a_large_lookup_is_copied_only_for_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+    lookup = spark.range(30_000).selectExpr("INT(id) AS key", "id + 1 AS next")
+
+    joined = skew.join_lookup(rows, lookup, ["key"], "inner").where("next = key + 1")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        placed = joined.selectExpr("key", "spark_partition_id()")
+        found = tuples(placed)
+    steps = [placed._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += map(step.children().apply, range(step.children().size()))
+    (copying,) = (step for step in steps if step.nodeName() == "Generate")
+
+    assert len(found) == 30_000 and len({task for key, task in found if key == 7}) > 1
+    assert copying.longMetric("numOutputRows").value() <= 30_000 + 100 * skew.SALTS
+
+
+def test_range_filters_keep_every_wanted_id_and_skip_the_wide_gaps(spark):
+    wanted = [-(2**63), 5, 6, 2**63 - 1, *range(2**30, 2**32, 2**25)]
+    condition = near_ids(frame_of(spark, "id bigint", zip([*wanted, None])), "id")
+    offered = frame_of(spark, "id bigint", zip([*wanted, 2**29, 2**40]))
+
+    assert tuples(offered.where(condition)) == list(zip(wanted))
+    assert condition.count("BETWEEN") == 32 and in_ranges("id", []) == "false"
+
+
+def test_the_load_gate_counts_faults_without_multiplying_rows(spark, capsys):
+    rows = frame_of(spark, "a int, b int, amount int", [(1, 1, None), (1, 2, 3), (None, 2, 4)])
+    members = spark.range(2)
+
+    faults = constraints.count_faults(rows, {"a": members, "b": members}, ["amount"])
+
+    faults.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert tuples(faults, "a", "b", "amount") == [(1, 2, 1)]
+
+
 def test_running_sums_carry_over_from_band_to_band(events):
     summed = running_sums(events, ["key"], "start", "floor(start / 1000)", ["id"])
     for row in summed.collect():

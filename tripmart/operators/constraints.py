@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripmart.functions.sql import aggregate, literal
+from tripmart.operators.skew import join_lookup
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
@@ -63,6 +64,24 @@ def check_foreign_keys(links: Mapping[str, tuple[Key, Key]]) -> DataFrame:
     )
 
 
+def count_faults(
+    rows: DataFrame, members: Mapping[str, DataFrame], required: Sequence[str]
+) -> DataFrame:
+    """One row that counts, under each column's name, its orphans or else its nulls.
+
+    ``members`` gives each foreign key column a stored table of one column with its allowed values.
+    This is the cheap gate for a load: one scan, with lookups, and no row is multiplied.
+    """
+    for column, values in members.items():
+        known = values.toDF(column).selectExpr(column, f"true AS has_{column}")
+        rows = join_lookup(rows, known, [column])
+    return aggregate(
+        rows,
+        **{column: f"count_if(has_{column} IS NULL)" for column in members},
+        **{column: f"count_if({column} IS NULL)" for column in required},
+    )
+
+
 def check_unique_ids(rows: DataFrame, column: str) -> DataFrame:
     """The ``row_count`` of a table and the ``broken_rows`` whose integer id is null or a repeat.
 

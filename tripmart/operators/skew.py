@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.sql import derive
-
 SALTS = 32
 BROADCAST_BYTES = 16 * 2**20
 
-_LOOKUP_COPIES = 8
+# At most a hundred keys count as hot. Adaptive execution splits what the others make uneven.
+_HOT_SHARE = 0.01
 
 
 def salt_of(row_id: str) -> str:
@@ -25,17 +24,29 @@ def salt_of(row_id: str) -> str:
     return f"(hash({row_id}) & {SALTS - 1})"
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind some rows show that they are few enough to broadcast."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join skewed rows to a lookup that is read from files; ``how`` is left, inner or left_semi.
 
     If its files show the lookup to be small, it is broadcast and the rows stay where they are.
-    Otherwise it is copied a few times, and the rows of each key are dealt among the copies.
+    Otherwise one pass over the key columns finds the hot keys. Only their entries are copied, and
+    their rows dealt among the copies. A stream cannot be searched ahead, and is joined as it is.
     """
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= BROADCAST_BYTES:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    copies = derive(lookup, _copy=f"explode(sequence(0, {_LOOKUP_COPIES - 1}))")
-    dealt = derive(rows, _copy=f"pmod(spark_partition_id(), {_LOOKUP_COPIES})")
-    return dealt.join(copies.hint("merge"), [*on, "_copy"], how).drop("_copy")
+    if rows.isStreaming:
+        return rows.join(lookup, list(on), how)
+    types = dict(rows.dtypes)
+    digest = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+    (hot,) = rows.select(digest.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    copies = F.when(digest.isin(hot), SALTS).otherwise(1)
+    copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    dealt = rows.withColumn("_copy", F.pmod(F.spark_partition_id(), copies))
+    return dealt.join(copied.hint("merge"), [*on, "_copy"], how).drop("_copy")
