@@ -17,8 +17,8 @@ from tripmart.functions import clock, labels, numbers
 from tripmart.functions.numbers import MILES, MINUTES, MONEY, Decimals
 from tripmart.functions.sql import aggregate, derive, literal
 from tripmart.period import Period
-from tripmart.schemas import NUMBERS, SURCHARGES, TAXI_ZONES
-from tripmart.warehouse.staging import stage_trips, staged_number
+from tripmart.schemas import NUMBERS, PROCESSED_TRIPS, SURCHARGES, TAXI_ZONES
+from tripmart.warehouse.staging import stage_processed_trips, stage_trips, staged_number
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -80,6 +80,72 @@ def test_measures_use_unrounded_numbers_and_round_once(spark):
         assert row.net_amount_excl_tips == half_away(net, MONEY)
 
 
+def staged_from_text(spark, records: list[dict[str, str]]) -> list:
+    """Trips of seven seconds with some fields given as text, staged and in their order."""
+    times = {"tpep_pickup_datetime": "2025-07-10 12:00:00"}
+    times["tpep_dropoff_datetime"] = "2025-07-10 12:00:07"
+    rows = [{"record_id": n, **times, **fields} for n, fields in enumerate(records)]
+    staged = stage_processed_trips(frame(spark, rows, PROCESSED_TRIPS), keep=["record_id"])
+    return sorted(staged.collect())
+
+
+def test_sums_stay_exact_when_large_terms_cancel_or_tiny_ones_break_a_tie(spark):
+    cases = [
+        ({"extra": 1e15, "mta_tax": 0.3, "tolls_amount": -1e15}, "0.30", "0.00"),
+        ({"extra": 2e23, "mta_tax": -1e23, "tolls_amount": -1e23, "airport_fee": 1.0}, "1", "0"),
+        ({"extra": 1.7e308, "mta_tax": -0.005, "tolls_amount": -1.7e308}, "-0.01", "0.00"),
+        ({"total_amount": 100000000000000.1, "tip_amount": 1e14}, "0.00", "0.10"),
+        ({"total_amount": 0.005, "tip_amount": 1e-20}, "0.00", "0.00"),
+        ({"total_amount": -0.005, "tip_amount": 5e-324}, "0.00", "-0.01"),
+    ]
+    records = [trip(n, **{"total_amount": 0.0} | fields) for n, (fields, *_) in enumerate(cases)]
+    no_zones = frame(spark, [], TAXI_ZONES)
+    from_doubles = sorted(stage_trips(frame(spark, records), no_zones).collect())
+    from_text = staged_from_text(spark, [{k: repr(v) for k, v in f.items()} for f, *_ in cases])
+
+    for staged in (from_doubles, from_text):
+        found = [(row.total_surcharges, row.net_amount_excl_tips) for row in staged]
+        assert found == [(Decimal(surcharges), Decimal(net)) for _, surcharges, net in cases]
+
+
+def test_number_text_of_any_length_is_staged_exactly(spark):
+    draw = random.Random(4)
+
+    def number() -> str:
+        tie = f"{draw.randrange(300)}.{draw.randrange(100):02d}"
+        spellings = [f"{tie}5", f"{tie}4{'9' * 60}", f"{tie}5{'0' * 50}1", f"0.00000097{'2' * 40}3"]
+        spellings += ["1e40", "10E+39", "1e-70", ".1e-69", "0", "5.", "99999999.995"]
+        return draw.choice(["", "-", " +"]) + draw.choice(spellings)
+
+    records = [{name: number() for name in (*NUMBERS, "passenger_count")} for _ in range(1500)]
+
+    for record, row in zip(records, staged_from_text(spark, records), strict=True):
+        value = {name: Fraction(Decimal(text)) for name, text in record.items()}
+        count = int(value["passenger_count"])
+        assert row.passenger_count == (count if abs(count) < 2**63 else None)
+        assert row.total_amount == half_away(value["total_amount"], MONEY)
+        assert row.average_speed_mph == half_away(value["trip_distance"] * 3600 / 7, MILES)
+        assert row.total_surcharges == half_away(sum(map(value.get, SURCHARGES)), MONEY)
+        net = value["total_amount"] - value["tip_amount"]
+        assert row.net_amount_excl_tips == half_away(net, MONEY)
+        assert row.is_cbd_trip == (value["cbd_congestion_fee"] > 0)
+
+
+def test_extreme_exponents_give_null_or_zero_and_still_set_flags(spark):
+    fields = (*NUMBERS, "passenger_count")
+    texts = ["1e2147483647", f"1e{'9' * 400}", "1e-400", "1e-2147483648", "0e2147483647"]
+    records = [dict.fromkeys(fields, text) for text in texts]
+    huge, vast, tiny, tinier, zero = staged_from_text(spark, records)
+
+    measures = (*fields, "average_speed_mph", "total_surcharges")
+    assert {row[name] for row in (huge, vast) for name in measures} == {None}
+    assert {row[name] for row in (tiny, tinier, zero) for name in measures} == {0}
+    assert huge.net_amount_excl_tips == 0
+    flags = ("is_airport_trip", "is_cbd_trip", "is_congestion_surcharge")
+    assert all(row[flag] for row in (huge, tiny, tinier) for flag in flags)
+    assert not any(zero[flag] for flag in flags)
+
+
 def test_ratios_round_half_away_from_zero(spark):
     pairs = [(a, b) for a in range(-30, 31) for b in (-8, -3, 0, 3, 8, 16, 200)]
     pairs.append((10**17 - 1, 2 * 10**18))
@@ -111,6 +177,7 @@ def test_integer_text_is_cut_toward_zero(spark):
         "2.5e1": 25,
         "two": 0,
         "0.99999999999999999": 0,
+        "0.99999999999999999999999": 0,
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None,
         "1e400": None,

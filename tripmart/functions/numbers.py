@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 
@@ -21,8 +22,8 @@ MINUTES = Decimals(10, 2)
 MONEY_SUM = Decimals(20, 2)
 PERCENT = Decimals(20, 2)
 
-# Leaves room to add seven terms within Spark's 38 digits without losing any.
-_UNROUNDED = Decimals(32, 18)
+_UNITS = Decimals(28, 0)
+_LARGEST_EXPONENT = 2**61
 _NUMBER_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
@@ -43,15 +44,72 @@ def cut_to_integer(double: str) -> str:
 
 def parse_integer(number_text: str) -> str:
     """Number text cut toward zero; null if it does not fit 64 bits."""
-    exact = "try_cast(try_cast(text AS DECIMAL(38,19)) AS BIGINT)"
+    exact = f"try_cast({cut_sum({'text': 1}, 0)} AS BIGINT)"
     quick = "BIGINT(DOUBLE(text))"
     is_safe = "abs(DOUBLE(text)) < IF(length(text) < 16, 1E15, 0.5D)"
     return f"transform(array({number_text}), text -> IF({is_safe}, {quick}, {exact}))[0]"
 
 
-def unrounded(number: str) -> str:
-    """A double's shortest decimal form, or the value of number text, for exact arithmetic."""
-    return f"try_cast({number} AS {_UNROUNDED})"
+def is_positive_text(number_text: str) -> str:
+    """Whether number text is above 0, also where it is too small for a double."""
+    has_positive_digit = rf"{number_text} RLIKE r'\A *+\+?+[0.]*+[1-9]'"
+    return f"({number_text} <> '0.0' AND {has_positive_digit})"
+
+
+def castable(number_text: str) -> str:
+    """Number text as any money or distance type sees it; a cast would fail on a huge exponent."""
+    size = f"abs(DOUBLE({number_text}))"
+    return f"CASE WHEN {size} < 1E-30 THEN '0' WHEN {size} < 1E30 THEN {number_text} END"
+
+
+def shortest_text(double: str) -> str:
+    """The shortest decimal form of a finite double; Java 17 itself writes 2e23 with 17 digits."""
+    forms = f"transform(array('%.14e', '%.15e', '%.16e'), form -> format_string(form, {double}))"
+    return f"IF({double} = 0, '0', filter({forms}, form -> DOUBLE(form) = {double})[0])"
+
+
+def cut_sum(terms: Mapping[str, int], digits: int, text: str = "term") -> str:
+    """The exact sum of numbers times whole factors, in units of ``10 ** -digits``, cut toward zero.
+
+    ``text`` spells a number, called ``term``, as number text. No decimal type is wide enough for
+    terms such as 1e300, 0.005 and -1e300, so they are added digit by digit. That is slow, and meant
+    for the rare rows that ``rounded`` cannot decide. The result is null beyond 28 digits.
+    """
+    exponent = "regexp_extract(spelled, '[eE]([^ ]+)')"
+    huge = f"BIGINT(signum(try_cast({exponent} AS DOUBLE))) * {_LARGEST_EXPONENT}"
+    shift = f"coalesce(try_cast({exponent} AS DECIMAL(18,0)), {huge}, 0)"
+    whole_digits = r"length(regexp_extract(spelled, r'\A[ +-]*(\d*)'))"
+    factors = ", ".join(map(str, terms.values()))
+    parsed = rf"""transform(
+        transform(array({", ".join(terms)}), term -> {text}),
+        (spelled, n) -> named_struct(
+            'factor', array({factors})[n] * IF(spelled RLIKE r'\A *-', -1, 1),
+            'first_place', BIGINT({shift}) + {whole_digits} + {digits - 1},
+            'figures', regexp_extract_all(regexp_extract(spelled, '[^eE]*', 0), r'\d', 0)))"""
+    # Each digit as its place above the unit and its signed value; the two zeros mark the unit.
+    placed = f"""sort_array(array((0L, 0L), (-1L, 0L)) || flatten(transform({parsed}, number ->
+        transform(number.figures, (figure, n) ->
+            (number.first_place - n, number.factor * BIGINT(figure))))))"""
+
+    # From the highest place down to the unit. A sum too large can no longer cancel out.
+    raised = f"try_cast(so_far.col2 || 'E' || least(so_far.col1 - digit.col1, 99) AS {_UNITS})"
+    whole = f"""aggregate(
+        reverse(filter(placed, digit -> digit.col1 >= 0)), (0L, try_cast('0' AS {_UNITS})),
+        (so_far, digit) ->
+            (digit.col1 + 0, try_cast(IF(so_far.col2 = 0, 0, {raised}) + digit.col2 AS {_UNITS}))
+    ).col2"""
+
+    # From the lowest place up, in halves: an odd number stands for any value between two wholes.
+    def carried(places: str) -> str:
+        step = f"(2 * BIGINT(pow(10, least({places}, 9))))"
+        return f"2 * (so_far.col2 div {step}) + BIGINT(signum(so_far.col2 % {step}))"
+
+    halves = f"""aggregate(
+        filter(placed, digit -> digit.col1 < 0), ({-2 * _LARGEST_EXPONENT}L, 0L),
+        (so_far, digit) -> (digit.col1 + 0, {carried("digit.col1 - so_far.col1")} + 2 * digit.col2),
+        so_far -> {carried("1")})"""
+    total = f"transform(array({placed}), placed -> 2 * {whole} + {halves})"
+    return f"transform({total}, twice -> try_cast((twice - twice % 2) * 0.5 AS {_UNITS}))[0]"
 
 
 def rounded(estimate: str, exact: str, kind: Decimals, size: str | None = None) -> str:
@@ -94,8 +152,17 @@ def sum_of(measure: str, kind: Decimals = MONEY_SUM) -> str:
     It adds integers, which is several times quicker than Spark's sum into a wide decimal. For
     adding up such sums in turn, use ``sum_of_sums``.
     """
-    units = f"BIGINT(rint(DOUBLE({measure}) * 1E{kind.scale}))"
-    return f"try_cast(sum({units}) * 1E-{kind.scale}BD AS {kind})"
+    return from_units(f"sum({to_units(measure, kind)})", kind)
+
+
+def to_units(measure: str, kind: Decimals) -> str:
+    """A trip measure as a whole number of its smallest units, such as cents."""
+    return f"BIGINT(rint(DOUBLE({measure}) * 1E{kind.scale}))"
+
+
+def from_units(units: str, kind: Decimals) -> str:
+    """The reverse of ``to_units``; null if it is too large for ``kind``."""
+    return f"try_cast({units} * 1E-{kind.scale}BD AS {kind})"
 
 
 def sum_or_zero(amount: str) -> str:

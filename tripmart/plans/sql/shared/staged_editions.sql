@@ -20,7 +20,13 @@ WITH cleaned AS (
 unrounded AS (
     SELECT
         COLUMNS(lambda c: NOT regexp_matches(c, 'distance|amount|extra|tax|surcharge|fee')),
-        TRY_CAST(COLUMNS('distance|amount|extra|tax|surcharge|fee') AS DECIMAL(32, 18)),
+        -- A number too small for 18 places keeps its sign, which can still decide a tie.
+        IF(
+            abs(COLUMNS('distance|amount|extra|tax|surcharge|fee')::DOUBLE) < 1e-18,
+            sign(COLUMNS('distance|amount|extra|tax|surcharge|fee')::DOUBLE)
+                * 1e-18::DECIMAL(19, 18),
+            TRY_CAST(COLUMNS('distance|amount|extra|tax|surcharge|fee') AS DECIMAL(32, 18))
+        ),
         airport_fee::DOUBLE > 0 AS paid_airport,
         cbd_congestion_fee::DOUBLE > 0 AS paid_cbd,
         congestion_surcharge::DOUBLE > 0 AS paid_congestion

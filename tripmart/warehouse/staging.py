@@ -9,15 +9,17 @@ and stray years all stay. A missing number is 0, and one too large for its colum
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions import clock, labels, numbers
 from tripmart.functions.numbers import MILES, MINUTES, MONEY
 from tripmart.functions.sql import derive, literal, look_up
 from tripmart.operators.numbering import freeze_order, number_rows
+from tripmart.operators.pruning import in_ranges
 from tripmart.operators.skew import join_lookup
 from tripmart.period import Period
 from tripmart.schemas import DROPOFF_LABELS, NUMBERS, PICKUP_LABELS, SURCHARGES, ZONE_LABELS
@@ -61,41 +63,46 @@ _SECONDS = "dropoff_second - pickup_second"
 
 
 class _NumberSource(NamedTuple):
-    """How to get a number's ``estimate`` and its ``exact`` value, as ``numbers.rounded`` needs."""
+    """How to read a number: as the ``estimate`` and the ``exact`` value that ``numbers.rounded``
+    needs, as the ``text`` of all its digits, and for whether it ``is_positive``."""
 
     estimate: Callable[[str], str]
     exact: Callable[[str], str]
+    text: Callable[[str], str]
+    is_positive: Callable[[str], str]
 
     def rounded(self, column: str) -> str:
         kind = MILES if column == "trip_distance" else MONEY
         return numbers.rounded(self.estimate(column), self.exact(column), kind)
 
-    def is_positive(self, column: str) -> str:
-        return f"DOUBLE({self.exact(column)}) > 0"
-
-    def combined(self, operator: str, *amounts: str) -> str:
-        """A sum or difference of unrounded amounts, rounded once."""
-        exact = operator.join(numbers.unrounded(self.exact(amount)) for amount in amounts)
-        # Amounts too large for exact arithmetic may still cancel out.
-        loose = operator.join(f"DOUBLE({self.exact(amount)})" for amount in amounts)
+    def combined(self, signs: Mapping[str, int]) -> str:
+        """Unrounded amounts, each added or subtracted, and rounded once."""
+        digits = MONEY.scale + 1
         return numbers.rounded(
-            operator.join(map(self.estimate, amounts)),
-            f"coalesce({exact}, {numbers.unrounded(loose)})",
+            " + ".join(f"{sign} * {self.estimate(amount)}" for amount, sign in signs.items()),
+            f"{numbers.cut_sum(signs, digits, self.text('term'))} * 1E-{digits}BD",
             MONEY,
-            size=" + ".join(f"abs({self.estimate(amount)})" for amount in amounts),
+            size=" + ".join(f"abs({self.estimate(amount)})" for amount in signs),
         )
 
     def speed(self) -> str:
-        miles = "trip_distance"
+        miles, digits = "trip_distance", MILES.scale + 1
+        cut = numbers.cut_sum({miles: clock.HOUR}, digits, self.text("term"))
+        quotient = f"transform(array({cut}), cut -> (cut - cut % seconds) / seconds)[0]"
         return numbers.rounded(
-            f"try_divide({self.estimate(miles)} * 3600, seconds)",
-            f"try_divide({numbers.unrounded(self.exact(miles))} * 3600, seconds)",
+            f"try_divide({self.estimate(miles)} * {clock.HOUR}, seconds)",
+            f"IF(seconds > 0, try_cast({quotient} AS BIGINT), NULL) * 1E-{digits}BD",
             MILES,
         )
 
 
-_FROM_DOUBLES = _NumberSource("coalesce({}, 0D)".format, numbers.finite_or_zero)
-_FROM_TEXT = _NumberSource("DOUBLE({})".format, str)
+_FROM_DOUBLES = _NumberSource(
+    estimate="coalesce({}, 0D)".format,
+    exact=numbers.finite_or_zero,
+    text=lambda double: numbers.shortest_text(numbers.finite_or_zero(double)),
+    is_positive=lambda double: f"{numbers.finite_or_zero(double)} > 0",
+)
+_FROM_TEXT = _NumberSource("DOUBLE({})".format, numbers.castable, str, numbers.is_positive_text)
 
 
 def picked_up_in(raw: DataFrame, period: Period) -> DataFrame:
@@ -103,6 +110,13 @@ def picked_up_in(raw: DataFrame, period: Period) -> DataFrame:
     return raw.where(period.holds_time("tpep_pickup_datetime"))
 
 
+def picked_up_on(raw: DataFrame, days: Collection[int]) -> DataFrame:
+    """The raw trips of some days, counted from 1970, chosen at the scan."""
+    spans = [(day * clock.DAY, (day + 1) * clock.DAY) for day in days]
+    nearby = raw.where(in_ranges("tpep_pickup_datetime", spans, clock.from_seconds))
+    return nearby.where(F.expr("unix_date(DATE(tpep_pickup_datetime))").isin(*days))
+
+
 def with_seconds(trips: DataFrame) -> DataFrame:
     """Add both times as whole seconds, ``pickup_second`` and ``dropoff_second``."""
     return derive(
@@ -237,8 +251,8 @@ def _staged(trips: DataFrame, keep: Sequence[str], source: _NumberSource) -> Dat
         "is_congestion_surcharge": source.is_positive("congestion_surcharge"),
         "trip_duration_minutes": numbers.rounded("seconds / 60", "seconds / 60BD", MINUTES),
         "average_speed_mph": source.speed(),
-        "total_surcharges": source.combined(" + ", *SURCHARGES),
-        "net_amount_excl_tips": source.combined(" - ", "total_amount", "tip_amount"),
+        "total_surcharges": source.combined(dict.fromkeys(SURCHARGES, 1)),
+        "net_amount_excl_tips": source.combined({"total_amount": 1, "tip_amount": -1}),
         **{column: source.rounded(column) for column in NUMBERS},
     }
     known = {name: name for name in trips.columns} | derived
