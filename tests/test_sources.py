@@ -8,13 +8,21 @@ from collections import Counter
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import LEGACY_TRIPS, NAN
 from tests.support import assert_same_rows, frame, frame_of, trip, tuples, write_parquet
 from tripmart.plans import loading
+from tripmart.runtime import session_setting
 from tripmart.schemas import PROCESSED_FIELDS, RAW_TRIPS, TAXI_ZONES
-from tripmart.sources.deliveries import parse_lines, read_delivery, read_foreign_csv, write_delivery
+from tripmart.sources.deliveries import (
+    parse_lines,
+    read_delivery,
+    read_foreign_csv,
+    read_line_table,
+    write_delivery,
+)
 from tripmart.sources.trips import read_trip_history, read_trips
 from tripmart.sources.zones import read_zones
 from tripmart.warehouse import prepare, staging
@@ -47,6 +55,42 @@ def test_history_reads_any_mix_of_layouts_and_spellings(spark, tmp_path):
     ]
 
 
+def test_a_folder_of_mixed_layouts_is_read_like_its_glob(spark, tmp_path):
+    folder = tmp_path / "trip files"
+    without_fee = {name: kind for name, kind in RAW_TRIPS.items() if name != "cbd_congestion_fee"}
+    write_parquet(folder / "2023 [old].parquet", [trip(1, passenger_count=2.0)], LEGACY_TRIPS)
+    write_parquet(folder / "2024.parquet", [trip(2)], without_fee)
+    write_parquet(folder / "2025.parquet", [trip(3, cbd_congestion_fee=0.75)], RAW_TRIPS)
+
+    history = read_trip_history(spark, str(folder))
+
+    assert sorted(tuples(history, "trip_id", "layout", "cbd_congestion_fee")) == [
+        (1, "legacy", None),
+        (2, "legacy", None),
+        (3, "current", 0.75),
+    ]
+    assert_same_rows(history, read_trip_history(spark, f"{folder}/*.parquet"))
+
+
+def test_a_column_kept_in_folder_names_is_read(spark, tmp_path):
+    layout = {name: kind for name, kind in RAW_TRIPS.items() if name != "file_month"}
+    write_parquet(tmp_path / "file_month=2025-06" / "a.parquet", [trip(1)], layout)
+    assert tuples(read_trips(spark, str(tmp_path)), "trip_id", "file_month") == [(1, "2025-06")]
+
+
+def test_more_files_need_no_more_jobs(spark, tmp_path):
+    def jobs_for(files: int) -> int:
+        folder, context = tmp_path / str(files), spark.sparkContext
+        for n in range(files):
+            write_parquet(folder / f"{n}.parquet", [trip(n)], RAW_TRIPS)
+        context.setLocalProperty("spark.jobGroup.id", str(folder))
+        read_trips(spark, f"{folder}/*")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(str(folder)))
+
+    assert jobs_for(2) <= 1 and jobs_for(60) <= 3
+
+
 def test_a_path_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_trips(spark, f"{tmp_path}/nowhere*")
@@ -127,6 +171,32 @@ def test_a_broken_line_spoils_only_itself(spark, tmp_path):
     }
 
 
+def test_only_the_very_first_line_of_a_file_is_skipped(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\nfirst\n\nsecond\n")
+    (tmp_path / "b.csv").write_text("header\nheader\n")
+    (tmp_path / "c.csv").write_text("")
+
+    vendors = tuples(read_foreign_csv(spark, str(tmp_path)), "vendorid")
+
+    assert Counter(vendors) == {("first",): 1, (None,): 1, ("second",): 1, ("header",): 1}
+
+
+def test_lines_written_out_as_split_files_give_the_same_rows(spark, awkward, tmp_path):
+    landed = awkward.path("processed_lines")
+    lines = pq.read_table(landed).sort_by("line_no").to_pylist()
+    lines = [line for line in lines if "\n" not in line["line_text"]]
+    for name in {line["file_name"] for line in lines}:
+        own = [line for line in lines if line["file_name"] == name and line["line_no"] != 1]
+        text = "".join(line["line_text"] + "\n" for line in own)
+        (tmp_path / name).write_bytes(f"header\n{text}".encode())
+    expected = read_line_table(spark, landed)
+    expected = expected.where(expected.line_id.isin([line["line_id"] for line in lines]))
+
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "20k"):
+        read = read_foreign_csv(spark, str(tmp_path))
+        assert_same_rows(read, expected.drop("line_id", "file_name"))
+
+
 def short_texts(alphabet: str, longest: int) -> list[str]:
     return ["".join(text) for n in range(longest + 1) for text in product(alphabet, repeat=n)]
 

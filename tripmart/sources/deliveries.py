@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import labels
@@ -15,6 +18,8 @@ _WELL_FORMED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
 # Left to its defaults, Spark's parser gives a meaning to backslashes and NUL characters.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
+# A file whose fields may span lines is read by one task, so none may be large.
+_TRIPS_PER_FILE = 500_000
 
 
 def write_delivery(prepared: DataFrame, folder: str, name: str = "trips") -> str:
@@ -34,6 +39,7 @@ def write_delivery(prepared: DataFrame, folder: str, name: str = "trips") -> str
     prepared.selectExpr(*map(field, PROCESSED_FIELDS)).write.options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
+        maxRecordsPerFile=_TRIPS_PER_FILE,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -50,11 +56,23 @@ def read_delivery(spark: SparkSession, *paths: str) -> DataFrame:
 def read_foreign_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Read another operator's CSV files line by line, as ``parse_lines`` describes.
 
-    An unclosed quote spoils only its own line, and a large file is split between tasks.
+    Each file's first line is skipped whatever it holds, and every other gives a row, even an empty
+    one. An unclosed quote spoils only its own line, and a large file is split between tasks.
     """
-    # No line holds a line feed, so as the separator it yields each line whole, less the headers.
-    lines = spark.read.schema("line_text string").options(**_DIALECT, sep="\n", quote="")
-    return parse_lines(lines.csv(list(paths)))
+
+    # Spark numbers no lines, and finding the first with a window would shuffle them all.
+    def after_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            opened = np.append(previous, batch["opens_file"].to_numpy())
+            previous = opened[-1]
+            yield batch.select(["line_text"]).filter((opened[1:] == 0) | (np.diff(opened) == 0))
+
+    lines = spark.read.text(list(dict.fromkeys(paths)), lineSep="\n").selectExpr(
+        "value AS line_text",
+        "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opens_file",
+    )
+    return parse_lines(lines.mapInArrow(after_first_lines, "line_text string"))
 
 
 def read_line_table(spark: SparkSession, *paths: str) -> DataFrame:

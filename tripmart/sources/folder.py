@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.runtime import file_system, hadoop_path
 
+_FOOTERS_AT_ONCE = 32
+
 
 class Folder:
     """A folder, which need not exist yet. Nothing here overwrites or removes a file."""
@@ -66,5 +71,31 @@ def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
     """A number that changes when a file under ``paths`` comes, goes or changes; none is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    files = _listing(spark, paths)
     return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+def as_pattern(path: str) -> str:
+    """A pattern for exactly one path, since Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def parquet_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """Each file at or below ``paths``, with the schema in its footer. No rows are read."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    converter = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+    schema_only = converter.SKIP_ROW_GROUPS
+
+    def layout(uri: str) -> tuple[str, str]:
+        path = as_path(unquote(uri))
+        footer = read_footer(settings, path, schema_only)
+        return path.toString(), footer.getFileMetaData().getSchema().toString()
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return dict(pool.map(layout, sorted(_listing(spark, paths).inputFiles())))
+
+
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions import numbers
 from tripmart.functions.sql import derive
 from tripmart.schemas import RAW_TRIPS
-from tripmart.sources.folder import expand_glob
+from tripmart.sources.folder import as_pattern, expand_glob, parquet_layouts
 
 # Only files of the current layout have this column.
 _NEWEST_COLUMN = "cbd_congestion_fee"
@@ -38,7 +38,7 @@ def conform(trips: DataFrame) -> DataFrame:
 def read_trips(spark: SparkSession, *paths: str) -> DataFrame:
     """Read Parquet trip files with the columns that any of them has.
 
-    A path is a file, a folder of files with one schema, or a glob of such files and folders.
+    A path is a file, a folder, or a glob of them. Every file is read by its own schema.
     """
     return _union(_scans(spark, paths))
 
@@ -61,14 +61,26 @@ def _scans(spark: SparkSession, patterns: Sequence[str]) -> list[DataFrame]:
     """One scan for each different file schema, however many months share it."""
     if not patterns:
         raise ValueError("Name at least one trip file")
-    paths_by_schema = defaultdict(list)
-    for path in dict.fromkeys(path for p in patterns for path in expand_glob(spark, p)):
-        paths_by_schema[spark.read.parquet(path).schema].append(path)
+    roots = {path for pattern in patterns for path in expand_glob(spark, pattern)}
+    alike = defaultdict(list)
+    for file, layout in parquet_layouts(spark, patterns).items():
+        alike[layout, _partitioned_root(file, roots)].append(as_pattern(file))
+    if not alike:
+        raise FileNotFoundError(f"No trip file lies in {', '.join(patterns)}")
     return [
-        conform(spark.read.schema(schema).parquet(*paths))
-        for schema, paths in paths_by_schema.items()
+        conform(spark.read.options(**({"basePath": root} if root else {})).parquet(*files))
+        for (_, root), files in alike.items()
     ]
 
 
+def _partitioned_root(file: str, roots: Container[str]) -> str | None:
+    """The path given for a file, if folders such as ``file_month=2025-07`` lie between the two."""
+    root, is_partitioned = file, False
+    while root and root not in roots:
+        root, _, name = root.rpartition("/")
+        is_partitioned |= "=" in name
+    return root if is_partitioned else None
+
+
 def _union(scans: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
