@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from tests.support import frame_of, tuples
+from tripmart.sources import store as stores
 from tripmart.sources.store import MissingTableError, Partitioning, Table
 
 PLAIN = Table("plain", ("id",))
@@ -64,7 +68,7 @@ def test_upsert_updates_inserts_and_deletes(store, rows, table):
 def test_upsert_rewrites_only_the_partitions_concerned(store, rows):
     store.save(BY_TENS, rows((1, "a"), (15, "b")))
     with store.update() as draft:
-        draft.upsert(BY_TENS, rows((2, "c")))
+        draft.upsert(BY_TENS, rows((1, "c")))
 
     before, after = store.snapshot(1), store.snapshot(2)
     assert after.read(BY_TENS, {1}).inputFiles() == before.read(BY_TENS, {1}).inputFiles()
@@ -72,6 +76,26 @@ def test_upsert_rewrites_only_the_partitions_concerned(store, rows):
     assert store.unused_folders(keep_versions=2) == []
 
 
+@pytest.mark.parametrize("table", [PLAIN, BY_TENS], ids=lambda table: table.name)
+def test_upsert_rewrites_only_the_files_that_hold_its_keys(store, rows, table, monkeypatch):
+    def files() -> set[str]:
+        return {urlparse(file).path for file in store.read(table).inputFiles()}
+
+    monkeypatch.setattr(stores, "ROWS_PER_FILE", 2)
+    store.save(table, rows(*((n, "old") for n in range(8))).coalesce(1))
+    at_first = files()
+    for changed in (0, 7, 9):
+        with store.update() as draft:
+            draft.upsert(table, rows((changed, "new")))
+
+    assert len(at_first & files()) == 2
+    assert set(store.unused_folders()) == at_first - files()
+    for file in store.unused_folders():
+        Path(file).unlink()
+    expected = {n: "old" for n in range(8)} | dict.fromkeys((0, 7, 9), "new")
+    assert sorted(tuples(store.read(table))) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("table", [PLAIN, BY_TENS], ids=lambda table: table.name)
 def test_an_empty_table_keeps_its_columns(store, rows, table):
     store.save(table, rows())

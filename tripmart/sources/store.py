@@ -5,7 +5,7 @@ goes to a new folder, and a job ends by adding a small numbered file that lists
 in force. Until then readers see the version before::
 
     version-000001.json
-    fact_trip/write=<id>/pickup_month=202507/part-....parquet
+    fact_trip/write=<id>/pickup_day=20250710/part-....parquet
 
 A store has one writer at a time. It never removes a folder; ``unused_folders`` tells which may go.
 """
@@ -24,9 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from tripmart.operators.pruning import near_ids
 from tripmart.sources.folder import Folder
 
-# Folder below the table's own, to the partition it holds (None in an unpartitioned table).
+# The most rows that changing one of them can cause to be written again.
+ROWS_PER_FILE = 2**20
+
+# Folder or file below the table's own, to its partition (None in an unpartitioned table).
 Parts = dict[str, int | None]
 
 
@@ -36,10 +40,14 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column, and the SQL giving its value: an integer with few distinct values."""
+    """A partition column, and the SQL giving its value: an integer with few distinct values.
+
+    In a sorted table, the rows of a partition that have the same ``stretch`` share their files.
+    """
 
     column: str
     expression: str
+    stretch: str = "0"
 
     def values_in(self, rows: DataFrame) -> set[int]:
         return {row[0] for row in rows.selectExpr(self.expression).distinct().collect()}
@@ -47,11 +55,16 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. To be upserted, it needs a non-null key that determines the partition."""
+    """A stored table. To be upserted, it needs a non-null key that determines the partition.
+
+    A partitioned table may be ``sorted_by`` some columns. Writing it then costs a shuffle, and
+    leaves few files, of which a filter on those columns reads little.
+    """
 
     name: str
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    sorted_by: tuple[str, ...] = ()
 
 
 class Snapshot:
@@ -68,7 +81,7 @@ class Snapshot:
 
     @property
     def folders(self) -> set[str]:
-        """The folders that this version reads, relative to the store."""
+        """The folders, and single files of others, that this version reads, within the store."""
         return {f"{name}/{part}" for name, table in self._tables.items() for part in table["parts"]}
 
     def partitions(self, table: Table) -> set[int | None]:
@@ -86,14 +99,28 @@ class Snapshot:
     def get(self, table: Table) -> DataFrame | None:
         return self.read(table) if table in self else None
 
-    def near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong to."""
-        return self.read(table, table.partitioning and table.partitioning.values_in(rows))
-
     def matching(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that share their key, or the columns ``on``, with one of ``rows``."""
-        columns = list(on or table.key)
-        return self.near(table, rows).join(rows.select(*columns).distinct(), columns, "left_semi")
+        """The stored rows that share their key, or the columns ``on``, with one of ``rows``.
+
+        Those columns alone are searched, in the partitions that ``rows`` belong to. Whole rows
+        are then read only from the files with a match. ``rows`` should be cheap to read again.
+        """
+        keys, parts = rows.select(*(on or table.key)), self._parts(table)
+        wanted = table.partitioning.values_in(rows) if table.partitioning else {None}
+        files = self._files_with(table, [part for part in parts if parts[part] in wanted], keys)
+        return self._rows(table, files).join(keys.distinct(), keys.columns, "left_semi")
+
+    def _files_with(self, table: Table, parts: Collection[str], keys: DataFrame) -> set[str]:
+        """The files of some parts that hold one of ``keys``."""
+        if not parts:
+            return set()
+        file = f"substring_index(_metadata.file_path, '/', {-3 if table.partitioning else -2})"
+        stored = self._scan(table, parts).selectExpr(*keys.columns, f"{file} AS _file")
+        leading, kind = keys.dtypes[0]
+        if leading in table.key and kind == "bigint":
+            stored = stored.where(near_ids(keys, leading))
+        found = stored.join(keys.distinct(), keys.columns, "left_semi").select("_file").distinct()
+        return {file for (file,) in found.collect()}
 
     def _parts(self, table: Table) -> Parts:
         return self._tables[table.name]["parts"] if table in self else {}
@@ -141,7 +168,7 @@ class Draft(Snapshot):
     def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
         """Add ``rows`` in place of those with the same key, and drop the keys in ``deleted``.
 
-        Only the partitions concerned are rewritten.
+        Only the files that hold one of those keys are rewritten.
         """
         before = self._parts(table)
         added = self._put(table, before, rows)
@@ -150,15 +177,21 @@ class Draft(Snapshot):
         if deleted is not None:
             touched |= table.partitioning.values_in(deleted) if table.partitioning else {None}
             keys = keys.unionByName(deleted.select(*table.key))
-        if outdated := {part for part, value in before.items() if value in touched}:
+        if outdated := self._files_with(table, [p for p in before if before[p] in touched], keys):
             others = self._rows(table, outdated).join(keys, list(table.key), "left_anti")
-            kept = {p: value for p, value in self._parts(table).items() if p not in outdated}
-            self._put(table, kept, others.select(*rows.columns))
+            self._put(table, self._without(table, outdated), others.select(*rows.columns))
         return written
 
     def to_json(self) -> str:
         return json.dumps({"properties": self.properties, "tables": self._tables})
 
+    def _without(self, table: Table, files: set[str]) -> Parts:
+        """A table's parts less some files; their folders give way to the other files in them."""
+        parts, base = dict(self._parts(table)), Folder(self.spark, f"{self.path}/{table.name}")
+        for folder in {_parent(file) for file in files} & parts.keys():
+            parts |= dict.fromkeys(_data_files(base, folder), parts.pop(folder))
+        return {part: value for part, value in parts.items() if part not in files}
+
     def _put(self, table: Table, kept: Parts, rows: DataFrame) -> Parts:
         """Write ``rows`` to a new folder and make the table consist of it and ``kept``."""
         if kept and dict(self._rows(table, ()).dtypes) != dict(rows.dtypes):
@@ -167,15 +200,15 @@ class Draft(Snapshot):
         base = f"{self.path}/{table.name}"
         if table.partitioning:
             column = table.partitioning.column
-            placed = rows.selectExpr("*", f"INT({table.partitioning.expression}) AS {column}")
-            placed.write.partitionBy(column).parquet(f"{base}/{folder}")
+            writer = _arranged(table, rows).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            writer.partitionBy(column).parquet(f"{base}/{folder}")
             added: Parts = {
                 f"{folder}/{name}": int(name.removeprefix(f"{column}="))
                 for name in Folder(self.spark, base).names(folder)
                 if name.startswith(f"{column}=")
             }
         else:
-            rows.write.parquet(f"{base}/{folder}")
+            rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{base}/{folder}")
             added = {folder: None}
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "parts": kept | added}
         return added
@@ -227,22 +260,51 @@ class TableStore:
         """Rewrite a table that many appends have left in small files."""
         with self.update() as draft:
             by = [table.partitioning.column] if table.partitioning else []
-            draft.write(table, draft.read_with_partition(table).hint("rebalance", *by).drop(*by))
+            rows = draft.read_with_partition(table)
+            draft.write(table, (rows if table.sorted_by else rows.hint("rebalance", *by)).drop(*by))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that earlier versions read, and none of the last ``keep_versions`` does."""
+        """The folders that earlier versions read, and none of the last ``keep_versions`` does.
+
+        Of a folder that is still read in part, the unused files are listed.
+        """
         if keep_versions < 1:
             raise ValueError("The current version has to be kept")
         last = self.version
-        unused: set[str] = set()
+        earlier: set[str] = set()
+        used: set[str] = set()
         for version in range(1, last + 1):
-            folders = self.snapshot(version).folders
-            unused = unused | folders if version <= last - keep_versions else unused - folders
-        return [f"{self.path}/{folder}" for folder in sorted(unused) if self._folder.holds(folder)]
+            (earlier if version <= last - keep_versions else used).update(
+                self.snapshot(version).folders
+            )
+        unused = earlier - used
+        for folder in unused & set(map(_parent, used)):
+            unused = (unused | set(_data_files(self._folder, folder))) - used - {folder}
+        outermost = sorted(part for part in unused if _parent(part) not in unused)
+        return [f"{self.path}/{part}" for part in outermost if self._folder.holds(part)]
 
     def _contents(self, version: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(_version_file(version))) if version else {}
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows of a partitioned table with their partition column, in the table's order."""
+    by = table.partitioning
+    placed = rows.selectExpr("*", f"INT({by.expression}) AS {by.column}")
+    if not table.sorted_by:
+        return placed
+    stretched = placed.selectExpr("*", f"{by.stretch} AS _stretch")
+    gathered = stretched.hint("rebalance", by.column, "_stretch").drop("_stretch")
+    return gathered.sortWithinPartitions(by.column, *table.sorted_by)
+
+
+def _data_files(base: Folder, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in base.names(folder) if name.endswith(".parquet")]
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
 def _version_file(version: int) -> str:
     return f"version-{version:06d}.json"
