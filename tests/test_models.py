@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -162,6 +163,15 @@ def test_there_are_no_more_clusters_than_profiles(spark, hours, clusters):
     assert centres.count() == len(set(clusters))
 
 
+def test_clustering_gives_up_if_a_cluster_stays_empty(spark, monkeypatch):
+    lopsided = SimpleNamespace(summary=SimpleNamespace(clusterSizes=[2, 0]))
+    monkeypatch.setattr(demand.KMeans, "fit", lambda *arguments: lopsided)
+    raw = frame(spark, [trip(n, datetime(2025, 7, 1, n), pulocationid=n) for n in range(2)])
+
+    with pytest.raises(RuntimeError, match="all 2 clusters"):
+        demand.zone_demand_clusters(raw, min_trips=1)
+
+
 def test_planted_faults_stand_out_and_are_explained(spark, ordinary, tmp_path):
     anomalies.train(ordinary.raw(), str(tmp_path))
     model = anomalies.load(spark, str(tmp_path))

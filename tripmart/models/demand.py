@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from functools import partial
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -28,6 +27,7 @@ _HOUR_OF_WEEK = f"weekday({clock.date_of('hour')}) * 24 + {clock.hour_of('hour')
 _DAY_SHAPE_PRIOR = 5
 _WEEK_SHAPE_PRIOR = 50
 _RESTARTS = 4
+_ATTEMPTS = 5
 
 
 def weekly_rates(raw: DataFrame, history: Period) -> DataFrame:
@@ -129,10 +129,11 @@ def zone_demand_clusters(
 
 def _best_k_means(points: DataFrame, k: int) -> KMeansModel:
     """The tightest of several runs to convergence that leave no cluster empty."""
-    for attempt in count():
+    for attempt in range(_ATTEMPTS):
         seeds = range(attempt * _RESTARTS, (attempt + 1) * _RESTARTS)
         k_means = KMeans(k=k, initSteps=2 + attempt, maxIter=300, tol=1e-9)
         runs = {seed: partial(k_means.fit, points, {k_means.seed: seed}) for seed in seeds}
         fits = run_concurrently(points.sparkSession, runs).values()
         if complete := [fit for fit in fits if sum(map(bool, fit.summary.clusterSizes)) == k]:
             return min(complete, key=lambda fit: fit.summary.trainingCost)
+    raise RuntimeError(f"No run of k-means filled all {k} clusters; ask for fewer")
