@@ -7,8 +7,11 @@ from functools import partial
 import pytest
 
 from tests.support import assert_same_rows, correction, expected_rows, frame, trip, tuples
+from tripmart.period import Period
+from tripmart.reporting.reports import reconcile_facts
 from tripmart.schemas import TRIP_CORRECTIONS
-from tripmart.warehouse import corrections, increments, load, model
+from tripmart.sources import store as stores
+from tripmart.warehouse import corrections, increments, load, model, quality
 from tripmart.warehouse.staging import stage_trips
 from tripmart.warehouse.star import Warehouse
 
@@ -88,3 +91,42 @@ def test_corrections_hold_against_older_messages_and_later_files(spark, awkward,
     assert sorted(tuples(trips, "trip_id", "total_amount")) == [(1, 10), (2, 99), (4, 10)]
     cells = tuples(stored_cells(store), "date_key", "trips_count")
     assert sorted(cells) == [(20250710, 2), (20250805, 1)]
+
+
+def rows_written_last(store, table) -> int:
+    before = store.snapshot(store.version - 1).read(table).inputFiles()
+    return store.spark.read.parquet(*set(store.read(table).inputFiles()) - set(before)).count()
+
+
+def test_one_correction_rewrites_one_file_of_the_stored_trips(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "ROWS_PER_FILE", 20)
+    raw = frame(spark, [trip(n) for n in range(200)])
+    message = frame(spark, [correction(1, trip(77, total_amount=5.0))], TRIP_CORRECTIONS)
+
+    corrections.merge_trip_corrections(store, raw, message.limit(0))
+    corrections.merge_trip_corrections(store, raw.limit(0), message)
+
+    assert rows_written_last(store, corrections.TRIPS) == 20
+    merged = corrections.stored_trips(store)
+    assert merged.count() == 200 and tuples(merged.where("total_amount = 5"), "trip_id") == [(77,)]
+
+
+def test_one_correction_rewrites_one_file_of_the_fact_and_is_checked(
+    spark, awkward, store, monkeypatch
+):
+    monkeypatch.setattr(stores, "ROWS_PER_FILE", 20)
+    raw = frame(spark, [trip(n, f"2025-07-0{n % 5 + 1}") for n in range(200)])
+    message = correction(1, trip(77, "2025-07-09", tip_amount=1e12))
+    load.load_warehouse(store, stage_trips(raw, awkward.zones()), keep_staging=False)
+
+    corrections.correct_warehouse(store, frame(spark, [message], TRIP_CORRECTIONS), awkward.zones())
+
+    assert rows_written_last(store, model.FACT_TRIP) == 20
+    warehouse, july = Warehouse(store.snapshot()), Period.month(2025, 7)
+    compared = reconcile_facts(warehouse.trips(july), warehouse.daily_cells(july))
+    assert tuples(compared, "compared_cells", "cells_with_any_difference") == [(6, 0)]
+    assert quality.last_report(store.snapshot()).warnings == [
+        "fact_daily_zone_vendor.total_tip_amount: 1 values are missing",
+        "fact_trip.net_amount_excl_tips: 1 values are missing",
+        "fact_trip.tip_amount: 1 values are missing",
+    ]

@@ -75,9 +75,27 @@ def test_a_reload_from_csv_replaces_everything_and_reports_faults(spark, zones,
     assert report.warnings == [
         "trip_distance: 3 values are missing",
         "vendor_name: 3 labels are too long",
+        "fact_daily_zone_vendor.total_trip_distance: 1 values are missing",
+        "fact_trip.trip_distance: 3 values are missing",
     ]
 
 
+def test_a_monthly_load_reports_an_oversized_amount_and_keeps_its_trip(spark, zones, store):
+    raw = frame(spark, [trip(1, fare_amount=1e9), trip(2)])
+    report = increments.load_month(store, raw, zones, "2025-07")
+
+    assert report.warnings == ["fact_trip.fare_amount: 1 values are missing"]
+    assert report.row_counts["fact_trip"] == 2
+
+
+def test_a_daily_sum_that_overflows_is_reported_and_keeps_its_cell(spark, zones, store):
+    raw = frame(spark, [trip(n, seconds=7200, trip_distance=9e6) for n in range(11_200)])
+    report = load.load_daily_fact(store, stage_trips(raw, zones))
+
+    assert report.warnings == ["fact_daily_zone_vendor.total_trip_distance: 1 values are missing"]
+    assert tuples(store.read(model.FACT_DAILY), "trips_count") == [(11_200,)]
+
+
 def test_a_broken_key_fails_the_load_and_keeps_the_old_warehouse(spark, zones, store):
     load.load_warehouse(store, stage_trips(frame(spark, [trip(1)]), zones))
 

@@ -10,9 +10,9 @@ from tripmart.functions.clock import DAY
 _EPOCH = date(1970, 1, 1)
 
 
-def key_of(day: date) -> int:
-    """A date as the number yyyymmdd."""
-    return day.year * 10_000 + day.month * 100 + day.day
+def key_of(day: date | int) -> int:
+    """A date as the number yyyymmdd; such a number stays as it is."""
+    return day if isinstance(day, int) else day.year * 10_000 + day.month * 100 + day.day
 
 
 def second_of(day: date) -> int:

@@ -30,7 +30,7 @@ def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop resent records from the trip stream, so that no revenue counts twice."""
     inputs, store = Inputs(spark, data_dir), new_store(spark, "stream")
     trips.stream_distinct_trips(inputs.stream("raw_trips"), store).awaitTermination()
-    return store.read(trips.DISTINCT_TRIPS)
+    return trips.distinct_trips(store)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

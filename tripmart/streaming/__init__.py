@@ -1,5 +1,7 @@
 """Continuous jobs. Each takes a streaming DataFrame and a store, and returns the started query.
 
-Trips arrive up to weeks late and some bear stray years, so no job drops rows by a watermark
-unless asked to. Results do not depend on the order of rows, on batch boundaries or on restarts.
+Trips arrive up to weeks late and some bear stray years, so no job drops rows by a watermark,
+and none keeps state in Spark that could never expire. Their memory is the stored tables, of which
+a batch reads only what it can reach. Results do not depend on the order of rows, on batch
+boundaries or on restarts.
 """

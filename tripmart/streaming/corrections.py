@@ -8,16 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
-from tripmart.sources.store import Draft, Table, TableStore
+from tripmart.sources.store import Draft, TableStore
 from tripmart.streaming.feeds import start_into
 from tripmart.warehouse.corrections import IS_KNOWN_KIND, IS_UPSERT
-from tripmart.warehouse.model import BY_TRIP_BLOCK
+from tripmart.warehouse.model import by_trip
 from tripmart.warehouse.staging import staged_number
 
-SEEN_CORRECTIONS = Table("seen_corrections", ("trip_id", "correction_id"), BY_TRIP_BLOCK)
-LATEST_CORRECTIONS = Table("latest_corrections", ("trip_id",), BY_TRIP_BLOCK)
-RECEIVED_TOTALS = Table("received_totals", ("trip_id",), BY_TRIP_BLOCK)
-CORRECTION_MATCHES = Table("correction_matches", ("trip_id", "correction_id"), BY_TRIP_BLOCK)
+SEEN_CORRECTIONS = by_trip("seen_corrections", "correction_id")
+LATEST_CORRECTIONS = by_trip("latest_corrections")
+RECEIVED_TOTALS = by_trip("received_totals")
+CORRECTION_MATCHES = by_trip("correction_matches", "correction_id")
 
 
 def stream_latest_corrections(
@@ -35,7 +35,7 @@ def stream_latest_corrections(
     def apply(draft: Draft, batch: DataFrame) -> None:
         fresh = batch.distinct()
         if SEEN_CORRECTIONS in draft:
-            seen = draft.near(SEEN_CORRECTIONS, batch)
+            seen = draft.matching(SEEN_CORRECTIONS, batch)
             fresh = fresh.join(seen, list(SEEN_CORRECTIONS.key), "left_anti")
         states = derive(draft.append(SEEN_CORRECTIONS, fresh), corrections="1L")
         if LATEST_CORRECTIONS in draft:

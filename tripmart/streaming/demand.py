@@ -3,90 +3,96 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions import clock, numbers
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.intervals import chain_spans, slot_spans
-from tripmart.runtime import materialize, session_setting
+from tripmart.runtime import materialize
 from tripmart.sources.store import Draft, Partitioning, Table, TableStore
 from tripmart.streaming.feeds import start_into
 from tripmart.warehouse.staging import valid_trips
 
 DEMAND_WINDOWS = Table(
     "demand_windows",
-    ("pulocationid", "window_start", "is_timely"),
-    Partitioning("window_month", clock.month_key("window_start")),
+    ("pulocationid", "window_start"),
+    Partitioning("window_day", clock.date_key("window_start")),
+    sorted_by=("pulocationid", "window_start"),
 )
 PICKUP_BURSTS = Table(
-    "pickup_bursts", partitioning=Partitioning("last_month", clock.month_key("last_pickup"))
+    "pickup_bursts",
+    partitioning=Partitioning("last_day", clock.date_key("last_pickup")),
+    sorted_by=("pulocationid", "first_pickup"),
 )
 
-WINDOW_MINUTES = 60
-SLIDE_MINUTES = 15
+WINDOW_SECONDS = clock.HOUR
+SLIDE_SECONDS = 15 * clock.MINUTE
+
+_UNTIMELY = "untimely_trips"
+# For each partition of the bursts, the day on which its earliest burst began.
+_BURST_STARTS = "pickup_burst_starts"
 
 
 def stream_zone_demand(
-    raw: DataFrame,
-    store: TableStore,
-    *,
-    timely_hours: int = 6,
-    watermark: str | None = None,
-    every: str | None = None,
+    raw: DataFrame, store: TableStore, *, timely_hours: int = 6, every: str | None = None
 ) -> StreamingQuery:
     """Keep each zone's trips and revenue over the last hour, for every quarter of an hour.
 
-    A trip is timely if it is received within ``timely_hours`` of its pickup. The others are
-    counted apart, by their time of arrival, so a stray year never reaches the event clock.
-
-    State has one row per zone and window. For a feed in order of arrival, a ``watermark`` longer
-    than ``timely_hours`` expires old windows and loses nothing. Without one, any order is exact.
+    A trip is timely if it is received within ``timely_hours`` of its pickup; the others are only
+    counted. Counts and sums add up, so each batch is summed alone and added to the stored windows
+    of its own days.
     """
+    first_start = f"quarter - {WINDOW_SECONDS - SLIDE_SECONDS}"
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        quarters = materialize(
+            aggregate(
+                batch.groupBy("pulocationid", "quarter"),
+                trips="count(*)",
+                revenue=numbers.sum_of("total_amount"),
+            )
+        )
+        untimely = aggregate(quarters.where("quarter IS NULL"), trips="sum(trips)").first().trips
+        draft.properties[_UNTIMELY] = draft.properties.get(_UNTIMELY, 0) + (untimely or 0)
+
+        starts = f"explode(sequence({first_start}, quarter, {SLIDE_SECONDS}))"
+        shares = derive(quarters, start=starts).selectExpr(
+            "pulocationid",
+            f"{clock.from_seconds('start')} AS window_start",
+            f"{clock.from_seconds(f'start + {WINDOW_SECONDS}')} AS window_end",
+            "trips",
+            "revenue",
+        )
+        days = set()
+        if DEMAND_WINDOWS in draft:
+            days = DEMAND_WINDOWS.partitioning.values_in(shares)
+            shares = shares.union(draft.read(DEMAND_WINDOWS, days))
+        windows = aggregate(
+            shares.groupBy(*DEMAND_WINDOWS.key, "window_end"),
+            trips="sum(trips)",
+            revenue=numbers.sum_of_sums("revenue"),
+        )
+        draft.replace_partitions(DEMAND_WINDOWS, days, windows)
+
     delay = f"received_at - {clock.from_seconds('pickup_second')}"
-    trips = derive(
-        valid_trips(raw, "total_amount").dropna(subset="pulocationid"),
-        is_timely=f"{delay} BETWEEN INTERVAL '0' HOUR AND INTERVAL '{timely_hours}' HOUR",
-    )
-    # Watermarks need instants, so the wall clock is read as UTC here and turned back below.
-    moment = f"timestamp_seconds(IF(is_timely, pickup_second, {clock.to_seconds('received_at')}))"
-    events = derive(trips, moment=moment)
-    if watermark:
-        events = events.withWatermark("moment", watermark)
-    sliding = F.window("moment", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-    windows = aggregate(
-        events.groupBy("pulocationid", "is_timely", sliding),
-        trips="count(*)",
-        revenue=numbers.sum_of("total_amount"),
-    ).selectExpr(
+    is_timely = f"{delay} BETWEEN INTERVAL '0' HOUR AND INTERVAL '{timely_hours}' HOUR"
+    located = valid_trips(raw, "total_amount").dropna(subset="pulocationid")
+    trips = located.selectExpr(
         "pulocationid",
-        f"{clock.from_seconds('unix_seconds(window.start)')} AS window_start",
-        f"{clock.from_seconds('unix_seconds(window.end)')} AS window_end",
-        "is_timely",
-        "trips",
-        "revenue",
+        f"IF({is_timely}, {clock.floor_to('pickup_second', SLIDE_SECONDS)}, NULL) AS quarter",
+        "total_amount",
     )
-
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert(DEMAND_WINDOWS, changed)
-
-    # A stream keeps the partition count of its first start, and commits each one's state with
-    # every batch. This state does not grow with traffic, so one partition per core is plenty.
-    cores = store.spark.sparkContext.defaultParallelism
-    with session_setting(raw.sparkSession, "spark.sql.shuffle.partitions", cores):
-        return start_into(store, "zone_demand", windows, apply, every=every, output_mode="update")
+    return start_into(store, "zone_demand", trips, apply, every=every)
 
 
 def zone_demand(store: TableStore) -> DataFrame:
     """The stored windows of timely trips."""
-    return store.read(DEMAND_WINDOWS).where("is_timely").drop("is_timely")
+    return store.read(DEMAND_WINDOWS)
 
 
 def untimely_trips(store: TableStore) -> int:
     """How many trips so far were received too late, or before their pickup, to count."""
-    windows = store.read(DEMAND_WINDOWS).where("NOT is_timely")
-    counted = aggregate(windows, trips="coalesce(sum(trips), 0)").first().trips
-    return counted * SLIDE_MINUTES // WINDOW_MINUTES
+    return store.snapshot().properties.get(_UNTIMELY, 0)
 
 
 def stream_pickup_bursts(
@@ -94,22 +100,21 @@ def stream_pickup_bursts(
 ) -> StreamingQuery:
     """Keep each zone's unbroken spells of pickups, those at most ``max_gap`` seconds apart.
 
-    A late trip can join two old bursts, so a batch is chained together with the stored bursts
-    of all months that it can reach. Only spans are sorted, at most one per ``max_gap`` and zone.
+    A late trip can join two old bursts, so a batch is chained together with the stored bursts of
+    the days within ``max_gap`` of its pickups. Only spans are sorted, at most one per ``max_gap``
+    and zone.
     """
     zone = ["pulocationid"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         slots = slot_spans(batch, zone, "pickup_second", max_gap, {"trips": "count(*)"})
         spans = slots.drop("slot")
-        months = set()
+        starts, reached = dict(draft.properties.get(_BURST_STARTS, [])), set()
         if PICKUP_BURSTS in draft:
             spans = materialize(spans)
-            reach = clock.month_key(clock.from_seconds(f"min(first_time) - {max_gap}"))
-            if (earliest := aggregate(spans, month=reach).first().month) is None:
-                return
-            months = {month for month in draft.partitions(PICKUP_BURSTS) if month >= earliest}
-            stored = draft.read(PICKUP_BURSTS, months).selectExpr(
+            days = _days_within(spans, max_gap)
+            reached = {end for end in starts if any(starts[end] <= day <= end for day in days)}
+            stored = draft.read(PICKUP_BURSTS, reached).selectExpr(
                 *zone,
                 f"{clock.to_seconds('first_pickup')} AS first_time",
                 f"{clock.to_seconds('last_pickup')} AS last_time",
@@ -122,7 +127,18 @@ def stream_pickup_bursts(
             last_pickup=clock.from_seconds("max(last_time)"),
             trips="sum(trips)",
         )
-        draft.replace_partitions(PICKUP_BURSTS, months, bursts.drop("chain"))
+        written = draft.replace_partitions(PICKUP_BURSTS, reached, bursts.drop("chain"))
+        by_day = derive(written, last_day=PICKUP_BURSTS.partitioning.expression).groupBy("last_day")
+        renewed = aggregate(by_day, first_day=clock.date_key("min(first_pickup)")).collect()
+        untouched = [(end, start) for end, start in starts.items() if end not in reached]
+        draft.properties[_BURST_STARTS] = sorted([*untouched, *map(tuple, renewed)])
 
     pickups = valid_trips(raw).dropna(subset=zone).select(*zone, "pickup_second")
     return start_into(store, "pickup_bursts", pickups, apply, every=every)
+
+
+def _days_within(spans: DataFrame, gap: int) -> list[int]:
+    """The days, as yyyymmdd, that come within ``gap`` seconds of a span."""
+    first, last = clock.date_of(f"first_time - {gap}"), clock.date_of(f"last_time + {gap}")
+    days = spans.selectExpr(f"explode(sequence({first}, {last})) AS day").distinct()
+    return [day for (day,) in days.selectExpr(clock.date_key("day")).collect()]

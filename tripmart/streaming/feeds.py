@@ -31,7 +31,6 @@ def start_into(
     apply: Callable[[Draft, DataFrame], None],
     *,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply each batch to the store as one version.
 
@@ -43,13 +42,11 @@ def start_into(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().properties.get(progress, -1):
-            # A stateful stream saves its state only when the batch is read to the end.
-            batch.write.format("noop").mode("append").save()
             return
         with temporary_results(store.spark), store.update() as draft:
             apply(draft, batch)
             draft.properties[progress] = batch_id
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    writer = stream.writeStream.foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.path}/checkpoints/{name}").start()

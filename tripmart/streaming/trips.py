@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions import clock
-from tripmart.functions.sql import aggregate
+from tripmart.operators.constraints import count_faults
 from tripmart.runtime import materialize, run_concurrently
 from tripmart.schemas import DROPOFF_LABELS, PICKUP_LABELS, TRIP_FIELDS
 from tripmart.sources.store import Draft, Partitioning, Table, TableStore
 from tripmart.streaming.feeds import start_into
 from tripmart.warehouse import facts, model, staging
 
+log = logging.getLogger(__name__)
+
 LIVE_TRIPS = Table("live_trips", ("trip_id",))
 LIVE_DAILY_FACT = Table("live_daily_fact", facts.LABELLED_CELL, model.BY_CELL_MONTH)
-MINUTE_CHANGES = Table("minute_changes", partitioning=model.BY_CELL_MONTH)
+CELL_MINUTES = Table("cell_minutes", partitioning=model.BY_CELL_DAY, sorted_by=PICKUP_LABELS)
 DISTINCT_TRIPS = Table(
     "distinct_trips",
-    partitioning=Partitioning("pickup_month", f"nvl({clock.month_key('tpep_pickup_datetime')}, 0)"),
+    partitioning=Partitioning("pickup_day", f"nvl({clock.date_key('tpep_pickup_datetime')}, 0)"),
+    sorted_by=("tpep_pickup_datetime",),
 )
 
 LIVE_TRIP_COLUMNS = (
@@ -68,30 +72,26 @@ def stream_daily_fact(
 ) -> StreamingQuery:
     """Keep the daily fact current, however late a trip arrives.
 
-    Nine measures add up across batches. The peak does not, so each batch also appends its net
-    pickups per cell and minute, from which the peaks of the cells it touches are taken again.
-    Earlier trips are never read.
+    A peak cannot be added up, so a second table keeps each cell's totals per minute, at most 1,440
+    rows. A batch is added to the minutes of its own days, from which the cells that it touches are
+    taken again. Earlier trips are never read. A sum too large for its column is logged.
     """
     cell = list(facts.LABELLED_CELL)
-    added_up = {
-        "trips_count": "sum(trips_count)",
-        **{name: f"try_cast(sum({name}) AS {t})" for name, (_, t) in facts.DAILY_SUMS.items()},
-        **{name: f"sum({name})" for name in facts.SNAPSHOTS},
-    }
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        steps = {
-            "minutes": lambda: draft.append(MINUTE_CHANGES, facts.minute_changes(batch, cell)),
-            "totals": lambda: materialize(facts.daily_totals(batch, cell)),
-        }
-        minutes, totals = run_concurrently(draft.spark, steps).values()
-        if LIVE_DAILY_FACT in draft:
-            every_batch = draft.matching(MINUTE_CHANGES, totals, on=cell)
-            minutes = aggregate(every_batch.groupBy(*cell, "minute"), change="sum(change)")
-            earlier = draft.matching(LIVE_DAILY_FACT, totals).select(*totals.columns)
-            totals = aggregate(totals.union(earlier).groupBy(*cell), **added_up)
-        cells = totals.join(facts.peak_concurrency(minutes, cell), cell)
-        draft.upsert(LIVE_DAILY_FACT, cells.select(*cell, *facts.DAILY_MEASURES))
+        minutes = facts.minute_totals(batch, cell)
+        if CELL_MINUTES in draft:
+            brought = materialize(minutes)
+            days = model.BY_CELL_DAY.values_in(brought)
+            netted = facts.net_minutes(brought.union(draft.read(CELL_MINUTES, days)), cell)
+            stored = draft.replace_partitions(CELL_MINUTES, days, netted)
+            minutes = stored.join(brought.select(*cell).distinct(), cell, "left_semi")
+        else:
+            minutes = draft.write(CELL_MINUTES, minutes)
+        changed = draft.upsert(LIVE_DAILY_FACT, facts.cells_from_minutes(minutes, cell))
+        for name, cells in count_faults(changed, {}, facts.DAILY_MEASURES).first().asDict().items():
+            if cells:
+                log.warning("%s.%s: %d values are missing", LIVE_DAILY_FACT.name, name, cells)
 
     trips = staging.stage_pickups(raw, zones).select(
         *staging.CALENDAR_KEYS,
@@ -108,21 +108,24 @@ def stream_distinct_trips(
     """Append each trip record the first time that its twenty fields are seen.
 
     Copies may come any time later, so the stored table is the memory, and not a state store that
-    could never expire. Copies within a batch collapse in their tasks before the shuffle, and only
-    the pickup months of the batch are searched for earlier ones.
+    could never expire. Copies within a batch collapse in their tasks before the shuffle. Earlier
+    ones are sought by a stored digest on the batch's pickup days; only hits are compared whole.
     """
+    # As structs, records compare equal also where their fields are null.
+    record = f"struct({', '.join(TRIP_FIELDS)}) AS record"
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        fresh = batch.distinct()
+        fresh = batch.distinct().selectExpr("*", "xxhash64(*) AS digest")
         if DISTINCT_TRIPS in draft:
             fresh = materialize(fresh)
-            # As structs, records compare equal also where their fields are null.
-            records = fresh.selectExpr("xxhash64(*) AS digest", "struct(*) AS record")
-            stored = draft.near(DISTINCT_TRIPS, fresh).selectExpr(
-                "xxhash64(*) AS digest", "struct(*) AS record"
-            )
-            suspects = stored.join(records, "digest", "left_semi")
-            fresh = records.join(suspects, ["digest", "record"], "left_anti").select("record.*")
+            hits = draft.matching(DISTINCT_TRIPS, fresh, on=["digest"]).selectExpr("digest", record)
+            unseen = fresh.selectExpr("digest", record).join(hits, hits.columns, "left_anti")
+            fresh = unseen.select("record.*", "digest")
         draft.append(DISTINCT_TRIPS, fresh)
 
     return start_into(store, "distinct_trips", raw.selectExpr(*TRIP_FIELDS), apply, every=every)
+
+
+def distinct_trips(store: TableStore) -> DataFrame:
+    """The twenty fields of every different record seen so far."""
+    return store.read(DISTINCT_TRIPS).drop("digest")

@@ -6,9 +6,13 @@ come in any order; the latest issued wins, and among equals the higher id.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
+from tripmart.functions import clock
 from tripmart.functions.sql import derive
+from tripmart.operators.pruning import near_ids
 from tripmart.operators.ranking import first_per_group
 from tripmart.runtime import materialize, temporary_results
 from tripmart.schemas import TRIP_FIELDS
@@ -16,10 +20,10 @@ from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import write_dimensions
 from tripmart.warehouse.quality import LoadRefused, validate
-from tripmart.warehouse.staging import stage_pickups, stage_trips
+from tripmart.warehouse.staging import picked_up_on, stage_pickups, stage_trips
 
 # Withdrawn trips stay as marked rows, so that an older message arriving later cannot revive them.
-TRIPS = Table("trips", ("trip_id",), model.BY_TRIP_BLOCK)
+TRIPS = model.by_trip("trips")
 UNKNOWN_CORRECTIONS = Table("unknown_corrections", ("correction_id",))
 CHANGED_CELLS = Table("changed_cells", facts.KEYED_CELL)
 
@@ -45,7 +49,8 @@ def merge_trip_corrections(store: TableStore, trips: DataFrame, corrections: Dat
     """Merge newly received trips and corrections, either possibly none, into the stored trips.
 
     Messages of other kinds are set aside. The outcome is the same in whatever portions and
-    order trips and messages are merged, and however often.
+    order trips and messages are merged, and however often. Only the files that hold a mentioned
+    trip are read whole and written again.
     """
     known = trips.selectExpr(
         *_TRIP,
@@ -75,12 +80,13 @@ def refresh_daily_fact(
 ) -> DataFrame:
     """Bring a daily mart built from raw ``trips`` in line with all their ``corrections`` so far.
 
-    Only the cells that some version of a corrected trip falls into are computed again. Returns
-    those that differ, with ``cell_change``; a rerun finds none.
+    Only the cells that some version of a corrected trip falls into are computed again, from the
+    trips of their days. Returns those that differ, with ``cell_change``; a rerun finds none.
+    The months concerned are checked, and ``quality.last_report`` has the findings.
     """
     with temporary_results(store.spark), store.update() as draft:
         winners = materialize(winning_corrections(corrections))
-        originals = trips.join(winners, "trip_id", "left_semi").selectExpr(*_TRIP)
+        originals = _corrected_by(winners, trips).selectExpr(*_TRIP)
         versions = originals.union(corrections.where(IS_UPSERT).selectExpr(*_TRIP))
         restated = stage_trips(winners.where(IS_UPSERT), zones)
         members = write_dimensions(draft, restated, model.DAILY_DIMENSIONS)
@@ -89,14 +95,20 @@ def refresh_daily_fact(
             return facts.with_keys(stage_pickups(raw, zones), members, model.DAILY_ROLES)
 
         touched = materialize(facts.cells_of(keyed(versions)))
-        return _refresh_cells(draft, keyed(corrected_trips(trips, winners)), touched)
+        days = touched.selectExpr(f"unix_date({clock.date_of_key('date_key')})").distinct()
+        nearby = picked_up_on(trips, [day for (day,) in days.collect()])
+        changed = _refresh_cells(draft, keyed(corrected_trips(nearby, winners)), touched)
+        daily = draft.read(model.FACT_DAILY, model.BY_CELL_MONTH.values_in(touched))
+        draft.properties["load"] = asdict(validate(members | {model.FACT_DAILY: daily}))
+        return changed
 
 
 def correct_warehouse(store: TableStore, corrections: DataFrame, zones: DataFrame) -> DataFrame:
     """Apply corrections, in any portions and order, to both facts of a warehouse.
 
-    Raw trips are not read, and only the months that hold a corrected trip are rewritten.
-    Returns the cells of the daily fact that changed, as ``refresh_daily_fact`` does.
+    Raw trips are not read. The corrected trips are found by their ids and cells alone, only their
+    files are rewritten, and only their days are read again and checked. Returns the cells of the
+    daily fact that changed, and reports its findings, as ``refresh_daily_fact`` does.
     """
     with temporary_results(store.spark), store.update() as draft:
         if not draft.properties.get("source_ids", True):
@@ -106,16 +118,23 @@ def correct_warehouse(store: TableStore, corrections: DataFrame, zones: DataFram
             corrections = corrections.unionByName(applied)
         winners = draft.upsert(model.APPLIED_CORRECTIONS, winning_corrections(corrections))
         restated = stage_trips(winners.where(IS_UPSERT), zones)
-        outdated = materialize(draft.read(model.FACT_TRIP).join(winners, "trip_id", "left_semi"))
+        located = ["trip_id", *(role.key for role in model.DAILY_ROLES)]
+        outdated = materialize(_corrected_by(winners, draft.read(model.FACT_TRIP).select(*located)))
         tables = write_dimensions(draft, restated)
         current = draft.upsert(model.FACT_TRIP, facts.fact_trip(restated, tables), outdated)
-        touched = materialize(facts.cells_of(outdated.unionByName(current)))
-        months = model.BY_CELL_MONTH.values_in(touched)
-        changed = _refresh_cells(draft, draft.read(model.FACT_TRIP, months), touched)
-        validate(tables | {fact: draft.read(fact, months) for fact in model.FOREIGN_KEYS})
+        touched = materialize(facts.cells_of(outdated.union(current.select(*located))))
+        days = model.BY_CELL_DAY.values_in(touched)
+        tables[model.FACT_TRIP] = draft.read(model.FACT_TRIP, days)
+        changed = _refresh_cells(draft, tables[model.FACT_TRIP], touched)
+        tables[model.FACT_DAILY] = draft.read(model.FACT_DAILY, {day // 100 for day in days})
+        draft.properties["load"] = asdict(validate(tables))
         return changed
 
 
+def _corrected_by(winners: DataFrame, trips: DataFrame) -> DataFrame:
+    return trips.where(near_ids(winners, "trip_id")).join(winners, "trip_id", "left_semi")
+
+
 def _over_stored(received: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored versions prevail over received records, but learn that the record has come."""
     arrivals = received.selectExpr("trip_id", "true AS has_arrived")

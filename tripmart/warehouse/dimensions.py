@@ -16,10 +16,10 @@ from tripmart.functions import clock, labels
 from tripmart.functions.sql import aggregate, constant_rows, derive, literal, look_up
 from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.runtime import checkpoint, run_concurrently
-from tripmart.schemas import DROPOFF_LABELS, PICKUP_LABELS, ZONE_LABELS
+from tripmart.schemas import DROPOFF_LABELS, PICKUP_LABELS, ROUTE, ZONE_LABELS
 from tripmart.sources.store import Draft, Table
 from tripmart.warehouse import model
-from tripmart.warehouse.staging import CODE_LABELS
+from tripmart.warehouse.staging import CODE_LABELS, valid_trips, with_zone_labels
 
 # How the attributes of one member combine across trips and loads.
 _COMBINE = {
@@ -140,6 +140,13 @@ def dim_location(
     )
 
 
+def location_keys(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """The keys and labels that ``dim_location`` gives raw trips, from their location ids alone."""
+    used = valid_trips(raw).selectExpr(f"explode(array({', '.join(ROUTE)})) AS pulocationid")
+    labelled = with_zone_labels(used.distinct(), zones).select(*PICKUP_LABELS)
+    return _keyed(model.DIM_LOCATION, labelled.toDF(*ZONE_LABELS), AFRESH)
+
+
 def dim_rate_code(trips: DataFrame, scope: Scope = AFRESH) -> DataFrame:
     """The rate labels seen."""
     return _keyed(model.DIM_RATE_CODE, trips, scope)

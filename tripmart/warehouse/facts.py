@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmart.functions.numbers import Decimals, sum_of
+from tripmart.functions.numbers import Decimals, from_units, sum_of, to_units
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.skew import join_lookup
 from tripmart.schemas import NUMBERS, PICKUP_LABELS
@@ -79,9 +79,9 @@ def trips_of(cells: DataFrame, trips: DataFrame) -> DataFrame:
     return join_lookup(in_cells(trips), cells.select(*KEYED_CELL), KEYED_CELL, "left_semi")
 
 
-def open_trips_at(minute: int) -> str:
-    """SQL counting the same-day trips whose first through last minute include ``minute``."""
-    return f"count_if({ENDS_SAME_DAY} AND {minute} BETWEEN pickup_time_key AND dropoff_time_key)"
+def is_open_at(minute: int) -> str:
+    """SQL test for a same-day trip whose first through last minute include ``minute``."""
+    return f"{ENDS_SAME_DAY} AND {minute} BETWEEN pickup_time_key AND dropoff_time_key"
 
 
 def daily_totals(trips: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
@@ -90,37 +90,54 @@ def daily_totals(trips: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFram
         in_cells(trips).groupBy(*cell),
         trips_count="count(*)",
         **{name: sum_of(measure, kind) for name, (measure, kind) in DAILY_SUMS.items()},
-        **{name: open_trips_at(minute) for name, minute in SNAPSHOTS.items()},
+        **{name: f"count_if({is_open_at(minute)})" for name, minute in SNAPSHOTS.items()},
     )
 
 
-def minute_changes(trips: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
-    """Per cell and ``minute``, pickups less dropoffs as ``change``.
+def minute_totals(trips: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
+    """Per cell and ``minute``, pickups less dropoffs as ``change``, and what its pickups add up to.
 
-    A trip that crosses midnight has no dropoff on its pickup day, and so stays open.
+    Sums are whole units, so they can be added up further. A trip that crosses midnight has no
+    dropoff on its pickup day, and so stays open.
     """
+    brought = {
+        "trips_count": "1",
+        **{name: to_units(measure, kind) for name, (measure, kind) in DAILY_SUMS.items()},
+        **{name: f"INT({is_open_at(minute)})" for name, minute in SNAPSHOTS.items()},
+    }
+    pickup = ["pickup_time_key", "1", *brought.values()]
+    dropoff = ["dropoff_time_key", f"IF({ENDS_SAME_DAY}, -1, 0)", *("NULL" for _ in brought)]
     events = in_cells(trips).selectExpr(
-        *cell,
-        f"stack(2, pickup_time_key, 1, dropoff_time_key, IF({ENDS_SAME_DAY}, -1, 0))"
-        " AS (minute, change)",
+        *cell, f"stack(2, {', '.join(pickup + dropoff)}) AS (minute, change, {', '.join(brought)})"
     )
-    return aggregate(events.groupBy(*cell, "minute"), change="sum(change)")
+    return net_minutes(events, cell)
 
 
-def peak_concurrency(changes: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
-    """Per cell, the most trips under way at the end of any minute, from ``minute_changes``.
+def net_minutes(minutes: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
+    """Add up rows of ``minute_totals`` that have the same cell and minute."""
+    key = [*cell, "minute"]
+    sums = {name: f"sum({name})" for name in minutes.columns if name not in key}
+    return aggregate(minutes.groupBy(*key), **sums)
+
+
+def cells_from_minutes(minutes: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
+    """The daily measures from ``minute_totals``; the peak is the most under way after any minute.
 
     Netting each minute first leaves a cell at most 1,440 rows to sort, however busy it is.
     """
     window = f"PARTITION BY {', '.join(cell)} ORDER BY minute ROWS UNBOUNDED PRECEDING"
-    running = derive(changes, under_way=f"sum(change) OVER ({window})")
-    return aggregate(running.groupBy(*cell), max_simultaneous_trips="max(under_way)")
+    return aggregate(
+        derive(minutes, under_way=f"sum(change) OVER ({window})").groupBy(*cell),
+        trips_count="sum(trips_count)",
+        **{name: from_units(f"sum({name})", kind) for name, (_, kind) in DAILY_SUMS.items()},
+        max_simultaneous_trips="max(under_way)",
+        **{name: f"sum({name})" for name in SNAPSHOTS},
+    )
 
 
 def fact_daily_zone_vendor(trips: DataFrame, cell: Sequence[str] = KEYED_CELL) -> DataFrame:
-    """One row per cell with trips: totals, peak concurrency and the two open-trip counts."""
-    peaks = peak_concurrency(minute_changes(trips, cell), cell)
-    return daily_totals(trips, cell).join(peaks, list(cell)).select(*cell, *DAILY_MEASURES)
+    """One row per cell with trips, from one scan: totals, peak concurrency and open-trip counts."""
+    return cells_from_minutes(minute_totals(trips, cell), cell)
 
 
 def _in_role(dimensions: Dimensions, role: model.Role) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from tripmart.functions.sql import aggregate, derive, literal
+from tripmart.runtime import temporary_results
 from tripmart.sources.store import Snapshot, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import Scope, dim_location, write_dimensions
@@ -52,18 +54,22 @@ def load_month(
         records = records.join(before.read(model.APPLIED_CORRECTIONS), "trip_id", "left_anti")
 
     staged = stage_trips(records, zones)
-    with store.update() as draft:
+    with temporary_results(store.spark), store.update() as draft:
         tables = write_dimensions(draft, staged)
         added = draft.append(model.FACT_TRIP, facts.fact_trip(staged, tables))
         touched = draft.append(
             CELL_LOADS, derive(facts.cells_of(added), file_month=literal(file_month))
         )
-        months = model.BY_CELL_MONTH.values_in(touched)
-        trips = draft.read(model.FACT_TRIP, months)
-        draft.upsert(model.FACT_DAILY, facts.fact_daily_zone_vendor(facts.trips_of(touched, trips)))
+        days = model.BY_CELL_DAY.values_in(touched)
+        affected = facts.trips_of(touched, draft.read(model.FACT_TRIP, days))
+        draft.upsert(model.FACT_DAILY, facts.fact_daily_zone_vendor(affected))
 
+        months = {day // 100 for day in days}
+        whole_months = {day for day in draft.partitions(model.FACT_TRIP) if day // 100 in months}
+        trips = draft.read(model.FACT_TRIP, whole_months)
         daily = draft.read(model.FACT_DAILY, months)
         report = validate(tables | {model.FACT_TRIP: trips, model.FACT_DAILY: daily})
+        draft.properties["load"] = asdict(report)
         draft.properties["loaded_months"] = sorted([*loaded_months(draft), file_month])
     log.info("Loaded %s, which touched the pickup months %s", file_month, sorted(months))
     return report

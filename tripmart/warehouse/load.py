@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import labels
 from tripmart.functions.sql import derive
+from tripmart.runtime import temporary_results
 from tripmart.sources import deliveries
 from tripmart.sources.folder import fingerprint
 from tripmart.sources.store import TableStore
@@ -37,7 +38,7 @@ def load_warehouse(
     table first pays where they are parsed from text, and allows the check of their columns.
     ``source_ids`` records whether ``trip_id`` is the id that vendors' corrections refer to.
     """
-    with store.update(start_empty=True) as draft:
+    with temporary_results(store.spark), store.update(start_empty=True) as draft:
         tables = {}
         if keep_staging:
             staged = tables[model.STG_TRIP] = draft.write(model.STG_TRIP, staged)
@@ -52,19 +53,21 @@ def load_warehouse(
 
 def load_trip_fact(store: TableStore, staged: DataFrame) -> LoadReport:
     """Load a mart of the trip fact and its eight dimensions."""
-    with store.update(start_empty=True) as draft:
+    with temporary_results(store.spark), store.update(start_empty=True) as draft:
         tables = write_dimensions(draft, staged)
         tables[model.FACT_TRIP] = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
-        return validate(tables)
+        draft.properties["load"] = asdict(report := validate(tables))
+    return report
 
 
 def load_daily_fact(store: TableStore, staged: DataFrame) -> LoadReport:
     """Load a mart of the daily fact and its three dimensions, without storing any trip."""
-    with store.update(start_empty=True) as draft:
+    with temporary_results(store.spark), store.update(start_empty=True) as draft:
         tables = write_dimensions(draft, staged, model.DAILY_DIMENSIONS)
         daily = facts.fact_daily_zone_vendor(facts.with_keys(staged, tables, model.DAILY_ROLES))
         tables[model.FACT_DAILY] = draft.write(model.FACT_DAILY, daily)
-        return validate(tables)
+        draft.properties["load"] = asdict(report := validate(tables))
+    return report
 
 
 def load_warehouse_from_csv(

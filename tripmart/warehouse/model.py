@@ -15,11 +15,13 @@ MEASURES = (
     "net_amount_excl_tips",
 )
 
-# Trips arrive roughly in time order, so a task writes to few months and needs no shuffle first.
-BY_PICKUP_MONTH = Partitioning("pickup_month", "pickup_date_key div 100")
+BY_PICKUP_DAY = Partitioning("pickup_day", "pickup_date_key")
+BY_CELL_DAY = Partitioning("pickup_day", "date_key")
 BY_CELL_MONTH = Partitioning("pickup_month", "date_key div 100")
-# Ids are given on arrival, so changes to recent trips touch few blocks of 2**30 ids.
-BY_TRIP_BLOCK = Partitioning("trip_block", "shiftright(trip_id, 30) & 1023")
+# Ids are given on arrival, so changes to recent trips touch few files of few blocks.
+BY_TRIP_BLOCK = Partitioning(
+    "trip_block", "shiftright(trip_id, 30) & 1023", stretch="shiftright(trip_id, 20)"
+)
 
 STG_TRIP = Table("stg_trip", ("trip_id",))
 DIM_DATE = Table("dim_date", ("date_key",))
@@ -30,12 +32,19 @@ DIM_RATE_CODE = Table("dim_rate_code", ("rate_code_key",))
 DIM_PAYMENT_TYPE = Table("dim_payment_type", ("payment_type_key",))
 DIM_PASSENGER_GROUP = Table("dim_passenger_group", ("passenger_group_key",))
 DIM_TRIP_CHARACTERISTICS = Table("dim_trip_characteristics", ("trip_characteristics_key",))
-FACT_TRIP = Table("fact_trip", ("trip_id",), BY_PICKUP_MONTH)
+FACT_TRIP = Table("fact_trip", ("trip_id",), BY_PICKUP_DAY, sorted_by=("pickup_location_key",))
 FACT_DAILY = Table(
     "fact_daily_zone_vendor", ("date_key", "vendor_key", "pickup_location_key"), BY_CELL_MONTH
 )
+
+
+def by_trip(name: str, *more_key: str) -> Table:
+    """A table whose rows are looked up and changed by their ``trip_id``."""
+    return Table(name, ("trip_id", *more_key), BY_TRIP_BLOCK, sorted_by=("trip_id",))
+
+
 # Kept beside the star: for each corrected trip, the message that the facts reflect.
-APPLIED_CORRECTIONS = Table("applied_corrections", ("trip_id",), BY_TRIP_BLOCK)
+APPLIED_CORRECTIONS = by_trip("applied_corrections")
 
 # The columns that identify a member of each dimension.
 NATURAL_KEYS = {
@@ -114,6 +123,8 @@ UNIQUE_KEYS = {
     DIM_TRIP_CHARACTERISTICS: {"flags": FLAGS},
 }
 
+REQUIRED_MEASURES = (*NUMBERS, *(name for name in MEASURES if name != "average_speed_mph"))
+
 # Staged columns that must be filled, with the declared width of those that hold text.
 REQUIRED_COLUMNS = {
     "vendor_name": 100,
@@ -125,6 +136,5 @@ REQUIRED_COLUMNS = {
     "do_borough": 60,
     "do_zone": 120,
     "do_service_zone": 60,
-    **dict.fromkeys(NUMBERS),
-    **dict.fromkeys(measure for measure in MEASURES if measure != "average_speed_mph"),
+    **dict.fromkeys(REQUIRED_MEASURES),
 }

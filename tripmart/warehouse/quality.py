@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -17,17 +17,23 @@ from tripmart.operators.constraints import (
     check_foreign_keys,
     check_unique_ids,
     check_unique_keys,
+    count_faults,
 )
 from tripmart.operators.skew import join_lookup
 from tripmart.period import Period
 from tripmart.runtime import run_concurrently
 from tripmart.schemas import PICKUP_LABELS
-from tripmart.sources.store import Table
+from tripmart.sources.store import Snapshot, Table
 from tripmart.warehouse import dimensions, facts, model, staging
 from tripmart.warehouse.prepare import TRIP_ENDS
 
 log = logging.getLogger(__name__)
 
+REQUIRED_MEASURES = {
+    model.FACT_DAILY: facts.DAILY_MEASURES,
+    model.FACT_TRIP: model.REQUIRED_MEASURES,
+}
+
 _PRIMARY = "primary_key"
 
 
@@ -62,8 +68,7 @@ def validate(tables: Mapping[Table, DataFrame]) -> LoadReport:
         checks.append(_check_staging)
     if model.FACT_TRIP in tables:
         checks.append(_check_trip_ids)
-    if tables.keys() & model.FOREIGN_KEYS.keys():
-        checks.append(_check_fact_keys)
+    checks += [partial(_check_fact, fact) for fact in REQUIRED_MEASURES if fact in tables]
     spark = next(iter(tables.values())).sparkSession
     report = LoadReport()
     for found in run_concurrently(spark, {c: partial(c, tables) for c in checks}).values():
@@ -78,6 +83,23 @@ def validate(tables: Mapping[Table, DataFrame]) -> LoadReport:
     return report
 
 
+def last_report(snapshot: Snapshot) -> LoadReport:
+    """What the checks found in the load or correction that made a version of a warehouse."""
+    return LoadReport(**snapshot.properties.get("load", {}))
+
+
+def check_fact_values(snapshot: Snapshot) -> DataFrame:
+    """Per required measure of the stored facts, the rows checked and those that lack it."""
+    findings = (
+        check_columns(snapshot.read(fact), dict.fromkeys(measures)).selectExpr(
+            f"'{fact.name}' AS table_name", "column_name", "checked_rows", "null_rows"
+        )
+        for fact, measures in REQUIRED_MEASURES.items()
+        if fact in snapshot
+    )
+    return reduce(DataFrame.union, findings)
+
+
 def check_staged_columns(staged: DataFrame) -> DataFrame:
     """Per required staging column, the missing values and the labels that are too wide."""
     return check_columns(staged, model.REQUIRED_COLUMNS)
@@ -210,18 +232,18 @@ def _check_trip_ids(tables: Mapping[Table, DataFrame]) -> LoadReport:
     return LoadReport({name: rows}, errors=errors)
 
 
-def _check_fact_keys(tables: Mapping[Table, DataFrame]) -> LoadReport:
-    links = {
-        f"{fact.name}.{role.name}": (
-            Key(tables[fact], [column]),
-            Key(tables[role.dimension], role.dimension.key),
-        )
-        for fact, columns in model.FOREIGN_KEYS.items()
-        if fact in tables
-        for role, column in columns.items()
-    }
-    broken = check_foreign_keys(links).where("orphan_rows > 0").collect()
-    return LoadReport(errors=[f"{r.key_name}: {r.orphan_rows} rows have no member" for r in broken])
+def _check_fact(fact: Table, tables: Mapping[Table, DataFrame]) -> LoadReport:
+    """A fact's foreign keys and required measures."""
+    roles = {column: role for role, column in model.FOREIGN_KEYS[fact].items()}
+    members = {c: tables[role.dimension].select(*role.dimension.key) for c, role in roles.items()}
+    faults = count_faults(tables[fact], members, REQUIRED_MEASURES[fact]).first().asDict()
+    found = LoadReport()
+    for column, rows in faults.items():
+        if rows and column in roles:
+            found.errors.append(f"{fact.name}.{roles[column].name}: {rows} rows have no member")
+        elif rows:
+            found.warnings.append(f"{fact.name}.{column}: {rows} values are missing")
+    return found
 
 
 def _check_staging(tables: Mapping[Table, DataFrame]) -> LoadReport:

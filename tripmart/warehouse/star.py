@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import numbers
-from tripmart.functions.sql import aggregate, constant_rows
-from tripmart.period import Period
+from tripmart.functions.sql import aggregate, constant_rows, derive
+from tripmart.period import Period, key_of
 from tripmart.sources.store import MissingTableError, Snapshot, Table, TableStore
 from tripmart.warehouse import facts, model
 
@@ -49,8 +50,11 @@ class Warehouse:
 
     def trips(self, period: Period, *roles: model.Role) -> DataFrame:
         """The trips picked up in a period, with the labels of the roles asked for."""
-        fact = self.snapshot.read(model.FACT_TRIP, period.month_keys)
-        return self.labelled(fact.where(period.holds_key("pickup_date_key")), *roles)
+        return self.trips_on(period.days, *roles)
+
+    def trips_on(self, days: Iterable[date | int], *roles: model.Role) -> DataFrame:
+        """As ``trips``, for some dates or date keys. No other day's folder is opened."""
+        return self.labelled(self.snapshot.read(model.FACT_TRIP, set(map(key_of, days))), *roles)
 
     def daily_cells(self, period: Period) -> DataFrame:
         daily = self.snapshot.read(model.FACT_DAILY, period.month_keys)
@@ -62,12 +66,20 @@ class Warehouse:
         return self.labelled(cells, *model.DAILY_ROLES).select(*facts.LABELLED_CELL, *others)
 
     def register_views(self) -> None:
-        """Make the tables readable by name. Filtering a fact's ``pickup_month`` prunes files."""
+        """Make the tables readable by name.
+
+        Filtering either fact's ``pickup_month``, or the trips' ``pickup_date_key``, prunes files.
+        """
         for table in model.TABLES:
-            if table in self.tables:
-                self.snapshot.read_with_partition(table).createOrReplaceTempView(table.name)
-            else:
+            if table not in self.tables:
                 self.snapshot.spark.catalog.dropTempView(table.name)
+                continue
+            rows = self.snapshot.read_with_partition(table)
+            if table == model.FACT_TRIP:
+                day = table.partitioning.column
+                keyed = derive(rows, pickup_date_key=day, pickup_month=f"INT({day} div 100)")
+                rows = keyed.drop(day)
+            rows.createOrReplaceTempView(table.name)
 
     def sql(
         self, statement: str, parameters: Mapping[str, Parameter] | Sequence[Parameter] = ()
