@@ -20,8 +20,12 @@ def fleet_concurrency(raw: DataFrame, period: Period) -> DataFrame:
     A trip counts from its pickup minute until before its dropoff minute. However long it lasts,
     it is two events, and a vendor's running sum has one row per minute.
     """
+    overlapping = raw.where(
+        f"tpep_pickup_datetime < {clock.from_seconds(f'{period.end_second}L')}"
+        f" AND tpep_dropoff_datetime > {clock.from_seconds(f'{period.start_second}L')}"
+    )
     clipped = derive(
-        valid_trips(raw),
+        valid_trips(overlapping),
         opens=f"greatest({clock.floor_to('pickup_second', MINUTE)}, {period.start_second})",
         closes=f"least({clock.floor_to('dropoff_second', MINUTE)}, {period.end_second})",
     )

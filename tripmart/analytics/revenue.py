@@ -13,7 +13,7 @@ from tripmart.operators.ranking import top_per_group
 from tripmart.operators.series import fill_series
 from tripmart.period import Period
 from tripmart.schemas import PICKUP_LABELS, SURCHARGES
-from tripmart.warehouse.staging import picked_up_in, valid_trips
+from tripmart.warehouse.staging import picked_up_in, stage_pickups, valid_trips
 
 
 def revenue_cube(staged: DataFrame) -> DataFrame:
@@ -148,11 +148,11 @@ def zone_revenue_trend(raw: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def year_over_year_change(staged: DataFrame, year: int) -> DataFrame:
+def year_over_year_change(raw: DataFrame, zones: DataFrame, year: int) -> DataFrame:
     """Each borough's trips and revenue per month of ``year``, beside those a year earlier."""
     both_years = Period(date(year - 1, 1, 1), date(year, 12, 31))
     trips = derive(
-        staged.where(both_years.holds_key("pickup_date_key")),
+        stage_pickups(picked_up_in(raw, both_years), zones),
         borough="pu_borough",
         month="INT(pickup_date_key div 100 % 100)",
         is_prior=f"pickup_date_key div 10000 < {year}",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.analytics import estimates, fleet, network, revenue, traffic
 from tripmart.plans import defaults
 from tripmart.plans.inputs import Inputs, new_store
-from tripmart.warehouse import facts, staging
+from tripmart.warehouse import facts
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,8 @@ def zone_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's months beside the same months a year earlier, across both file layouts."""
-    inputs = Inputs(spark, data_dir)
-    staged = staging.stage_pickups(inputs.history(), inputs.zones())
-    return revenue.year_over_year_change(staged, defaults.MONTH.first.year)
+    inputs, year = Inputs(spark, data_dir), defaults.MONTH.first.year
+    return revenue.year_over_year_change(inputs.history(), inputs.zones(), year)
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
