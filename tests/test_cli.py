@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, expected_rows, tuples
 from tripmart.cli import main
-from tripmart.sources.store import TableStore
+from tripmart.sources.store import Table, TableStore
 from tripmart.streaming.corrections import LATEST_CORRECTIONS
 from tripmart.warehouse.corrections import stored_trips
 
@@ -67,6 +67,26 @@ def test_a_monthly_load_and_its_corrections(run):
     assert "/dw/fact_trip/" in run("unused --store {tmp}/dw")
 
 
+def test_one_report_runs_alone_and_its_first_row_is_drilled_into_by_key(spark, run, tmp_path):
+    def report(name: str, options: str) -> list:
+        run(f"reports --warehouse {{tmp}}/dw --output {{tmp}}/out --only {name} {options}")
+        results = TableStore(spark, f"{tmp_path}/out").snapshot()
+        assert {folder.partition("/")[0] for folder in results.folders} == {name}
+        return results.read(Table(name)).collect()
+
+    run("load-month --month 2025-07 --trips {raw_trips} --zones {taxi_zones} --warehouse {tmp}/dw")
+    top = report("top_day_zones", "--period 2025-07")[0]
+    keys = f"--drill-day {top.pickup_date_key} --drill-location {top.pickup_location_key}"
+    trips = report("trip_drill_through", f"{keys} --drill-trips 1000")
+
+    assert (len(trips), sum(row.total_amount or 0 for row in trips)) == (top.trips, top.revenue)
+    assert report("trip_drill_through", "--drill-day 20251399 --drill-location 1") == []
+    only = "reports --warehouse {tmp}/dw --period 2025-07 --only "
+    assert "|trips_cash|" in run(only + "payment_mix")
+    assert "There is no report nope" in run(only + "nope", exit_code=1)
+    assert "busiest_hours needs borough" in run(only + "busiest_hours", exit_code=1)
+
+
 def test_merging_and_streaming_corrections(spark, awkward, run, tmp_path):
     run("merge-corrections --trips {raw_trips} --corrections {trip_corrections} --store {tmp}")
     run("stream latest-corrections --corrections {trip_corrections} --store {tmp}")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from tripmart.period import Period
 from tripmart.plans import named_queries
+from tripmart.reporting.suite import ReportSettings, run_chosen_reports
 from tripmart.runtime import session_setting
 from tripmart.sources.deliveries import read_line_table
 from tripmart.warehouse import dimensions, facts, load, model, staging
@@ -79,16 +81,56 @@ def test_a_delivered_line_is_parsed_once(spark, ordinary, plan_of):
     assert plan_of(staging.stage_processed_trips(lines, keep=[])).count("from_csv(") == 1
 
 
-def test_a_period_opens_only_its_own_month_of_the_fact(awkward, store, plan_of):
+def trip_scans(plan: str) -> list[str]:
+    return [step for step in plan.split("\n\n") if re.search("ReadSchema: .*tpep_pickup", step)]
+
+
+@pytest.mark.parametrize(
+    ("query", "lower_bound"),
+    [
+        ("fleet_concurrency", "GreaterThan(tpep_dropoff_datetime,2025-07-01"),
+        ("year_over_year_change", "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-01"),
+    ],
+)
+def test_a_time_range_reaches_every_trip_scan(plan_of, query, lower_bound):
+    scans = trip_scans(plan_of(query))
+    assert scans and all(lower_bound in scan for scan in scans)
+    assert all(re.search(r"LessThan\w*\(tpep_pickup_datetime,2025", scan) for scan in scans)
+
+
+def test_top_day_zones_reads_only_ids_and_times_outside_its_month(plan_of):
+    (unbounded,) = (s for s in trip_scans(plan_of("top_day_zones")) if "2025-07-01" not in s)
+    times = {"tpep_pickup_datetime", "tpep_dropoff_datetime"}
+    assert columns_read(unbounded) == {*times, "passenger_count", "pulocationid", "dolocationid"}
+
+
+def test_the_trips_of_scattered_days_are_chosen_at_the_scan(ordinary, plan_of):
+    days = [(day - date(1970, 1, 1)).days for day in (date(2002, 1, 1), date(2025, 7, 10))]
+    (scan,) = trip_scans(plan_of(staging.picked_up_on(ordinary.raw(), days)))
+    starts = re.findall(r"GreaterThanOrEqual\(tpep_pickup_datetime,([\d-]+)", scan)
+    assert starts == ["2002-01-01", "2025-07-10"]
+
+
+def test_the_daily_fact_comes_from_one_scan(plan_of):
+    assert len(trip_scans(plan_of("daily_fact_rollup"))) == 1
+
+
+def test_reports_open_only_their_own_days_of_the_fact(spark, awkward, store, plan_of):
+    def days_opened(rows) -> set[str]:
+        return set(re.findall(r"pickup_day=(\d+)", " ".join(rows.inputFiles())))
+
     load.load_trip_fact(store, awkward.staged())
-    trips = Warehouse(store.snapshot()).trips(Period.month(2025, 7), model.VENDOR)
-
-    assert set(re.findall(r"pickup_month=(\d+)", " ".join(trips.inputFiles()))) == {"202507"}
-    assert columns_read(plan_of(trips.select("vendor_name"))) == {
-        "pickup_date_key",
-        "vendor_key",
-        "vendor_name",
-    }
+    warehouse = Warehouse(store.snapshot())
+    trips = warehouse.trips(Period.month(2025, 7), model.VENDOR)
+    one_day = ReportSettings(drill_day=20250710, drill_location=1)
+    (drilled,) = run_chosen_reports(spark, store.path, ["trip_drill_through"], one_day).values()
+
+    assert {day[:6] for day in days_opened(trips)} == {"202507"}
+    assert days_opened(drilled) == {"20250710"}
+    assert columns_read(plan_of(trips.select("vendor_name"))) == {"vendor_key", "vendor_name"}
+    for condition in ("pickup_month = 202507", "pickup_date_key = 20250710"):
+        plan = plan_of(warehouse.sql(f"SELECT * FROM fact_trip WHERE {condition}"))
+        assert re.search(r"PartitionFilters: .*202507", plan)
 
 
 def test_the_widest_steps_generate_code_that_the_jvm_compiles(spark, awkward, store, plan_of):

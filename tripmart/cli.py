@@ -20,9 +20,10 @@ from tripmart.functions import labels
 from tripmart.models import anomalies, durations, fares, payments
 from tripmart.period import Period
 from tripmart.plans import named_queries
+from tripmart.reporting import suite
 from tripmart.reporting.dashboard import MissingReportError, publish_dashboard
-from tripmart.reporting.suite import ReportSettings, control_totals, run_report_suite
-from tripmart.runtime import build_session
+from tripmart.reporting.suite import ReportChoiceError, ReportSettings
+from tripmart.runtime import build_session, temporary_results
 from tripmart.sources.store import MissingTableError, TableStore
 from tripmart.sources.trips import read_trip_history
 from tripmart.sources.zones import read_zones
@@ -31,7 +32,7 @@ from tripmart.streaming import demand as demand_streams
 from tripmart.streaming import trips as trip_streams
 from tripmart.streaming.feeds import read_feed
 from tripmart.warehouse import corrections, increments, load, prepare
-from tripmart.warehouse.quality import LoadRefused
+from tripmart.warehouse.quality import LoadRefused, last_report
 from tripmart.warehouse.star import Parameter, Warehouse
 
 Options = argparse.Namespace
@@ -74,6 +75,7 @@ _EXPECTED_ERRORS = (
     MissingReportError,
     MissingTableError,
     OSError,
+    ReportChoiceError,
 )
 
 
@@ -83,7 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmart").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options)
+        spark = build_session(options.master)
+        with temporary_results(spark):
+            options.run(spark, options)
     except _EXPECTED_ERRORS as error:
         # After its first line, a message from Spark goes on with the whole query plan.
         print("error:", str(error).strip().partition("\n")[0], file=sys.stderr)
@@ -121,11 +125,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge-corrections", _merge_corrections, "trips", "corrections", "store")
     command("correct", _correct, "corrections", "zones", "outside", "warehouse")
 
-    option = command("reports", _reports, "warehouse", "output")
-    option("--period", required=True, type=Period.parse, help="2025-07 or 2025-07-01..2025-07-15")
-    option("--borough", required=True, help="whose busiest hours to rank")
-    option("--drill-day", required=True, type=date.fromisoformat)
-    option("--drill-location", required=True, nargs="+", help="its three labels, or its key")
+    option = command("reports", _reports, "warehouse", "rows")
+    option("--only", nargs="+", default=suite.ALL_REPORTS, metavar="REPORT", help="of %(default)s")
+    option("--output", help="save the results in this folder instead of showing them")
+    option("--period", type=Period.parse, help="2025-07 or 2025-07-01..2025-07-15")
+    option("--borough", help="whose busiest hours to rank")
+    option("--drill-day", type=_day, help="2025-07-10, or its key 20250710")
+    option("--drill-location", nargs="+", help="its three labels, or its key")
     option("--drill-trips", type=int, default=ReportSettings.drill_trips)
     option("--night-hours", type=int, nargs=2, default=ReportSettings.night_hours)
     option("--pareto-share", type=Decimal, default=ReportSettings.pareto_share)
@@ -220,12 +226,15 @@ def _correct(spark: SparkSession, options: Options) -> None:
     """Apply corrections to both facts of a warehouse that is loaded by month."""
     store, messages = TableStore(spark, options.warehouse), _corrections(spark, options)
     changed = corrections.correct_warehouse(store, messages, _zones(spark, options))
-    print(json.dumps({"changed_cells": changed.count()}))
+    warnings = last_report(store.snapshot()).warnings
+    print(json.dumps({"changed_cells": changed.count(), "warnings": warnings}))
 
 
 def _reports(spark: SparkSession, options: Options) -> None:
-    """Run the nine standard reports and save their results."""
+    """Run the nine standard reports, or only some, and show or save their results."""
     match options.drill_location:
+        case None:
+            location = None
         case [key] if key.isdigit():
             location = int(key)
         case [borough, zone_name, service_zone]:
@@ -243,8 +252,15 @@ def _reports(spark: SparkSession, options: Options) -> None:
         top_day_zones=options.top_day_zones,
         split_day=options.split_day,
     )
-    failures = run_report_suite(spark, options.warehouse, options.output, settings)
-    control_totals(TableStore(spark, options.output).snapshot()).show(truncate=False)
+    names = options.only
+    if not options.output:
+        results = suite.run_chosen_reports(spark, options.warehouse, names, settings)
+        for name, rows in results.items():
+            print(name)
+            rows.show(options.rows, truncate=False)
+        return
+    failures = suite.run_report_suite(spark, options.warehouse, options.output, settings, names)
+    suite.control_totals(TableStore(spark, options.output).snapshot(), names).show(truncate=False)
     if failures:
         raise CommandError(f"These reports failed: {', '.join(sorted(failures))}")
 
@@ -319,6 +335,10 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _day(text: str) -> date | int:
+    return int(text) if text.isdigit() else date.fromisoformat(text)
+
+
 def _parameter(text: str) -> tuple[str, Parameter]:
     declaration, equals, value = text.partition("=")
     name, _, kind = declaration.rpartition(":")

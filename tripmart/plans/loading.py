@@ -11,7 +11,7 @@ from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.skew import join_lookup
 from tripmart.plans import defaults
 from tripmart.plans.inputs import Inputs, new_store
-from tripmart.runtime import checkpoint, work_folder
+from tripmart.runtime import checkpoint, materialize_job, work_folder
 from tripmart.schemas import DROPOFF_LABELS, NUMBERS, PICKUP_LABELS
 from tripmart.sources.deliveries import read_line_table
 from tripmart.sources.store import Table
@@ -64,8 +64,8 @@ def stage_processed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean raw trips and store the valid ones, without the columns derived from them."""
-    cleaned = Inputs(spark, data_dir).staged().selectExpr(
+    """Clean raw trips and store the valid ones; returns them without the derived columns."""
+    return _saved(model.STG_TRIP, Inputs(spark, data_dir).staged().drop("has_airport_fee")).select(
         "trip_id",
         "pickup_dt",
         "dropoff_dt",
@@ -78,7 +78,6 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         *PICKUP_LABELS,
         *DROPOFF_LABELS,
     )
-    return _saved(model.STG_TRIP, cleaned)
 
 
 def trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive staging and fact keys for the trips, in load order."""
-    return staging.surrogate_keys(Inputs(spark, data_dir).raw())
+    return materialize_job(spark, lambda: staging.surrogate_keys(Inputs(spark, data_dir).raw()))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

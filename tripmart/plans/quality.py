@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import billing
 from tripmart.plans import defaults
-from tripmart.plans.inputs import Inputs
-from tripmart.warehouse import quality, staging
+from tripmart.plans.inputs import Inputs, new_store
+from tripmart.warehouse import load, profiling, quality, staging
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,20 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_staged_columns(staging.stage_processed_trips(processed, keep=[]))
 
 
+def check_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load another operator's trips, and count the missing measures of both stored facts."""
+    processed = Inputs(spark, data_dir).read("processed_trips")
+    staged = staging.stage_processed_trips(processed.withColumnRenamed("record_id", "trip_id"))
+    store = new_store(spark, "warehouse")
+    load.load_warehouse(store, staged)
+    return quality.check_fact_values(store.snapshot())
+
+
+def profile_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric field of each monthly file, with its drift from the file before."""
+    return profiling.profile_trip_files(Inputs(spark, data_dir).history())
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the rows of each monthly file, from reading to the daily fact."""
     inputs = Inputs(spark, data_dir)

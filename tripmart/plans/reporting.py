@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.period import Period
@@ -9,7 +11,8 @@ from tripmart.plans import defaults
 from tripmart.plans.defaults import MONTH, REPORTS
 from tripmart.plans.inputs import Inputs, new_store
 from tripmart.reporting import dashboard, reports, suite
-from tripmart.runtime import work_folder
+from tripmart.runtime import materialize, work_folder
+from tripmart.schemas import ZONE_LABELS
 from tripmart.warehouse import dimensions, load, staging
 from tripmart.warehouse.star import Warehouse
 
@@ -20,7 +23,6 @@ ZONE_TAKINGS = """
     JOIN dim_time_of_day ON time_key = pickup_time_key
     JOIN dim_payment_type USING (payment_type_key)
     WHERE zone_name = :zone
-      AND pickup_month >= :since div 100
       AND pickup_date_key >= :since
       AND trip_distance >= :min_miles
     GROUP BY payment_type_desc, time_bucket;
@@ -55,7 +57,8 @@ def revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_day_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of day and pickup location that earned most."""
-    locations = dimensions.dim_location(Inputs(spark, data_dir).staged())
+    inputs = Inputs(spark, data_dir)
+    locations = dimensions.location_keys(inputs.raw(), inputs.zones())
     return reports.top_day_zones(_trips(spark, data_dir), locations, REPORTS.top_day_zones)
 
 
@@ -84,6 +87,31 @@ def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.control_totals(results.snapshot())
 
 
+def run_chosen_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, run the top days and zones alone, and drill into each by its keys."""
+    path = _loaded_warehouse(spark, data_dir).snapshot.path
+
+    def report(name: str, **settings: Period | int) -> DataFrame:
+        return suite.run_chosen_reports(spark, path, [name], suite.ReportSettings(**settings))[name]
+
+    def drilled(cell_place: int, date_key: int, location_key: int) -> DataFrame:
+        trips = report("trip_drill_through", drill_day=date_key, drill_location=location_key)
+        return trips.selectExpr(f"{cell_place} AS cell_place", "*")
+
+    keys = ("pickup_date_key", "pickup_location_key")
+    ranking = f"ORDER BY revenue DESC, pickup_date_key, {', '.join(ZONE_LABELS)}"
+    cells = materialize(
+        report("top_day_zones", period=MONTH).selectExpr(
+            f"row_number() OVER ({ranking}) AS cell_place", *keys, *ZONE_LABELS
+        )
+    )
+    # Unknown keys give no rows, but give the columns where there is nothing to drill into.
+    wanted = cells.select("cell_place", *keys).collect() or [(0, 0, 0)]
+    trips = reduce(DataFrame.union, (drilled(*cell) for cell in wanted))
+    place = "row_number() OVER (PARTITION BY cell_place ORDER BY total_amount DESC, trip_id)"
+    return cells.join(trips.selectExpr(f"{place} AS place", "*"), "cell_place")
+
+
 def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse and ask it, in SQL with bound values, for one zone's longer trips."""
     return _loaded_warehouse(spark, data_dir).sql(ZONE_TAKINGS, defaults.ZONE_TAKINGS)

@@ -90,11 +90,12 @@ def top_day_zones(trips: DataFrame, locations: DataFrame, k: int = 10) -> DataFr
 
 
 def trip_drill_through(
-    trips: DataFrame, day: date, location: Sequence[str] | int, k: int = 50
+    trips: DataFrame, day: date | int, location: Sequence[str] | int, k: int = 50
 ) -> DataFrame:
     """The ``k`` most expensive trips of one day and location.
 
-    The location is given by its three labels or, for trips from the warehouse, by its key.
+    The day is a date or its key. The location is given by its three labels or, for trips from the
+    warehouse, by its key. Those trips also show the keys of their vendor and payment type.
     """
     if isinstance(location, int):
         wanted = {"pickup_location_key": location}
@@ -112,6 +113,7 @@ def trip_drill_through(
             "tip_amount",
             "vendor_name",
             "payment_type_desc",
+            *(key for key in ("vendor_key", "payment_type_key") if key in trips.columns),
         )
         .orderBy(["total_amount", "trip_id"], ascending=[False, True])
         .limit(k)

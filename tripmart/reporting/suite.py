@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -36,16 +36,26 @@ CONTROL_COLUMNS = {
     "reconcile_facts": "compared_cells",
     "half_month_change": "diff_rev",
 }
+# The settings without a default that each report needs.
+REQUIRED_SETTINGS = dict.fromkeys(CONTROL_COLUMNS, ("period",)) | {
+    "busiest_hours": ("period", "borough"),
+    "trip_drill_through": ("drill_day", "drill_location"),
+}
+ALL_REPORTS = tuple(CONTROL_COLUMNS)
+
+
+class ReportChoiceError(ValueError):
+    """A chosen report does not exist, or lacks a setting."""
 
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """The period and the parameters of the nine reports."""
+    """The period and the parameters of the nine reports; only those of chosen ones are needed."""
 
-    period: Period
-    borough: str
-    drill_day: date
-    drill_location: tuple[str, str, str] | int
+    period: Period | None = None
+    borough: str | None = None
+    drill_day: date | int | None = None
+    drill_location: tuple[str, str, str] | int | None = None
     night_hours: tuple[int, int] = (20, 23)
     pareto_share: Decimal = Decimal("0.70")
     top_day_zones: int = 10
@@ -74,17 +84,24 @@ def summary_reports(trips: Callable[..., DataFrame], settings: ReportSettings) -
     }
 
 
-def standard_reports(warehouse: Warehouse, settings: ReportSettings) -> Reports:
-    """All nine reports on one version of a warehouse; each joins only the dimensions it needs."""
+def standard_reports(
+    warehouse: Warehouse, settings: ReportSettings, names: Collection[str] = ALL_REPORTS
+) -> Reports:
+    """The named reports on one version of a warehouse; each joins only the dimensions it needs."""
+    for name in names:
+        if name not in ALL_REPORTS:
+            choices = ", ".join(ALL_REPORTS)
+            raise ReportChoiceError(f"There is no report {name}; choose from {choices}")
+        if missing := [s for s in REQUIRED_SETTINGS[name] if getattr(settings, s) is None]:
+            raise ReportChoiceError(f"The report {name} needs {' and '.join(missing)}")
     trips = partial(warehouse.trips, settings.period)
-    day = Period(settings.drill_day, settings.drill_day)
-    return {
+    available = {
         **summary_reports(trips, settings),
         "top_day_zones": lambda: reports.top_day_zones(
             trips(PICKUP_LOCATION), warehouse.read(model.DIM_LOCATION), settings.top_day_zones
         ),
         "trip_drill_through": lambda: reports.trip_drill_through(
-            warehouse.trips(day, PICKUP_LOCATION, VENDOR, PAYMENT_TYPE),
+            warehouse.trips_on([settings.drill_day], PICKUP_LOCATION, VENDOR, PAYMENT_TYPE),
             settings.drill_day,
             settings.drill_location,
             settings.drill_trips,
@@ -93,6 +110,7 @@ def standard_reports(warehouse: Warehouse, settings: ReportSettings) -> Reports:
             trips(), warehouse.daily_cells(settings.period)
         ),
     }
+    return {name: available[name] for name in names}
 
 
 def save_reports(store: TableStore, wanted: Reports) -> dict[str, str]:
@@ -117,14 +135,26 @@ def save_reports(store: TableStore, wanted: Reports) -> dict[str, str]:
 
 
 def run_report_suite(
-    spark: SparkSession, warehouse_path: str, results_path: str, settings: ReportSettings
+    spark: SparkSession,
+    warehouse_path: str,
+    results_path: str,
+    settings: ReportSettings,
+    names: Collection[str] = ALL_REPORTS,
 ) -> dict[str, str]:
-    """Run the nine reports on the stored warehouse and save them; returns the failures."""
-    wanted = standard_reports(Warehouse.open(spark, warehouse_path), settings)
+    """Run reports, by default all nine, on the stored warehouse and save them; returns failures."""
+    wanted = standard_reports(Warehouse.open(spark, warehouse_path), settings, names)
     return save_reports(TableStore(spark, results_path), wanted)
 
 
-def control_totals(results: Snapshot) -> DataFrame:
+def run_chosen_reports(
+    spark: SparkSession, warehouse_path: str, names: Collection[str], settings: ReportSettings
+) -> dict[str, DataFrame]:
+    """The results of some reports on the stored warehouse, by name, without saving them."""
+    wanted = standard_reports(Warehouse.open(spark, warehouse_path), settings, names)
+    return {name: report() for name, report in wanted.items()}
+
+
+def control_totals(results: Snapshot, names: Collection[str] = ALL_REPORTS) -> DataFrame:
     """Each saved report's row count and control total; nulls for a report that failed."""
 
     def totals(name: str, column: str) -> DataFrame:
@@ -137,4 +167,4 @@ def control_totals(results: Snapshot) -> DataFrame:
             control_total=f"CAST(coalesce(sum({column}), 0) AS DECIMAL(24,2))",
         )
 
-    return reduce(DataFrame.union, (totals(*report) for report in CONTROL_COLUMNS.items()))
+    return reduce(DataFrame.union, (totals(name, CONTROL_COLUMNS[name]) for name in names))
