@@ -1,3 +1,3 @@
 """A taxi-trip data warehouse and its analytics, as PySpark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
