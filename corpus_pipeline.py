@@ -8,13 +8,17 @@ toxicity stage and leave exact deduplication as one row. An empty table stays em
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm import queries
 from tripmart.llm.exact_dedup import drop_exact_duplicates
+from tripmart.llm.packing import assemble_sequences
 from tripmart.llm.simhash import drop_near_duplicates
 from tripmart.llm.toxicity import drop_toxic
-from tripmart.runtime import materialize
+from tripmart.runtime import build_session, materialize_job, temporary_results
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +57,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the stored pieces."""
+    """Apply all stages to the folder's documents, and return the stored pieces.
+
+    What a stage keeps on the way is released once its result is stored.
+    """
     rows = queries.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+        rows = materialize_job(spark, partial(stage, spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the padded sequences, as Parquet")
+    options = parser.parse_args()
+    spark = build_session()
+    with temporary_results(spark):
+        pieces = run(spark, options.data)
+        assemble_sequences(pieces, queries.SEQUENCE_LIMITS.tokens).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
