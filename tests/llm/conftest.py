@@ -25,4 +25,5 @@ def vocabulary(spark) -> Vocabulary:
 def plain_ids(tokenizer_folder) -> Callable[[str | None], list[int]]:
     """A text's ids and the end id, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(str(tokenizer_folder / queries.VOCABULARY_FILE))
-    return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, queries.END_ID]
+    end = [queries.END_ID]
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + end

@@ -35,7 +35,7 @@ ODD_DOCS: list[Doc] = [
     (9002, "a row that comes twice"),
     (9002, "a row that comes twice"),
     (9002, "the same id with another text"),
-    (9003, "Éa 𝒁 ß\x00\x1c İ é 漢字 🙂"),
+    (9003, "Éa 𝒁\u00a0ß\x00\x1c İ e\u0301 漢字 🙂"),
     (9004, "x" * 70_000),
     (9005, prose(-1, 30_000)),
 ]

@@ -15,7 +15,7 @@ from tests.support import tuples
 from tripmart.llm.language_id import identify_languages, train_language_models
 
 # Languages made up for the test, as their syllables.
-LANGUAGES = {"aa": "ka lo mi ne ru sa".split(), "bb": "ka ol im én ur sch".split(), "cc": list("жэюя")}
+LANGUAGES = {"aa": "ka lo mi ne ru sa".split(), "bb": "ka ol im én ur sch".split(), "cc": "жэюя"}
 TRAINING = [(n, prose(n, 60, LANGUAGES[name]), name) for n, name in enumerate(["aa", "bb"] * 200)]
 TRAINING += [(900, prose(0, 60, LANGUAGES["cc"]), "cc"), (901, "ka", None), (902, "12", "digits")]
 
@@ -78,7 +78,7 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, mo
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, models):
-    rows = list(enumerate(["12 + 3 ́", "𝒁", *(text for _, text in ODD_DOCS)]))
+    rows = list(enumerate(["12 + 3 \u0301", "𝒁", *(text for _, text in ODD_DOCS)]))
 
     found = sorted(identify_languages(documents(spark, rows), models).collect())
 

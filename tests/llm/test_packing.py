@@ -90,5 +90,5 @@ def test_the_dot_product_pairs_items_that_complement_each_other():
 def test_every_row_is_packed_as_often_as_it_occurs(spark, vocabulary, plain_ids, rows):
     pieces = pack_examples(documents(spark, rows), vocabulary, Limits(4096, 128, 4096)).collect()
 
-    found = Counter((p.doc_id, *id_at) for p in pieces for id_at in enumerate(ids_of(p.ids), p.start))
-    assert found == Counter((n, *id_at) for n, text in rows for id_at in enumerate(plain_ids(text)))
+    found = Counter((p.doc_id, *at) for p in pieces for at in enumerate(ids_of(p.ids), p.start))
+    assert found == Counter((n, *at) for n, text in rows for at in enumerate(plain_ids(text)))

@@ -74,7 +74,8 @@ def test_strong_findings_are_counted_digested_and_listed(spark, folder):
 
 
 def test_token_files_and_packed_pieces_hold_the_tokenizers_ids(spark, folder, plain_ids):
-    ids = {n: plain_ids(text) for n, text in sorted(column_by_id(folder, "documents", "text").items())}
+    texts = column_by_id(folder, "documents", "text")
+    ids = {n: plain_ids(texts[n]) for n in sorted(texts)}
     *starts, total = accumulate(map(len, ids.values()), initial=0)
 
     pieces = queries.packed_sequences(spark, folder).collect()
@@ -83,7 +84,8 @@ def test_token_files_and_packed_pieces_hold_the_tokenizers_ids(spark, folder, pl
         (n, start, len(ids[n]), checksum(ids[n])) for n, start in zip(ids, starts)
     ]
     assert all(p.ids_crc32 == checksum(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)
-    assert sum(p.length for p in pieces) == total > 0.99 * 4096 * len({p.sequence_id for p in pieces})
+    assert sum(piece.length for piece in pieces) == total
+    assert total > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
 def test_held_out_languages_are_recognised(spark, folder):
@@ -102,7 +104,7 @@ def test_held_out_toxic_documents_are_recognised_without_their_labels(spark, dat
 
     held_out = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
 
-    outcomes = Counter((truth[row.doc_id], row.predicted) for row in held_out if row.doc_id in truth)
+    outcomes = Counter((truth.get(row.doc_id), row.predicted) for row in held_out)
     assert outcomes[1, 1] > 10 * (outcomes[0, 1] + outcomes[1, 0])
 
 
@@ -110,7 +112,8 @@ def test_each_stage_of_the_pipeline_decides_on_all_that_the_last_one_kept(spark,
     tables = [queries.read_table(spark, folder)]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], folder)))
-    given, clean, unique, distinct, mixed = (Counter(tuples(t, "doc_id", "text")) for t in tables[:-1])
+    contents = (Counter(tuples(table, "doc_id", "text")) for table in tables[:-1])
+    given, clean, unique, distinct, mixed = contents
     toxic = column_by_id(folder, "labels", "toxic")
 
     assert all(before.dtypes == after.dtypes for before, after in pairwise(tables[:-1]))
@@ -119,7 +122,8 @@ def test_each_stage_of_the_pipeline_decides_on_all_that_the_last_one_kept(spark,
     assert set(unique) == set({lower_ascii(text): (n, text) for n, text in sorted(clean)}.values())
     prints = {doc: simhash(doc[1].encode()) for doc in sorted(unique, reverse=True)}
     roots = roots_of(prints.values(), near_pairs(set(prints.values()), 4))
-    assert set(distinct) == set({roots[own]: doc for doc, own in prints.items()}.values()) < set(unique)
+    leaders = {roots[own]: doc for doc, own in prints.items()}
+    assert set(distinct) == set(leaders.values()) < set(unique)
     assert set(mixed) <= set(distinct) and set(mixed.values()) == {1, 2}
     packed = Counter()
     for doc_id, length in tuples(tables[-1], "doc_id", "length"):

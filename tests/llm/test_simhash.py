@@ -32,7 +32,8 @@ def plain_simhash(text: str | None) -> int:
     words = split_words(lower_ascii(text))
     shingles = [" ".join(words[n : n + 4]) for n in range(max(len(words) - 3, bool(words)))]
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = (sum(hashed >> bit & 1 for hashed in hashes) for bit in range(64))
+    return signed(sum(1 << bit for bit, count in enumerate(votes) if 2 * count > len(hashes)))
 
 
 def roots_of(nodes, links) -> dict:
@@ -78,9 +79,9 @@ def test_the_index_misses_no_link_and_invents_none(spark, distance, tile_size):
     prints |= {flipped(0, draw.randrange(4)) for _ in range(300)}
     pairs = near_pairs(sorted(prints, reverse=True), distance)
 
-    links = tuples(near_links(frame_of(spark, "fingerprint bigint", zip(prints)), distance, tile_size))
+    links = near_links(frame_of(spark, "fingerprint bigint", zip(prints)), distance, tile_size)
 
-    assert roots_of(prints, links) == roots_of(prints, pairs)
+    assert roots_of(prints, tuples(links)) == roots_of(prints, pairs)
 
 
 def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):

@@ -25,7 +25,8 @@ def plainly(rows, window: int) -> Counter:
 
 
 @pytest.mark.parametrize(
-    ("window", "first_length", "lot_bytes"), [(35, 8, 20_000), (35, 8, 10**9), (6, 1, 50_000), (1, 8, 50_000)]
+    ("window", "first_length", "lot_bytes"),
+    [(35, 8, 20_000), (35, 8, 10**9), (6, 1, 50_000), (1, 8, 50_000)],
 )
 def test_exactly_the_words_of_repeated_windows_go(spark, window, first_length, lot_bytes):
     draw, source = random.Random(window), prose(0, 4000).split()

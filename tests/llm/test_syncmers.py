@@ -56,7 +56,7 @@ def test_a_shared_passage_is_found_at_its_place_in_both_texts(spark):
     pair = (1, f"{prose(1, 100)} {passage} {prose(2, 50)}", f"{prose(3, 30)} {passage}")
     docs = documents(spark, [pair, (2, None, passage)], "other")
 
-    aligned = align_fingerprints(docs, ["doc_id"], closed_syncmers("text"), closed_syncmers("other"))
+    aligned = align_fingerprints(docs, ["doc_id"], *map(closed_syncmers, ("text", "other")))
 
     (match,) = aligned.collect()
     assert (match.pair.doc_id, match.shift) == (1, -70)

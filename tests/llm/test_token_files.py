@@ -23,10 +23,12 @@ from tripmart.runtime import session_setting
 ROWS = [*((n * 7919 % 500, prose(n, n % 90)) for n in range(500)), *ODD_DOCS]
 
 
-@pytest.mark.parametrize(("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("file", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_encoding_word_by_word_changes_no_id(tokenizer_folder, file, by_word):
     draw = random.Random(0)
-    pieces = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́\x00'sSΣİé1.🙂漢", "it", "<|endoftext|>", "ll"]
+    pieces = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\x00'sSΣİé1.🙂漢", "it", "<|endoftext|>", "ll"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(3000)]
     plain = Tokenizer.from_file(str(tokenizer_folder / file))
     encoder = Encoder(plain.to_str(), cached_words=500)
@@ -78,7 +80,8 @@ def test_documents_come_back_whole_and_in_order_of_their_ids(spark, folder, plai
     assert Counter(zip((row.doc_id for row in rows), ids)) == Counter(
         (doc_id, tuple(plain_ids(text))) for doc_id, text in ROWS
     )
-    assert [row.doc_id for row in rows] == [None, None, *sorted(n for n, _ in ROWS if n is not None)]
+    ascending = sorted(doc_id for doc_id, _ in ROWS if doc_id is not None)
+    assert [row.doc_id for row in rows] == [None, None, *ascending]
     assert [row.start for row in rows] == list(accumulate(map(len, ids[:-1]), initial=0))
 
 

@@ -40,7 +40,8 @@ def by_definition(scores: list[int], low: int, high: int) -> list[tuple]:
     start, end = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if (total := sum(scores[start:end])) <= 0:
         return []
-    return [*by_definition(scores, low, start), (start, end - 1, total), *by_definition(scores, end, high)]
+    before, after = by_definition(scores, low, start), by_definition(scores, end, high)
+    return [*before, (start, end - 1, total), *after]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)

@@ -11,7 +11,7 @@ from tripmart.runtime import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``high`` and a smaller ``low``: each ``node`` and its component's ``root``.
+    """From links between ``high`` and a smaller ``low``: each ``node`` and its ``root``.
 
     The root is the component's smallest node, and has no row of its own. This is the alternation of
     large and small stars by Kiveris et al. (2014): the links never grow in number, a chain needs

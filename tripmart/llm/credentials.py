@@ -168,14 +168,13 @@ def _completed(parts: DataFrame, detectors: Sequence[Detector], reach: int) -> D
     """
     ends = [F.floor(F.col(end) / reach) for end in ("start", "end")]
     around = F.array_distinct(F.array(*(band + step for band in ends for step in (-1, 0, 1))))
-    offered = parts.select(
-        "row", "scope", F.explode(around).alias("band"), F.struct("kind", "start", "end").alias("it")
-    )
+    other = F.struct("kind", "start", "end").alias("other")
+    offered = parts.select("row", "scope", F.explode(around).alias("band"), other)
     weak = parts.where(F.col("kind").isin([d.kind for d in detectors if d.needs]))
     asking = weak.withColumn("band", F.explode(F.array_distinct(F.array(*ends))))
 
-    needed = ((F.col("kind") == d.kind) & F.col("it.kind").isin(list(d.needs)) for d in detectors)
-    gap = F.greatest(F.col("it.start") - F.col("end"), F.col("start") - F.col("it.end"))
+    needed = ((F.col("kind") == d.kind) & F.col("other.kind").isin(*d.needs) for d in detectors)
+    gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
     same_band = F.expr(" AND ".join(f"a.{key} = o.{key}" for key in ("row", "scope", "band")))
     completes = same_band & reduce(or_, needed) & gap.between(0, reach)
     linked = asking.alias("a").join(offered.alias("o").hint("merge"), completes, "left_semi")

@@ -64,7 +64,7 @@ class RepeatFilter:
             members="count(*)",
             **{f"lane{n}": f"try_sum({_counter(n)})" for n in _LANES},
         )
-        twice = [f"((lane{n} >> 1 | lane{n} >> 2 | lane{n} >> 3) & {_COUNTER_ONES})" for n in _LANES]
+        twice = [f"(lane{n} >> 1 | lane{n} >> 2 | lane{n} >> 3) & {_COUNTER_ONES}" for n in _LANES]
         # A block whose counters may have run over answers yes to everything.
         flags = F.when(F.col("members") > _FULL_COUNTER, -1).when(
             F.least(*map(F.expr, twice)) > 0, cls._interleaved(twice)
@@ -107,7 +107,11 @@ def find_exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Da
         F.sum(F.count("*")).over(group).alias("group_size"),
     )
     grouped = suspects.join(groups.hint("merge"), ["text_sha256", "salt"]).selectExpr(
-        "doc_id", "winner.doc_id AS keep_id", "group_size", "row = winner.row AS kept", "text_sha256"
+        "doc_id",
+        "winner.doc_id AS keep_id",
+        "group_size",
+        "row = winner.row AS kept",
+        "text_sha256",
     )
     return grouped.unionByName(
         unique.selectExpr(

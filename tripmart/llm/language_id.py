@@ -39,7 +39,7 @@ _VERDICT = "lang string, score double, cross_entropy double, rejected boolean"
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Per order from 1 up: each gram's discounted share, and what each context leaves to shorter."""
+    """Per order from 1 up: each gram's discounted share, and what each context leaves over."""
 
     shares: tuple[HashArray, ...]
     leftovers: tuple[HashArray, ...]
@@ -47,7 +47,8 @@ class CharacterModel:
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each gram's last character after the others."""
         probability = np.full(len(grams), 2.0**-_CODE_BITS)
-        for order, (shares, leftovers) in enumerate(zip(self.shares, self.leftovers, strict=True), 1):
+        tables = zip(self.shares, self.leftovers, strict=True)
+        for order, (shares, leftovers) in enumerate(tables, 1):
             ending = grams & (2 ** (_CODE_BITS * order) - 1)
             leftover = leftovers.get(mix(ending >> _CODE_BITS), 1.0)
             probability = shares.get(mix(ending), 0.0) + leftover * probability
@@ -129,14 +130,15 @@ def train_language_models(
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """Per document: ``doc_id``, the best ``lang``, its ``score``, ``cross_entropy`` and ``rejected``.
+    """Per document: ``doc_id``, the best ``lang``, ``score``, ``cross_entropy``, ``rejected``.
 
     The score is the probability of that language among those learned, and ties go to the first by
     name. ``rejected`` says that the text fits none of them. A text without a letter, or any text if
     nothing was learned, is rejected as ``und`` with score 0 and no cross-entropy.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    classify = text_function(docs.sparkSession, lambda texts: shared.value.classify(texts), _VERDICT)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(models)
+    classify = text_function(spark, lambda texts: shared.value.classify(texts), _VERDICT)
     return docs.select("doc_id", classify("text").alias("verdict")).select("doc_id", "verdict.*")
 
 

@@ -162,6 +162,7 @@ def _boundary_buckets(measured: DataFrame, searching: DataFrame, shift: int) ->
             F.max("draw").alias("highest"),
         )
     )
-    before = F.sum("size").over(Window.partitionBy("key", "budget").orderBy("bucket")) - F.col("size")
+    so_far = Window.partitionBy("key", "budget").orderBy("bucket")
+    before = F.sum("size").over(so_far) - F.col("size")
     reached = histogram.withColumn("wanted", F.col("wanted") - before)
     return reached.where("wanted > 0 AND wanted <= size")

@@ -42,7 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 def standard_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
     """The production tokenizer, from ``folder`` or else from that which ``TOKENIZER_DIR`` names."""
-    return Vocabulary.load(spark, Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), END_ID)
+    path = Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return Vocabulary.load(spark, path, END_ID)
 
 
 def standard_mix(docs: DataFrame) -> Mix:

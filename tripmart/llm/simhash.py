@@ -75,8 +75,8 @@ def drop_near_duplicates(
         .drop("count")
     )
     rows = docs.select(F.struct("*").alias("doc"), _identity())
-    judged = rows.join(F.broadcast(verdicts) if is_small(verdicts) else verdicts, "identity", "left")
-    staying = judged.where("leads IS NULL").select("doc")
+    lookup = F.broadcast(verdicts) if is_small(verdicts) else verdicts
+    staying = rows.join(lookup, "identity", "left").where("leads IS NULL").select("doc")
     if not (repeated_leaders := verdicts.where("leads")).isEmpty():
         place = F.row_number().over(Window.partitionBy("identity").orderBy("doc.text"))
         copies = join_lookup(rows, repeated_leaders, ["identity"], "left_semi")
@@ -111,7 +111,8 @@ def near_links(
         )
         return dealt.groupBy("variant", "x", "y").agg(F.collect_list("fingerprint").alias(side))
 
-    met = tiles("left", "x", "y").join(tiles("right", "y", "x").hint("merge"), ["variant", "x", "y"])
+    left, right = tiles("left", "x", "y"), tiles("right", "y", "x")
+    met = left.join(right.hint("merge"), ["variant", "x", "y"])
     verify = partial(_verified_links, max_distance=max_distance)
     return met.select("left", "right").mapInArrow(verify, "high long, low long")
 
@@ -145,8 +146,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         .agg(F.min("leader").alias("leader"), F.sum("group_size").alias("group_size"))
         .where("group_size > 1")
     )
-    labels = materialize(join_lookup(rooted.select("fingerprint", "root"), groups, ["root"], "inner"))
-    return join_lookup(members, labels, ["fingerprint"]).selectExpr(
+    labels = join_lookup(rooted.select("fingerprint", "root"), groups, ["root"], "inner")
+    return join_lookup(members, materialize(labels), ["fingerprint"]).selectExpr(
         "identity",
         "fingerprint",
         "coalesce(leader, identity) AS leader",

@@ -67,7 +67,10 @@ def remove_repeated_passages(
 
 
 def _per_lot(
-    dealt: DataFrame, replies: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    dealt: DataFrame,
+    replies: DataFrame,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
     together = dealt.groupBy("lot").cogroup(replies.groupBy("lot"))
     return together.applyInArrow(lambda docs, answers: step(docs, answers), schema)
@@ -111,14 +114,14 @@ class _Lot:
         """The documents less some spans of words, none of which crosses a document's end."""
         span_offsets = np.searchsorted(starts, self.word_offsets)
         owners = np.repeat(np.arange(len(self.doc_ids)), np.diff(span_offsets))
-        cut_from = self.starts[starts]
-        cut_to = np.append(self.starts, len(self.data))[ends].clip(max=self.text_offsets[owners + 1])
-        bounds = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [len(self.data)]])
+        size, cut_from = len(self.data), self.starts[starts]
+        cut_to = np.append(self.starts, size)[ends].clip(max=self.text_offsets[owners + 1])
+        bounds = np.concatenate([[0], np.column_stack([cut_from, cut_to]).ravel(), [size]])
         kept = np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))
         text_offsets = self.text_offsets - offsets_of(cut_to - cut_from)[span_offsets]
 
-        first_words = self.word_offsets[owners]
-        spans = pa.StructArray.from_arrays([starts - first_words, ends - first_words], ["start", "end"])
+        origins = self.word_offsets[owners]
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         return pa.table(
             {
                 "doc_id": self.doc_ids,

@@ -38,7 +38,8 @@ def closed_syncmers(text: Column | str, k: int = 5, s: int = 2, unit: str = WORD
             covering = (inner[start + step] for step in (*range(0, last, s), last))
             return _anchor(start, F.xxhash64(*covering))
 
-        return F.transform(F.filter(F.sequence(F.lit(0), F.size(inner) - last - 1), is_closed), anchor)
+        starts = F.sequence(F.lit(0), F.size(inner) - last - 1)
+        return F.transform(F.filter(starts, is_closed), anchor)
 
     def fingerprint_of(units: Column) -> Column:
         inner = F.transform(

@@ -1,11 +1,11 @@
 """Toxicity scoring by a search for maximum-scoring segments.
 
 Every word scores its log-odds of coming from a toxic rather than a clean text, under a Dirichlet
-prior. One linear scan finds all maximal segments of those scores (Ruzzo and Tompa, 1999), so a short
-toxic passage is not diluted by a long clean text around it. In clean text of ``n`` words, the number
-of segments that reach a score ``s`` by chance is ``K n exp(-decay s)`` (Karlin and Altschul, 1990).
-That extreme-value law, fitted to clean examples, says how significant each passage is, and the
-passages' joint evidence is calibrated into the probability that the text is toxic.
+prior. One linear scan finds all maximal segments of those scores (Ruzzo and Tompa, 1999), so a
+short toxic passage is not diluted by a long clean text around it. In clean text of ``n`` words, the
+number of segments that reach a score ``s`` by chance is ``K n exp(-decay s)`` (Karlin and Altschul,
+1990). That extreme-value law, fitted to clean examples, says how significant each passage is, and
+the passages' joint evidence is calibrated into the probability that the text is toxic.
 
 Words are runs of letters, in lower case. A word also counts under its first few letters, so that an
 unseen inflection scores like those seen.
@@ -241,10 +241,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
     family = F.coalesce(F.array_min(closed_syncmers("text")["hash"]), F.lit(0))
     return materialize(
-        texts.withColumn("family", family)
+        texts.join(F.broadcast(chosen), "doc_id")
+        .withColumn("family", family)
         .groupBy("family", "toxic")
         .agg(F.min("text").alias("text"))
         .selectExpr("text", f"2 * pmod(family, {_FOLDS}) + toxic AS cell")
@@ -297,7 +298,8 @@ def _feature_counts(
     every_word = counted.where(is_total).first()
     totals = np.reshape(every_word.cells if every_word else [0] * 2 * _FOLDS, (_FOLDS, 2))
     clean_words, toxic_words = map(float, totals.sum(axis=0))
-    leaning = F.col("toxic") * clean_words >= F.col("clean") * toxic_words * math.exp(min_log_odds / 2)
+    least_ratio = math.exp(min_log_odds / 2)
+    leaning = F.col("toxic") * clean_words >= F.col("clean") * toxic_words * least_ratio
     frequent = counted.where(leaning & ~is_total).orderBy(F.desc("toxic"), "feature")
     kept = frequent.limit(max_features).toArrow()
     counts = pc.list_flatten(kept["cells"]).to_numpy().reshape(-1, _FOLDS, 2)
@@ -356,7 +358,9 @@ def _fitted_law(clean: DataFrame, floor: float) -> ExtremeValueLaw:
     return ExtremeValueLaw(math.log(segments / ((words or 0) + 1)) + decay * floor, decay)
 
 
-def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def _logistic_fit(
+    evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """Intercept and slope by Newton's method, drawn gently towards trusting the evidence."""
     prior, pull = np.array([-3.0, 1.5]), 0.1
     inputs = np.column_stack([np.ones(len(evidence)), evidence])
