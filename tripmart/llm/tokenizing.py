@@ -6,8 +6,9 @@ Ids travel through Spark as binary values of little-endian unsigned 32-bit integ
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -18,15 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tripmart.llm.arrays import binary_array, flat_bytes, offsets_of
+from tripmart.llm.arrays import binary_array, flat_bytes, mix, offsets_of
 from tripmart.llm.workers import ship_library, text_slices
 
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 * 2**20
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 2_500_000
+_KEY_BYTES = 32
+_IDS_PER_WORD = 14
 _WORDS_PER_CALL = 32
-_SPACING_PROBE = " It's  a test,\tof 12\n\nsmall ́words .\r\n\x0b(Éh\x0cbien) in the end "
+_SPACING_PROBE = " It's  a test,\tof 12\n\nsmall \u0301words .\r\n\x0b(Éh\x0cbien) in the end "
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cached_words = cached_words
-        self._known: dict[str, bytes] = {}
+        self._cache = _WordCache(cached_words, max(self._tokenizer.get_vocab().values()))
         self.by_word = self._ignores_spacing()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +74,8 @@ class Encoder:
             return np.concatenate(ids), np.array(list(map(len, ids)))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        data, offsets = flat_bytes(self._look_up(coded.dictionary.to_pylist()).take(coded.indices))
+        distinct_ids = self._cache.look_up(coded.dictionary, self._encode_words)
+        data, offsets = flat_bytes(distinct_ids.take(coded.indices))
         first_words = offsets_of(words.value_lengths().to_numpy())
         return data.view(ID_TYPE), np.diff(offsets[first_words]) // ID_TYPE.itemsize
 
@@ -84,27 +87,76 @@ class Encoder:
         probe = " ".join([_SPACING_PROBE, *(token.content for token in added)])
         return self._ids(probe) == list(chain.from_iterable(map(self._ids, probe.split())))
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        fresh = self._encode_words([words[place] for place in missing])
-        # Frequent words are met first, so those that came last make room.
-        if len(self._known) + len(missing) > self._cached_words:
-            while len(self._known) > self._cached_words // 2:
-                self._known.popitem()
-        for place, ids in zip(missing, fresh, strict=True):
-            found[place] = self._known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids, owners = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts, ids, owners, sizes = words.to_numpy(zero_copy_only=False).tolist(), [], [], []
+        firsts = np.arange(0, len(texts), _WORDS_PER_CALL)
+        for first in firsts:
+            some = texts[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
-            owners += [first + word for word in encoding.word_ids]
-        offsets = np.searchsorted(owners, np.arange(len(words) + 1))
-        return binary_array(np.array(ids, ID_TYPE), offsets).to_pylist()
+            owners += encoding.word_ids
+            sizes.append(len(encoding))
+        places = np.array(owners, int) + np.repeat(firsts, np.array(sizes, int))
+        return np.array(ids, ID_TYPE), np.bincount(places, minlength=len(texts))
+
+
+class _WordCache:
+    """The ids of recent words, in a table of fixed size.
+
+    A word's hash chooses its one slot, where it replaces what was there. The slot holds the word
+    itself, so a hit is never a mistake. Unusually long words are not kept.
+    """
+
+    def __init__(self, slots: int, largest_id: int) -> None:
+        self._keys = np.zeros((slots, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, _IDS_PER_WORD), np.min_scalar_type(largest_id))
+        self._sizes = np.zeros(slots, np.uint8)
+
+    def look_up(
+        self, words: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ) -> pa.Array:
+        """The ids of distinct words; ``encode`` gives the ids and sizes of those not found."""
+        # No word holds a space, so padding with spaces keeps words apart.
+        padded, offsets = flat_bytes(pc.ascii_rpad(words, _KEY_BYTES))
+        shape = (max(len(padded) - _KEY_BYTES + 1, 0), _KEY_BYTES // 8)
+        keys = np.ndarray(shape, np.uint64, padded, strides=(1, 8))[offsets[:-1]]
+        is_short = pc.binary_length(words).to_numpy() < _KEY_BYTES
+        slots = reduce(lambda hashes, lane: mix(hashes ^ lane), keys.T, 0) % len(self._sizes)
+        known = is_short & (self._keys[slots] == keys).all(axis=1)
+        hits, misses = np.flatnonzero(known), np.flatnonzero(~known)
+
+        found = self._stored(slots[hits])
+        ids, sizes = encode(words.take(misses))
+        self._store(slots[misses], keys[misses], ids, sizes, is_short[misses])
+
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([hits, misses])] = np.arange(len(words))
+        return pa.concat_arrays([found, binary_array(ids, offsets_of(sizes))]).take(places)
+
+    def _stored(self, slots: np.ndarray) -> pa.Array:
+        sizes = self._sizes[slots]
+        return binary_array(self._ids[slots][_filled(sizes)].astype(ID_TYPE), offsets_of(sizes))
+
+    def _store(
+        self,
+        slots: np.ndarray,
+        keys: np.ndarray,
+        ids: np.ndarray,
+        sizes: np.ndarray,
+        is_short: np.ndarray,
+    ) -> None:
+        """Of several words for one slot, only the first is a candidate for it."""
+        keep = np.zeros(len(slots), bool)
+        keep[np.unique(slots, return_index=True)[1]] = True
+        keep &= is_short & (sizes <= _IDS_PER_WORD)
+        rows = np.zeros((keep.sum(), _IDS_PER_WORD), self._ids.dtype)
+        rows[_filled(sizes[keep])] = ids[np.repeat(keep, sizes)]
+        taken = slots[keep]
+        self._keys[taken], self._ids[taken], self._sizes[taken] = keys[keep], rows, sizes[keep]
+
+
+def _filled(sizes: np.ndarray) -> np.ndarray:
+    return np.arange(_IDS_PER_WORD) < sizes[:, None]
 
 
 @lru_cache(maxsize=1)
