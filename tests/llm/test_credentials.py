@@ -13,7 +13,7 @@ from tripmart.llm.credentials import DETECTORS, find_secrets
 ACCESS_ID = "AKIA" + "EXAMPLE0" * 2
 BARE_SECRET = "madeUp/Secret+4Tests" * 2
 FRAGMENTS = [
-    *("token", "PassWord", "api_key", "APIKEY", "to\u212aen", "secret", "user", "=", ": ", '"', " "),
+    *("token", "PassWord", "api_key", "APIKEY", "to\u212aen", "secret", "user", ": ", *'=" '),
     *("token=", "login=", "abcd", "0123456789abcdef", "abcdefghijk", "AKIA", "AKIA0123456789ABC"),
     *(ACCESS_ID, BARE_SECRET, "https://db.example", "192.0.2.1", "\n", "\n \n", "𝒁é", " " * 9, ","),
 ]
