@@ -65,7 +65,8 @@ def castable(number_text: str) -> str:
 def shortest_text(double: str) -> str:
     """The shortest decimal form of a finite double; Java 17 itself writes 2e23 with 17 digits."""
     forms = f"transform(array('%.14e', '%.15e', '%.16e'), form -> format_string(form, {double}))"
-    return f"IF({double} = 0, '0', filter({forms}, form -> DOUBLE(form) = {double})[0])"
+    shortest = f"filter({forms}, form -> DOUBLE(form) = {double})[0]"
+    return f"IF(length(STRING({double})) < 16, STRING({double}), {shortest})"
 
 
 def cut_sum(terms: Mapping[str, int], digits: int, text: str = "term") -> str:
@@ -122,7 +123,7 @@ def rounded(estimate: str, exact: str, kind: Decimals, size: str | None = None)
     """
     units = f"({estimate}) * 1E{kind.scale}"
     limit = f"9E{kind.precision - kind.scale - 1}"
-    is_clear = f"abs({units} - rint({units})) < 0.499D AND {size or f'abs({estimate})'} < {limit}"
+    is_clear = f"abs({units} - rint({units})) < 0.4999D AND {size or f'abs({estimate})'} < {limit}"
     # Only through an interval does Spark scale an integer to a decimal without a BigDecimal.
     scaled = f"INTERVAL '{10**-kind.scale:f}' SECOND * BIGINT(rint({units}))"
     # A lambda is not compiled, and keeps its projection out of whole-stage code generation. A

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tripmart.sources.store import TableStore
 from tripmart.sources.trips import read_trip_history
 from tripmart.sources.zones import read_zones
 from tripmart.streaming.feeds import read_feed
+from tripmart.warehouse.model import MEASURES
 from tripmart.warehouse.prepare import repair_zones
 from tripmart.warehouse.staging import picked_up_in, stage_pickups, stage_trips
 
@@ -57,12 +59,14 @@ class Inputs:
         """The repaired zone lookup."""
         return repair_zones(self.lookup())
 
-    def staged(self) -> DataFrame:
-        return stage_trips(self.raw(), self.zones())
+    def staged(self, measures: Collection[str] = MEASURES) -> DataFrame:
+        return stage_trips(self.raw(), self.zones(), measures=measures)
 
-    def pickups(self, period: Period | None = None) -> DataFrame:
+    def pickups(
+        self, period: Period | None = None, measures: Collection[str] = MEASURES
+    ) -> DataFrame:
         """The staged trips, or those of a period, without the labels of their dropoff."""
-        return stage_pickups(self.raw(period), self.zones())
+        return stage_pickups(self.raw(period), self.zones(), measures)
 
 
 def new_store(spark: SparkSession, purpose: str) -> TableStore:

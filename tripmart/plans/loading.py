@@ -15,7 +15,7 @@ from tripmart.runtime import checkpoint, materialize_job, work_folder
 from tripmart.schemas import DROPOFF_LABELS, NUMBERS, PICKUP_LABELS
 from tripmart.sources.deliveries import read_line_table
 from tripmart.sources.store import Table
-from tripmart.warehouse import dimensions, load, model, prepare, staging
+from tripmart.warehouse import dimensions, facts, load, model, prepare, staging
 from tripmart.warehouse.star import Warehouse
 
 log = logging.getLogger(__name__)
@@ -128,7 +128,8 @@ def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the locations at either end of a valid trip, warning of ids that two of them share."""
-    members = _saved(model.DIM_LOCATION, dimensions.dim_location(Inputs(spark, data_dir).staged()))
+    trips = Inputs(spark, data_dir).staged(measures=())
+    members = _saved(model.DIM_LOCATION, dimensions.dim_location(trips))
     for member in dimensions.shared_location_ids(members).toLocalIterator():
         log.warning("Location id is not unique: %s", member.asDict())
     return members
@@ -186,7 +187,7 @@ def fact_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_daily_zone_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the daily fact; returns its cells under their labels."""
     store = new_store(spark, "daily-mart")
-    load.load_daily_fact(store, Inputs(spark, data_dir).staged())
+    load.load_daily_fact(store, Inputs(spark, data_dir).staged(facts.SUMMED_MEASURES))
     mart = Warehouse(store.snapshot())
     return mart.labelled_cells(mart.read(model.FACT_DAILY))
 

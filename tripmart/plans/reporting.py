@@ -65,7 +65,7 @@ def top_day_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most expensive trips of one day at the main airport."""
     day = REPORTS.drill_day
-    trips = Inputs(spark, data_dir).pickups(Period(day, day))
+    trips = Inputs(spark, data_dir).pickups(Period(day, day), reports.DRILLED_MEASURES)
     return reports.trip_drill_through(trips, day, REPORTS.drill_location, REPORTS.drill_trips)
 
 
@@ -171,7 +171,7 @@ def publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).pickups(MONTH)
+    return Inputs(spark, data_dir).pickups(MONTH, measures=())
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -20,6 +20,8 @@ from tripmart.period import key_of
 from tripmart.schemas import PICKUP_LABELS, ZONE_LABELS
 from tripmart.warehouse import facts
 
+DRILLED_MEASURES = ("trip_duration_minutes", "average_speed_mph")
+
 _HOUR = "INT(pickup_time_key div 60)"
 _REVENUE = numbers.sum_of("total_amount")
 _AVERAGE_TOTAL = numbers.mean("total_amount", numbers.MONEY)
@@ -107,8 +109,7 @@ def trip_drill_through(
         .select(
             "trip_id",
             "trip_distance",
-            "trip_duration_minutes",
-            "average_speed_mph",
+            *DRILLED_MEASURES,
             "total_amount",
             "tip_amount",
             "vendor_name",

@@ -30,6 +30,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
@@ -40,7 +41,11 @@ def build_session(
     builder = SparkSession.builder.appName("tripmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if not spark.sparkContext.getConf().contains(_LISTING_TASKS):
+        # Left alone, Spark starts a task for each day's folder just to list its files.
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
+    return spark
 
 
 @contextmanager

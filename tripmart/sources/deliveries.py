@@ -19,10 +19,12 @@ _WELL_FORMED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
 # A file whose fields may span lines is read by one task, so none may be large.
-_TRIPS_PER_FILE = 500_000
+TRIPS_PER_FILE = 500_000
 
 
-def write_delivery(prepared: DataFrame, folder: str, name: str = "trips") -> str:
+def write_delivery(
+    prepared: DataFrame, folder: str, name: str = "trips", trips_per_file: int = TRIPS_PER_FILE
+) -> str:
     """Write prepared trips as CSV files under a fresh suffix, and return their path.
 
     No earlier delivery is overwritten. Null and NaN are empty fields, and so is a column that
@@ -39,7 +41,7 @@ def write_delivery(prepared: DataFrame, folder: str, name: str = "trips") -> str
     prepared.selectExpr(*map(field, PROCESSED_FIELDS)).write.options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        maxRecordsPerFile=_TRIPS_PER_FILE,
+        maxRecordsPerFile=trips_per_file,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -92,7 +92,8 @@ def refresh_daily_fact(
         members = write_dimensions(draft, restated, model.DAILY_DIMENSIONS)
 
         def keyed(raw: DataFrame) -> DataFrame:
-            return facts.with_keys(stage_pickups(raw, zones), members, model.DAILY_ROLES)
+            staged = stage_pickups(raw, zones, facts.SUMMED_MEASURES)
+            return facts.with_keys(staged, members, model.DAILY_ROLES)
 
         touched = materialize(facts.cells_of(keyed(versions)))
         days = touched.selectExpr(f"unix_date({clock.date_of_key('date_key')})").distinct()

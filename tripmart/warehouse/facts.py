@@ -34,6 +34,8 @@ DAILY_SUMS = {
 # The minutes of the day, 09:00 and 18:00, at which open trips are counted.
 SNAPSHOTS = {"open_trips_at_peak_hour_morning": 540, "open_trips_at_peak_hour_night": 1080}
 DAILY_MEASURES = ("trips_count", *DAILY_SUMS, "max_simultaneous_trips", *SNAPSHOTS)
+# The derived trip measures that the daily fact is built from.
+SUMMED_MEASURES = ("trip_duration_minutes",)
 
 ENDS_SAME_DAY = "dropoff_date_key = pickup_date_key"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import labels
 from tripmart.functions.sql import derive
-from tripmart.runtime import temporary_results
+from tripmart.runtime import run_concurrently, temporary_results
 from tripmart.sources import deliveries
 from tripmart.sources.folder import fingerprint
 from tripmart.sources.store import TableStore
@@ -43,9 +43,15 @@ def load_warehouse(
         if keep_staging:
             staged = tables[model.STG_TRIP] = draft.write(model.STG_TRIP, staged)
         tables |= write_dimensions(draft, staged)
-        trips = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
-        daily = draft.write(model.FACT_DAILY, facts.fact_daily_zone_vendor(trips))
-        report = validate(tables | {model.FACT_TRIP: trips, model.FACT_DAILY: daily})
+        tables[model.FACT_TRIP] = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
+
+        def add_daily_fact() -> LoadReport:
+            cells = facts.fact_daily_zone_vendor(tables[model.FACT_TRIP])
+            daily = {model.FACT_DAILY: draft.write(model.FACT_DAILY, cells)}
+            return validate(tables | daily, only=daily)
+
+        steps = {"checks": lambda: validate(tables), "daily fact": add_daily_fact}
+        report = sum(run_concurrently(store.spark, steps).values(), LoadReport())
         draft.properties |= {"load": asdict(report), "source_ids": source_ids}
     log.info("Loaded %s; rows: %s", store.path, report.row_counts)
     return report

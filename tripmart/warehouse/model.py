@@ -34,7 +34,10 @@ DIM_PASSENGER_GROUP = Table("dim_passenger_group", ("passenger_group_key",))
 DIM_TRIP_CHARACTERISTICS = Table("dim_trip_characteristics", ("trip_characteristics_key",))
 FACT_TRIP = Table("fact_trip", ("trip_id",), BY_PICKUP_DAY, sorted_by=("pickup_location_key",))
 FACT_DAILY = Table(
-    "fact_daily_zone_vendor", ("date_key", "vendor_key", "pickup_location_key"), BY_CELL_MONTH
+    "fact_daily_zone_vendor",
+    ("date_key", "vendor_key", "pickup_location_key"),
+    BY_CELL_MONTH,
+    sorted_by=("date_key",),
 )
 
 

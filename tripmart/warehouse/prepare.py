@@ -16,7 +16,7 @@ from tripmart.functions.sql import aggregate, derive, literal, look_up
 from tripmart.operators.sampling import sample_exactly
 from tripmart.operators.skew import join_lookup
 from tripmart.schemas import DROPOFF_LABELS, PICKUP_LABELS, PROCESSED_FIELDS, ZONE_LABELS
-from tripmart.sources.deliveries import write_delivery
+from tripmart.sources.deliveries import TRIPS_PER_FILE, write_delivery
 from tripmart.sources.trips import read_trips
 from tripmart.sources.zones import read_zones
 
@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 TRIP_ENDS = {"pulocationid": PICKUP_LABELS, "dolocationid": DROPOFF_LABELS}
 
+_FEWEST_TRIPS_PER_FILE = 10_000
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -107,9 +109,12 @@ def deliver_trips(
     trips = read_trips(spark, *trip_paths)
     drawn = trips if limit is None else sample_trips(trips, limit, seed)
     prepared = prepare_trips(drawn, repair_zones(read_zones(spark, zone_path), outside), unmapped)
-    path = write_delivery(prepared, output_folder)
-
     counts = aggregate(drawn, drawn="count(*)", written="count(passenger_count)").first()
+    # A file for every core, so that all of them can load the delivery.
+    per_core = counts.written // spark.sparkContext.defaultParallelism + 1
+    per_file = min(max(per_core, _FEWEST_TRIPS_PER_FILE), TRIPS_PER_FILE)
+    path = write_delivery(prepared, output_folder, trips_per_file=per_file)
+
     row_counts = {
         "read": counts.drawn if drawn is trips else trips.count(),
         "drawn": counts.drawn,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -56,25 +56,29 @@ class LoadReport:
     warnings: list[str] = field(default_factory=list)
     errors: list[str] = field(default_factory=list)
 
+    def __add__(self, other: LoadReport) -> LoadReport:
+        return LoadReport(
+            self.row_counts | other.row_counts,
+            sorted(self.warnings + other.warnings),
+            sorted(self.errors + other.errors),
+        )
+
 
-def validate(tables: Mapping[Table, DataFrame]) -> LoadReport:
-    """Check warehouse tables, among which must be the dimensions of every fact.
+def validate(tables: Mapping[Table, DataFrame], only: Collection[Table] = ()) -> LoadReport:
+    """Check warehouse tables, or ``only`` some; among them must be the dimensions of every fact.
 
     A broken primary or foreign key raises ``IntegrityError``. A repeated alternate key, a missing
     required value or an overlong label is only reported: dropping its trip would lose revenue.
     """
-    checks = [_check_member_keys]
-    if model.STG_TRIP in tables:
-        checks.append(_check_staging)
-    if model.FACT_TRIP in tables:
-        checks.append(_check_trip_ids)
-    checks += [partial(_check_fact, fact) for fact in REQUIRED_MEASURES if fact in tables]
+    chosen = {table: tables[table] for table in only or tables}
+    checks = [partial(_check_member_keys, chosen)]
+    if model.STG_TRIP in chosen:
+        checks.append(partial(_check_staging, chosen))
+    if model.FACT_TRIP in chosen:
+        checks.append(partial(_check_trip_ids, chosen))
+    checks += [partial(_check_fact, fact, tables) for fact in REQUIRED_MEASURES if fact in chosen]
     spark = next(iter(tables.values())).sparkSession
-    report = LoadReport()
-    for found in run_concurrently(spark, {c: partial(c, tables) for c in checks}).values():
-        report.row_counts |= found.row_counts
-        report.warnings += sorted(found.warnings)
-        report.errors += sorted(found.errors)
+    report = sum(run_concurrently(spark, dict(enumerate(checks))).values(), LoadReport())
 
     if report.errors:
         raise IntegrityError("; ".join(report.errors))

@@ -97,7 +97,7 @@ class _NumberSource(NamedTuple):
 
 
 _FROM_DOUBLES = _NumberSource(
-    estimate="coalesce({}, 0D)".format,
+    estimate="nanvl(coalesce({}, 0D), 0D)".format,
     exact=numbers.finite_or_zero,
     text=lambda double: numbers.shortest_text(numbers.finite_or_zero(double)),
     is_positive=lambda double: f"{numbers.finite_or_zero(double)} > 0",
@@ -202,18 +202,26 @@ def with_calendar_keys(trips: DataFrame) -> DataFrame:
     return derive(trips, **_calendar_columns())
 
 
-def stage_trips(raw: DataFrame, zones: DataFrame, keep: Sequence[str] = ("trip_id",)) -> DataFrame:
+def stage_trips(
+    raw: DataFrame,
+    zones: DataFrame,
+    keep: Sequence[str] = ("trip_id",),
+    measures: Collection[str] = MEASURES,
+) -> DataFrame:
     """Stage raw trips against the repaired zone lookup, passing the columns ``keep`` through.
 
     The result is that of preparing, delivering and staging them as text, without the detour.
+    The exact ``measures`` take long to plan, so short queries name only those that they use.
     """
     trips = with_code_labels(with_zone_labels(valid_trips(raw), zones))
-    return _staged(trips, keep, _FROM_DOUBLES)
+    return _staged(trips, keep, _FROM_DOUBLES, measures)
 
 
-def stage_pickups(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def stage_pickups(
+    raw: DataFrame, zones: DataFrame, measures: Collection[str] = MEASURES
+) -> DataFrame:
     """As ``stage_trips`` without the dropoff labels, whose lookup Spark cannot prune by itself."""
-    return stage_trips(raw.drop("dolocationid"), zones)
+    return stage_trips(raw.drop("dolocationid"), zones, measures=measures)
 
 
 def stage_processed_trips(processed: DataFrame, keep: Sequence[str] = ("trip_id",)) -> DataFrame:
@@ -236,10 +244,12 @@ def stage_processed_trips(processed: DataFrame, keep: Sequence[str] = ("trip_id"
         **{name: labels.clean_label(code) for code, name in CODE_LABELS.items()},
         **{label: labels.clean_label(label) for label in (*PICKUP_LABELS, *DROPOFF_LABELS)},
     )
-    return _staged(trips, keep, _FROM_TEXT)
+    return _staged(trips, keep, _FROM_TEXT, MEASURES)
 
 
-def _staged(trips: DataFrame, keep: Sequence[str], source: _NumberSource) -> DataFrame:
+def _staged(
+    trips: DataFrame, keep: Sequence[str], source: _NumberSource, measures: Collection[str]
+) -> DataFrame:
     """Derive flags and measures from the unrounded numbers, and round everything once."""
     derived = {
         **_calendar_columns(),
@@ -256,7 +266,8 @@ def _staged(trips: DataFrame, keep: Sequence[str], source: _NumberSource) -> Dat
         **{column: source.rounded(column) for column in NUMBERS},
     }
     known = {name: name for name in trips.columns} | derived
-    return trips.selectExpr(*keep, *(f"{known[c]} AS {c}" for c in STAGED_COLUMNS if c in known))
+    wanted = (c for c in STAGED_COLUMNS if c in known and (c in measures or c not in MEASURES))
+    return trips.selectExpr(*keep, *(f"{known[c]} AS {c}" for c in wanted))
 
 
 def _calendar_columns() -> dict[str, str]:
