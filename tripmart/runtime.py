@@ -22,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Even without the UI, Spark describes a plan anew after every stage; the long form is slow.
+    "spark.sql.ui.explainMode": "simple",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, so a fused stage beyond it is better run in pieces.

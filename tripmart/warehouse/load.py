@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tripmart.functions.sql import derive
 from tripmart.runtime import run_concurrently, temporary_results
 from tripmart.sources import deliveries
 from tripmart.sources.folder import fingerprint
-from tripmart.sources.store import TableStore
+from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import write_dimensions
 from tripmart.warehouse.prepare import deliver_trips
@@ -43,15 +43,16 @@ def load_warehouse(
         if keep_staging:
             staged = tables[model.STG_TRIP] = draft.write(model.STG_TRIP, staged)
         tables |= write_dimensions(draft, staged)
-        tables[model.FACT_TRIP] = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
 
-        def add_daily_fact() -> LoadReport:
-            cells = facts.fact_daily_zone_vendor(tables[model.FACT_TRIP])
-            daily = {model.FACT_DAILY: draft.write(model.FACT_DAILY, cells)}
-            return validate(tables | daily, only=daily)
+        def add_facts() -> LoadReport:
+            trips = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
+            return _together(
+                draft,
+                lambda: validate(tables | {model.FACT_TRIP: trips}, only=[model.FACT_TRIP]),
+                lambda: _add(draft, tables, model.FACT_DAILY, facts.fact_daily_zone_vendor(trips)),
+            )
 
-        steps = {"checks": lambda: validate(tables), "daily fact": add_daily_fact}
-        report = sum(run_concurrently(store.spark, steps).values(), LoadReport())
+        report = _together(draft, lambda: validate(tables), add_facts)
         draft.properties |= {"load": asdict(report), "source_ids": source_ids}
     log.info("Loaded %s; rows: %s", store.path, report.row_counts)
     return report
@@ -59,21 +60,16 @@ def load_warehouse(
 
 def load_trip_fact(store: TableStore, staged: DataFrame) -> LoadReport:
     """Load a mart of the trip fact and its eight dimensions."""
-    with temporary_results(store.spark), store.update(start_empty=True) as draft:
-        tables = write_dimensions(draft, staged)
-        tables[model.FACT_TRIP] = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
-        draft.properties["load"] = asdict(report := validate(tables))
-    return report
+    return _load_mart(store, staged, model.DIMENSIONS, model.FACT_TRIP, facts.fact_trip)
 
 
 def load_daily_fact(store: TableStore, staged: DataFrame) -> LoadReport:
     """Load a mart of the daily fact and its three dimensions, without storing any trip."""
-    with temporary_results(store.spark), store.update(start_empty=True) as draft:
-        tables = write_dimensions(draft, staged, model.DAILY_DIMENSIONS)
-        daily = facts.fact_daily_zone_vendor(facts.with_keys(staged, tables, model.DAILY_ROLES))
-        tables[model.FACT_DAILY] = draft.write(model.FACT_DAILY, daily)
-        draft.properties["load"] = asdict(report := validate(tables))
-    return report
+
+    def build(trips: DataFrame, tables: facts.Dimensions) -> DataFrame:
+        return facts.fact_daily_zone_vendor(facts.with_keys(trips, tables, model.DAILY_ROLES))
+
+    return _load_mart(store, staged, model.DAILY_DIMENSIONS, model.FACT_DAILY, build)
 
 
 def load_warehouse_from_csv(
@@ -118,3 +114,31 @@ def build_warehouse(
             draft.properties["pending_delivery"] = pending
     report = load_warehouse_from_csv(spark, [pending["path"]], warehouse_path, "delivery")
     return replace(report, row_counts=pending["row_counts"] | report.row_counts)
+
+
+def _load_mart(
+    store: TableStore,
+    staged: DataFrame,
+    dimensions: Sequence[Table],
+    fact: Table,
+    build: Callable[[DataFrame, facts.Dimensions], DataFrame],
+) -> LoadReport:
+    with temporary_results(store.spark), store.update(start_empty=True) as draft:
+        tables = write_dimensions(draft, staged, dimensions)
+        report = _together(
+            draft,
+            lambda: validate(tables),
+            lambda: _add(draft, tables, fact, build(staged, tables)),
+        )
+        draft.properties["load"] = asdict(report)
+    return report
+
+
+def _add(draft: Draft, dimensions: facts.Dimensions, fact: Table, rows: DataFrame) -> LoadReport:
+    """Write a fact and check it as stored."""
+    return validate({**dimensions, fact: draft.write(fact, rows)}, only=[fact])
+
+
+def _together(draft: Draft, *steps: Callable[[], LoadReport]) -> LoadReport:
+    """Run steps side by side, so that tables are checked while the next are being written."""
+    return sum(run_concurrently(draft.spark, dict(enumerate(steps))).values(), LoadReport())

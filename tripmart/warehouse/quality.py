@@ -71,7 +71,8 @@ def validate(tables: Mapping[Table, DataFrame], only: Collection[Table] = ()) ->
     required value or an overlong label is only reported: dropping its trip would lose revenue.
     """
     chosen = {table: tables[table] for table in only or tables}
-    checks = [partial(_check_member_keys, chosen)]
+    keyed = {t: rows for t, rows in chosen.items() if t not in (model.STG_TRIP, model.FACT_TRIP)}
+    checks = [partial(_check_member_keys, keyed)] if keyed else []
     if model.STG_TRIP in chosen:
         checks.append(partial(_check_staging, chosen))
     if model.FACT_TRIP in chosen:
@@ -213,7 +214,6 @@ def _check_member_keys(tables: Mapping[Table, DataFrame]) -> LoadReport:
     keys = {
         f"{table.name}.{name}": Key(rows, columns)
         for table, rows in tables.items()
-        if table not in (model.STG_TRIP, model.FACT_TRIP)
         for name, columns in {_PRIMARY: table.key, **model.UNIQUE_KEYS.get(table, {})}.items()
     }
     found = LoadReport()
