@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import pfor
 from tripmart.llm.arrays import binary_array, bounded_slices, offsets_of
 from tripmart.llm.text import or_empty
-from tripmart.llm.tokenizing import ID_TYPE, SLICE_BYTES, Vocabulary
+from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
 from tripmart.llm.workers import ship_library, text_slices
 from tripmart.operators.running import running_sums
 from tripmart.runtime import file_system, hadoop_path
@@ -154,7 +154,7 @@ def _arrow_location(folder: str) -> tuple[FileSystem, str]:
 def _write_part(
     vocabulary: Vocabulary, folder: str, percentile: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"], SLICE_BYTES))
+    slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
     if (first := next(slices, None)) is None:
         return
     part = TaskContext.get().partitionId()

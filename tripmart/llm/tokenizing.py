@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import chain
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,16 @@ from tripmart.llm.arrays import binary_array, flat_bytes, mix, offsets_of
 from tripmart.llm.workers import ship_library, text_slices
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 4 * 2**20
 
-_CACHED_WORDS = 2_500_000
-_KEY_BYTES = 32
-_IDS_PER_WORD = 14
-_WORDS_PER_CALL = 32
+_CACHED_WORDS = 1_500_000
+_KEY_BYTES = 24
+_IDS_PER_WORD = 11
+_WORDS_PER_CALL = 64
+_SEPARATOR = "\x01"
 _SPACING_PROBE = " It's  a test,\tof 12\n\nsmall \u0301words .\r\n\x0b(Éh\x0cbien) in the end "
 
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -49,8 +52,8 @@ class Vocabulary:
 
         No special token is added, other than the end id after each text if it is ``ended``.
         """
-        encoder, texts = _encoder(self.definition.value), texts.fill_null("")
-        parts = [encoder.encode(texts[rows]) for rows in text_slices(texts, SLICE_BYTES)]
+        encoder, texts = _encoder(self.definition), texts.fill_null("")
+        parts = [encoder.encode(texts[rows]) for rows in text_slices(texts)]
         ids, lengths = (np.concatenate(column) for column in zip(*parts, strict=True))
         if ended:
             return np.insert(ids, np.cumsum(lengths), self.end_id), offsets_of(lengths + 1)
@@ -70,8 +73,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         if not self.by_word:
-            ids = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
-            return np.concatenate(ids), np.array(list(map(len, ids)))
+            return self._encode_each(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct_ids = self._cache.look_up(coded.dictionary, self._encode_words)
@@ -80,7 +82,7 @@ class Encoder:
         return data.view(ID_TYPE), np.diff(offsets[first_words]) // ID_TYPE.itemsize
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _ignores_spacing(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -88,16 +90,21 @@ class Encoder:
         return self._ids(probe) == list(chain.from_iterable(map(self._ids, probe.split())))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts, ids, owners, sizes = words.to_numpy(zero_copy_only=False).tolist(), [], [], []
-        firsts = np.arange(0, len(texts), _WORDS_PER_CALL)
-        for first in firsts:
-            some = texts[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            owners += encoding.word_ids
-            sizes.append(len(encoding))
-        places = np.array(owners, int) + np.repeat(firsts, np.array(sizes, int))
-        return np.array(ids, ID_TYPE), np.bincount(places, minlength=len(texts))
+        """Encode words many to a call, with a rare word between them at whose id to cut."""
+        texts, ids = words.to_numpy(zero_copy_only=False).tolist(), []
+        separator = self._ids(_SEPARATOR)
+        cut = separator[0] if len(separator) == 1 else -1
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            ids += self._ids(f" {_SEPARATOR} ".join([*texts[first : first + _WORDS_PER_CALL], ""]))
+        joined = np.array(ids, ID_TYPE)
+        cuts = np.flatnonzero(joined == cut)
+        if len(cuts) != len(texts):
+            return self._encode_each(texts)
+        return np.delete(joined, cuts), np.diff(cuts, prepend=-1) - 1
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(self._ids(text), ID_TYPE) for text in texts]
+        return np.concatenate(ids), np.array(list(map(len, ids)))
 
 
 class _WordCache:
@@ -159,7 +166,8 @@ def _filled(sizes: np.ndarray) -> np.ndarray:
     return np.arange(_IDS_PER_WORD) < sizes[:, None]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per worker process, whose words then serve all its tasks."""
-    return Encoder(definition)
+def _encoder(definition: Broadcast) -> Encoder:
+    """One encoder per worker process, which serves all tasks of a job and goes with the job."""
+    if definition not in _encoders:
+        _encoders[definition] = Encoder(definition.value)
+    return _encoders[definition]

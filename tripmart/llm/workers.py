@@ -44,9 +44,14 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of at most ``limit`` bytes; a longer text is a run of its own."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts of at most ``SLICE_BYTES``; a longer text is a run of its own.
+
+    After each, the memory that Arrow would otherwise hold on to goes back to the executor.
+    """
+    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
