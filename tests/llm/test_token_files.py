@@ -30,6 +30,8 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_folder, file, by_word):
     draw = random.Random(0)
     pieces = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\x00'sSΣİé1.🙂漢", "it", "<|endoftext|>", "ll"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(3000)]
+    texts[7] = "the \x01 separator\x01 as text"
+    texts[8] = texts[999] = f"{'a' * 23} {'a' * 24} {'a' * 25} {'1' * 13} {'1' * 14}"
     plain = Tokenizer.from_file(str(tokenizer_folder / file))
     encoder = Encoder(plain.to_str(), cached_words=500)
 
@@ -43,7 +45,7 @@ def test_encoding_word_by_word_changes_no_id(tokenizer_folder, file, by_word):
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 9), max_size=50),
+    st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 70_000) | st.integers(0, 9), max_size=50),
     st.integers(1, 40),
     st.sampled_from([0, 50, 90, 100]),
 )
@@ -53,12 +55,13 @@ def test_any_values_survive_the_block_code(values, times, percentile):
     assert np.array_equal(decoded[: len(values)], values)
 
 
-def test_outliers_become_exceptions_and_do_not_widen_their_block():
+@pytest.mark.parametrize(("outlier", "high_bytes"), [(72_047, 1), (72_048, 2), (2**32 - 1, 4)])
+def test_outliers_become_exceptions_and_do_not_widen_their_block(outlier, high_bytes):
     values = 70_000 + np.arange(128, dtype=np.uint32) % 8
-    values[[5, 77]] = 2**32 - 1
+    values[[5, 77]] = outlier
     coded, _ = pfor.encode_blocks(values)
-    assert coded[:6] == (70_000).to_bytes(4, "little") + bytes([3, 2])
-    assert len(coded) == 6 + 3 * 16 + 2 * 5
+    assert coded[:7] == (70_000).to_bytes(4, "little") + bytes([3, 2, high_bytes])
+    assert len(coded) == 7 + 3 * 16 + 2 * (1 + high_bytes)
 
 
 @pytest.fixture(scope="module")

@@ -4,9 +4,9 @@ Values are coded in blocks of 128, as their distance from the block's minimum. T
 which a chosen percentile of the distances needs, and the higher bits of the others are listed as
 exceptions. A block is, in little-endian order::
 
-    minimum u32, width u8, exceptions u8
-    width x 16 bytes           plane b holds bit b of all 128 distances, first value in the low bit
-    exceptions x (u8, u32)     the value's place in the block, and its bits above the width
+    minimum u32, width u8, exceptions u8, high_bytes u8
+    width x 16 bytes                 plane b holds bit b of all distances, the first in its low bit
+    exceptions x (u8, high_bytes)    the value's place in the block, and its bits above the width
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ BLOCK = 128
 PERCENTILE = 90
 
 _PLANE_BYTES = BLOCK // 8
-_HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1")])
+_HEADER = np.dtype(
+    [("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")]
+)
 _EXCEPTION = np.dtype([("place", "u1"), ("high", "<u4")])
 _IN_HEADER, _IN_PLANES, _IN_EXCEPTIONS = _SECTIONS = np.arange(3, dtype=np.uint8)
 
@@ -35,11 +37,12 @@ def encode_blocks(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[b
     headers["minimum"] = blocks.min(axis=1)
     distances = blocks - headers["minimum"][:, None]
     rank = max(math.ceil(BLOCK * percentile / 100) - 1, 0)
-    headers["width"] = np.frexp(np.sort(distances, axis=1)[:, rank])[1]
+    headers["width"] = _bit_lengths(np.sort(distances, axis=1)[:, rank])
 
     high = distances >> headers["width"][:, None]
     owners, places = np.nonzero(high)
     headers["exceptions"] = np.bincount(owners, minlength=len(blocks))
+    headers["high_bytes"] = (_bit_lengths(high.max(axis=1)) + 7) // 8
     exceptions = np.empty(len(places), _EXCEPTION)
     exceptions["place"], exceptions["high"] = places, high[owners, places]
 
@@ -53,7 +56,7 @@ def encode_blocks(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[b
     data = np.empty(len(section), np.uint8)
     data[section == _IN_HEADER] = headers.view(np.uint8)
     data[section == _IN_PLANES] = planes[used].ravel()
-    data[section == _IN_EXCEPTIONS] = exceptions.view(np.uint8)
+    data[section == _IN_EXCEPTIONS] = exceptions.view(np.uint8)[_used_exception_bytes(headers)]
     return data.tobytes(), sizes.sum(axis=1)
 
 
@@ -75,19 +78,30 @@ def decode_blocks(coded: bytes, block_sizes: np.ndarray) -> np.ndarray:
         distances <<= 1
         distances |= np.unpackbits(planes[:, bit], axis=1, bitorder="little")
 
-    exceptions = data[section == _IN_EXCEPTIONS].view(_EXCEPTION)
     owners = np.repeat(np.arange(len(headers)), headers["exceptions"])
+    exceptions = np.zeros(len(owners), _EXCEPTION)
+    exceptions.view(np.uint8)[_used_exception_bytes(headers)] = data[section == _IN_EXCEPTIONS]
     distances[owners, exceptions["place"]] |= exceptions["high"] << headers["width"][owners]
     return (distances + headers["minimum"][:, None]).ravel()
 
 
+def _bit_lengths(values: np.ndarray) -> np.ndarray:
+    return np.frexp(values)[1]
+
+
+def _used_exception_bytes(headers: np.ndarray) -> np.ndarray:
+    high_bytes = np.repeat(headers["high_bytes"], headers["exceptions"])
+    return (np.arange(_EXCEPTION.itemsize) <= high_bytes[:, None]).ravel()
+
+
 def _used_planes(headers: np.ndarray) -> np.ndarray:
     return np.arange(headers["width"].max(initial=0)) < headers["width"][:, None]
 
 
 def _section_sizes(headers: np.ndarray) -> np.ndarray:
-    counts = np.column_stack([np.ones(len(headers), int), headers["width"], headers["exceptions"]])
-    return counts * [_HEADER.itemsize, _PLANE_BYTES, _EXCEPTION.itemsize]
+    planes = headers["width"].astype(int) * _PLANE_BYTES
+    exceptions = headers["exceptions"] * (1 + headers["high_bytes"].astype(int))
+    return np.column_stack([np.full(len(headers), _HEADER.itemsize), planes, exceptions])
 
 
 def _section_of_each_byte(sizes: np.ndarray) -> np.ndarray:
