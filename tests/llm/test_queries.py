@@ -132,11 +132,14 @@ def test_each_stage_of_the_pipeline_decides_on_all_that_the_last_one_kept(spark,
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCS, []], ids=["odd", "empty"])
-def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, rows):
+def test_the_pipeline_runs_on_odd_and_empty_tables(spark, tmp_path, monkeypatch, rows):
     docs = documents(spark, [(*row, None) for row in rows], "source")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     docs.selectExpr("doc_id", "INT(NULL) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", str(tmp_path), f"{tmp_path}/sequences"])
+    corpus_pipeline.main()
 
-    assert {piece.doc_id for piece in pieces.collect()} == {n for n, _ in rows[2:]}
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert all(len(sequence.ids) == 4 * 4096 for sequence in sequences)
+    assert {s.doc_id for row in sequences for s in row.segments} == {n for n, _ in rows[2:]}

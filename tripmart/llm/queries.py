@@ -58,10 +58,8 @@ def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel
 def standard_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of the packed documents, with their ``ids`` and a checksum of them."""
     pieces = pack_examples(docs, standard_vocabulary(docs.sparkSession), SEQUENCE_LIMITS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    in_document = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pieces.select(*in_document, "sequence_id", "offset", "loss_tokens", "ids")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
