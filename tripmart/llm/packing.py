@@ -108,9 +108,9 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> list[list
         raise ValueError("An item is larger than a bin")
     weights = demands.sum(axis=0) / capacity.astype(float) ** 3
     waiting = np.argsort((demands * weights * capacity).sum(axis=1), kind="stable")
-    bins = []
+    by_dimension, bins = np.ascontiguousarray(demands.T, float), []
     while len(waiting):
-        needs = np.ascontiguousarray(demands[waiting].T, float)
+        needs = by_dimension.take(waiting, axis=1)
         share = int(len(waiting) / max((needs.sum(axis=1) / capacity).max(), 1))
         is_crowded = (2 * share * needs.min(axis=1) > capacity).any()
         chosen = _filling(needs, capacity, weights, share if is_crowded else 0)
@@ -152,7 +152,8 @@ def _packed(pool: pa.Table, vocabulary: Vocabulary, limits: Limits) -> pa.Table:
     ids, offsets = vocabulary.encode(pool["text"].combine_chunks())
     prompt_ids, prompt_offsets = vocabulary.encode(pool["prompt"].combine_chunks(), ended=False)
     prompt_sizes, sizes = np.diff(prompt_offsets), np.diff(prompt_offsets + offsets)
-    ids = np.insert(ids, np.repeat(offsets[:-1], prompt_sizes), prompt_ids)
+    if len(prompt_ids):
+        ids = np.insert(ids, np.repeat(offsets[:-1], prompt_sizes), prompt_ids)
 
     examples = enumerate(zip(prompt_sizes.tolist(), sizes.tolist(), strict=True))
     pieces = [(row, *piece) for row, example in examples for piece in _cut(*example, limits)]

@@ -25,9 +25,9 @@ from tripmart.llm.workers import ship_library, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 2_500_000
 _KEY_BYTES = 24
-_IDS_PER_WORD = 11
+_IDS_PER_WORD = 13
 _WORDS_PER_CALL = 64
 _SEPARATOR = "\x01"
 _SPACING_PROBE = " It's  a test,\tof 12\n\nsmall \u0301words .\r\n\x0b(Éh\x0cbien) in the end "
