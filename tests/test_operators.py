@@ -66,12 +66,14 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(events, monkeypatch, capsys,
     assert_same_rows(joined, events.join(lookup, "key", how))
 
 
-def test_a_large_lookup_is_copied_only_for_hot_keys(spark, monkeypatch):
+@pytest.mark.parametrize("counts", [None, "uses"], ids=["searched", "counted"])
+def test_a_large_lookup_is_copied_only_for_hot_keys(spark, monkeypatch, counts):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 7, id) AS key")
     lookup = spark.range(30_000).selectExpr("INT(id) AS key", "id + 1 AS next")
+    lookup = lookup.selectExpr("*", "IF(key = 7, 10001, INT(key % 3 > 0)) AS uses")
 
-    joined = skew.join_lookup(rows, lookup, ["key"], "inner").where("next = key + 1")
+    joined = skew.join_lookup(rows, lookup, ["key"], "inner", counts).where("next = key + 1")
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
         placed = joined.selectExpr("key", "spark_partition_id()")
         found = tuples(placed)
@@ -123,7 +125,22 @@ def test_quantiles_are_values_at_exact_places(events):
         assert all(row[name] == values[math.ceil(q * row.size) - 1] for name, q in levels.items())
 
 
-def test_overlaps_equal_a_comparison_of_all_pairs(events):
+def test_the_timeline_has_one_row_per_key_and_tick(events):
+    starts = [(key, 2 * start + 1) for _, key, start, _ in EVENTS]
+    ends = [(key, 2 * end) for _, key, _, end in EVENTS]
+
+    def so_far(ticks, key, tick):
+        return sum(k == key and t <= tick for k, t in ticks)
+
+    assert sorted(tuples(intervals.interval_timeline(events, ["key"], "start", "end"))) == [
+        (*point, count, so_far(starts, *point), so_far(ends, *point))
+        for point, count in sorted(Counter(starts + ends).items())
+    ]
+
+
+@pytest.mark.parametrize("limit", [skew.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_overlaps_equal_a_comparison_of_all_pairs(events, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     found = intervals.count_overlaps(events, "id", ["key"], "start", "end")
 
     def compare(n, key, start, end):

@@ -64,7 +64,9 @@ def test_row_by_row_work_needs_neither_a_shuffle_nor_python(plan_of, query):
         "route_matrix",
     ],
 )
-def test_windows_see_aggregates_and_no_rows_are_paired(plan_of, query):
+def test_windows_see_aggregates_and_no_rows_are_paired(plan_of, monkeypatch, query):
+    # Left unstored, the timeline of overlaps shows in the plan.
+    monkeypatch.setattr("tripmart.operators.intervals.materialize", lambda rows: rows)
     steps = plan_of(query, "simple")
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", steps)
     for below_window in steps.split("Window [")[1:]:

@@ -1,9 +1,8 @@
 """Questions about times and intervals, answered without comparing rows in pairs.
 
-Times are whole seconds. Rows are first reduced to one per key, time and salt, so what a window
-sorts is bounded by the calendar and not by traffic. The answers are joined back on the same
-three, with one match per row. They grow with the input, so those joins are never broadcast.
-``row_id`` is the unique column that the salt is taken from.
+Times are whole seconds. Rows are first reduced to their distinct keys and times, so what a window
+sorts is bounded by the calendar and not by traffic. The answers are joined back with one match per
+row, and a salt spreads the rows of a crowded second. ``row_id`` is a column that is unique.
 """
 
 from __future__ import annotations
@@ -15,7 +14,22 @@ from pyspark.sql import DataFrame
 from tripmart.functions.clock import DAY, floor_to
 from tripmart.functions.sql import aggregate, derive
 from tripmart.operators.running import running_sums
-from tripmart.operators.skew import salt_of
+from tripmart.operators.skew import join_lookup, salt_of
+from tripmart.runtime import materialize
+
+
+def interval_timeline(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per key and ``tick``: its starts or ends as ``events``, and all ``started`` and ``ended``.
+
+    A second has two ticks. Ends get the even one and starts the odd, so touching is no overlap.
+    """
+    events = rows.selectExpr(*key, f"stack(2, 2 * {start} + 1, 2 * {end}) AS tick")
+    counts = aggregate(events.groupBy(*key, "tick"), events="count(*)")
+    counts = derive(counts, starts="events * (tick & 1)")
+    so_far = running_sums(counts, key, "tick", floor_to("tick", 2 * DAY), ["events", "starts"])
+    return so_far.selectExpr(
+        *key, "tick", "events", "running_starts started", "running_events - running_starts ended"
+    )
 
 
 def count_overlaps(
@@ -26,24 +40,15 @@ def count_overlaps(
     Returns id and key with ``open_at_start``, the others under way at the start, and
     ``overlapping``, those that share a moment. Both are starts so far less ends so far.
     """
-    point = [*key, "time", "salt"]
-    events = rows.selectExpr(
-        row_id,
-        *key,
-        f"{salt_of(row_id)} AS salt",
-        # Ends get the even half of a second and starts the odd one, so touching is no overlap.
-        f"stack(2, 2 * {start} + 1, 2 * {end}) AS time",
-    )
-    is_start = "(time & 1) = 1"
-    counts = aggregate(
-        events.groupBy(*point), starts=f"count_if({is_start})", ends=f"count_if(NOT {is_start})"
-    )
-    timeline = running_sums(counts, key, "time", floor_to("time", 2 * DAY), ["starts", "ends"])
-    ended = f"max(IF({is_start}, running_ends, NULL))"
-    return aggregate(
-        events.join(timeline.hint("merge"), point).groupBy(row_id, *key),
-        open_at_start=f"min(running_starts) - {ended} - 1",
-        overlapping=f"max(running_starts) - {ended} - 1",
+    timeline = materialize(interval_timeline(rows, key, start, end))
+    starts, ends = timeline.where("tick & 1 = 1"), timeline.where("tick & 1 = 0")
+    at_start = starts.selectExpr(*key, "tick AS opens", "events AS opening", "started", "ended")
+    at_end = ends.selectExpr(*key, "tick AS closes", "events AS closing", "started AS met")
+
+    ticks = rows.selectExpr(row_id, *key, f"2 * {start} + 1 AS opens", f"2 * {end} AS closes")
+    opened = join_lookup(ticks, at_start, [*key, "opens"], "inner", counts="opening")
+    return join_lookup(opened, at_end, [*key, "closes"], "inner", counts="closing").selectExpr(
+        row_id, *key, "started - ended - 1 AS open_at_start", "met - ended - 1 AS overlapping"
     )
 
 

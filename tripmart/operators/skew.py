@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 SALTS = 32
 BROADCAST_BYTES = 16 * 2**20
 
-# At most a hundred keys count as hot. Adaptive execution splits what the others make uneven.
-_HOT_SHARE = 0.01
+# At most so many keys count as hot. Adaptive execution splits what the others make uneven.
+_HOT_KEYS = 100
 
 
 def salt_of(row_id: str) -> str:
@@ -31,13 +31,18 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    counts: str | None = None,
 ) -> DataFrame:
     """Join skewed rows to a lookup that is read from files; ``how`` is left, inner or left_semi.
 
     If its files show the lookup to be small, it is broadcast and the rows stay where they are.
     Otherwise one pass over the key columns finds the hot keys. Only their entries are copied, and
     their rows dealt among the copies. A stream cannot be searched ahead, and is joined as it is.
+    If a column of the lookup ``counts`` each key's rows, its largest values replace that pass.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
@@ -45,7 +50,10 @@ def join_lookup(
         return rows.join(lookup, list(on), how)
     types = dict(rows.dtypes)
     digest = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
-    (hot,) = rows.select(digest.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    if counts:
+        hot = [key for (key,) in lookup.orderBy(F.desc(counts)).select(digest).take(_HOT_KEYS)]
+    else:
+        (hot,) = rows.select(digest.alias("key")).freqItems(["key"], 1 / _HOT_KEYS).first()
     copies = F.when(digest.isin(hot), SALTS).otherwise(1)
     copied = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     dealt = rows.withColumn("_copy", F.pmod(F.spark_partition_id(), copies))
