@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_DOCS, documents, lower_ascii, plan_of, prose
 from tests.support import tuples
 from tripmart.llm.exact_dedup import RepeatFilter, drop_exact_duplicates, find_exact_duplicates
-from tripmart.runtime import materialize
+from tripmart.runtime import materialize, session_setting
 
 # Groups of every size at which a counter or a sum of counters runs over, among unique texts.
 GROUPS = [text for size in (2, 3, 15, 16, 17, 256, 600) for text in [f"Copy {size}"] * size]
@@ -47,6 +47,19 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert Counter(tuples(kept, "doc_id")) == Counter((row[0],) for row in expected() if row[3])
 
 
+def test_a_much_repeated_row_is_thinned_out_before_the_shuffle(spark):
+    numbers = spark.range(9000, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        kept = drop_exact_duplicates(numbers.selectExpr("doc_id", "STRING(doc_id) AS text"))
+        assert len(kept.collect()) == 6001
+
+    steps = [kept._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += map(step.children().apply, range(step.children().size()))
+    shuffles = [step for step in steps if step.nodeName() == "Exchange"]
+    assert max(step.longMetric("shuffleRecordsWritten").value() for step in shuffles) < 300
+
+
 def test_nearly_all_unique_rows_miss_the_filter(spark):
     numbers = spark.range(22_000).selectExpr("id % 20000 AS n")
     digests = materialize(numbers.selectExpr("n", "sha2(STRING(n), 256) AS text_sha256"))

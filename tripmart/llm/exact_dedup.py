@@ -129,14 +129,15 @@ def drop_exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Da
         docs.select(F.struct("*").alias("doc"), "doc_id", text_digest("text").alias("text_sha256"))
     )
 
-    # With the id in the key, the members of a large group spread over all tasks.
+    # With the id in the key, the members of a large group spread over all tasks. Rows that repeat
+    # their id too are cut to one in each task before the shuffle, which the join then reuses.
     key = F.struct("text_sha256", "doc_id").alias("key")
     winners = suspect_digests.groupBy("text_sha256").agg(F.max("doc_id").alias("doc_id"))
     staying = (
         suspects.select("doc", key)
-        .join(winners.select(key).hint("merge"), "key", "left_semi")
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("doc.text")))
         .where("place = 1")
+        .join(winners.select(key).hint("merge"), "key")
     )
     return unique.select("doc").union(staying.select("doc")).select("doc.*")
 
