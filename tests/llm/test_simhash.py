@@ -105,3 +105,11 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark, monkeypatch
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_a_much_repeated_row_stays_once_where_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tripmart.operators.skew.BROADCAST_BYTES", 0)
+    unique = [(n, prose(n, 40)) for n in range(60)]
+    docs = documents(spark, [*unique, *[unique[0]] * 40, *[(None, unique[1][1])] * 40])
+
+    assert sorted(tuples(drop_near_duplicates(docs), "doc_id", "text")) == unique

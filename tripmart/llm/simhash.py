@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.arrays import bounded_slices, offsets_of, ranges
 from tripmart.llm.components import connected_components, spanning_stars
 from tripmart.llm.workers import ship_library, text_function
-from tripmart.operators.skew import is_small, join_lookup
+from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -72,14 +72,13 @@ def drop_near_duplicates(
         .groupBy("identity", (F.col("identity") == F.col("leader")).alias("leads"))
         .count()
         .where("NOT leads OR count > 1")
-        .drop("count")
     )
     rows = docs.select(F.struct("*").alias("doc"), _identity())
-    lookup = F.broadcast(verdicts) if is_small(verdicts) else verdicts
-    staying = rows.join(lookup, "identity", "left").where("leads IS NULL").select("doc")
+    judged = join_lookup(rows, verdicts, ["identity"], counts="count")
+    staying = judged.where("leads IS NULL").select("doc")
     if not (repeated_leaders := verdicts.where("leads")).isEmpty():
         place = F.row_number().over(Window.partitionBy("identity").orderBy("doc.text"))
-        copies = join_lookup(rows, repeated_leaders, ["identity"], "left_semi")
+        copies = join_lookup(rows, repeated_leaders, ["identity"], "left_semi", counts="count")
         staying = staying.union(copies.withColumn("place", place).where("place = 1").select("doc"))
     return staying.select("doc.*")
 
@@ -130,7 +129,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     members = materialize(docs.select(_identity(), fingerprint("text").alias("fingerprint")))
     classes = materialize(
         members.groupBy("fingerprint").agg(
-            F.min("identity").alias("leader"), F.count("*").alias("group_size")
+            F.min("identity").alias("leader"), F.count("*").alias("copies")
         )
     )
     # Each fingerprint fans out into dozens of variants, so even a small table needs all cores.
@@ -143,11 +142,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = materialize(
         rooted.groupBy("root")
-        .agg(F.min("leader").alias("leader"), F.sum("group_size").alias("group_size"))
+        .agg(
+            F.min("leader").alias("leader"),
+            F.sum("copies").alias("group_size"),
+            F.count("*").alias("classes"),
+        )
         .where("group_size > 1")
     )
-    labels = join_lookup(rooted.select("fingerprint", "root"), groups, ["root"], "inner")
-    return join_lookup(members, materialize(labels), ["fingerprint"]).selectExpr(
+    labels = join_lookup(rooted.drop("leader"), groups, ["root"], "inner", counts="classes")
+    labels = materialize(labels.select("fingerprint", "copies", "leader", "group_size"))
+    return join_lookup(members, labels, ["fingerprint"], counts="copies").selectExpr(
         "identity",
         "fingerprint",
         "coalesce(leader, identity) AS leader",
