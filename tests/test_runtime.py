@@ -39,6 +39,23 @@ def test_a_cluster_is_warned_of_a_folder_on_each_machines_own_disk():
         runtime.shared_folder(session_on("yarn", {runtime.SHARED_FOLDER_SETTING: "file:///work"}))
 
 
+def test_a_cluster_is_also_warned_where_a_bare_path_means_the_local_disk(spark):
+    cluster = session_on("yarn", {runtime.SHARED_FOLDER_SETTING: "/work"})
+    cluster._jvm, cluster._jsparkSession = spark._jvm, spark._jsparkSession
+    with pytest.warns(UserWarning, match="every machine mounts it"):
+        runtime.shared_folder(cluster)
+
+
+def test_bucketed_rows_are_grouped_without_a_shuffle_and_leave_the_catalog_clean(spark):
+    stored = runtime.materialize_bucketed(spark.range(100).selectExpr("id % 5 AS key"), "key", 3)
+
+    counted = stored.groupBy("key").count()
+
+    assert sorted(counted.collect()) == [(key, 20) for key in range(5)]
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert spark.catalog.listTables(pattern="tripmart_*") == []
+
+
 def test_a_stored_job_releases_its_checkpoints_and_intermediate_results(spark):
     def files() -> set[Path]:
         folder = Path(urlparse(runtime.shared_folder(spark)).path)

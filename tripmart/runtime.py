@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -84,13 +85,17 @@ def shared_folder(spark: SparkSession) -> str:
         if is_cluster:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="tripmart-")
-    elif is_cluster and folder.startswith("file:"):
+    elif is_cluster and _scheme(spark, folder) == "file":
         warnings.warn(f"{folder} is shared only if every machine mounts it", stacklevel=1)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
+def _scheme(spark: SparkSession, path: str) -> str:
+    return urlparse(path).scheme or file_system(spark, path).getUri().getScheme()
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/tripmart/{purpose}-{uuid.uuid4().hex}"
@@ -104,25 +109,44 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return pinned
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder.
 
     Unlike a checkpoint, the files tell the optimizer how large the rows really are. A later join
     broadcasts them if they are below Spark's threshold, and shuffles them if not.
     """
-    return materialize_job(rows.sparkSession, lambda: rows)
+    return materialize_job(rows.sparkSession, lambda: rows, compression)
 
 
-def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+def materialize_job(
+    spark: SparkSession, job: Callable[[], DataFrame], compression: str | None = None
+) -> DataFrame:
     """``materialize`` what a job returns, and release the results that it kept on the way."""
     path = work_folder(spark, "rows")
     with temporary_results(spark):
         rows = job()
-        rows.write.parquet(path, mode="errorifexists")
+        rows.write.parquet(path, mode="errorifexists", compression=compression)
     _note_as_made(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(
+    rows: DataFrame, key: str, buckets: int, compression: str | None = None
+) -> DataFrame:
+    """``materialize`` rows so that later jobs group or join them by ``key`` without a shuffle."""
+    spark, table = rows.sparkSession, f"tripmart_{uuid.uuid4().hex}"
+    path = work_folder(spark, "buckets")
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    location = file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(table, "parquet", path=location, compression=compression or "snappy")
+    _note_as_made(path)
+    stored = spark.table(table)
+    # Spark knows of buckets only through its catalog. The plan keeps them, and the files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def _note_as_made(path: str) -> None:
     if (made := _temporary_folders.get()) is not None:
         made.append(path)
