@@ -25,6 +25,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the integers from each offset to the next."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into runs that weigh at most ``limit``; a heavier item is a run of its own."""
     offsets = offsets_of(weights)
@@ -52,6 +57,11 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """A list column whose rows hold the ``values`` from one offset to the next."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finalizer of SplitMix64."""
     mixed = values ^ (values >> 30)

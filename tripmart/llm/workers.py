@@ -4,23 +4,26 @@ from __future__ import annotations
 
 import io
 import math
+import re
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import bounded_slices
+from tripmart.llm.arrays import binary_array, bounded_slices, flat_bytes
 from tripmart.llm.text import or_empty
 from tripmart.operators.skew import join_lookup
 from tripmart.runtime import file_system, hadoop_path, materialize, work_folder
 
 SLICE_BYTES = 2 * 2**20
+ANY_CHARACTER = re.compile(rb"[^\x80-\xBF]")
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -49,11 +52,41 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
     After each, the memory that Arrow would otherwise hold on to goes back to the executor.
     """
-    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+    return _slices(pc.binary_length(texts).fill_null(0).to_numpy())
+
+
+def batch_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """As ``text_slices``, by the size of all the string and binary values of a row."""
+    sizes = np.zeros(len(batch), np.int64)
+    for column in batch.columns:
+        if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
+            sizes += pc.binary_length(column).fill_null(0).to_numpy()
+    return (batch[rows] for rows in _slices(sizes))
+
+
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    for rows in bounded_slices(sizes, SLICE_BYTES):
         yield rows
         pa.default_memory_pool().release_unused()
 
 
+def portions(texts: pa.Array, cut_before: re.Pattern[bytes] = ANY_CHARACTER) -> Iterator[pa.Array]:
+    """One of ``text_slices`` as it is or, if it is a single long text, in consecutive portions.
+
+    A portion ends where the pattern first matches beyond ``SLICE_BYTES``. It has as many rows as
+    the slice and copies nothing, so that an operator can add up its results row by row.
+    """
+    if len(texts) != 1 or len(data := flat_bytes(texts)[0]) <= SLICE_BYTES:
+        yield texts
+        return
+    start = 0
+    while start < len(data):
+        cut = cut_before.search(data.data, start + SLICE_BYTES)
+        end = cut.start() if cut else len(data)
+        yield binary_array(data[start:end], np.array([0, end - start])).view(pa.string())
+        start = end
+
+
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
@@ -67,37 +100,49 @@ def text_function(
     return lambda text: vectorized(or_empty(text))
 
 
-def deal_into_lots(rows: DataFrame, max_bytes: int, max_rows: int) -> tuple[DataFrame, int]:
+def deal_into_lots(
+    rows: DataFrame,
+    max_bytes: int,
+    max_rows: int,
+    size: Column | None = None,
+    part_copies: bool = False,
+) -> tuple[DataFrame, int]:
     """Add a column ``lot`` that groups rows for a task to hold at once; also count the lots.
 
-    There are enough lots to keep their mean text size and row count within the limits. A row's lot
-    depends on its contents alone, so a task that is run again deals the same way, and copies of a
-    text under different ids part company. A row that is repeated more often than one lot holds is
-    counted, and dealt out again over as many lots as it needs.
+    There are enough lots to keep their mean row count and ``size``, by default that of the strings
+    and binary values, within the limits. A row's lot depends on its contents alone, so a task that
+    is run again deals the same way, and copies of a text under different ids part company. A row
+    that is repeated more often than one lot holds is counted, and its copies are dealt out singly.
+    With ``part_copies`` that goes for every repeated row, and a column ``copy`` numbers them from 0.
     """
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    size = sum((F.octet_length(or_empty(name)) for name in texts), F.lit(0).cast("long"))
+    if size is None:
+        values = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+        size = sum((F.zeroifnull(F.octet_length(name)) for name in values), F.lit(0).cast("long"))
     per_lot = F.greatest(F.least(F.floor(max_bytes / (size + 1)), F.lit(max_rows)), F.lit(1))
     hashed = rows.withColumn("digest", F.xxhash64(*rows.columns))
     alike = hashed.groupBy("digest").agg(
         F.count("*").alias("copies"),
-        F.sum(size).alias("size"),
+        F.sum(size).alias("bytes"),
         (F.count("*") > F.min(per_lot)).alias("overflows"),
     )
-    count, total, overflows = alike.selectExpr("sum(copies)", "sum(size)", "any(overflows)").first()
+    is_parted = F.col("copies") > 1 if part_copies else F.col("overflows")
+    count, total, overflows, has_parted = alike.select(
+        F.sum("copies"), F.sum("bytes"), F.bool_or("overflows"), F.bool_or(is_parted)
+    ).first()
     lots = max(math.ceil((total or 0) / max_bytes), math.ceil((count or 0) / max_rows), 1)
 
-    if overflows:
-        marked = join_lookup(hashed, materialize(alike.where("overflows")), ["digest"])
-        here = F.least(per_lot, F.col("count") - F.col("first")).cast("int")
-        portions = (
-            marked.where("overflows")
-            .groupBy(*hashed.columns)
-            .count()
-            .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("count") - 1, per_lot)))
-            .withColumn("digest", F.xxhash64("digest", "first"))
-            .repartition("digest")
-            .select(F.inline(F.array_repeat(F.struct(*hashed.columns), here)))
+    dealt = hashed.withColumn("copy", F.lit(0).cast("long"))
+    if has_parted:
+        parted = materialize(alike.where(is_parted).select("digest", "copies"))
+        marked = join_lookup(dealt, parted, ["digest"], counts="copies")
+        counted = marked.where("copies IS NOT NULL").groupBy(*hashed.columns).count()
+        last, first = F.col("count") - 1, F.col("first")
+        shares = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, per_lot)))
+        copies = (
+            (shares.repartition("digest", "first") if overflows else shares)
+            .withColumn("copy", F.explode(F.sequence(first, F.least(first + per_lot - 1, last))))
+            .withColumn("digest", F.xxhash64("digest", "copy"))
         )
-        hashed = marked.where("overflows IS NULL").select(hashed.columns).union(portions)
-    return hashed.select(*rows.columns, F.pmod("digest", F.lit(lots)).alias("lot")), lots
+        dealt = marked.where("copies IS NULL").select(dealt.columns).union(copies[dealt.columns])
+    lot = F.pmod("digest", F.lit(lots)).alias("lot")
+    return dealt.select(*rows.columns, *(["copy"] if part_copies else []), lot), lots
