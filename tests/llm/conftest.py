@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripmart.llm import queries
+from tripmart.llm.pieces import PieceVocabulary
 from tripmart.llm.tokenizing import Vocabulary
 
 
@@ -21,6 +22,11 @@ def vocabulary(spark) -> Vocabulary:
     return queries.standard_vocabulary(spark)
 
 
+@pytest.fixture(scope="session")
+def piece_vocabulary(spark, tokenizer_folder) -> PieceVocabulary:
+    return PieceVocabulary.load(spark, tokenizer_folder / queries.PIECE_VOCABULARY_FILE)
+
+
 @pytest.fixture(scope="session")
 def plain_ids(tokenizer_folder) -> Callable[[str | None], list[int]]:
     """A text's ids and the end id, straight from the tokenizer."""

@@ -40,6 +40,19 @@ ODD_DOCS: list[Doc] = [
     (9005, prose(-1, 30_000)),
 ]
 
+# Texts on which tokenizers tend to go wrong.
+AWKWARD_TEXTS = [
+    " ",
+    "  two  spaces   and more    ",
+    "the sign ▁ for a space▁▁",
+    "<s> </s> <unk> <0x41> <|endoftext|>",
+    "it's 12345.6\n\n\tthey'll\r\n \n x",
+    "\u00a0 a \u2003 b\u3000 c\x85 d",
+    "漢字かな交じり文、𠮷野家。🙂👩‍👩‍👧 \U000e0001\U000e0002\ufffd\x00",
+    "ab" * 500,
+    "-" * 1001 + " " * 333,
+]
+
 
 def split_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_DOCS, documents, lower_ascii
@@ -88,6 +89,19 @@ def test_token_files_and_packed_pieces_hold_the_tokenizers_ids(spark, folder, pl
     assert total > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
+def test_sentence_pieces_are_counted_and_digested(spark, folder, tokenizer_folder):
+    library = SentencePieceProcessor(str(tokenizer_folder / queries.PIECE_VOCABULARY_FILE))
+    ids = {n: library.encode(t) for n, t in column_by_id(folder, "documents", "text").items()}
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert sorted(tuples(queries.sentence_pieces(spark, folder))) == [
+        (n, len(own), digest(",".join(map(str, own))), digest(library.decode(own) or ""))
+        for n, own in sorted(ids.items())
+    ]
+
+
 def test_held_out_languages_are_recognised(spark, folder):
     truth = column_by_id(folder, "documents", "lang")
     held_out = queries.document_languages(spark, folder).where("held_out").collect()

@@ -1,29 +1,40 @@
 """Named queries: each corpus operator with its production parameters, on a folder of tables.
 
-Each query takes ``(spark, data_dir)``. The folder holds ``documents.parquet`` (doc_id, text, lang,
-source) and ``labels.parquet`` (doc_id, toxic). Queries report digests in place of texts and ids.
+Each query takes ``(spark, data_dir)``. The folder holds the Parquet tables ``documents`` (doc_id,
+text, lang, source), ``labels`` (doc_id, toxic), ``conversations`` (conv_id, turn, role, text) and
+``embeddings`` (vec_id, embedding, label). Queries report digests in place of texts and ids.
 """
 
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.byte_vocabulary import ByteVocabulary
 from tripmart.llm.credentials import find_secrets
 from tripmart.llm.exact_dedup import find_exact_duplicates
+from tripmart.llm.hard_negatives import Band, mine_hard_negatives
 from tripmart.llm.language_id import identify_languages, train_language_models
 from tripmart.llm.mixing import Mix, cyclic_weights, plan_mix
 from tripmart.llm.packing import Limits, pack_examples
+from tripmart.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
 from tripmart.llm.simhash import find_near_duplicates
 from tripmart.llm.substring_dedup import remove_repeated_passages
 from tripmart.llm.text import words
+from tripmart.llm.token_alignment import (
+    align_tokens,
+    count_linked_pairs,
+    score_links,
+    written_groups,
+)
 from tripmart.llm.token_files import read_token_files, write_token_files
 from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
 from tripmart.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
-from tripmart.runtime import work_folder
+from tripmart.runtime import materialize, work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -34,16 +45,24 @@ PASSAGE_WORDS = 35
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=128, loss_tokens=4096)
+BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_VOCABULARY_FILE = "piece_bpe_32k.model"
+POSITIVES = 5
+NEGATIVES = 10
+HARD_BAND = Band(Fraction(30, 100), Fraction(90, 100))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, or else in that which ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def standard_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
-    """The production tokenizer, from ``folder`` or else from that which ``TOKENIZER_DIR`` names."""
-    path = Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return Vocabulary.load(spark, path, END_ID)
+    return Vocabulary.load(spark, tokenizer_path(VOCABULARY_FILE, folder), END_ID)
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -62,6 +81,11 @@ def standard_pieces(docs: DataFrame) -> DataFrame:
     return pieces.select(*in_document, "sequence_id", "offset", "loss_tokens", "ids")
 
 
+def standard_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth vector."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, POSITIVES, NEGATIVES, HARD_BAND)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document."""
     return standard_mix(read_table(spark, data_dir)).shares(MIX_BUDGET)
@@ -187,6 +211,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens align with its SentencePiece tokens."""
+    aligned = align_tokens(
+        read_table(spark, data_dir),
+        ByteVocabulary.load(spark, tokenizer_path(BYTE_VOCABULARY_FILE)),
+        PieceVocabulary.load(spark, tokenizer_path(PIECE_VOCABULARY_FILE)),
+    )
+    stored = materialize(aligned, compression="zstd")
+    return score_links(stored, count_linked_pairs(stored)).select(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        F.when(F.col("n_groups") > 0, F.sha2(written_groups(), 256))
+        .otherwise("")
+        .alias("groups_sha256"),
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids, and of the text that they decode to."""
+    vocabulary = PieceVocabulary.load(spark, tokenizer_path(PIECE_VOCABULARY_FILE))
+    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
