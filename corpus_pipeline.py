@@ -43,7 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their ids, in sequences of 4,096 tokens."""
+    """Tokenize every row and place its pieces, with their ids, in sequences of 4,096 tokens.
+
+    Each piece names which ``copy`` of its document it is from, and copies never share a sequence.
+    """
     return queries.standard_pieces(docs)
 
 

@@ -11,8 +11,14 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_DOCS, documents, prose
-from tests.support import assert_same_rows
-from tripmart.llm.packing import Limits, assemble_sequences, pack_examples, place_by_dot_product
+from tests.support import assert_same_rows, frame_of
+from tripmart.llm.packing import (
+    Limits,
+    assemble_sequences,
+    pack_conversations,
+    pack_examples,
+    place_by_dot_product,
+)
 
 LIMITS = Limits(tokens=256, segments=6, loss_tokens=160)
 DRAW = random.Random(0)
@@ -45,6 +51,7 @@ def test_every_id_is_in_exactly_one_piece_and_only_answers_bear_loss(pieces, pla
         mask = [n >= p.length - p.loss_tokens for p in own for n in range(p.length)]
         assert [n for piece in own for n in ids_of(piece.ids)] == asked + answered
         assert mask == [False] * len(asked) + [True] * len(answered)
+        assert mask == [flag for piece in own for flag in piece.loss_mask]
         ends = list(accumulate((piece.length for piece in own), initial=0))
         assert [*(piece.start for piece in own), own[0].doc_tokens] == ends
 
@@ -75,6 +82,7 @@ def test_assembled_sequences_are_their_pieces_and_padding(pieces):
         own = members.pop(sequence.sequence_id)
         ids = [n for piece in own for n in ids_of(piece.ids)]
         assert ids_of(sequence.ids) == ids + [70_000] * (LIMITS.tokens - len(ids))
+        assert sequence.loss_mask == b"".join(p.loss_mask for p in own).ljust(LIMITS.tokens, b"\0")
         assert [segment.doc_id for segment in sequence.segments] == [piece.doc_id for piece in own]
     assert not members
 
@@ -92,3 +100,98 @@ def test_every_row_is_packed_as_often_as_it_occurs(spark, vocabulary, plain_ids,
 
     found = Counter((p.doc_id, *at) for p in pieces for at in enumerate(ids_of(p.ids), p.start))
     assert found == Counter((n, *at) for n, text in rows for at in enumerate(plain_ids(text)))
+
+
+def plain_packer(items: list[tuple], capacity: tuple, kinds: list[int]) -> list[list[int]]:
+    dimensions = range(len(capacity))
+    weights = [sum(item[d] for item in items) / capacity[d] ** 3 for d in dimensions]
+
+    def product(n: int, room) -> float:
+        return list(accumulate(items[n][d] * (weights[d] * room[d]) for d in dimensions))[-1]
+
+    def fits(members: list[int], room) -> bool:
+        return all(sum(items[n][d] for n in members) <= room[d] for d in dimensions)
+
+    waiting, bins = sorted(range(len(items)), key=lambda n: product(n, capacity)), []
+    while waiting:
+        needs = [[items[n][d] for n in waiting] for d in dimensions]
+        share = int(len(waiting) / max(1, *(sum(needs[d]) / capacity[d] for d in dimensions)))
+        if all(2 * share * min(needs[d]) <= capacity[d] for d in dimensions):
+            share = 0
+        room, held = capacity, {}
+        while free := [n for n in waiting if fits([n], room) and kinds[n] not in held]:
+            to_follow = free[: max(share - len(held) - 1, 0)]
+            modest = [n for n in free if fits([n, *to_follow], room)]
+            best = max(modest or free, key=lambda n, room=room: product(n, room))
+            held[kinds[best]], room = best, [room[d] - items[best][d] for d in dimensions]
+        bins.append(list(held.values()))
+        waiting = [n for n in waiting if n not in bins[-1]]
+    return bins
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_placement_is_that_of_a_plain_dot_product_packer(seed):
+    draw = random.Random(seed)
+    capacity = (128, draw.choice([2, 4, 8, 64]), draw.choice([32, 64, 128]))
+    lengths = [draw.randint(1, draw.choice([10, 128])) for _ in range(draw.randint(1, 80))]
+    items = [(length, 1, draw.randint(0, min(length, capacity[2]))) for length in lengths]
+    kinds = [draw.randrange(draw.choice([5, 10**6])) for _ in items]
+
+    placed = place_by_dot_product(np.array(items), np.array(capacity), np.array(kinds))
+
+    assert placed == plain_packer(items, capacity, kinds)
+
+
+@pytest.mark.parametrize("pool_rows", [10_000, 100], ids=["one pool", "many pools"])
+def test_copies_are_numbered_and_never_share_a_sequence(spark, vocabulary, pool_rows):
+    rows = [(n, prose(n, 1 + n % 150)) for n in range(300) for _ in range(1 + n % 3)]
+    rows += [(None, None)] * 150
+
+    pieces = pack_examples(documents(spark, rows), vocabulary, LIMITS, None, pool_rows).collect()
+
+    assert Counter((p.doc_id, p.copy) for p in pieces if p.start == 0) == Counter(
+        (n, copy) for (n, _), copies in Counter(rows).items() for copy in range(copies)
+    )
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+    pools = {(piece.sequence_id >> 32, piece.doc_id) for piece in pieces}
+    assert len(pools) == 301 if pool_rows > len(rows) else len(pools) > 520
+
+
+# Chat turns made up for the test.
+CHATS = [
+    (n, turn, ["user", "assistant"][turn % 2], prose(50 * n + turn, DRAW.randrange(25)))
+    for n in range(80)
+    for turn in range(n % 12)
+]
+CHATS += [(None, 0, None, None), (99, None, "system", "first"), (99, 0, "assistant", "")] * 2
+CHATS += [(100, turn, "assistant", prose(turn, 3)) for turn in range(40)]
+TURNS = "conv_id bigint, turn bigint, role string, text string"
+
+
+@pytest.mark.parametrize("rows", [CHATS, []], ids=["odd", "empty"])
+def test_conversations_bear_loss_on_the_assistants_turns_alone(spark, vocabulary, plain_ids, rows):
+    expected = defaultdict(list)
+    for conv_id, turn, role, text in sorted(set(rows), key=lambda row: -1 if row[1] is None else row[1]):
+        tokens = expected[conv_id, (turn or 0) // 16]
+        tokens += [(n, False) for n in plain_ids(f"{role or ''}:")[:-1]]
+        tokens += [(n, role == "assistant") for n in plain_ids(text)]
+    turns = frame_of(spark, TURNS, rows).selectExpr("*", "0 AS part", "0 AS example")
+
+    pieces = pack_conversations(turns, vocabulary, LIMITS, part_turns=16).collect()
+
+    found = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.loss_tokens == sum(piece.loss_mask) <= LIMITS.loss_tokens
+        found[piece.conv_id, piece.part] += zip(ids_of(piece.ids), piece.loss_mask, strict=True)
+    assert found == expected
+
+
+def test_a_conversation_with_countless_turns_of_one_number_is_split(spark, vocabulary, plain_ids):
+    # Chat turns made up for the test.
+    rows = [(1, 0, "assistant", f"answer {n}") for n in range(600)]
+
+    pieces = pack_conversations(frame_of(spark, TURNS, rows), vocabulary, LIMITS, part_turns=16)
+
+    strands = grouped(pieces.collect(), "strand", "start")
+    sizes = [sum(piece.loss_tokens for piece in own) for own in strands.values()]
+    assert sum(sizes) == sum(len(plain_ids(row[3])) for row in rows) > 8 * max(sizes)

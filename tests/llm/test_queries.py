@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections import Counter
+from dataclasses import astuple
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -89,6 +90,24 @@ def test_token_files_and_packed_pieces_hold_the_tokenizers_ids(spark, folder, pl
     assert total > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
+def test_each_limit_alone_keeps_some_conversation_out_of_a_sequence(spark, data_root):
+    folder, limits = data_root / "sf0.1", np.array(astuple(queries.CONVERSATION_LIMITS))
+    pieces = queries.packed_conversations(spark, str(folder)).collect()
+    demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces])
+    sequences = np.array([piece.sequence_id for piece in pieces])
+
+    binding = np.zeros(3, int)
+    for sequence in set(sequences):
+        held = demands[sequences == sequence].sum(axis=0)
+        broken = held + demands[sequences > sequence] > limits
+        binding += broken[broken.sum(axis=1) == 1].any(axis=0)
+        assert (held <= limits).all()
+
+    given = pq.read_table(folder / "conversations.parquet")["conv_id"].to_pylist()
+    assert binding.all() and {piece.conv_id for piece in pieces} == set(given)
+    assert len(set(sequences)) <= 1.03 * (demands.sum(axis=0) / limits).max()
+
+
 def test_sentence_pieces_are_counted_and_digested(spark, folder, tokenizer_folder):
     library = SentencePieceProcessor(str(tokenizer_folder / queries.PIECE_VOCABULARY_FILE))
     ids = {n: library.encode(t) for n, t in column_by_id(folder, "documents", "text").items()}
@@ -143,6 +162,10 @@ def test_each_stage_of_the_pipeline_decides_on_all_that_the_last_one_kept(spark,
     for doc_id, length in tuples(tables[-1], "doc_id", "length"):
         packed[doc_id] += length
     assert packed == {n: copies * len(plain_ids(text)) for (n, text), copies in mixed.items()}
+    pieces = tables[-1].drop("ids", "loss_mask").collect()
+    assert len(pieces) == len({(piece.sequence_id, piece.doc_id) for piece in pieces})
+    assert len(pieces) == len({(piece.doc_id, piece.copy, piece.start) for piece in pieces})
+    assert packed.total() > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCS, []], ids=["odd", "empty"])

@@ -6,30 +6,36 @@ fit, take the one whose demand points furthest along the room that is left.
 
 Examples are dealt into pools of bounded size by a hash, which mixes their sources, and each pool is
 tokenized and packed by one task. Only a pool's last sequences are left far from full.
+
+A repeated row, such as a mix makes for a second pass over a source, is packed each time. Its copies
+are numbered and dealt out singly. Where two still meet in a pool they conflict, so that no sequence
+shows a model the same example twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import binary_array, offsets_of
 from tripmart.llm.text import or_empty
 from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
 from tripmart.llm.workers import deal_into_lots
+from tripmart.operators.skew import join_lookup
+from tripmart.runtime import materialize
 
 POOL_BYTES = 8 * 2**20
 POOL_ROWS = 4096
+PART_TURNS = 1024
 
 _SEQUENCES_PER_POOL = 2**32
 _PIECES = (
-    "doc_id long, start long, length long, loss_tokens long, doc_tokens long,"
-    " sequence_id long, offset long, ids binary"
+    "copy long, start long, length long, loss_tokens long, doc_tokens long,"
+    " sequence_id long, offset long, ids binary, loss_mask binary"
 )
 
 
@@ -56,56 +62,103 @@ def pack_examples(
     """Place every id of every example in exactly one piece of one sequence.
 
     An example is the ids of the column named by ``prompt``, if any, which bear no loss, then those
-    of ``text`` and the end id. So an empty text is one id, and a repeated row is packed each time.
-    An example is cut only if it exceeds a limit by itself. Reruns give the same sequences.
+    of ``text`` and the end id. So an empty text is one id. An example is cut only if it exceeds a
+    limit by itself. Reruns give the same sequences.
 
-    Returns per piece ``doc_id``, its ``start`` in the example, ``length``, ``loss_tokens`` (which
-    are its last), ``doc_tokens``, ``sequence_id``, its ``offset`` there, and its ``ids``. Sequence
-    ids are unique but not consecutive.
+    Returns per piece ``doc_id``, which ``copy`` of its row it is from (0 for the first), its
+    ``start`` in the example, ``length``, ``loss_tokens``, ``doc_tokens``, ``sequence_id``, its
+    ``offset`` there, its ``ids``, and a ``loss_mask`` of one byte per id. No sequence holds two
+    pieces of one row or its copies. Sequence ids are unique but not consecutive.
     """
-    texts = examples.select(
-        F.col("doc_id").cast("long"),
-        F.make_valid_utf8(or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
-        F.make_valid_utf8(or_empty("text")).alias("text"),
-    )
-    pools, _ = deal_into_lots(texts, POOL_BYTES, pool_rows)
+    asked = [_stretch(prompt, bears_loss=False, is_ended=False)] if prompt else []
+    stretches = F.array(*asked, _stretch("text", bears_loss=True, is_ended=True))
+    named = examples.select(F.col("doc_id").cast("long"), stretches.alias("stretches"))
+    return _pack(named, vocabulary, limits, pool_rows)
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        return _packed(pool, vocabulary, limits)
 
-    return pools.groupBy("lot").applyInArrow(pack_pool, _PIECES)
+def pack_conversations(
+    turns: DataFrame,
+    vocabulary: Vocabulary,
+    limits: Limits,
+    learner: str = "assistant",
+    part_turns: int = PART_TURNS,
+    pool_rows: int = POOL_ROWS,
+) -> DataFrame:
+    """Pack conversations, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    A turn is the ids of its role and a colon, then those of its text and the end id. The last two
+    bear a loss where the role is ``learner``. A null role or text is empty. Turns go in the order of
+    their number, null first, then of role and text, and a row that is repeated counts once.
+
+    A conversation is one example, so that it stays in one sequence if it can. For no task to hold
+    an endless one, each ``part`` of ``part_turns`` turn numbers is an example of its own. Should a
+    part have over twice as many different rows, a hash deals them further into ``strand`` numbers.
+
+    Returns ``conv_id``, ``part`` and ``strand``, and then what ``pack_examples`` does.
+    """
+    turn = F.struct(F.col("turn"), or_empty("role").alias("role"), or_empty("text").alias("text"))
+    part = F.expr(f"nvl(turn, 0) DIV {part_turns} AS part")
+    rows = turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id"), part).alias("example"),
+        turn.alias("turn"),
+    )
+    strands = F.ceil(F.count_distinct(F.xxhash64("turn")) / (2 * part_turns)).alias("strands")
+    crowded = materialize(rows.groupBy("example").agg(strands).where("strands > 1"))
+    strand = F.pmod(F.xxhash64("turn"), F.coalesce("strands", F.lit(1))).alias("strand")
+
+    def spoken(turn: Column) -> Column:
+        return F.array(
+            _stretch(F.concat(turn["role"], F.lit(":")), bears_loss=False, is_ended=False),
+            _stretch(turn["text"], bears_loss=turn["role"] == learner, is_ended=True),
+        )
+
+    stretches = F.flatten(F.transform(F.sort_array(F.collect_set("turn")), spoken))
+    examples = (
+        join_lookup(rows, crowded, ["example"], counts="strands")
+        .groupBy("example.conv_id", "example.part", strand)
+        .agg(stretches.alias("stretches"))
+    )
+    return _pack(materialize(examples), vocabulary, limits, pool_rows)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataFrame:
-    """Join the pieces of each sequence into its ``ids``, padded to ``length``.
+    """Join the pieces of each sequence into its ``ids`` and ``loss_mask``, padded to ``length``.
 
-    ``segments`` lists each piece's ``offset``, ``length``, ``loss_tokens`` and ``doc_id``, from
-    which a trainer builds its attention and loss masks.
+    ``segments`` lists the pieces with their other columns, from which a trainer builds its
+    attention mask.
     """
-    segment = F.struct("offset", "length", "loss_tokens", "doc_id").alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct(segment, "ids"))).alias("pieces")
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    others = [c for c in pieces.columns if c not in ("sequence_id", "offset", "ids", "loss_mask")]
+    piece = F.struct(F.struct("offset", *others).alias("segment"), "ids", "loss_mask")
+
+    def joined(name: str, padding: bytes) -> Column:
+        whole = F.aggregate(f"pieces.{name}", F.lit(b""), lambda done, more: F.concat(done, more))
+        return F.rpad(whole, length * len(padding), F.lit(padding)).alias(name)
+
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order)
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
             "sequence_id",
-            F.rpad(ids, length * ID_TYPE.itemsize, padding).alias("ids"),
+            joined("ids", np.array(pad_id, ID_TYPE).tobytes()),
+            joined("loss_mask", bytes(1)),
             F.col("pieces.segment").alias("segments"),
         )
     )
 
 
-def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
-    """Fill bins one after another with items, the rows of ``demands``; ties go to the first item.
+def place_by_dot_product(
+    demands: np.ndarray, capacity: np.ndarray, kinds: np.ndarray | None = None
+) -> list[list[int]]:
+    """Fill bins one after another with items, the rows of ``demands``.
 
     Dimensions are scaled to the capacity and weighted by the total demand for them, so that the
     scarcest counts most. The dot product favours large items. Where a bin can hold only few items,
     that would leave the small ones to bins of their own, so each bin keeps room for its share.
+    Items of the same one of ``kinds`` never share a bin. Ties go to the smaller, then the first.
     """
     if (demands > capacity).any():
         raise ValueError("An item is larger than a bin")
+    kinds = np.arange(len(demands)) if kinds is None else kinds
     weights = demands.sum(axis=0) / capacity.astype(float) ** 3
     waiting = np.argsort((demands * weights * capacity).sum(axis=1), kind="stable")
     by_dimension, bins = np.ascontiguousarray(demands.T, float), []
@@ -113,13 +166,15 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> list[list
         needs = by_dimension.take(waiting, axis=1)
         share = int(len(waiting) / max((needs.sum(axis=1) / capacity).max(), 1))
         is_crowded = (2 * share * needs.min(axis=1) > capacity).any()
-        chosen = _filling(needs, capacity, weights, share if is_crowded else 0)
+        chosen = _filling(needs, kinds[waiting], capacity, weights, share if is_crowded else 0)
         bins.append(waiting[chosen].tolist())
         waiting = np.delete(waiting, chosen)
     return bins
 
 
-def _filling(needs: np.ndarray, room: np.ndarray, weights: np.ndarray, share: int) -> list[int]:
+def _filling(
+    needs: np.ndarray, kinds: np.ndarray, room: np.ndarray, weights: np.ndarray, share: int
+) -> list[int]:
     """The items for one bin, out of the columns of ``needs``, which begin with the smallest."""
     fitting, chosen = np.arange(needs.shape[1]), []
     while len(fitting):
@@ -131,48 +186,84 @@ def _filling(needs: np.ndarray, room: np.ndarray, weights: np.ndarray, share: in
         best = np.argmax(products)
         chosen.append(fitting[best])
         room = room - needs[:, best]
-        still_fits = (needs <= room[:, None]).all(axis=0)
-        still_fits[best] = False
-        fitting, needs = fitting[still_fits], needs.compress(still_fits, axis=1)
+        still_fits = (needs <= room[:, None]).all(axis=0) & (kinds != kinds[best])
+        fitting, kinds = fitting[still_fits], kinds[still_fits]
+        needs = needs.compress(still_fits, axis=1)
     return chosen
 
 
-def _cut(prompt_tokens: int, tokens: int, limits: Limits) -> Iterator[tuple[int, int, int]]:
-    """The start, length and loss-bearing tokens of the fewest pieces that an example needs."""
-    start = 0
-    while start < tokens:
-        free = max(prompt_tokens - start, 0)
-        length = min(tokens - start, limits.tokens, free + limits.loss_tokens)
-        yield start, length, max(length - free, 0)
-        start += length
+def _stretch(text: Column | str, bears_loss: Column | bool, is_ended: bool) -> Column:
+    """A part of an example that is tokenized on its own."""
+    return F.struct(
+        F.make_valid_utf8(or_empty(text)).alias("text"),
+        F.lit(bears_loss).alias("bears_loss"),
+        F.lit(is_ended).alias("is_ended"),
+    )
+
+
+def _pack(examples: DataFrame, vocabulary: Vocabulary, limits: Limits, pool_rows: int) -> DataFrame:
+    """Pack the examples' ``stretches``. Their other columns are longs that name them."""
+    names = examples.drop("stretches").columns
+    size = F.expr("aggregate(stretches.text, 0L, (bytes, text) -> bytes + octet_length(text))")
+    pools, _ = deal_into_lots(examples, POOL_BYTES, pool_rows, size, part_copies=True)
+
+    def pack_pool(pool: pa.Table) -> pa.Table:
+        return _packed(pool, [*names, "copy"], vocabulary, limits)
+
+    schema = ", ".join([*(f"{name} long" for name in names), _PIECES])
+    by_pool = pools.withColumn("kind", F.xxhash64(*examples.columns)).groupBy("lot")
+    return by_pool.applyInArrow(pack_pool, schema)
+
+
+def _tokenized(
+    examples: pa.ListArray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of all examples in a row, whether each bears a loss, and each example's offset."""
+    texts, *flags = examples.flatten().flatten()
+    bears_loss, is_ended = (flag.to_numpy(zero_copy_only=False) for flag in flags)
+    ids, offsets = vocabulary.encode(texts, ended=False)
+    sizes = np.diff(offsets) + is_ended
+    return (
+        np.insert(ids, offsets[1:][is_ended], vocabulary.end_id),
+        np.repeat(bears_loss, sizes),
+        offsets_of(sizes)[offsets_of(examples.value_lengths().to_numpy())],
+    )
+
 
+def _cuts(borne: np.ndarray, example_offsets: np.ndarray, limits: Limits) -> np.ndarray:
+    """The offsets of the fewest pieces that fit; ``borne`` counts the loss before each token."""
+    cuts = [0]
+    for end in example_offsets[1:].tolist():
+        while (start := cuts[-1]) < end:
+            ahead = borne[start : min(end, start + limits.tokens) + 1]
+            cuts.append(start + int(ahead.searchsorted(ahead[0] + limits.loss_tokens, "right")) - 1)
+    return np.array(cuts)
 
-def _packed(pool: pa.Table, vocabulary: Vocabulary, limits: Limits) -> pa.Table:
-    pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "text", "prompt")])
-    ids, offsets = vocabulary.encode(pool["text"].combine_chunks())
-    prompt_ids, prompt_offsets = vocabulary.encode(pool["prompt"].combine_chunks(), ended=False)
-    prompt_sizes, sizes = np.diff(prompt_offsets), np.diff(prompt_offsets + offsets)
-    if len(prompt_ids):
-        ids = np.insert(ids, np.repeat(offsets[:-1], prompt_sizes), prompt_ids)
 
-    examples = enumerate(zip(prompt_sizes.tolist(), sizes.tolist(), strict=True))
-    pieces = [(row, *piece) for row, example in examples for piece in _cut(*example, limits)]
-    rows, starts, lengths, loss_tokens = np.array(pieces).T
+def _packed(pool: pa.Table, names: list[str], vocabulary: Vocabulary, limits: Limits) -> pa.Table:
+    pool = pool.sort_by([(name, "ascending") for name in (*names, "kind")])
+    ids, mask, example_offsets = _tokenized(pool["stretches"].combine_chunks(), vocabulary)
+    borne = offsets_of(mask)
+    cuts = _cuts(borne, example_offsets, limits)
+    rows = np.searchsorted(example_offsets, cuts[:-1], "right") - 1
+    lengths, loss_tokens = np.diff(cuts), np.diff(borne[cuts])
     demands = np.column_stack([lengths, np.ones_like(lengths), loss_tokens])
 
     sequence_ids, places = np.empty_like(lengths), np.empty_like(lengths)
-    sequences = place_by_dot_product(demands, np.array(astuple(limits)))
+    kinds = pool["kind"].to_numpy()[rows]
+    sequences = place_by_dot_product(demands, np.array(astuple(limits)), kinds)
     for number, members in enumerate(sequences, pool["lot"][0].as_py() * _SEQUENCES_PER_POOL):
         sequence_ids[members], places[members] = number, offsets_of(lengths[members])[:-1]
     return pa.table(
         {
-            "doc_id": pool["doc_id"].take(rows),
-            "start": starts,
+            **{name: pool[name].take(rows) for name in names},
+            "start": cuts[:-1] - example_offsets[rows],
             "length": lengths,
             "loss_tokens": loss_tokens,
-            "doc_tokens": sizes[rows],
+            "doc_tokens": np.diff(example_offsets)[rows],
             "sequence_id": sequence_ids,
             "offset": places,
-            "ids": binary_array(ids, offsets_of(lengths)),
+            "ids": binary_array(ids, cuts),
+            "loss_mask": binary_array(mask.view(np.uint8), cuts),
         }
     )

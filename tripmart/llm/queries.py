@@ -20,7 +20,7 @@ from tripmart.llm.exact_dedup import find_exact_duplicates
 from tripmart.llm.hard_negatives import Band, mine_hard_negatives
 from tripmart.llm.language_id import identify_languages, train_language_models
 from tripmart.llm.mixing import Mix, cyclic_weights, plan_mix
-from tripmart.llm.packing import Limits, pack_examples
+from tripmart.llm.packing import Limits, pack_conversations, pack_examples
 from tripmart.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
 from tripmart.llm.simhash import find_near_duplicates
 from tripmart.llm.substring_dedup import remove_repeated_passages
@@ -45,6 +45,7 @@ PASSAGE_WORDS = 35
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=128, loss_tokens=4096)
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=6, loss_tokens=3328)
 BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECE_VOCABULARY_FILE = "piece_bpe_32k.model"
 POSITIVES = 5
@@ -78,7 +79,8 @@ def standard_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of the packed documents, with their ``ids`` and a checksum of them."""
     pieces = pack_examples(docs, standard_vocabulary(docs.sparkSession), SEQUENCE_LIMITS)
     in_document = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pieces.select(*in_document, "sequence_id", "offset", "loss_tokens", "ids")
+    in_sequence = ("sequence_id", "offset", "loss_tokens", "copy")
+    return pieces.select(*in_document, *in_sequence, "ids", "loss_mask")
 
 
 def standard_hard_negatives(vectors: DataFrame) -> DataFrame:
@@ -186,7 +188,19 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 4,096 tokens."""
-    return standard_pieces(read_table(spark, data_dir)).drop("ids")
+    return standard_pieces(read_table(spark, data_dir)).drop("ids", "loss_mask")
+
+
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each conversation lies among sequences for instruction tuning.
+
+    Only the assistant's turns bear a loss. A sequence is limited in tokens, in conversations and in
+    loss-bearing tokens at once, so that training steps cost and weigh about the same.
+    """
+    turns = read_table(spark, data_dir, "conversations")
+    pieces = pack_conversations(turns, standard_vocabulary(spark), CONVERSATION_LIMITS)
+    checksums = {f"{name}_crc32": F.crc32(name) for name in ("ids", "loss_mask")}
+    return pieces.withColumns(checksums).drop("copy", "ids", "loss_mask")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
