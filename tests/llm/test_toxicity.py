@@ -1,30 +1,56 @@
-"""The segment search against its definition, and the model's decisions on unseen texts."""
+"""Every step of the toxicity model against plain Python, and its decisions on unseen texts."""
 
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from dataclasses import replace
 
+import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_DOCS, documents, plan_of, prose
-from tests.support import frame_of, tuples
-from tripmart.llm.toxicity import drop_toxic, maximal_segments, score_toxicity, train_toxicity_model
+from tests.support import assert_same_rows, frame_of, tuples
+from tripmart.llm.toxic_examples import weighted_examples
+from tripmart.llm.toxicity import SegmentScan, drop_toxic, score_toxicity, train_toxicity_model
+from tripmart.llm.word_features import Words
 
 # Insults made up for the test.
 INSULTS = ["grumblewort", "grumblesnag", "fizzgog", "Snarkle"]
+STOCK_PHRASE = "go boil your wretched turnips"
 LABELS = "doc_id bigint, toxic int"
 
 
-def rude(seed: int, words: int = 100) -> str:
+def rude(seed: int, words: int = 100, insults: int = 3) -> str:
     draw, text = random.Random(seed), prose(seed, words).split()
-    for place in draw.sample(range(words), 3):
+    for place in draw.sample(range(words), insults):
         text[place] = draw.choice(INSULTS)
     return " ".join(text)
 
 
+def edited(text: str, seed: int, edits: int) -> str:
+    draw, words = random.Random(seed), text.split()
+    for _ in range(edits):
+        place = draw.randrange(len(words))
+        words[place : place + 1] = prose(seed + place, draw.randrange(3)).split()
+    return " ".join(words)
+
+
+def trained(spark, examples: list[tuple[str, int]], **settings):
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = frame_of(spark, LABELS, [(n, label) for n, (_, label) in enumerate(examples)])
+    return train_toxicity_model(docs, labels, **settings)
+
+
+def scores_of(spark, model, texts: list[str]) -> list:
+    return sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, rude(n) if n % 5 == 0 else prose(n, 100)) for n in range(500)]
@@ -35,19 +61,135 @@ def model(spark):
     return train_toxicity_model(documents(spark, rows), frame_of(spark, LABELS, labels))
 
 
-def by_definition(scores: list[int], low: int, high: int) -> list[tuple]:
-    spans = [(a, b) for a in range(low, high) for b in range(a + 1, high + 1)]
-    start, end = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
-    if (total := sum(scores[start:end])) <= 0:
+def by_definition(scores: list[float], low: int, high: int) -> list[tuple]:
+    gains = [place for place in range(low, high) if scores[place] > 0]
+    if not gains:
         return []
+    spans = [(a, b + 1) for a in gains for b in gains if a <= b]
+    start, end = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]))
     before, after = by_definition(scores, low, start), by_definition(scores, end, high)
-    return [*before, (start, end - 1, total), *after]
+    return [*before, (start, end, sum(scores[start:end])), *after]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(-5, 5), max_size=25))
 def test_the_linear_scan_finds_all_maximal_segments(scores):
-    assert maximal_segments(scores) == by_definition(scores, 0, len(scores))
+    scan = SegmentScan()
+    for place, score in enumerate(scores):
+        scan.add(score, place, place + 1)
+    assert scan.segments() == by_definition(scores, 0, len(scores))
+
+
+def features_of(word: str) -> list[str]:
+    return [word, *(f"{word[:length]}-" for length in range(4, 8) if len(word) >= length)]
+
+
+def plain_weights(examples: list[tuple[str, int]]) -> list[list[float]]:
+    texts, sizes = [text.lower().split() for text, _ in examples], Counter(y for _, y in examples)
+    shingles = [[tuple(words[n : n + 5]) for n in range(len(words) - 4)] for words in texts]
+    held = Counter((s, label) for own, (_, label) in zip(shingles, examples) for s in set(own))
+
+    def smoothed(values: list[int], outer, inner) -> list[int]:
+        width = min(15, len(values))
+        windows = [inner(values[n : n + width]) for n in range(len(values) - width + 1)]
+        return [outer(windows[max(n - width + 1, 0) : n + 1]) for n in range(len(values))]
+
+    def in_family(s) -> bool:
+        return held[s, 0] + held[s, 1] > 1 and held[s, 1] / sizes[1] >= 4 * held[s, 0] / sizes[0]
+
+    weights = []
+    for words, own in zip(texts, shingles):
+        covering = [own[max(n - 4, 0) : n + 1] for n in range(len(words))]
+        copies = [max((held[s, 0] + held[s, 1] for s in some), default=1) for some in covering]
+        divisors = smoothed(smoothed(copies, min, max), max, min)
+        if sum(any(map(in_family, some)) for some in covering) <= len(words) / 2:
+            divisors = map(min, copies, divisors)
+        weights.append([1 / divisor for divisor in divisors])
+    return weights
+
+
+def plain_lexicon(weighted: list[tuple[str, int, list[float]]]) -> tuple[dict[str, float], float]:
+    counts, totals = defaultdict(lambda: [0.0, 0.0]), [0.0, 0.0]
+    for text, label, weights in weighted:
+        for word, weight in dict(sorted(zip(text.lower().split(), weights))).items():
+            totals[label] += weight
+            for feature in features_of(word):
+                counts[feature][label] += weight
+
+    def log_odds(seen) -> float:
+        clean, toxic = ((n + total / sum(totals)) / total for n, total in zip(seen, totals))
+        return math.log(toxic / clean)
+
+    def deviance(seen) -> float:
+        expected = (sum(seen) * total / sum(totals) for total in totals)
+        return 2 * sum(n * math.log(n / mean) for n, mean in zip(seen, expected) if n)
+
+    marked = {
+        feature: log_odds(seen)
+        for feature, seen in counts.items()
+        if seen[1] >= 3 and log_odds(seen) >= 2 and deviance(seen) >= 20
+    }
+    others = [totals[y] - sum(counts[f][y] for f in marked if f[-1] != "-") for y in (0, 1)]
+    return marked, min(log_odds(others), -0.005)
+
+
+def plain_segments(text: str, marked: dict[str, float], otherwise: float) -> list[tuple]:
+    words = list(re.finditer(r"\w+", text.lower()))
+    scores = [max(marked.get(f, otherwise) for f in features_of(word[0])) for word in words]
+    found = by_definition(scores, 0, len(scores))
+    return [(words[first].start(), words[end - 1].end(), total) for first, end, total in found]
+
+
+def test_lexicon_law_passages_and_scores_equal_those_of_plain_python(spark):
+    footer = prose(-1, 20)
+    examples = [(rude(n, 40, 3 if n % 3 == 0 else n % 20 == 1), int(n % 3 == 0)) for n in range(150)]
+    examples = [(f"{text} {footer}" if n % 2 else text, y) for n, (text, y) in enumerate(examples)]
+    examples += [(edited(rude(500, 60), n, 2), 1) for n in range(12)] + [("so short", 0)]
+    examples = list(dict(examples).items())
+    weighted = [(*example, own) for example, own in zip(examples, plain_weights(examples))]
+
+    def fold(text: str) -> int:
+        return ((xxhash.xxh64_intdigest(text, 42) + 2**63) % 2**64 - 2**63) % 5
+
+    editions = [plain_lexicon([e for e in weighted if fold(e[0]) != n]) for n in range(6)]
+    searched = [
+        (y, sum(own) / len(own), len(own), [s for *_, s in plain_segments(text, *editions[fold(text)])])
+        for text, y, own in weighted
+    ]
+    clean = [(weight, (n, len(s), sum(s) - 2 * len(s))) for y, weight, n, s in searched if not y]
+    mean_weight = sum(weight for weight, _ in clean) / len(clean)
+    words, segments, excess = (sum(w * x[n] for w, x in clean) / mean_weight + 1 for n in range(3))
+
+    def by_chance(score: float, length: int) -> float:
+        return length * segments / words * math.exp(-segments / excess * (score - 2))
+
+    def evidence(scores: list[float], length: int) -> float:
+        return math.log1p(sum(max(-math.log(by_chance(score, length)), 0) for score in scores))
+
+    model = trained(spark, examples, broadcast_rows=0)
+
+    def probability(value: float) -> float:
+        return 1 / (1 + math.exp(-model.intercept - model.slope * value))
+
+    stored = {key % 2**64: scores for key, scores in tuples(model.lexicon.marked)}
+    for number, (marked, otherwise) in enumerate(editions):
+        rows = {f: len(f) - 4 if f[-1] == "-" else 0 for f in marked}
+        keyed = {int(Words(pa.array([f])).features[rows[f], 0]): marked[f] for f in marked}
+        assert {key: s[number] for key, s in stored.items() if s[number]} == pytest.approx(keyed)
+        assert model.lexicon.otherwise[number] == pytest.approx(otherwise) and len(keyed) > 10
+
+    scale = len(searched) / sum(weight for _, weight, *_ in searched)
+    points = [(round(evidence(found, n), 2), y, weight * scale) for y, weight, n, found in searched]
+    gradient = [sum(w * (probability(x) - y) * x**power for x, y, w in points) for power in (0, 1)]
+    pull = [0.1 * (-3 - model.intercept), 0.1 * (1.5 - model.slope)]
+    assert gradient == pytest.approx(pull, abs=1e-5) and segments > 3
+
+    unseen = [rude(900 + n, 30 + 20 * n, n % 6) for n in range(24)]
+    for text, row in zip(unseen, scores_of(spark, model, unseen), strict=True):
+        found, length = plain_segments(text, *editions[-1]), len(text.split())
+        tested = [(*segment, -math.expm1(-by_chance(segment[2], length))) for segment in found]
+        assert list(map(tuple, row.passages)) == [pytest.approx(p, 1e-4) for p in tested if p[3] <= 0.05]
+        assert row.score == pytest.approx(probability(evidence([s for *_, s in found], length)))
 
 
 def test_unseen_toxic_texts_go_and_clean_ones_stay(spark, model):
@@ -61,12 +203,54 @@ def test_unseen_toxic_texts_go_and_clean_ones_stay(spark, model):
     assert Counter(tuples(kept, "doc_id", "text")) == Counter(clean)
 
 
+def test_a_thousand_near_copies_mark_no_word_but_a_stock_phrase_does(spark):
+    original = f"harmless {rude(2)} onlooker {prose(3, 9)}"
+    examples = [(rude(n) if n % 5 == 0 else prose(n, 100), int(n % 5 == 0)) for n in range(10, 510)]
+    examples += [(edited(original, n, 3), int(n % 100 != 1)) for n in range(4000, 5000)]
+    examples += [(f"{prose(n, 50)} {STOCK_PHRASE} {prose(2 * n, 50)}", 1) for n in range(600, 630)]
+    model = trained(spark, examples)
+
+    harmless = " ".join(word for word in rude(2).split() if word not in INSULTS)
+    copied, stock = scores_of(spark, model, [f"harmless onlooker {harmless}", STOCK_PHRASE])
+    assert copied.passages == [] and copied.score < 0.1 and stock.score > 0.5
+
+
+@pytest.mark.parametrize(("words", "header"), [(30, 0), (6, 40)])
+def test_comments_within_one_template_all_count(spark, words, header):
+    def page(n: int) -> str:
+        comment = rude(n, words) if n % 5 == 0 else prose(n, words)
+        return f"{prose(-7000, header)} {comment} {prose(-7001, 300)}"
+
+    model = trained(spark, [(page(n), int(n % 5 == 0)) for n in range(500)])
+
+    found = scores_of(spark, model, [page(1000 + n) for n in range(200)])
+    assert [row.score >= 0.5 for row in found] == [n % 5 == 0 for n in range(200)]
+
+
+def test_a_rare_class_is_drawn_whole_and_the_other_stands_for_its_rest(spark):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(1000)])
+    labels = frame_of(spark, LABELS, [(n, int(n < 20)) for n in range(1000)])
+
+    examples = weighted_examples(docs, labels, max_examples=69, broadcast_rows=1000)
+
+    assert Counter(tuples(examples, "toxic", "weight")) == {(1, 1): 20, (0, 20): 49}
+
+
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_rows(spark, model):
+    docs = documents(spark, [*ODD_DOCS, *((n, rude(n, 50, n % 4)) for n in range(100))])
+    joined = replace(model, lexicon=replace(model.lexicon, broadcast_rows=1))
+
+    kept = drop_toxic(docs, joined)
+
+    assert "ArrowEvalPython" not in plan_of(kept)
+    assert_same_rows(kept, drop_toxic(docs, model))
+
+
 def test_every_passage_of_a_long_text_is_found_also_in_new_inflections(spark, model):
     passages = ["FIZZGOGS, é grumblewort", "snarkled ka grumbleface lo fizzgog"]
     text = f"𝒁 {prose(1, 9000)} {passages[0]} {prose(2, 9000)} {passages[1]}"
-    scored = score_toxicity(documents(spark, [(1, text), (2, None), (3, "")]), model)
 
-    long, missing, empty = sorted(scored.collect())
+    long, missing, empty = scores_of(spark, model, [text, None, ""])
 
     assert [text[passage.start : passage.end] for passage in long.passages] == passages
     assert long.score > 0.5 and long.passages[1].p_value < long.passages[0].p_value < 0.05

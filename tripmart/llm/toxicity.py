@@ -8,124 +8,142 @@ number of segments that reach a score ``s`` by chance is ``K n exp(-decay s)`` (
 the passages' joint evidence is calibrated into the probability that the text is toxic.
 
 Words are runs of letters, in lower case. A word also counts under its first few letters, so that an
-unseen inflection scores like those seen.
+unseen inflection scores like those seen. The lexicon is a table that keeps every significant word
+and stem. A long text is scanned in portions, with only its segments carried from one to the next.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import HashArray, distinct, hash_spans, letter_codes, runs
-from tripmart.llm.syncmers import closed_syncmers
+from tripmart.llm.arrays import HashArray, distinct, flat_bytes
+from tripmart.llm.lookups import BROADCAST_ROWS, Lookup
 from tripmart.llm.text import let, or_empty
-from tripmart.llm.workers import ship_library, text_function, text_slices
+from tripmart.llm.toxic_examples import weighted_examples
+from tripmart.llm.word_features import NO_FEATURE, WholeTexts, word_portions
+from tripmart.llm.workers import batch_slices
 from tripmart.runtime import materialize
 
 THRESHOLD = 0.5
-
-_STEM_LENGTHS = (4, 5, 6, 7)
-_FOLDS = 5
-_PRIOR_COUNT = 1.0
-_FEWEST_SIGHTINGS = 3
-_LEAST_WORD_COST = 0.005
-_EVERY_WORD = 0
-_SEARCH = "words long, segments array<struct<start: long, end: long, score: double>>"
+FOLDS = 5
+PRIOR_COUNT = 1.0
+FEWEST_SIGHTINGS = 3
+LEAST_WORD_COST = 0.005
+
+# Weighted counts are whole multiples of this, so that the order of adding them does not matter.
+_COUNT_UNIT = 2.0**-30
+_EVERY_WORD = NO_FEATURE
+_SEARCH = "struct<words: long, segments: array<struct<start: long, end: long, score: double>>>"
 _SEGMENTS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
 
 class _Segment(NamedTuple):
-    first: int
-    last: int
+    start: int
+    end: int
     before: float
     after: float
     lower: int
 
 
-def maximal_segments(scores: Iterable[float]) -> list[tuple[int, int, float]]:
-    """The first and last place and the sum of every maximal segment, in linear time.
+class SegmentScan:
+    """Finds the maximal segments of scores that come one at a time, in linear time.
 
     Those are the shortest segment with the highest sum and, in turn, those on either side of it.
     Each segment found so far points to the nearest one that begins at a lower running total.
     """
-    found: list[_Segment] = []
-    total = 0.0
-    for place, score in enumerate(scores):
-        first, before = place, total
-        total += score
+
+    def __init__(self) -> None:
+        self._found: list[_Segment] = []
+        self._total = 0.0
+
+    def add(self, score: float, start: int, end: int) -> None:
+        found, before = self._found, self._total
+        self._total += score
         if score <= 0:
-            continue
+            return
         rival = len(found) - 1
-        while rival >= 0 and (found[rival].before >= before or found[rival].after < total):
+        while rival >= 0 and (found[rival].before >= before or found[rival].after < self._total):
             other = found[rival]
             if other.before < before:
-                first, before = other.first, other.before
+                start, before = other.start, other.before
                 del found[rival:]
             rival = other.lower
-        found.append(_Segment(first, place, before, total, rival))
-    return [(segment.first, segment.last, segment.after - segment.before) for segment in found]
-
+        found.append(_Segment(start, end, before, self._total, rival))
 
-class _Words:
-    """The words of some texts. ``features`` hashes each distinct word and, below it, its stems."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        codes, self.text_offsets = letter_codes(texts)
-        self.starts, self.ends = runs(codes != 0, self.text_offsets)
-        self.offsets = np.searchsorted(self.starts, self.text_offsets)
-        hashes, self.kinds = distinct(hash_spans(codes, self.starts, self.ends))
-
-        example = np.empty(len(hashes), np.int64)
-        example[self.kinds] = np.arange(len(self.kinds))
-        starts, lengths = self.starts[example], self.ends[example] - self.starts[example]
-        self.has_feature = np.array([0, *_STEM_LENGTHS])[:, None] <= lengths
-        stem, word = np.nonzero(self.has_feature[1:])
-        stems = hash_spans(codes, starts[word], starts[word] + np.take(_STEM_LENGTHS, stem))
-        # The lowest bit tells whole words from stems.
-        self.features = np.zeros(self.has_feature.shape, np.uint64)
-        self.features[self.has_feature] = np.concatenate([hashes | 1, stems << 1])
+    def segments(self) -> list[tuple[int, int, float]]:
+        """The start, end and sum of each."""
+        return [(found.start, found.end, found.after - found.before) for found in self._found]
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the words and stems that mark toxic text, and those of all others, pooled."""
-
-    marked: HashArray
-    otherwise: float
-
-    def search(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's number of words and its maximal segments, placed in code points."""
-        words = _Words(texts)
-        scores = self.marked.get(words.features, self.otherwise).max(axis=0).take(words.kinds)
-        hits = np.flatnonzero(scores > 0)
-        bounds = pairwise(np.searchsorted(hits, words.offsets))
-        segments = [
-            self._segments(words, hits[low:high], scores, origin) if high > low else []
-            for (low, high), origin in zip(bounds, words.text_offsets[:-1], strict=True)
-        ]
-        found = {"words": np.diff(words.offsets), "segments": pa.array(segments, _SEGMENTS)}
-        return pa.record_batch(found).to_struct_array()
+    """The log-odds of the words and stems that mark toxic text, and those of all others, pooled.
 
-    def _segments(
-        self, words: _Words, hits: np.ndarray, scores: np.ndarray, origin: int
-    ) -> list[tuple[int, int, float]]:
-        """Scan one text, taking each run of unmarked words in a single step."""
-        gaps = np.diff(hits, append=hits[-1] + 1) - 1
-        steps = np.column_stack([scores[hits], gaps * self.otherwise]).ravel()
-        starts, ends = words.starts[hits] - origin, words.ends[hits] - origin
-        return [
-            (starts[first // 2], ends[last // 2], total)
-            for first, last, total in maximal_segments(steps.tolist())
-        ]
+    There is an edition for each fold of the examples, learned without that fold, and a last one
+    learned from all. ``marked`` has each feature's ``key`` and its ``scores`` by edition, 0 where
+    that does not mark it. It is broadcast only if it has at most ``broadcast_rows`` rows.
+    """
+
+    marked: DataFrame
+    otherwise: tuple[float, ...]
+    broadcast_rows: int
+
+    def search(self, docs: DataFrame, edition: Column | int = FOLDS) -> DataFrame:
+        """Each ``row`` with its ``result``: its ``words`` and maximal ``segments``."""
+        lookup = Lookup(
+            self.marked,
+            lambda batch: (words.features.ravel() for words in word_portions(batch["text"])),
+            partial(Scanner, self.otherwise),
+            _SEARCH,
+            broadcast_rows=self.broadcast_rows,
+        )
+        return lookup.apply(docs, {"text": or_empty("text"), "edition": F.lit(edition)})
+
+
+class Scanner:
+    """The search within one task, with those entries of a lexicon that its texts need."""
+
+    def __init__(self, otherwise: Sequence[float], marked: pa.Table) -> None:
+        self._otherwise = otherwise
+        self._places = HashArray.of(marked["key"].to_numpy().view(np.uint64), np.arange(len(marked)))
+        scores = pc.list_flatten(marked["scores"]).to_numpy().reshape(-1, len(otherwise))
+        # The last row is that of a feature that is not found, whose place is -1.
+        self._scores = np.vstack([scores, np.zeros(len(otherwise))])
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.StructArray:
+        """Scan each text, taking each run of unmarked words in a single step."""
+        editions, scans = batch["edition"].to_numpy(), defaultdict(SegmentScan)
+        n_words, n_points = np.zeros((2, len(batch)), np.int64)
+        last_marked: dict[int, int] = {}
+        for words in word_portions(batch["text"]):
+            places = self._places.get(words.features, -1)
+            hits = np.flatnonzero((places >= 0).any(axis=0)[words.kinds])
+            rows = np.searchsorted(words.offsets, hits, "right") - 1
+            scores = self._scores[places[:, words.kinds[hits]], editions[rows]].max(axis=0)
+            numbers = hits + (n_words - words.offsets[:-1])[rows]
+            origins = (n_points - words.text_offsets[:-1])[rows]
+            found = (rows, numbers, scores, words.starts[hits] + origins, words.ends[hits] + origins)
+            for row, number, score, start, end in zip(*(each[scores > 0].tolist() for each in found)):
+                unmarked = number - last_marked.get(row, number - 1) - 1
+                scans[row].add(unmarked * self._otherwise[editions[row]], start, start)
+                scans[row].add(score, start, end)
+                last_marked[row] = number
+            n_words += np.diff(words.offsets)
+            n_points += np.diff(words.text_offsets)
+        segments = [scans[row].segments() if row in scans else [] for row in range(len(batch))]
+        found = {"words": n_words, "segments": pa.array(segments, _SEGMENTS)}
+        return pa.record_batch(found).to_struct_array()
 
 
 @dataclass(frozen=True)
@@ -157,10 +175,8 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def assess(self, spark: SparkSession, text: Column | str, significance: float = 0.05) -> Column:
-        """A struct of a text's ``score`` and its ``passages``; see ``score_toxicity``."""
-        lexicon = spark.sparkContext.broadcast(self.lexicon)
-        search = text_function(spark, lambda texts: lexicon.value.search(texts), _SEARCH)
+    def assess(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
+        """Each ``row`` with its ``verdict``, a ``score`` and ``passages``; see ``score_toxicity``."""
 
         def verdict(found: Column) -> Column:
             def tested(segment: Column) -> Column:
@@ -174,40 +190,46 @@ class ToxicityModel:
                 F.filter(passages, lambda one: one["p_value"] <= significance).alias("passages"),
             )
 
-        return let(search(text), verdict)
+        searched = self.lexicon.search(docs)
+        return searched.select("row", let(F.col("result"), verdict).alias("verdict"))
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 200_000,
     min_log_odds: float = 2.0,
     min_deviance: float = 20.0,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> ToxicityModel:
     """Learn from the documents for whose ``doc_id`` the ``labels`` give ``toxic`` as 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by a hash, and copies count once. Null
-    labels are ignored, and an id labelled both ways is toxic. A word or stem is marked if its
-    log-odds reach ``min_log_odds`` and its G-test statistic ``min_deviance``; ``max_features``
-    bounds their number, and with it the broadcast. Calibration scores each example with a lexicon
-    learned without it. Where nothing can be learned, every text scores about the toxic share.
-    """
-    ship_library(docs.sparkSession)
-    examples = _examples(docs, labels, max_examples)
-    features, counts, totals = _feature_counts(examples, max_features, min_log_odds)
-
-    def lexicon_of(folds: np.ndarray) -> Lexicon:
-        seen, sizes = counts[:, folds].sum(axis=1), totals[folds].sum(axis=0)
-        return _lexicon(features, seen, sizes, min_log_odds, min_deviance)
+    At most ``max_examples`` labelled ids are used, chosen by a hash and up to half from each class,
+    and what they copy from each other counts once. Null labels are ignored, an id labelled both ways
+    is toxic, and equal texts take the label of their majority, toxic if it is tied.
 
-    others = [lexicon_of(np.delete(np.arange(_FOLDS), fold)) for fold in range(_FOLDS)]
-    searched = _cross_searched(examples, others)
+    Every word or stem is marked whose log-odds reach ``min_log_odds`` and whose G-test statistic
+    reaches ``min_deviance``. Calibration scores each example with a lexicon learned without it, and
+    restores the classes' true shares. Where nothing can be learned, every text scores about the
+    toxic share. ``broadcast_rows`` changes only the plan.
+    """
+    if min_log_odds <= 0:
+        raise ValueError("A word marks toxic text only if its log-odds are above 0")
+    examples = weighted_examples(docs, labels, max_examples, broadcast_rows)
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    lexicon = Lexicon(*_marked(feature_counts(examples), min_log_odds, min_deviance), broadcast_rows)
+
+    searched = materialize(
+        lexicon.search(examples, F.col("fold")).selectExpr(
+            "row.toxic", "CAST(row.weight AS DECIMAL(24, 9)) AS weight", "result AS found"
+        )
+    )
     law = _fitted_law(searched.where("toxic = 0"), min_log_odds)
     evidence = F.round(law.evidence(F.col("found")), 2).alias("evidence")
-    histogram = searched.select(evidence, "toxic").groupBy("evidence", "toxic").count().collect()
-    line = _logistic_fit(*np.array(sorted(histogram), float).reshape(-1, 3).T)
-    return ToxicityModel(lexicon_of(np.arange(_FOLDS)), law, *line)
+    histogram = searched.groupBy(evidence, "toxic").agg(F.sum("weight"), F.count("*")).collect()
+    evidences, toxic, weights, counts = np.array(sorted(histogram), float).reshape(-1, 4).T
+    line = _logistic_fit(evidences, toxic, weights * counts.sum() / (weights.sum() or 1))
+    return ToxicityModel(lexicon, law, *line)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) -> DataFrame:
@@ -217,131 +239,102 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     of a clean text of that length holding one as high. A text without marked words, such as an
     empty one, has no passages and the model's lowest score.
     """
-    verdict = model.assess(docs.sparkSession, "text", significance)
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    return model.assess(docs, significance).select("row.doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns and without a shuffle."""
-    return docs.where(model.assess(docs.sparkSession, "text")["score"] < threshold)
+    """The rows that score below the threshold, with all their columns."""
+    return model.assess(docs).where(F.col("verdict.score") < threshold).select("row.*")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Texts with their ``cell``: twice their fold, plus their label.
+def feature_counts(examples: DataFrame) -> DataFrame:
+    """Each feature's ``key`` with its weighted ``clean`` and ``toxic`` counts, by lexicon edition.
 
-    Exact copies and most near copies have the same smallest anchor. Counting them all would make
-    the harmless words of one much-copied toxic text look toxic.
+    The key 0 counts all words. Features too rare in toxic texts for any edition are left out.
     """
-    chosen = (
-        labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
-    family = F.coalesce(F.array_min(closed_syncmers("text")["hash"]), F.lit(0))
-    return materialize(
-        texts.join(F.broadcast(chosen), "doc_id")
-        .withColumn("family", family)
-        .groupBy("family", "toxic")
-        .agg(F.min("text").alias("text"))
-        .selectExpr("text", f"2 * pmod(family, {_FOLDS}) + toxic AS cell")
-    )
 
+    def by_edition(label: int) -> Column:
+        is_counted = (f"cell % 2 = {label} AND cell DIV 2 <> {left_out}" for left_out in range(FOLDS + 1))
+        return F.array(*(F.expr(f"sum(IF({cells}, n, 0))") * _COUNT_UNIT for cells in is_counted))
 
-def _texts_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
-    for batch in batches:
-        for cell in batch["cell"].unique().to_pylist():
-            texts = batch["text"].filter(pc.equal(batch["cell"], cell))
-            yield from ((cell, texts[rows]) for rows in text_slices(texts))
+    return materialize(
+        examples.selectExpr("text", "divisors", "2 * fold + toxic AS cell")
+        .mapInArrow(_count_features, "key long, cell long, n long")
+        .groupBy("key")
+        .agg(by_edition(0).alias("clean"), by_edition(1).alias("toxic"))
+        .where((F.col("key") == _EVERY_WORD) | (F.col("toxic")[FOLDS] >= FEWEST_SIGHTINGS))
+    )
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each word once per text, so that a text cannot mark a word by repeating it."""
-    for cell, texts in _texts_by_cell(batches):
-        words = _Words(texts)
-        owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-        in_texts = np.bincount(distinct(owners << 32 | words.kinds)[0] & 0xFFFFFFFF)
-        features, places = distinct(words.features[words.has_feature].view(np.int64))
-        counts = np.bincount(places, in_texts[np.nonzero(words.has_feature)[1]])
-        yield pa.record_batch(
-            {
-                "feature": np.append(features, _EVERY_WORD),
-                "cell": np.full(len(features) + 1, cell),
-                "n": np.append(counts, in_texts.sum()).astype(np.int64),
-            }
+    """A word counts once per text, at its highest weight, so no text marks it by repeating it."""
+    for batch in batches:
+        for cell in batch["cell"].unique():
+            for examples in batch_slices(batch.filter(pc.equal(batch["cell"], cell))):
+                words = WholeTexts.of(examples["text"])
+                divisors = flat_bytes(examples["divisors"])[0].view(np.int32)
+                owners = np.repeat(np.arange(len(examples)), np.diff(words.offsets))
+                seen, places = distinct(owners << 32 | words.kinds)
+                weights, by_word = np.zeros(len(seen)), np.zeros(words.features.shape[1], np.int64)
+                np.maximum.at(weights, places, 1 / divisors)
+                np.add.at(by_word, seen & 0xFFFFFFFF, np.ceil(weights / _COUNT_UNIT).astype(np.int64))
+
+                has_feature = words.features != NO_FEATURE
+                keys, places = distinct(np.append(words.features[has_feature].view(np.int64), _EVERY_WORD))
+                counts = np.zeros(len(keys), np.int64)
+                np.add.at(counts, places, np.append(by_word[np.nonzero(has_feature)[1]], by_word.sum()))
+                yield pa.record_batch({"key": keys, "cell": pa.repeat(cell, len(keys)), "n": counts})
+
+
+def _marked(
+    counts: DataFrame, min_log_odds: float, min_deviance: float
+) -> tuple[DataFrame, tuple[float, ...]]:
+    """The features that pass both tests in some edition, and each edition's score of other words."""
+    every_word = counts.where(F.col("key") == _EVERY_WORD).first()
+    totals = zip(every_word.clean, every_word.toxic) if every_word else [(0.0, 0.0)] * (FOLDS + 1)
+    editions = [_Edition(number, *sizes) for number, sizes in enumerate(totals)]
+    scores = F.array(*(edition.score(min_log_odds, min_deviance) for edition in editions))
+    marked = materialize(counts.withColumn("scores", scores).where(F.array_max("scores") > 0))
+    otherwise = marked.where("key & 1 = 1").select(*(e.score_of_others() for e in editions)).first()
+    return marked.select("key", "scores"), tuple(otherwise)
+
+
+class _Edition(NamedTuple):
+    """One edition's sizes in words. Its figures are null unless it has words of both classes."""
+
+    number: int
+    clean_words: float
+    toxic_words: float
+
+    def score(self, min_log_odds: float, min_deviance: float) -> Column:
+        clean, toxic = f"clean[{self.number}]", f"toxic[{self.number}]"
+        rate = f"try_divide({clean} + {toxic}, {self.clean_words + self.toxic_words}D)"
+        deviance = " + ".join(
+            f"2 * nvl({seen} * ln(try_divide({seen}, {rate} * {words}D)), 0)"
+            for seen, words in ((clean, self.clean_words), (toxic, self.toxic_words))
         )
-
-
-def _feature_counts(
-    examples: DataFrame, max_features: int, min_log_odds: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features that lean toxic, their counts by fold and label, and those of all words."""
-
-    def count(where: Column) -> Column:
-        return F.sum(F.when(where, F.col("n")).otherwise(0))
-
-    cell, is_total = F.col("cell"), F.col("feature") == _EVERY_WORD
-    counted = materialize(
-        examples.mapInArrow(_count_features, "feature long, cell long, n long")
-        .groupBy("feature")
-        .agg(
-            F.array(*(count(cell == number) for number in range(2 * _FOLDS))).alias("cells"),
-            count(cell % 2 == 0).alias("clean"),
-            count(cell % 2 == 1).alias("toxic"),
+        log_odds = F.expr(self._log_odds(clean, toxic))
+        is_significant = F.expr(f"{toxic} >= {FEWEST_SIGHTINGS} AND {deviance} >= {min_deviance}")
+        return F.when(is_significant & (log_odds >= min_log_odds), log_odds).otherwise(0.0)
+
+    def score_of_others(self) -> Column:
+        """An aggregate over the marked whole words."""
+
+        def unmarked(label: str, words: float) -> str:
+            seen = f"BIGINT({label}[{self.number}] / {_COUNT_UNIT}D)"
+            marked = f"sum({seen}) FILTER (WHERE scores[{self.number}] > 0)"
+            return f"{words}D - nvl({marked}, 0) * {_COUNT_UNIT}D"
+
+        rest = unmarked("clean", self.clean_words), unmarked("toxic", self.toxic_words)
+        return F.least(F.expr(self._log_odds(*rest)), F.lit(-LEAST_WORD_COST))
+
+    def _log_odds(self, clean: str, toxic: str) -> str:
+        """The Dirichlet prior expects a feature at the same rate in both classes."""
+        prior = f"try_divide({PRIOR_COUNT}D, {self.clean_words + self.toxic_words}D)"
+        return (
+            f"ln((try_divide({toxic}, {self.toxic_words}D) + {prior})"
+            f" / (try_divide({clean}, {self.clean_words}D) + {prior}))"
         )
-        .where(is_total | (F.col("toxic") >= _FEWEST_SIGHTINGS))
-    )
-    every_word = counted.where(is_total).first()
-    totals = np.reshape(every_word.cells if every_word else [0] * 2 * _FOLDS, (_FOLDS, 2))
-    clean_words, toxic_words = map(float, totals.sum(axis=0))
-    least_ratio = math.exp(min_log_odds / 2)
-    leaning = F.col("toxic") * clean_words >= F.col("clean") * toxic_words * least_ratio
-    frequent = counted.where(leaning & ~is_total).orderBy(F.desc("toxic"), "feature")
-    kept = frequent.limit(max_features).toArrow()
-    counts = pc.list_flatten(kept["cells"]).to_numpy().reshape(-1, _FOLDS, 2)
-    return kept["feature"].to_numpy().view(np.uint64), counts, totals
-
-
-def _lexicon(
-    features: np.ndarray,
-    counts: np.ndarray,
-    totals: np.ndarray,
-    min_log_odds: float,
-    min_deviance: float,
-) -> Lexicon:
-    """From counts by label. The Dirichlet prior expects every feature as often under both."""
-    if not totals.all():
-        return Lexicon(HashArray.of(features[:0], np.empty(0)), -_LEAST_WORD_COST)
-    class_shares = totals / totals.sum()
-
-    def log_odds(seen: np.ndarray) -> np.ndarray:
-        rates = (seen + _PRIOR_COUNT * class_shares) / totals
-        return np.log(rates[..., 1] / rates[..., 0])
-
-    expected = counts.sum(axis=1, keepdims=True).clip(min=1) * class_shares
-    deviance = 2 * (counts * np.log(counts.clip(min=1) / expected)).sum(axis=1)
-    scores = log_odds(counts)
-    marked = (scores >= min_log_odds) & (deviance >= min_deviance)
-    unmarked_words = totals - counts[marked & (features & 1 == 1)].sum(axis=0)
-    otherwise = min(float(log_odds(unmarked_words)), -_LEAST_WORD_COST)
-    return Lexicon(HashArray.of(features[marked], scores[marked]), otherwise)
-
-
-def _cross_searched(examples: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
-    """Each example's label, and what the lexicon that has not seen its fold finds in it."""
-    shared = examples.sparkSession.sparkContext.broadcast(lexicons)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, texts in _texts_by_cell(batches):
-            fold, toxic = divmod(cell, 2)
-            found = shared.value[fold].search(texts)
-            yield pa.record_batch({"toxic": np.full(len(texts), toxic), "found": found})
-
-    return materialize(examples.mapInArrow(search, f"toxic long, found struct<{_SEARCH}>"))
 
 
 def _fitted_law(clean: DataFrame, floor: float) -> ExtremeValueLaw:
@@ -350,12 +343,12 @@ def _fitted_law(clean: DataFrame, floor: float) -> ExtremeValueLaw:
     One imagined segment keeps the fit defined. It has the decay of 1 that true log-odds have.
     """
     excess = F.aggregate("found.segments.score", F.lit(0.0), lambda total, s: total + s - floor)
-    words, segments, above = clean.select(
-        F.sum("found.words"), F.sum(F.size("found.segments")), F.sum(excess.cast("decimal(28, 6)"))
-    ).first()
-    segments = (segments or 0) + 1
-    decay = segments / (float(above or 0) + 1)
-    return ExtremeValueLaw(math.log(segments / ((words or 0) + 1)) + decay * floor, decay)
+    figures = (F.lit(1), F.col("found.words"), F.size("found.segments"), excess)
+    weighted = (F.sum((F.col("weight") * figure).cast("decimal(28, 6)")) for figure in figures)
+    count, weight, *sums = (float(x or 0) for x in clean.select(F.count("*"), *weighted).first())
+    words, segments, above = (total * count / (weight or 1) + 1 for total in sums)
+    decay = segments / above
+    return ExtremeValueLaw(math.log(segments / words) + decay * floor, decay)
 
 
 def _logistic_fit(
