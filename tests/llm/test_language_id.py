@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import statistics
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_DOCS, documents, prose
+from tests.llm.corpus import ODD_DOCS, documents, plan_of, prose
 from tests.support import tuples
-from tripmart.llm.language_id import identify_languages, train_language_models
+from tripmart.llm import lookups
+from tripmart.llm.language_id import (
+    SHARPNESS_GRID,
+    calibrate,
+    identify_languages,
+    train_language_models,
+)
 
 # Languages made up for the test, as their syllables.
 LANGUAGES = {"aa": "ka lo mi ne ru sa".split(), "bb": "ka ol im én ur sch".split(), "cc": "жэюя"}
 TRAINING = [(n, prose(n, 60, LANGUAGES[name]), name) for n, name in enumerate(["aa", "bb"] * 200)]
 TRAINING += [(900, prose(0, 60, LANGUAGES["cc"]), "cc"), (901, "ka", None), (902, "12", "digits")]
+HUNDRED = {f"l{n:02}": prose(n, 8, "abdeiklmnosu").split() for n in range(99)}
+HUNDRED["zh"] = [chr(0x4E00 + n) for n in range(20_000)]
 
 
 @pytest.fixture(scope="module")
@@ -25,43 +35,92 @@ def models(spark):
     return train_language_models(documents(spark, TRAINING, "lang"))
 
 
+@pytest.fixture(scope="module")
+def hundred_texts() -> list[tuple[int, str, str]]:
+    rows = [(n, prose(n, 40, HUNDRED[name]), name) for n, name in enumerate([*HUNDRED] * 2)]
+    return [*rows, (1, prose(1, 30_000, HUNDRED["zh"]), "zh"), (2, "Ka-lo, MI! 힣힣 힣", "l00")]
+
+
+@pytest.fixture(scope="module")
+def hundred(spark, hundred_texts):
+    return train_language_models(documents(spark, hundred_texts, "lang"))
+
+
 def grams_of(text: str) -> list[str]:
     padded = "   " + re.sub(r"[\W\d_]+", " ", text.lower()).lstrip()
     return [padded[n : n + 4] for n in range(len(padded) - 3)]
 
 
-def kneser_ney(gram: str, counts: Counter) -> float:
-    if not gram:
-        return 2**-16
-    shorter = kneser_ney(gram[1:], Counter(seen[1:] for seen in counts))
-    followers = [n for seen, n in counts.items() if seen[:-1] == gram[:-1]]
-    if not followers:
-        return shorter
+def kneser_ney(counts: Counter):
+    """The probability of a gram's last character, as a function of the gram."""
+    if "" in counts:
+        return lambda gram: 2**-16
+    shorter = kneser_ney(Counter(seen[1:] for seen in counts))
+    kinds, totals = Counter(g[:-1] for g in counts), Counter(g[:-1] for g in counts.elements())
     once, twice = (list(counts.values()).count(n) + 1 for n in (1, 2))
     discount = once / (once + 2 * twice)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * shorter) / sum(followers)
+
+    def probability(gram: str) -> float:
+        if not (total := totals[gram[:-1]]):
+            return shorter(gram[1:])
+        own = max(counts[gram] - discount, 0)
+        return (own + discount * kinds[gram[:-1]] * shorter(gram[1:])) / total
+
+    return probability
 
 
-def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
-    known = [prose(1, 40), "Ka-lo, MI! 힣힣 힣", "a"]
-    asked = [prose(2, 10), " 1 Kalo?? zz 힣힣 힣é", "k"]
-    models = train_language_models(documents(spark, [(1, text, "aa") for text in known], "lang"))
-    counts = Counter(gram for text in known for gram in grams_of(text))
+def test_among_a_hundred_languages_every_figure_is_the_textbooks(spark, hundred, hundred_texts):
+    textbook = [
+        kneser_ney(Counter(g for _, text, lang in hundred_texts if lang == name for g in grams_of(text)))
+        for name in sorted(HUNDRED)
+    ]
+    asked = [prose(7000 + n, 1 + n % 5, HUNDRED[name]) for n, name in enumerate([*HUNDRED][::9])]
+    asked += [" 1 Kalo?? zz 힣힣 힣é", "k", hundred_texts[-2][1][5000:5300]]
+    docs, known = documents(spark, enumerate(asked)), hundred.calibration
 
-    entropies, _ = models.cross_entropies(pa.array(asked))
+    measured = dict(tuples(hundred.models.measure(docs), "row.doc_id", "result.entropy"))
 
-    expected = [np.mean([-math.log(kneser_ney(g, counts)) for g in grams_of(t)]) for t in asked]
-    assert entropies[:, 0] == pytest.approx(expected)
+    for n, row in enumerate(sorted(identify_languages(docs, hundred).collect())):
+        grams = grams_of(asked[n])
+        entropies = [statistics.fmean(-math.log(model(g)) for g in grams) for model in textbook]
+        lowest, best = min(zip(entropies, range(100)))
+        odds = sum(math.exp(known.sharpness * len(grams) ** 0.5 * (lowest - e)) for e in entropies)
+        excess = (lowest - known.typical[best]) / math.sqrt(1 + 200 / len(grams))
+        assert measured[n] == pytest.approx(entropies, abs=1e-9)
+        assert (row.lang, row.rejected) == (sorted(HUNDRED)[best], excess > known.tolerance)
+        assert (row.cross_entropy, row.score) == pytest.approx((lowest, 1 / odds))
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    pruned = train_language_models(documents(spark, TRAINING[:400], "lang"), max_grams=400)
+def test_models_scored_shard_by_shard_give_the_same_rows(spark, hundred, monkeypatch):
+    monkeypatch.setattr(lookups, "_LOT_ROWS", 40)
+    rows = [(n, prose(8000 + n, 20, HUNDRED[name])) for n, name in enumerate(HUNDRED)]
+    docs = documents(spark, [*rows, *ODD_DOCS])
+    sharded = replace(hundred, models=replace(hundred.models, broadcast_rows=100))
 
-    assert sum(len(table.hashes) for model in pruned.models for table in model.shares) <= 400
-    for context in ("kal", "zzk"):
-        packed = int.from_bytes(context.encode("utf-16-be")) << 16
-        grams = np.arange(2**16, dtype=np.uint64) + packed
-        assert pruned.models[0].probabilities(grams).sum() == pytest.approx(1)
+    found = identify_languages(docs, sharded)
+
+    assert "ArrowEvalPython" not in plan_of(found)
+    assert Counter(tuples(found)) == Counter(tuples(identify_languages(docs, hundred)))
+
+
+def test_calibration_is_what_its_definition_says():
+    draw = random.Random(0)
+    truth = [draw.choice([0, 0, 1]) for _ in range(200)] + [2]
+    lengths = [draw.randint(1, 900) for _ in truth]
+    entropies = [[draw.gauss(2 + n / 9 + (n != own) / 2, 0.2) for n in range(4)] for own in truth]
+    texts = list(zip(entropies, lengths, truth))
+
+    found = calibrate(np.array(entropies), np.array(lengths), np.array(truth), 0.05)
+
+    def fit(sharpness: float) -> float:
+        odds = [([math.exp(-sharpness * n**0.5 * (e - row[own])) for e in row], own) for row, n, own in texts]
+        return sum(math.log(row[own] / sum(row)) for row, own in odds) - sharpness
+
+    typical = [statistics.median(row[own] for row, _, own in texts if n in (own, 3)) for n in range(4)]
+    excesses = sorted((row[own] - typical[own]) / math.sqrt(1 + 200 / n) for row, n, own in texts)
+    assert found.typical == pytest.approx(typical)
+    assert found.tolerance == pytest.approx(excesses[190] + 0.3 / math.sqrt(199))
+    assert SHARPNESS_GRID[0] < found.sharpness == max(SHARPNESS_GRID, key=fit) < SHARPNESS_GRID[-1]
 
 
 def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, models):
@@ -77,6 +136,12 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, mo
     assert all(0.5 < row.score <= 1 for row in own)
 
 
+def test_a_language_learned_from_a_single_text_can_reject(spark, models):
+    rows = [(1, prose(1, 50, "жэюя")), (2, prose(2, 50, "жэюяшщцч"))]
+    found = identify_languages(documents(spark, rows), models)
+    assert sorted(tuples(found, "doc_id", "lang", "rejected")) == [(1, "cc", False), (2, "cc", True)]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, models):
     rows = list(enumerate(["12 + 3 \u0301", "𝒁", *(text for _, text in ODD_DOCS)]))
 

@@ -1,132 +1,91 @@
 """Language identification by interpolated Kneser-Ney character models.
 
-Each language has a model of the next character given the three before it. A text belongs to the
-language under whose model it has the lowest cross-entropy per character, and is rejected if even
-that is higher than it is for nearly all held-back texts of the language.
-
-Texts are read as lower-case letters, and every run of other characters as one gap.
+A text belongs to the language under whose model it has the lowest cross-entropy per character. It
+is rejected if even that is higher than it is for nearly all unseen texts of the language. To know
+what unseen texts score, trial models are estimated beside the real ones, from the same counts less
+those of some held-back text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import HashArray, distinct, letter_codes, mix
-from tripmart.llm.text import or_empty
-from tripmart.llm.workers import ship_library, text_function, text_slices
+from tripmart.llm.kneser_ney import UNSEEN_ENTROPY, CharacterModels, count_grams, estimate_weights
+from tripmart.llm.lookups import BROADCAST_ROWS
+from tripmart.llm.text import let
 from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 
 UNDETERMINED = "und"
-
-# A gram is its characters' codes side by side in one 64-bit number, the latest in the low bits.
-_ORDER = 4
-_CODE_BITS = 16
-_HELD_BACK_SHARE = 0.1
-_FEWEST_TO_HOLD_BACK = 50
+HELD_BACK_SHARE = 0.1
 # At this many characters, chance moves a text's cross-entropy as much as its subject does.
-_SHORT_TEXT = 200
-_SHARPNESS_GRID = np.geomspace(0.05, 20, 40)
-_VERDICT = "lang string, score double, cross_entropy double, rejected boolean"
+SHORT_TEXT = 200
+# What is added to the tolerance, in nats, while each language has a single held-back text.
+DOUBT = 0.3
+SHARPNESS_GRID = np.geomspace(0.05, 20, 40)
 
 
 @dataclass(frozen=True)
-class CharacterModel:
-    """Per order from 1 up: each gram's discounted share, and what each context leaves over."""
-
-    shares: tuple[HashArray, ...]
-    leftovers: tuple[HashArray, ...]
+class Calibration:
+    """``typical`` is each language's median cross-entropy, ``tolerance`` the excess over it that is
+    accepted, and ``sharpness`` turns differences between languages into probabilities."""
 
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each gram's last character after the others."""
-        probability = np.full(len(grams), 2.0**-_CODE_BITS)
-        tables = zip(self.shares, self.leftovers, strict=True)
-        for order, (shares, leftovers) in enumerate(tables, 1):
-            ending = grams & (2 ** (_CODE_BITS * order) - 1)
-            leftover = leftovers.get(mix(ending >> _CODE_BITS), 1.0)
-            probability = shares.get(mix(ending), 0.0) + leftover * probability
-        return probability
+    typical: tuple[float, ...]
+    tolerance: float
+    sharpness: float
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The models of some languages, and their calibration.
-
-    ``typical`` is each language's median cross-entropy, infinite where none was measured.
-    ``tolerance`` is the excess over it that is accepted, and ``sharpness`` turns differences
-    between languages into probabilities.
-    """
+    """The models of some ``languages``, which are numbered in the order of their names."""
 
     languages: tuple[str, ...]
-    models: tuple[CharacterModel, ...]
-    typical: np.ndarray
-    tolerance: float = np.inf
-    sharpness: float = 1.0
-
-    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per character by text and language, and the number of characters of each text."""
-        grams, offsets = _grams(texts)
-        grams, places = distinct(grams)
-        lengths = np.diff(offsets)
-        totals = np.zeros((len(texts), len(self.models)))
-        for column, model in enumerate(self.models):
-            surprise = -np.log(model.probabilities(grams)).take(places)
-            totals[lengths > 0, column] = np.add.reduceat(surprise, offsets[:-1][lengths > 0])
-        return totals / lengths.clip(min=1)[:, None], lengths
-
-    def classify(self, texts: pa.Array) -> pa.StructArray:
-        if not self.languages:
-            nothing = {"lang": UNDETERMINED, "score": 0.0, "cross_entropy": None, "rejected": True}
-            return pa.array([nothing] * len(texts))
-        entropies, lengths = self.cross_entropies(texts)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        blank = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        confidence = np.exp(_log_posteriors(entropies, lengths, self.sharpness).max(axis=1))
-        verdicts = {
-            "lang": np.where(blank, UNDETERMINED, np.array(self.languages, object)[best]),
-            "score": np.where(blank, 0.0, confidence),
-            "cross_entropy": pa.array(lowest, mask=blank),
-            "rejected": blank | (_excess(lowest, self.typical[best], lengths) > self.tolerance),
-        }
-        return pa.record_batch(verdicts).to_struct_array()
+    models: CharacterModels
+    calibration: Calibration
 
 
 def train_language_models(
     docs: DataFrame,
-    max_grams: int = 4_000_000,
     max_held_back: int = 10_000,
     rejection_rate: float = 0.01,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> LanguageModels:
     """Learn a model for each value of ``lang``; rows without one, or without letters, are ignored.
 
-    All texts are counted, on the executors, except those held back for calibration: a tenth of each
-    language that has fifty or more, and at most ``max_held_back`` together. The tolerance is set to
-    reject ``rejection_rate`` of them. A language with none held back rejects nothing.
-
-    The models keep at most ``max_grams`` grams, the most frequent of each language and order, which
-    bounds their broadcast. The share of a gram left out goes to the shorter context.
+    The models count every gram of every text. For calibration each language holds back about a
+    tenth of its texts and at least one, or the second half of its only text. At most
+    ``max_held_back`` are measured, and the tolerance is set to reject ``rejection_rate`` of them.
+    ``broadcast_rows`` changes only the plan.
     """
-    ship_library(docs.sparkSession)
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("size")))
-    languages = max(sizes.count(), 1)
-
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / 2**40
-    drawn = labelled.select("lang", or_empty("text").alias("text"), draw.alias("draw"))
-    drawn = join_lookup(drawn, sizes, ["lang"])
-    share = F.least(F.lit(_HELD_BACK_SHARE), max_held_back / languages / F.col("size"))
-    held_back = (F.col("size") >= _FEWEST_TO_HOLD_BACK) & (F.col("draw") < share)
-
-    counts = _kneser_ney_counts(drawn.where(~held_back).select("lang", "text"))
-    models = _estimated(counts, max_grams // (languages * _ORDER))
-    return _calibrated(models, drawn.where(held_back), max_held_back, rejection_rate)
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select("lang", "text", draw.alias("draw"))
+    extremes = F.min("draw").alias("lowest"), F.max("draw").alias("highest")
+    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("size"), *extremes))
+    names = tuple(sorted(name for (name,) in sizes.select("lang").collect()))
+    number = (F.array_position(_constants(names, "string"), F.col("lang")) - 1).cast("int")
+    texts = join_lookup(labelled, sizes.withColumn("language", number), ["lang"], counts="size")
+    held_back = materialize(_held_back(texts, max_held_back / max(len(names), 1)))
+
+    # A language's trial model is numbered after all the real ones.
+    both = count_grams(texts).selectExpr("*", "n AS rest")
+    both = both.union(count_grams(held_back).selectExpr("language", "gram", "0", "-n"))
+    counts = both.groupBy("language", "gram").agg(*(F.sum(n).alias(n) for n in ("n", "rest")))
+    stacked = f"stack(2, language, n, language + {len(names)}, rest) AS (language, n)"
+    weights = estimate_weights(counts.selectExpr("gram", stacked).where("n > 0"))
+
+    def models(first: int) -> CharacterModels:
+        own = weights.where(F.col("language").between(first, first + len(names) - 1))
+        own = own.withColumn("language", F.col("language") - first)
+        return CharacterModels(own, len(names), broadcast_rows)
+
+    calibration = calibrate(*_measured(models(len(names)), held_back, max_held_back), rejection_rate)
+    return LanguageModels(names, models(0), calibration)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -136,131 +95,79 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     name. ``rejected`` says that the text fits none of them. A text without a letter, or any text if
     nothing was learned, is rejected as ``und`` with score 0 and no cross-entropy.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(models)
-    classify = text_function(spark, lambda texts: shared.value.classify(texts), _VERDICT)
-    return docs.select("doc_id", classify("text").alias("verdict")).select("doc_id", "verdict.*")
-
-
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The gram that ends at each character, and each text's offset; gaps precede a text."""
-    codes, offsets = letter_codes(texts)
-    after_letter = np.concatenate([[False], codes != 0])
-    after_letter[offsets] = False
-    dropped = np.flatnonzero((codes == 0) & ~after_letter[:-1])
-    codes, offsets = np.delete(codes, dropped), offsets - np.searchsorted(dropped, offsets)
-
-    padded = np.concatenate([np.zeros(_ORDER, np.uint16), codes]).astype(">u2")
-    grams = np.ndarray(len(codes), ">u8", padded, offset=2, strides=2).astype(np.uint64)
-    for seen in range(1, _ORDER):
-        openings = offsets[:-1][np.diff(offsets) >= seen] + seen - 1
-        grams[openings] &= 2 ** (_CODE_BITS * seen) - 1
-    return grams, offsets
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in text_slices(texts):
-                grams, counts = pc.value_counts(_grams(texts[rows])[0].view(np.int64)).flatten()
-                names = pa.repeat(language, len(grams))
-                yield pa.record_batch([names, grams, counts], ["lang", "gram", "n"])
-
-
-def _kneser_ney_counts(texts: DataFrame) -> DataFrame:
-    """Per language, order and gram: its count ``n``, and the ``total`` of its context.
-
-    The longest grams count their occurrences, and shorter ones the characters seen before them.
-    """
-    counted = texts.mapInArrow(_count_grams, "lang string, gram long, n long")
-    level = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    counts = level.withColumn("order", F.lit(_ORDER))
-    for order in range(_ORDER - 1, 0, -1):
-        ending = F.col("gram").bitwiseAND(2 ** (_CODE_BITS * order) - 1)
-        level = level.groupBy("lang", ending.alias("gram")).agg(F.count("*").alias("n"))
-        counts = counts.union(level.withColumn("order", F.lit(order)))
-    context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", _CODE_BITS))
-    return materialize(counts.withColumn("total", F.sum("n").over(context)))
-
-
-def _estimated(counts: DataFrame, grams_per_table: int) -> LanguageModels:
-    """Discount by the numbers of grams seen once and twice, and keep the most frequent grams."""
-    as_frequent = Window.partitionBy("lang", "order").orderBy(F.desc("n"))
-    once, twice = (F.sum(F.when(F.col("n") == n, F.col("grams")).otherwise(0)) + 1 for n in (1, 2))
-    tables = (
-        counts.groupBy("lang", "order", "n")
-        .agg(F.count("*").alias("grams"))
-        .withColumn("fits", F.sum("grams").over(as_frequent) <= grams_per_table)
-        .groupBy("lang", "order")
-        .agg(
-            (once / (once + 2 * twice)).alias("discount"),
-            F.min(F.when(F.col("fits"), F.col("n"))).alias("rarest"),
+    names, calibration = _constants(models.languages, "string"), models.calibration
+
+    def verdict(best: Column) -> Column:
+        steepness = calibration.sharpness * F.sqrt(best["characters"])
+
+        def add_odds(odds: Column, other: Column) -> Column:
+            return odds + F.exp(steepness * (best["entropy"] - other["entropy"]))
+
+        typical = _constants(calibration.typical, "double")[best["language"]]
+        excess = (best["entropy"] - typical) / F.sqrt(1 + SHORT_TEXT / best["characters"])
+        found = F.struct(
+            names[best["language"]].alias("lang"),
+            (1 / F.aggregate("result", F.lit(0.0), add_odds)).alias("score"),
+            best["entropy"].alias("cross_entropy"),
+            (excess > calibration.tolerance).alias("rejected"),
         )
-    )
-    kept = (
-        join_lookup(counts, tables, ["lang", "order"], "inner")
-        .where("n >= rarest")
-        .selectExpr("lang", "order", "gram", "(n - discount) / total AS share")
-        .toArrow()
-        .sort_by("gram")
-    )
-    languages = tuple(sorted(kept["lang"].unique().to_pylist()))
-    models = tuple(_character_model(kept.filter(pc.field("lang") == name)) for name in languages)
-    return LanguageModels(languages, models, np.full(len(languages), np.inf))
+        return F.when(best["characters"] > 0, found)
 
+    judged = models.models.measure(docs).withColumn("verdict", let(F.array_min("result"), verdict))
+    nothing = {"lang": UNDETERMINED, "score": 0.0, "rejected": True}
+    return judged.select("row.doc_id", "verdict.*").fillna(nothing)
 
-def _character_model(kept: pa.Table) -> CharacterModel:
-    shares, leftovers = [], []
-    for order in range(1, _ORDER + 1):
-        rows = kept.filter(pc.field("order") == order)
-        grams, share = rows["gram"].to_numpy().view(np.uint64), rows["share"].to_numpy()
-        contexts, places = np.unique(grams >> _CODE_BITS, return_inverse=True)
-        leftover = (1.0 - np.bincount(places, share)).clip(min=np.finfo(float).eps)
-        shares.append(HashArray.of(mix(grams), share))
-        leftovers.append(HashArray.of(mix(contexts), leftover))
-    return CharacterModel(tuple(shares), tuple(leftovers))
 
+def calibrate(
+    entropies: np.ndarray, lengths: np.ndarray, truth: np.ndarray, rejection_rate: float
+) -> Calibration:
+    """From unseen texts' cross-entropies by language, their lengths and their true languages.
 
-def _calibrated(
-    models: LanguageModels, held_back: DataFrame, limit: int, rejection_rate: float
-) -> LanguageModels:
-    shared = held_back.sparkSession.sparkContext.broadcast(models)
-
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.array(np.column_stack(shared.value.cross_entropies(texts)).tolist())
-
-    measured = text_function(held_back.sparkSession, measure, "array<double>")("text")
-    known = held_back.where(F.col("lang").isin(list(models.languages)))
-    stored = materialize(known.select("draw", "lang", measured.alias("measured")))
-    sample = stored.orderBy("draw", "lang").limit(limit).collect()
-    if not sample:
-        return models
-
-    truth = np.array([models.languages.index(row.lang) for row in sample])
-    figures = np.array([row.measured for row in sample])
-    entropies, lengths, rows = figures[:, :-1], figures[:, -1], np.arange(len(sample))
-    own, typical = entropies[rows, truth], models.typical.copy()
-    for language in np.unique(truth):
-        typical[language] = np.median(own[truth == language])
-    excess = _excess(own, typical[truth], lengths)
-    return replace(
-        models,
-        typical=typical,
-        tolerance=np.quantile(excess, 1 - rejection_rate, method="higher"),
-        # The penalty keeps the sharpness finite where every held-back text is classified rightly.
-        sharpness=max(
-            _SHARPNESS_GRID,
-            key=lambda value: _log_posteriors(entropies, lengths, value)[rows, truth].sum() - value,
-        ),
+    The tolerance is pooled over the languages, so a small one rejects by what the others have shown.
+    A language without any such text takes the median of all as its typical cross-entropy.
+    """
+    if not len(truth):
+        return Calibration((UNSEEN_ENTROPY,) * entropies.shape[1], 0.0, 1.0)
+    own, present = entropies[np.arange(len(truth)), truth], np.unique(truth)
+    typical = np.full(entropies.shape[1], np.median(own))
+    typical[present] = [np.median(own[truth == language]) for language in present]
+    excess = (own - typical[truth]) / np.sqrt(1 + SHORT_TEXT / lengths)
+    doubt = DOUBT / np.sqrt(len(truth) - len(present) + 1)
+
+    def fit(sharpness: float) -> float:
+        """The penalty keeps the sharpness finite where every text is classified rightly."""
+        log_odds = sharpness * np.sqrt(lengths)[:, None] * (own[:, None] - entropies)
+        return -np.logaddexp.reduce(log_odds, axis=1).sum() - sharpness
+
+    tolerance = np.quantile(excess, 1 - rejection_rate, method="higher") + doubt
+    return Calibration(tuple(typical.tolist()), float(tolerance), float(max(SHARPNESS_GRID, key=fit)))
+
+
+def _held_back(texts: DataFrame, most_per_language: float) -> DataFrame:
+    """What the trial models do without. Each language's first text has the ``turn`` 0."""
+    share = F.least(F.lit(HELD_BACK_SHARE), most_per_language / F.col("size"))
+    is_first, is_only = F.expr("draw = lowest"), F.expr("lowest = highest")
+    second_half = F.expr("substr(text, length(text) DIV 2 + 1)")
+    return texts.where(is_first | (F.col("draw") < F.least(share, "highest"))).select(
+        "language",
+        F.when(is_only, second_half).otherwise(F.col("text")).alias("text"),
+        F.when(is_first, 0.0).otherwise(F.try_divide("draw", share)).alias("turn"),
     )
 
 
-def _excess(entropy: np.ndarray, typical: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The cross-entropy above the typical one, scaled down for short texts, which vary more."""
-    return (entropy - typical) / np.sqrt(1 + _SHORT_TEXT / lengths.clip(min=1))
+def _measured(
+    trial: CharacterModels, held_back: DataFrame, limit: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    measured = materialize(trial.measure(held_back).select("row.turn", "row.language", "result"))
+    lettered = measured.where("get(result, 0).characters > 0").distinct()
+    sample = lettered.orderBy("turn", "language").limit(limit).toArrow()
+    results = sample["result"].combine_chunks()
+    rows = pc.list_parent_indices(results).to_numpy()
+    entropy, language, characters = (field.to_numpy() for field in results.flatten().flatten())
+    entropies, lengths = np.full((len(sample), trial.languages), UNSEEN_ENTROPY), np.ones(len(sample))
+    entropies[rows, language], lengths[rows] = entropy, characters
+    return entropies, lengths, sample["language"].to_numpy()
 
 
-def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    logits = -sharpness * np.sqrt(lengths)[:, None] * entropies
-    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+def _constants(values: tuple, kind: str) -> Column:
+    return F.array(*map(F.lit, values)).cast(f"array<{kind}>")
