@@ -10,9 +10,10 @@ A text without words has the fingerprint zero, and links like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import bounded_slices, offsets_of, ranges
 from tripmart.llm.components import connected_components, spanning_stars
-from tripmart.llm.workers import ship_library, text_function
+from tripmart.llm.workers import portions, ship_library, text_function
 from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 
@@ -32,21 +33,24 @@ SEED = 42
 TILE_SIZE = 1024
 
 _PAIRS_AT_ONCE = 2**20
+_WHITE_SPACE = re.compile(rb"\s")
 
 
-def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+def simhash(text: bytes | Iterable[bytes], shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits set in over half the XXH64 hashes of a text's shingles, as a signed long.
 
     A to Z are lower-cased, and repeated shingles count each time. A text with too few words for a
-    shingle is one shingle.
+    shingle is one shingle. A long text may come in portions that cut no word; only the votes and
+    the last words are carried from one to the next.
     """
-    words = text.lower().split()
-    columns = (words[start:] for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*columns, strict=False))
-    digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    votes, shingles, words = 0, 0, []
+    for portion in [text] if isinstance(text, bytes) else text:
+        words = words[max(len(words) - shingle_words + 1, 0) :] + portion.lower().split()
+        bits = _shingle_bits(words, shingle_words)
+        votes, shingles = votes + bits.sum(axis=0, dtype=np.uint32), shingles + len(bits)
+    if not shingles:
+        votes = _shingle_bits(words, len(words)).sum(axis=0)
+    return int.from_bytes(np.packbits(votes > shingles // 2).tobytes(), "big", signed=True)
 
 
 def find_near_duplicates(
@@ -160,10 +164,17 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
-    encoded = texts.cast(pa.binary()).to_pylist()
+    parts = (part.cast(pa.binary()).to_pylist() for part in portions(texts, _WHITE_SPACE))
+    encoded = [chain.from_iterable(parts)] if len(texts) == 1 else next(parts)
     return pa.array([simhash(text, shingle_words) for text in encoded], pa.int64())
 
 
+def _shingle_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
+    shingles = map(b" ".join, zip(*(words[start:] for start in range(shingle_words)), strict=False))
+    digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED)))
+    return np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
+
+
 def _variants(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """A row per fingerprint and variant, with the sides of the join on which it stands.
 
