@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
 from itertools import pairwise
 
 import pytest
@@ -9,8 +11,15 @@ import xxhash
 
 from tests.llm.corpus import ODD_DOCS, documents, plan_of, prose, split_words
 from tests.support import tuples
-from tripmart.llm.syncmers import CHARACTER, align_fingerprints, closed_syncmers, likeness
-from tripmart.llm.text import WORD
+from tripmart.llm.syncmers import (
+    BY_SCRIPT,
+    CHARACTER,
+    align_fingerprints,
+    closed_syncmers,
+    fingerprint,
+    likeness,
+)
+from tripmart.llm.text import WORD, words
 
 
 def chained_hash(units: list[str]) -> int:
@@ -45,12 +54,61 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     pairs = [(one, one), (f"{half} {one}", f"{other} {half}"), (one, other), (None, ""), ("a", "")]
     docs = documents(spark, [(n, *pair) for n, pair in enumerate(pairs)], "other")
 
-    alike = likeness(closed_syncmers("text")["hash"], closed_syncmers("other")["hash"])
+    alike = likeness(fingerprint("text"), fingerprint("other"))
 
     found = [value for _, value in sorted(tuples(docs.select("doc_id", alike)))]
     assert found == [1, pytest.approx(1 / 3, abs=0.02), 0, 1, 0]
 
 
+def plain_likeness(left: str, right: str) -> float:
+    places = [defaultdict(list), defaultdict(list)]
+    for own, written in zip(places, (left, right)):
+        for position, hashed in (anchor.split(":") for anchor in written.split()):
+            own[hashed].append(int(position))
+    matches = {(b - a, a) for key in list(places[0]) for a, b in zip(places[0][key], places[1][key])}
+    chained = sum(
+        shift == 0 or any((shift, place + step) in matches for step in range(-16, 17) if step)
+        for shift, place in matches
+    )
+    return chained / (len(left.split()) + len(right.split()) - chained) if left or right else 1.0
+
+
+def compared(spark, pairs: list[tuple]) -> list[tuple]:
+    docs = documents(spark, [(n, *pair) for n, pair in enumerate(pairs)], "other")
+    written = docs.select("doc_id", fingerprint("text").alias("a"), fingerprint("other").alias("b"))
+    return [row[1:] for row in sorted(tuples(written.select("*", likeness("a", "b"))))]
+
+
+def test_likeness_follows_from_the_two_strings_by_chaining_positions(spark):
+    draw = random.Random(0)
+    phrases = [prose(n, draw.choice([1, 5, 6, 12, 40])) for n in range(12)] + ["la " * 30]
+    texts = [" ".join(draw.choices(phrases, k=draw.randrange(12))) for _ in range(150)]
+
+    found = compared(spark, list(pairwise([*texts, *(text for _, text in ODD_DOCS)])))
+
+    assert [value for *_, value in found] == [plain_likeness(a, b) for a, b, _ in found]
+    assert len({value for *_, value in found}) > 50
+
+
+def test_the_same_anchors_at_other_distances_are_not_alike(spark):
+    strings = spark.sql("SELECT '0:a 3:b 5:c' AS own, '7:a 10:b 12:c' moved, '1:c 2:a 9:b' mixed")
+    assert tuples(strings.select(likeness("own", "moved"), likeness("own", "mixed"))) == [(1, 0)]
+
+
+def test_units_follow_the_script(spark):
+    docs = documents(spark, [(1, f"Éa,b 漢𠮷abc。ไทย {'x' * 48} {'y' * 49} 한국어")])
+    expected = ["Éa,b", "漢", "𠮷", "abc", *"。ไทย", "x" * 48, *"y" * 49, "한국어"]
+    assert tuples(docs.select(words("text", BY_SCRIPT))) == [(expected,)]
+
+
+@pytest.mark.parametrize("alphabet", [list(map(chr, range(0x4E00, 0x5600))), "abcdefghijkl"])
+def test_half_of_a_text_without_spaces_is_recognised(spark, alphabet):
+    half, one, other = ("".join(random.Random(seed).choices(alphabet, k=1000)) for seed in range(3))
+    pairs = [(half + one, half + other), (half + one, other + half), (one, other)]
+    found = [value for *_, value in compared(spark, pairs)]
+    assert found == pytest.approx([1 / 3, 1 / 3, 0], abs=0.03)
+
+
 def test_a_shared_passage_is_found_at_its_place_in_both_texts(spark):
     passage = prose(0, 60)
     pair = (1, f"{prose(1, 100)} {passage} {prose(2, 50)}", f"{prose(3, 30)} {passage}")

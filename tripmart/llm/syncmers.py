@@ -2,28 +2,41 @@
 
 A k-mer, a run of ``k`` units, is an anchor if the smallest of its inner runs of ``s`` units is its
 first or its last. That depends on the k-mer alone, so a passage has the same anchors wherever it
-stands, and every passage of ``2k - s - 1`` units has one. Everything is a built-in function, and
-fingerprints need no shuffle.
+stands, and every passage of ``2k - s - 1`` units has one. Two texts share a passage where a chain
+of their anchors lies at the same distances in both. Everything is a built-in function of one row,
+so neither making nor comparing fingerprints needs a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.text import WORD, let, words
+from tripmart.llm.text import let, or_empty, words
+
+# Unicode blocks of scripts written without spaces: Thai to Myanmar, Khmer, and those of CJK.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff"
+_IN_WORD = rf"[^\x20\x09-\x0D{_UNSPACED}]"
+LONGEST_WORD = 48
 
 CHARACTER = r"(?s)."
+# Words, but single characters in those scripts and in any run too long to be a word.
+BY_SCRIPT = rf"(?<!{_IN_WORD}){_IN_WORD}{{1,{LONGEST_WORD}}}+(?!{_IN_WORD})|[^\x20\x09-\x0D]"
+# How many units may lie between two anchors of a chain; enough to bridge a replaced word.
+MAX_GAP = 16
+
+_HASH_BITS = 32
+_POSITION_BITS = 31
 
 
-def closed_syncmers(text: Column | str, k: int = 5, s: int = 2, unit: str = WORD) -> Column:
-    """A text's fingerprint: its anchors in order, each a ``position`` in units and a ``hash``.
+def closed_syncmers(text: Column | str, k: int = 5, s: int = 2, unit: str = BY_SCRIPT) -> Column:
+    """A text's anchors in order, each a ``position`` in units and a ``hash``.
 
-    Units are the matches of ``unit``: words, or with ``CHARACTER`` characters, which suits scripts
-    without spaces. Inner runs are ordered by their hash, and an edge that ties for the smallest
-    counts. A text too short to have an anchor is its own only anchor; one without units has none.
+    Units are the matches of ``unit``. Inner runs are ordered by their hash, and an edge that ties
+    for the smallest counts. A text too short to have an anchor is its own only anchor; a null text
+    or one without units has none.
     """
     if not 0 < s < k:
         raise ValueError("The inner length must be positive and less than the outer")
@@ -53,37 +66,129 @@ def closed_syncmers(text: Column | str, k: int = 5, s: int = 2, unit: str = WORD
     return let(words(text, unit), fingerprint_of)
 
 
+def fingerprint(text: Column | str, k: int = 5, s: int = 2, unit: str = BY_SCRIPT) -> Column:
+    """A text's anchors as a string to store and compare, such as ``0:9c41e07b 3:5d2f88a1``.
+
+    Each is its position and 32 bits of its hash. A text without anchors gives the empty string.
+    """
+
+    def written(anchor: Column) -> Column:
+        return F.concat_ws(":", anchor["position"], F.hex(_low(anchor["hash"], _HASH_BITS)))
+
+    return F.lower(F.array_join(F.transform(closed_syncmers(text, k, s, unit), written), " "))
+
+
+def anchors_in(fingerprint: Column | str) -> Column:
+    """The anchors of a fingerprint string; null has none."""
+
+    def read(written: Column) -> Column:
+        position, hashed = (F.substring_index(written, ":", side) for side in (1, -1))
+        return _anchor(position.cast("int"), F.conv(hashed, 16, 10).cast("long"))
+
+    return F.transform(F.array_remove(F.split(or_empty(fingerprint), " "), ""), read)
+
+
+def chain_anchors(left: Column | str, right: Column | str, max_gap: int = MAX_GAP) -> Column:
+    """The passages that two lists of anchors share, in the order of their shift and position.
+
+    A hash's nth occurrence on the left matches its nth on the right. A chain is a run of matches
+    with the same ``shift``, the right position less the left, and at most ``max_gap`` units apart.
+    It has its number of ``anchors`` and the left positions of the ``first`` and ``last``. A lone
+    match is taken for chance, unless it stands at the same position in both texts.
+    """
+
+    def chains_of(matches: Column) -> Column:
+        def chain(start: Column, end: Column) -> Column:
+            return F.struct(
+                F.shiftright(matches[start], _HASH_BITS).cast("int").alias("shift"),
+                (end - start).alias("anchors"),
+                _low(matches[start], _POSITION_BITS).cast("int").alias("first"),
+                _low(matches[end - 1], _POSITION_BITS).cast("int").alias("last"),
+            )
+
+        def between(bounds: Column) -> Column:
+            ends = F.slice(bounds, 2, F.size(bounds))
+            return F.transform(ends, lambda end, number: chain(bounds[number], end))
+
+        return let(_run_bounds(matches, lambda before, match: match - before > max_gap), between)
+
+    chains = let(_matches(left, right), chains_of)
+    return F.filter(chains, lambda chain: (chain["anchors"] > 1) | (chain["shift"] == 0))
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """The Jaccard similarity of two lists of anchor hashes; two empty ones are alike."""
-    shared, either = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+    """Of two fingerprint strings, the anchors in shared chains as a share of those in either.
+
+    That is 1 for equal texts, also empty ones, and 1/3 for texts that have one half in common.
+    """
+
+    def share(both: Column) -> Column:
+        chained = F.aggregate(chain_anchors(both[0], both[1])["anchors"], F.lit(0), lambda a, b: a + b)
+        either = F.size(both[0]) + F.size(both[1])
+        return let(chained, lambda n: F.coalesce(F.try_divide(n, either - n), F.lit(1.0)))
+
+    return let(F.array(anchors_in(left), anchors_in(right)), share)
 
 
 def align_fingerprints(
     pairs: DataFrame, keys: Sequence[str], left: Column | str, right: Column | str
 ) -> DataFrame:
-    """Where the texts of each pair of fingerprints share a passage.
+    """A row for each of ``chain_anchors`` of each pair, after the struct ``pair`` of its ``keys``."""
+    return pairs.select(F.struct(*keys).alias("pair"), F.inline(chain_anchors(left, right)))
+
 
-    Shared anchors are grouped by their ``shift``, the right position less the left. Each shift of a
-    pair gives a row: the struct ``pair`` of its ``keys``, the number of ``anchors``, and the left
-    positions of the ``first`` and ``last``. A repeated anchor counts where it first occurs.
+def _matches(left: Column | str, right: Column | str) -> Column:
+    """Each match as one number, its shift above its left position, in ascending order.
+
+    Both sides are sorted together by hash, side and position. A run of left anchors is then followed
+    by the right ones with its hash, so that no anchor is compared with more than one other.
     """
-    sides = pairs.select(
-        F.struct(*keys).alias("pair"), F.posexplode(F.array(left, right)).alias("side", "anchors")
-    )
-    here, there = (F.min(F.when(F.col("side") == side, F.col("position"))) for side in (0, 1))
-    return (
-        sides.select("pair", "side", F.inline("anchors"))
-        .groupBy("pair", "hash")
-        .agg(here.alias("position"), (there - here).alias("shift"))
-        .where("shift IS NOT NULL")
-        .groupBy("pair", "shift")
-        .agg(
-            F.count("*").alias("anchors"),
-            F.min("position").alias("first"),
-            F.max("position").alias("last"),
-        )
-    )
+
+    def keys(anchors: Column | str, side: int) -> Column:
+        def key(anchor: Column) -> Column:
+            place = anchor["position"].cast("long") + (side << _POSITION_BITS)
+            return F.shiftleft(anchor["hash"], _HASH_BITS) + place
+
+        return F.transform(anchors, key)
+
+    def difference(one: Column, other: Column) -> Column:
+        return F.shiftrightunsigned(one.bitwiseXOR(other), _POSITION_BITS)
+
+    def matches_in(merged: Column, bounds: Column) -> Column:
+        def match(here: Column, there: Column) -> Column:
+            position, other = _low(here, _POSITION_BITS), _low(there, _POSITION_BITS)
+            return F.shiftleft(other - position, _HASH_BITS) + position
+
+        def around(seam: Column, number: Column) -> Column:
+            start, end = bounds[number - 1], bounds[number + 1]
+            steps = F.sequence(F.lit(0), F.least(seam - start, end - seam) - 1)
+            found = F.transform(steps, lambda n: match(merged[start + n], merged[seam + n]))
+            return F.when(difference(F.get(merged, seam - 1), F.get(merged, seam)) == 1, found)
+
+        return F.sort_array(F.flatten(_present(F.transform(bounds, around))))
+
+    def in_runs(merged: Column) -> Column:
+        bounds = _run_bounds(merged, lambda before, key: difference(before, key) != 0)
+        return let(bounds, lambda known: matches_in(merged, known))
+
+    return let(F.sort_array(F.concat(keys(left, 0), keys(right, 1))), in_runs)
+
+
+def _run_bounds(values: Column, breaks: Callable[[Column, Column], Column]) -> Column:
+    """Where each run of an array starts, followed by the array's size."""
+
+    def start(value: Column, place: Column) -> Column:
+        return F.when((place == 0) | breaks(F.get(values, place - 1), value), place)
+
+    return F.concat(_present(F.transform(values, start)), F.array(F.size(values)))
+
+
+def _present(values: Column) -> Column:
+    return F.filter(values, lambda value: value.isNotNull())
+
+
+def _low(number: Column, bits: int) -> Column:
+    return number.bitwiseAND(2**bits - 1)
 
 
 def _anchor(position: Column, hashed: Column) -> Column:
