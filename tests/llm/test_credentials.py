@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from tests.llm.corpus import ODD_DOCS, documents, plan_of
@@ -82,3 +83,17 @@ def test_weak_parts_count_only_beside_their_complement(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
+
+
+def test_megabytes_of_hostile_runs_are_scanned_in_linear_time(spark):
+    runs = ["word+", "a+", "a.", "a@", "a-", "7", "1.", " ", "\t", "a:/", "AKIA", "Aa1", "token"]
+    texts = [run * (2_000_000 // len(run)) for run in runs]
+    texts += [f"{start}{run * 2_000_000}" for start, run in zip(["token=", "a@b.", "a://", "\n"], " .- ")]
+    docs = documents(spark, [(n, f"{text}; {ACCESS_ID}") for n, text in enumerate(texts)])
+
+    started = time.monotonic()
+    found = sorted(find_secrets(docs.repartition(8)).collect())
+
+    assert [row.spans[-1].start for row in found] == [len(text) + 2 for text in texts]
+    # Quadratic time would be hours.
+    assert time.monotonic() - started < 120

@@ -43,6 +43,9 @@ _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
 _ACCOUNT_NAME = r"(?i:user(?:_?name)?|login|account|(?:client|key|app)_?id)"
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
+# A scheme may start after any plus sign. Unbounded, it would read form-encoded text once per word.
+_SCHEME = r"[a-z][a-z0-9+]{0,31}+"
+_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 
 DETECTORS = (
     Detector(
@@ -74,7 +77,7 @@ DETECTORS = (
     ),
     Detector(
         "endpoint",
-        r"(?<![\w.])(?:[a-z][a-z0-9+]*+://[\w.-]*\w|\d{1,3}(?:\.\d{1,3}){3}(?!\w))(?::\d{1,5})?",
+        rf"(?<![\w.])(?:{_SCHEME}://[\w.-]*\w|{_ADDRESS}(?!\w))(?::\d{{1,5}})?",
         needs=("assign", "access", "short", "bare"),
     ),
 )
