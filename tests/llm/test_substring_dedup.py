@@ -25,10 +25,11 @@ def plainly(rows, window: int) -> Counter:
 
 
 @pytest.mark.parametrize(
-    ("window", "first_length", "lot_bytes"),
-    [(35, 8, 20_000), (35, 8, 10**9), (6, 1, 50_000), (1, 8, 50_000)],
+    ("window", "costs"),
+    [(35, (8, 20_000)), (35, (8, 10**9)), (6, (1, 50_000)), (1, (8, 50_000)), (35, (12, 8000, 3))],
+    ids=["lots", "one lot", "short", "single words", "three hops"],
 )
-def test_exactly_the_words_of_repeated_windows_go(spark, window, first_length, lot_bytes):
+def test_exactly_the_words_of_repeated_windows_go(spark, window, costs):
     draw, source = random.Random(window), prose(0, 4000).split()
 
     def excerpt() -> str:
@@ -42,7 +43,7 @@ def test_exactly_the_words_of_repeated_windows_go(spark, window, first_length, l
     rows += [(203, " ".join(shared[:20])), (204, " ".join(shared[20:])), (205, " ".join(shared))]
     rows += [*ODD_DOCS, *[(206, prose(8, 30))] * 200, *[(207, prose(9, 40))] * 200]
 
-    cleaned = remove_repeated_passages(documents(spark, rows), window, first_length, lot_bytes)
+    cleaned = remove_repeated_passages(documents(spark, rows), window, *costs)
 
     found = Counter(
         (
@@ -63,7 +64,8 @@ def test_the_rest_of_a_text_keeps_its_spacing_and_is_shuffled_once(spark, tmp_pa
     cleaned = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/docs"), 2, 1)
 
     assert sorted(row[:2] for row in tuples(cleaned)) == [(1, " é\n\nc\td "), (2, "")]
-    assert plan_of(cleaned).partition("== Initial Plan ==")[0].count("FileScan") == 1
+    plan = plan_of(cleaned).partition("== Initial Plan ==")[0]
+    assert plan.count("InArrow") == 1 and "Bucketed: true" in plan and "partitioning(lot" not in plan
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 50))]])

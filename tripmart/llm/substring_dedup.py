@@ -5,9 +5,10 @@ window of the corpus, and each further level doubles the length and counts only
 before found nothing but repeats. Doubling ends for a lot of documents once none of its candidates
 survives, and at the latest at the wanted length, as longer repeats cover no further word.
 
-Texts are shuffled once, into lots. At each level a lot sends every distinct window's hash to the
-bucket that owns it, packed into one row per bucket, and gets back a flag for each: whether another
-lot sent it too. A passage in a third of all documents thus costs its bucket one hash per lot.
+Texts are shuffled once, into lots, and stored so that no level shuffles them again. At each level a
+lot sends every distinct window's hash to the bucket that owns it, and gets back a flag for each:
+whether another lot sent it too. ``relays`` carries those messages. The flags are stored, so a lost
+executor repeats only tasks of the level under way.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import binary_array, flat_bytes, hash_spans, mix, offsets_of, runs
+from tripmart.llm.relays import FAN_OUT, MESSAGES, Network, SortedGroups, flags_in
 from tripmart.llm.text import or_empty
 from tripmart.llm.workers import deal_into_lots, ship_library
+from tripmart.runtime import materialize, materialize_bucketed
 
 LOT_BYTES = 8 * 2**20
 
 _LOT_ROWS = 500_000
 _LOTS_PER_BUCKET = 2
-_MESSAGES = "lot long, bucket long, payload binary, candidates binary"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " removed array<struct<start: long, end: long>>"
@@ -37,13 +39,18 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int, first_length: int = 8, lot_bytes: int = LOT_BYTES
+    docs: DataFrame,
+    window: int,
+    first_length: int = 8,
+    lot_bytes: int = LOT_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each word covered by a run of ``window`` words that also starts anywhere else.
 
     Words are the runs between ASCII white space, compared as they are. All occurrences go, also
     those within one document or in repeated rows, and a text shorter than the window stays whole.
-    ``first_length`` is the least length to start doubling from; it affects only the cost.
+    ``first_length`` is the least length to start doubling from. It affects only the cost, as do
+    ``lot_bytes`` and ``fan_out``.
 
     Returns per document ``doc_id``, what is left of its ``text``, ``n_words``, ``n_removed``, and
     the ``removed`` spans in words, end exclusive. A removed word takes the white space after it.
@@ -59,30 +66,28 @@ def remove_repeated_passages(
     while first_length <= (half := math.ceil(lengths[0] / 2)) < lengths[0]:
         lengths.insert(0, half)
 
-    level, replies = None, spark.createDataFrame([], _MESSAGES).limit(0)
+    tasks = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lots = materialize_bucketed(dealt, "lot", tasks, compression="zstd")
+    network = Network.reaching(math.ceil(count / _LOTS_PER_BUCKET), fan_out)
+    level, replies = None, spark.createDataFrame([], MESSAGES).limit(0)
     for length in lengths:
-        level = _Level(length, length == window, math.ceil(count / _LOTS_PER_BUCKET), level)
-        replies = _per_bucket(_per_lot(dealt, replies, level.ask, _MESSAGES), level)
-    return _per_lot(dealt, replies, level.remove, _RESULT)
+        level = _Level(length, length == window, network, level)
+        replies = materialize(network.replies(_per_lot(lots, replies, level.ask, MESSAGES)))
+        if replies.isEmpty():
+            break
+    return _per_lot(lots, replies, level.remove, _RESULT)
 
 
 def _per_lot(
-    dealt: DataFrame,
+    lots: DataFrame,
     replies: DataFrame,
     step: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    together = dealt.groupBy("lot").cogroup(replies.groupBy("lot"))
+    together = lots.groupBy("lot").cogroup(replies.groupBy("sender"))
     return together.applyInArrow(lambda docs, answers: step(docs, answers), schema)
 
 
-def _per_bucket(asked: DataFrame, level: _Level) -> DataFrame:
-    def answer(messages: pa.Table) -> pa.Table:
-        return level.answer(messages)
-
-    return asked.groupBy("bucket").applyInArrow(answer, _MESSAGES)
-
-
 class _Lot:
     """The documents of one lot as a single row of words, in the same order at every level."""
 
@@ -145,7 +150,7 @@ class _Level:
 
     length: int
     is_last: bool
-    buckets: int
+    network: Network
     before: _Level | None
 
     def ask(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
@@ -163,50 +168,24 @@ class _Level:
 
         positions = np.flatnonzero(candidates)
         hashes = lot.window_hashes(positions, self.length)
-        order, is_first = _sorted_groups(hashes)
-        chosen = order[is_first]
+        chosen = SortedGroups.of(hashes).firsts
         if self.is_last:
             keys = lot.window_hashes(positions[chosen], self.length, seed=1)
         else:
             keys = hashes[chosen].astype(np.uint32)
-
-        # Buckets own ranges of the hash, so the sorted keys only need cutting.
-        owners = ((hashes[chosen] >> 32) * self.buckets >> 32).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(owners, prepend=-1))
-        number = docs["lot"][0].as_py()
-        # One message carries the candidates there and back, so that the lot can read the replies.
-        carried = [None] * len(cuts)
-        if carried:
-            carried[number % len(cuts)] = np.packbits(candidates).tobytes()
-        return pa.table(
-            {
-                "lot": np.full(len(cuts), number),
-                "bucket": owners[cuts],
-                "payload": binary_array(keys, np.append(cuts, len(keys))),
-                "candidates": pa.array(carried, pa.binary()),
-            }
-        )
-
-    def answer(self, messages: pa.Table) -> pa.Table:
-        """A bucket's replies: for each key of each message, whether another one has it too."""
-        data, offsets = flat_bytes(messages["payload"])
-        keys = data.view(np.uint64 if self.is_last else np.uint32)
-        order, is_first = _sorted_groups(keys)
-        shared = np.empty(len(keys), np.uint8)
-        shared[order] = ~_stands_alone(is_first)
-        flags = binary_array(shared, offsets // keys.itemsize)
-        return messages.set_column(messages.column_names.index("payload"), "payload", flags)
+        # Buckets own ranges of the hash, so that sorted hashes are in the order of their buckets.
+        buckets = (hashes[chosen] >> 32) * self.network.buckets >> 32
+        # The candidates come back with the replies, so that the lot can read them.
+        memo = np.packbits(candidates).tobytes()
+        return self.network.send(docs["lot"][0].as_py(), buckets, keys, memo)
 
     def repeated(self, lot: _Lot, replies: pa.Table) -> np.ndarray:
         """The ascending positions of the windows that occur again, in this lot or another."""
         if not replies.num_rows:
             return np.empty(0, np.int64)
-        positions = np.flatnonzero(np.unpackbits(flat_bytes(replies["candidates"])[0]))
-        shared = flat_bytes(replies.sort_by("bucket")["payload"])[0].view(bool)
-        order, is_first = _sorted_groups(lot.window_hashes(positions, self.length))
-        again = np.empty(len(positions), bool)
-        again[order] = shared[np.cumsum(is_first) - 1] | ~_stands_alone(is_first)
-        return positions[again]
+        positions = np.flatnonzero(np.unpackbits(flat_bytes(replies["memo"])[0]))
+        windows = SortedGroups.of(lot.window_hashes(positions, self.length))
+        return positions[windows.occurs_again(flags_in(replies))]
 
     def remove(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         """A lot's documents without the words that this level's repeated windows cover."""
@@ -216,16 +195,3 @@ class _Level:
         changes[repeated] += 1
         changes[repeated + self.length] -= 1
         return lot.without(*runs(np.cumsum(changes[:-1]) > 0, lot.word_offsets))
-
-
-def _sorted_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts values and, in that order, whether each differs from the one before."""
-    order = np.argsort(values)
-    in_order = values[order]
-    is_first = np.ones(len(values), bool)
-    is_first[1:] = in_order[1:] != in_order[:-1]
-    return order, is_first
-
-
-def _stands_alone(is_first: np.ndarray) -> np.ndarray:
-    return is_first & np.roll(is_first, -1)
