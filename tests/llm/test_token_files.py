@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_DOCS, documents, prose
+from tests.support import assert_same_rows
 from tripmart.llm import pfor
 from tripmart.llm.token_files import TokenReader, read_token_files, write_token_files
 from tripmart.llm.tokenizing import Encoder
@@ -101,6 +102,15 @@ def test_any_range_of_a_file_can_be_read_alone(folder):
         TokenReader(pa.BufferReader(content[:-1]))
 
 
+def test_a_task_begins_a_new_file_whenever_one_is_full(spark, vocabulary, folder, tmp_path):
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 10):
+        write_token_files(documents(spark, ROWS), vocabulary, str(tmp_path), file_bytes=5000)
+
+    sizes = sorted(file.stat().st_size for file in tmp_path.glob("*.pfor"))
+    assert len(sizes) > 12 and 5000 < sizes[len(sizes) // 2] <= sizes[-3] < 9000
+    assert_same_rows(read_token_files(spark, str(tmp_path)), read_token_files(spark, str(folder)))
+
+
 def test_a_corpus_is_not_overwritten(spark, vocabulary, folder):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, []), vocabulary, str(folder))

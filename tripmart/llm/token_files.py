@@ -1,6 +1,6 @@
 """A corpus as compressed binary files of token ids, in ascending order of ``doc_id``.
 
-Each task writes one range of ids to one file. A file is, in little-endian order::
+Each task writes one range of ids to files of bounded size. A file is, in little-endian order::
 
     the ids of its documents in a row, as the blocks that ``pfor`` describes
     (blocks + 1) x i64       where each block starts, in bytes
@@ -34,24 +34,31 @@ from tripmart.llm import pfor
 from tripmart.llm.arrays import binary_array, bounded_slices, offsets_of
 from tripmart.llm.text import or_empty
 from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
-from tripmart.llm.workers import ship_library, text_slices
+from tripmart.llm.workers import batch_slices, ship_library
 from tripmart.operators.running import running_sums
 from tripmart.runtime import file_system, hadoop_path
 
 MAGIC = b"TOKPFOR1"
+FILE_BYTES = 128 * 2**20
 
 _FOOTER = struct.Struct("<qq8s")
-_MANIFEST = "part int, name string, documents long, tokens long, bytes long"
+_MANIFEST = "part long, name string, documents long, tokens long, bytes long"
 _IDS_AT_ONCE = 2**20
+_FILES_PER_TASK = 2**20
 
 
 def write_token_files(
-    docs: DataFrame, vocabulary: Vocabulary, folder: str, percentile: float = pfor.PERCENTILE
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    folder: str,
+    percentile: float = pfor.PERCENTILE,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Encode every text, end it with the end id, and write all ids into a folder without a corpus.
 
-    The folder must be one that all executors reach. There is a file per shuffle partition. Null ids
-    come first and equal ids in the order of their text's hash. An empty text is only the end id.
+    The folder must be one that all executors reach. A task begins a new file once its ids and
+    indexes have reached ``file_bytes``, which bounds what a writer or reader holds. Null ids come
+    first and equal ids in the order of their text's hash. An empty text is only the end id.
     """
     if not 0 <= percentile <= 100:
         raise ValueError("A percentile lies between 0 and 100")
@@ -60,8 +67,8 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), text)
     ranged = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = ranged.mapInArrow(partial(_write_part, vocabulary, folder, percentile), _MANIFEST)
-    files.write.parquet(f"{folder}/manifest", mode="errorifexists")
+    write = partial(_write_parts, vocabulary, folder, percentile, file_bytes)
+    ranged.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest", mode="errorifexists")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +76,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ship_library(spark)
     folder = _qualified(spark, folder)
     files = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    corpus = files.withColumn("corpus", F.lit(0))
-    placed = running_sums(corpus, ["corpus"], "part", "part DIV 1024", ["tokens"])
+    corpus = files.selectExpr("*", "0 AS corpus", "1L AS files")
+    band = f"part DIV {1024 * _FILES_PER_TASK}"
+    placed = running_sums(corpus, ["corpus"], "part", band, ["tokens", "files"])
     return (
-        placed.selectExpr("part", "name", "running_tokens - tokens AS start")
-        .repartitionById(files.agg(F.coalesce(F.max("part"), F.lit(0)) + 1).first()[0], "part")
+        placed.selectExpr("INT(running_files) AS number", "name", "running_tokens - tokens AS start")
+        .repartitionById(max(files.count(), 1), "number")
         .mapInArrow(partial(_read_parts, folder), "doc_id long, start long, ids binary")
     )
 
@@ -85,9 +93,16 @@ class TokenWriter:
         self._stream, self._percentile = stream, percentile
         self._pending = np.empty(0, ID_TYPE)
         self._block_sizes, self._lengths, self._doc_ids = [], [], []
+        self._index_bytes = 0
+
+    @property
+    def size(self) -> int:
+        """About the bytes that the file would have if it were finished now."""
+        return self._stream.tell() + self._index_bytes
 
     def add(self, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
-        self._doc_ids.append(doc_ids.to_pylist())
+        self._index_bytes += 17 * len(doc_ids) + 8 * len(ids) // pfor.BLOCK
+        self._doc_ids.append(pa.array(doc_ids.to_pylist(), pa.int64()))
         self._lengths.append(np.diff(offsets))
         ids = np.concatenate([self._pending, ids])
         whole = len(ids) - len(ids) % pfor.BLOCK
@@ -151,22 +166,25 @@ def _arrow_location(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", folder))
 
 
-def _write_part(
-    vocabulary: Vocabulary, folder: str, percentile: float, batches: Iterator[pa.RecordBatch]
+def _write_parts(
+    vocabulary: Vocabulary,
+    folder: str,
+    percentile: float,
+    file_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
-    if (first := next(slices, None)) is None:
-        return
-    part = TaskContext.get().partitionId()
-    name = f"tokens-{part:07d}-{uuid.uuid4().hex}.pfor"
+    slices = (docs for batch in batches for docs in batch_slices(batch))
     files, path = _arrow_location(folder)
-    with files.open_output_stream(f"{path}/{name}") as stream:
-        writer = TokenWriter(stream, percentile)
-        for docs in chain([first], slices):
-            writer.add(docs["doc_id"], *vocabulary.encode(docs["text"]))
-        held = writer.finish()
-    entry = {"part": pa.scalar(part, pa.int32()), "name": name, **held}
-    yield pa.RecordBatch.from_pylist([entry])
+    for part, first in enumerate(slices, TaskContext.get().partitionId() * _FILES_PER_TASK):
+        name = f"tokens-{part:013d}-{uuid.uuid4().hex}.pfor"
+        with files.open_output_stream(f"{path}/{name}") as stream:
+            writer = TokenWriter(stream, percentile)
+            for docs in chain([first], slices):
+                writer.add(docs["doc_id"], *vocabulary.encode(docs["text"]))
+                if writer.size >= file_bytes:
+                    break
+            held = writer.finish()
+        yield pa.RecordBatch.from_pylist([{"part": part, "name": name, **held}])
 
 
 def _read_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
