@@ -90,21 +90,17 @@ def test_token_files_and_packed_pieces_hold_the_tokenizers_ids(spark, folder, pl
     assert total > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
-def test_each_limit_alone_keeps_some_conversation_out_of_a_sequence(spark, data_root):
+def test_each_of_the_three_limits_is_reached_by_some_sequence_of_conversations(spark, data_root):
     folder, limits = data_root / "sf0.1", np.array(astuple(queries.CONVERSATION_LIMITS))
     pieces = queries.packed_conversations(spark, str(folder)).collect()
     demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces])
     sequences = np.array([piece.sequence_id for piece in pieces])
 
-    binding = np.zeros(3, int)
-    for sequence in set(sequences):
-        held = demands[sequences == sequence].sum(axis=0)
-        broken = held + demands[sequences > sequence] > limits
-        binding += broken[broken.sum(axis=1) == 1].any(axis=0)
-        assert (held <= limits).all()
+    held = np.array([demands[sequences == sequence].sum(axis=0) for sequence in set(sequences)])
 
     given = pq.read_table(folder / "conversations.parquet")["conv_id"].to_pylist()
-    assert binding.all() and {piece.conv_id for piece in pieces} == set(given)
+    assert list(held.max(axis=0)) == list(limits)
+    assert {piece.conv_id for piece in pieces} == set(given)
     assert len(set(sequences)) <= 1.03 * (demands.sum(axis=0) / limits).max()
 
 

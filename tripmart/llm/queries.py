@@ -45,7 +45,7 @@ PASSAGE_WORDS = 35
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=128, loss_tokens=4096)
-CONVERSATION_LIMITS = Limits(tokens=4096, segments=6, loss_tokens=3328)
+CONVERSATION_LIMITS = Limits(tokens=4096, segments=5, loss_tokens=3072)
 BYTE_VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECE_VOCABULARY_FILE = "piece_bpe_32k.model"
 POSITIVES = 5
