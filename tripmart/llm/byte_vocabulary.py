@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,12 +15,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tripmart.llm.arrays import binary_array, flat_bytes, offsets_of
-from tripmart.llm.workers import ship_library
+from tripmart.llm.tokenizing import ID_TYPE, WordCache
+from tripmart.llm.workers import built_once, ship_library
 
 # The bytes that a byte-level vocabulary writes as the character of the same number.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _LAST_WHITE_SPACE = 0x3000
 _WORDS_PER_CALL = 64
+_CACHED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,11 @@ class ByteVocabulary:
     @property
     def surfaces(self) -> pa.Array:
         """The bytes that each id stands for."""
-        return _encoder(self.definition.value).surfaces
+        return built_once(self.definition, _WordEncoder).surfaces
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one slice of valid texts in a row, and each text's offset among them."""
-        return _encoder(self.definition.value).encode(after_space(texts))
+        return built_once(self.definition, _WordEncoder).encode(after_space(texts))
 
 
 def after_space(texts: pa.Array) -> pa.Array:
@@ -63,7 +64,7 @@ def after_space(texts: pa.Array) -> pa.Array:
 
 
 class _WordEncoder:
-    """Encodes each distinct word of a slice once.
+    """Encodes a word only if it has not been seen lately.
 
     The byte-level splitter always cuts before a space that follows anything but white space. The
     words between such cuts therefore have the same ids in whatever order they are strung together.
@@ -84,6 +85,7 @@ class _WordEncoder:
             for n, entry in enumerate(entries)
         )
         self._sizes = pc.binary_length(self.surfaces).to_numpy()
+        self._cache = WordCache(_CACHED_WORDS, len(self.surfaces))
 
         # By the last two bytes of a character: whether it may be white space.
         self._is_blank = np.zeros((256, 256), bool)
@@ -96,25 +98,23 @@ class _WordEncoder:
         is_cut[is_cut] = ~self._follows_blank(data, np.flatnonzero(is_cut))
         is_cut[text_offsets] = True
         bounds = np.flatnonzero(is_cut)
-        coded = binary_array(data, bounds).dictionary_encode()
-        ids, offsets = flat_bytes(self._encode_words(coded.dictionary).take(coded.indices))
+        coded = binary_array(data, bounds).view(pa.string()).dictionary_encode()
+        distinct_ids = self._cache.look_up(coded.dictionary, self._encode_words)
+        ids, offsets = flat_bytes(distinct_ids.take(coded.indices))
         return ids.view(np.int32), offsets[np.searchsorted(bounds, text_offsets)] // 4
 
     def _follows_blank(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
         return self._is_blank[data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")]
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Many words go into one call. Only a text's last can end blank, and it ends its call."""
+        if not len(words):
+            return np.empty(0, ID_TYPE), np.empty(0, np.int64)
         data, offsets = flat_bytes(words)
         ends_call = self._follows_blank(data, offsets)
         ends_call[::_WORDS_PER_CALL] = ends_call[-1] = True
         calls = binary_array(data, offsets[ends_call]).view(pa.string()).to_pylist()
         encode = self._tokenizer.encode_batch_fast
         encoded = (encode([call], add_special_tokens=False)[0].ids for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        return binary_array(ids, np.searchsorted(offsets_of(self._sizes[ids]), offsets))
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> _WordEncoder:
-    return _WordEncoder(definition)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        return ids, np.diff(np.searchsorted(offsets_of(self._sizes[ids]), offsets))

@@ -34,6 +34,7 @@ from tripmart.llm.token_alignment import (
 from tripmart.llm.token_files import read_token_files, write_token_files
 from tripmart.llm.tokenizing import ID_TYPE, Vocabulary
 from tripmart.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity_model
+from tripmart.llm.workers import small_batches
 from tripmart.runtime import materialize, work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -232,13 +233,12 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
         ByteVocabulary.load(spark, tokenizer_path(BYTE_VOCABULARY_FILE)),
         PieceVocabulary.load(spark, tokenizer_path(PIECE_VOCABULARY_FILE)),
     )
-    stored = materialize(aligned, compression="zstd")
-    return score_links(stored, count_linked_pairs(stored)).select(
-        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
-        F.when(F.col("n_groups") > 0, F.sha2(written_groups(), 256))
-        .otherwise("")
-        .alias("groups_sha256"),
-    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2(written_groups(), 256)).otherwise("")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    with small_batches(spark):
+        stored = materialize(aligned, compression="zstd")
+        scored = score_links(stored, count_linked_pairs(stored))
+        return materialize(scored.select("doc_id", *counts, digest.alias("groups_sha256")))
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 from pathlib import Path
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tripmart.llm.arrays import binary_array, flat_bytes, mix, offsets_of
-from tripmart.llm.workers import ship_library, text_slices
+from tripmart.llm.workers import built_once, ship_library, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -32,8 +31,6 @@ _WORDS_PER_CALL = 64
 _SEPARATOR = "\x01"
 _SPACING_PROBE = " It's  a test,\tof 12\n\nsmall \u0301words .\r\n\x0b(Éh\x0cbien) in the end "
 
-_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -52,7 +49,7 @@ class Vocabulary:
 
         No special token is added, other than the end id after each text if it is ``ended``.
         """
-        encoder, texts = _encoder(self.definition), texts.fill_null("")
+        encoder, texts = built_once(self.definition, Encoder), texts.fill_null("")
         parts = [encoder.encode(texts[rows]) for rows in text_slices(texts)]
         ids, lengths = (np.concatenate(column) for column in zip(*parts, strict=True))
         if ended:
@@ -67,7 +64,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = _WordCache(cached_words, max(self._tokenizer.get_vocab().values()))
+        self._cache = WordCache(cached_words, max(self._tokenizer.get_vocab().values()))
         self.by_word = self._ignores_spacing()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +104,7 @@ class Encoder:
         return np.concatenate(ids), np.array(list(map(len, ids)))
 
 
-class _WordCache:
+class WordCache:
     """The ids of recent words, in a table of fixed size.
 
     A word's hash chooses its one slot, where it replaces what was there. The slot holds the word
@@ -123,11 +120,12 @@ class _WordCache:
         self, words: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     ) -> pa.Array:
         """The ids of distinct words; ``encode`` gives the ids and sizes of those not found."""
-        # No word holds a space, so padding with spaces keeps words apart.
+        # No word that is kept ends in a space, so padding with spaces keeps them apart.
         padded, offsets = flat_bytes(pc.ascii_rpad(words, _KEY_BYTES))
         shape = (max(len(padded) - _KEY_BYTES + 1, 0), _KEY_BYTES // 8)
         keys = np.ndarray(shape, np.uint64, padded, strides=(1, 8))[offsets[:-1]]
         is_short = pc.binary_length(words).to_numpy() < _KEY_BYTES
+        is_short &= ~pc.ends_with(words, " ").to_numpy(zero_copy_only=False)
         slots = reduce(lambda hashes, lane: mix(hashes ^ lane), keys.T, 0) % len(self._sizes)
         known = is_short & (self._keys[slots] == keys).all(axis=1)
         hits, misses = np.flatnonzero(known), np.flatnonzero(~known)
@@ -164,10 +162,3 @@ class _WordCache:
 
 def _filled(sizes: np.ndarray) -> np.ndarray:
     return np.arange(_IDS_PER_WORD) < sizes[:, None]
-
-
-def _encoder(definition: Broadcast) -> Encoder:
-    """One encoder per worker process, which serves all tasks of a job and goes with the job."""
-    if definition not in _encoders:
-        _encoders[definition] = Encoder(definition.value)
-    return _encoders[definition]

@@ -7,25 +7,30 @@ import math
 import re
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
-from weakref import WeakSet
+from typing import Any, TypeVar
+from weakref import WeakKeyDictionary, WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import binary_array, bounded_slices, flat_bytes
 from tripmart.llm.text import or_empty
 from tripmart.operators.skew import join_lookup
-from tripmart.runtime import file_system, hadoop_path, materialize, work_folder
+from tripmart.runtime import file_system, hadoop_path, materialize, session_setting, work_folder
 
 SLICE_BYTES = 2 * 2**20
 ANY_CHARACTER = re.compile(rb"[^\x80-\xBF]")
 
+Built = TypeVar("Built")
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
+_built: WeakKeyDictionary[Broadcast, dict[Callable, Any]] = WeakKeyDictionary()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -47,6 +52,19 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(spark.sparkContext)
 
 
+def built_once(shared: Broadcast, build: Callable[[Any], Built]) -> Built:
+    """What ``build`` makes of a broadcast; it serves a worker's tasks, and goes with the job."""
+    made = _built.setdefault(shared, {})
+    if build not in made:
+        made[build] = build(shared.value)
+    return made[build]
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, jobs hand rows to Python a few slices at a time, however wide they are."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of at most ``SLICE_BYTES``; a longer text is a run of its own.
 
