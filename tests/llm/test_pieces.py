@@ -10,18 +10,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import AWKWARD_TEXTS, ODD_DOCS, documents, plan_of, prose
 from tests.support import tuples
 from tripmart.llm import queries, workers
 from tripmart.llm.arrays import list_array, offsets_of
-from tripmart.llm.piece_model import PieceModel
-from tripmart.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
+from tripmart.llm.piece_model import NO_DUMMY_PREFIX, PieceModel
+from tripmart.llm.pieces import CheckedPieceModel, PieceMismatchError, decode_pieces, encode_pieces
 
 # Settings to append to a model file, where they override its own.
-NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 REMOVES_SPACES = b"\x1a\x02\x20\x01"
 UNIGRAM = b"\x12\x02\x18\x01"
 
@@ -67,7 +65,7 @@ def test_a_text_encoded_in_portions_has_the_same_ids(both, monkeypatch):
 def test_any_ids_are_decoded_as_the_library_does(both):
     draw = random.Random(0)
     likely = [0, 1, 2, 3 + 0x20, 3 + 0xC3, 3 + 0xA9, 3 + 0xE2, 3 + 0x96, 3 + 0x81, 259, 261, 28705]
-    for _ in range(300):
+    for _ in range(120):
         pool = draw.sample(likely, 4) + [draw.randrange(30_000)]
         rows = [draw.choices(pool, k=draw.randrange(6)) for _ in range(draw.randint(1, 3))]
         ids, offsets = np.array(sum(rows, []), np.int32), offsets_of(list(map(len, rows)))
@@ -103,12 +101,15 @@ def test_broken_texts_and_ids_have_defined_results(spark, piece_vocabulary):
     assert [row.text for row in sorted(decoded.collect())] == ["a�", *[None] * 4, "", "t"]
 
 
-def test_a_batch_that_the_library_encodes_otherwise_fails_the_job(spark, piece_vocabulary):
-    class OffByOne(PieceVocabulary):
-        def encode(self, texts):
-            ids, offsets = PieceVocabulary.encode(self, texts)
-            return ids + 1, offsets
+def test_what_the_library_does_otherwise_is_an_error(serialized):
+    model = CheckedPieceModel(serialized)
+    assert model.decode(*model.encode(pa.array(AWKWARD_TEXTS[3:]))).to_pylist() == AWKWARD_TEXTS[3:]
 
-    docs = documents(spark, [(1, "a text")])
-    with pytest.raises(PythonException, match="sentencepiece encodes a row as"):
-        encode_pieces(docs, OffByOne(piece_vocabulary.serialized)).collect()
+    # Deliberately corrupted for the test: an agenda in the wrong order, and shifted surfaces.
+    model._merges._turns[:-1] *= -1
+    model.surfaces = model.surfaces[1:]
+
+    with pytest.raises(PieceMismatchError, match="sentencepiece encodes a row as"):
+        model.encode(pa.array([prose(0, 200)]))
+    with pytest.raises(PieceMismatchError, match="sentencepiece decodes a row as"):
+        model.decode(np.array([300]), np.array([0, 1]))

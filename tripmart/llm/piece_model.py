@@ -5,7 +5,7 @@ agenda, the highest score first and the leftmost among equals. The first pair on
 merged, the pairs that the new symbol forms with its neighbours join, and so on until none is left.
 
 No merge crosses the place between two characters that no piece holds side by side. Texts are cut
-there into stretches, mostly words, and each distinct stretch of a batch is merged only once.
+there into stretches, mostly words, and a stretch that was seen lately is not merged again.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tripmart.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, sums_between
+from tripmart.llm.tokenizing import ID_TYPE, WordCache
 from tripmart.llm.workers import portions
 
 SPACE = "▁"
@@ -33,9 +34,12 @@ _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _BPE = 2
+# Appended to a model, this overrides its setting that puts a space before each text.
+NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
 # Stretches of up to these lengths are merged side by side; a longer one gets a heap.
 _WIDTHS = (1, 4, 6, 8, 10, 12, 16, 24, 48, 128)
+_CACHED_STRETCHES = 1_000_000
 _NEVER = np.iinfo(np.int32).max
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -69,6 +73,7 @@ class PieceModel:
         scores = [struct.unpack("<f", _last(entry, _SCORE, bytes(4)))[0] for entry in entries]
         self._unknown = int(np.argmax(self._kinds == _UNKNOWN))
         self._merges = Merges(normal, np.array(scores), self._unknown)
+        self._cache = WordCache(_CACHED_STRETCHES, len(pieces))
         self._adds_space = bool(_last(normalizer, _DUMMY_PREFIX, True))
         self._byte_ids = None
         if _last(trainer, _BYTE_FALLBACK, False):
@@ -81,21 +86,20 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some valid texts in a row, and each text's offset among them."""
-        encoded, counts, unfinished = [], np.zeros(len(texts), np.int64), ""
+        encoded, counts, unfinished = [], np.zeros(len(texts), np.int64), b" " * self._adds_space
         parts = list(portions(texts))
         for number, portion in enumerate(parts):
-            opening = unfinished if number else SPACE * self._adds_space
-            marked = [text and opening + text.replace(" ", SPACE) for text in portion.to_pylist()]
-            points = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
-            text_offsets = offsets_of(list(map(len, marked)))
-            bounds = self._merges.stretches(points, text_offsets)
+            marked = pc.binary_replace_slice(portion, 0, 0, unfinished)
+            data, text_offsets = flat_bytes(pc.if_else(pc.equal(portion, ""), "", marked))
+            bounds = self._stretch_offsets(data, text_offsets)
             if number < len(parts) - 1:
                 bounds = bounds[:-1]
-                unfinished, text_offsets[-1] = marked[0][bounds[-1] :], bounds[-1]
-            coded = binary_array(points, bounds).dictionary_encode()
-            data, offsets = flat_bytes(self._encode_stretches(coded.dictionary).take(coded.indices))
-            encoded.append(data.view(np.int32))
-            counts += np.diff(offsets[np.searchsorted(bounds, text_offsets)]) // 4
+                unfinished, text_offsets[-1] = data[bounds[-1] :].tobytes(), bounds[-1]
+            coded = binary_array(data, bounds).view(pa.string()).dictionary_encode()
+            distinct_ids = self._cache.look_up(coded.dictionary, self.encode_stretches)
+            ids, offsets = flat_bytes(distinct_ids.take(coded.indices))
+            encoded.append(ids.view(np.int32))
+            counts += np.diff(offsets[np.searchsorted(bounds, text_offsets)]) // ID_TYPE.itemsize
         ids, offsets = np.concatenate(encoded), offsets_of(counts)
         return (ids, offsets) if self._byte_ids is not None else self._fuse_unknown(ids, offsets)
 
@@ -116,22 +120,24 @@ class PieceModel:
             texts = self._decode_runs(ids, offsets)
         return pc.if_else(is_marked & self._adds_space, pc.utf8_slice_codeunits(texts, 1), texts)
 
-    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
-        """From the code points of distinct stretches to their ids, both as binary values."""
-        data, offsets = flat_bytes(stretches)
-        points, offsets = data.view("<u4"), offsets // 4
-        ids, sizes = self._merges.apply(self._merges.symbols(points), offsets)
+    def encode_stretches(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some stretches in a row, and how many each has."""
+        data, byte_offsets = flat_bytes(stretches)
+        offsets = offsets_of(pc.utf8_length(stretches).to_numpy())
+        ids, sizes = self._merges.apply(_code_points(data), offsets)
         if self._byte_ids is not None:
             # A character that is no piece is always a stretch of its own.
-            starts = offsets_of(sizes)[:-1]
-            strangers = np.flatnonzero(ids[starts] == self._unknown)
-            spelled = [chr(point).encode() for point in points[offsets[strangers]].tolist()]
-            sizes[strangers] = list(map(len, spelled))
-            repeats = np.ones(len(ids), np.int64)
-            repeats[starts[strangers]] = sizes[strangers]
-            ids = np.repeat(ids, repeats)
-            ids[ids == self._unknown] = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        return binary_array(ids, offsets_of(sizes))
+            is_stranger, lengths = ids[offsets_of(sizes)[:-1]] == self._unknown, np.diff(byte_offsets)
+            ids = np.repeat(ids, np.repeat(np.where(is_stranger, lengths, 1), sizes))
+            ids[ids == self._unknown] = self._byte_ids[data[np.repeat(is_stranger, lengths)]]
+            sizes = np.where(is_stranger, lengths, sizes)
+        return ids.astype(ID_TYPE), sizes
+
+    def _stretch_offsets(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.append(data & 0xC0 != 0x80, True)
+        is_cut[is_cut] = self._merges.cuts(_code_points(data))
+        is_cut[text_offsets] = True
+        return np.flatnonzero(is_cut)
 
     def _fuse_unknown(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Without bytes to fall back on, a run of unknown characters is a single id."""
@@ -157,16 +163,17 @@ class Merges:
     """
 
     def __init__(self, pieces: dict[str, int], scores: np.ndarray, inert: int) -> None:
-        characters = {ord(piece): n for piece, n in pieces.items() if len(piece) == 1}
-        if not all(ord(character) in characters for character in "".join(pieces)):
+        alphabet = {piece: n for n, piece in enumerate((p for p in pieces if len(p) == 1), 1)}
+        if not alphabet.keys() >= set("".join([*pieces, SPACE])):
             raise ValueError("A piece of this vocabulary holds a character that is no piece")
         self._size, self._inert = len(scores), inert
-        self._symbols = np.full(max(characters, default=0) + 2, inert, np.int32)
-        self._symbols[list(characters)] = list(characters.values())
-        self._neighbours = pd.Index(
-            sorted({pieces[a] * self._size + pieces[b] for p in pieces for a, b in pairwise(p)}),
-            np.int64,
-        )
+        # From a code point to its place in the alphabet, or to 0, and from there to its symbol.
+        self._places = np.zeros(ord(max(alphabet)) + 2, np.int32)
+        self._places[list(map(ord, [*alphabet, " "]))] = [*alphabet.values(), alphabet[SPACE]]
+        self._symbols = np.array([inert, *map(pieces.get, alphabet)], np.int32)
+        self._joins = np.zeros((len(alphabet) + 1,) * 2, bool)
+        for left, right in {pair for piece in pieces for pair in pairwise(piece)}:
+            self._joins[alphabet[left], alphabet[right]] = True
         spelled = {
             pieces[piece[:cut]] * self._size + pieces[piece[cut:]]: n
             for piece, n in pieces.items()
@@ -180,19 +187,15 @@ class Merges:
         self._turns[-1] = _NEVER
         self._by_pair = dict(zip(spelled, zip(self._turns.tolist(), self._merged.tolist())))
 
-    def symbols(self, points: np.ndarray) -> np.ndarray:
-        return self._symbols.take(points, mode="clip")
-
-    def stretches(self, points: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        """The offsets of the shortest runs of characters whose ends no piece can cross."""
-        symbols = self.symbols(points)
-        is_cut = np.ones(len(points) + 1, bool)
-        is_cut[1:-1] = self._neighbours.get_indexer(self._keys(symbols[:-1], symbols[1:])) < 0
-        is_cut[text_offsets] = True
-        return np.flatnonzero(is_cut)
+    def cuts(self, points: np.ndarray) -> np.ndarray:
+        """Before each character and after the last: whether no piece can reach across."""
+        places, is_cut = self._places.take(points, mode="clip"), np.ones(len(points) + 1, bool)
+        is_cut[1:-1] = ~self._joins.take(places[:-1] * np.int64(len(self._joins)) + places[1:])
+        return is_cut
 
-    def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def apply(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Work off each stretch's agenda. Returns the symbols left, and how many each has."""
+        symbols = self._symbols[self._places.take(points, mode="clip")]
         lengths, merged = np.diff(offsets), symbols.copy()
         for narrower, width in pairwise(_WIDTHS):
             chosen = np.flatnonzero((lengths > narrower) & (lengths <= width))
@@ -262,6 +265,10 @@ class Merges:
         return symbols[1:-1]
 
 
+def _code_points(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), "<u4")
+
+
 def _surface(piece: str, kind: int, unknown: bytes) -> bytes:
     if kind == _BYTE:
         return bytes.fromhex(piece[3:5])

@@ -1,14 +1,16 @@
 """SentencePiece encoding and decoding of a corpus, checked against the ``sentencepiece`` library.
 
 ``piece_model`` does the work on Arrow batches, several times faster than the library does. With
-``verify``, the library does each batch too, and a single differing id or character fails the job.
+``verify``, the library also encodes every batch of stretches that is merged, and decodes every batch
+of ids, and a single differing id or character fails the job. So no id goes out unchecked, though
+the library need not merge a word again for each time that it occurs.
+
 Both directions are columns of the rows where they lie, so nothing is shuffled or stored.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +22,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripmart.llm.arrays import bounded_slices, list_array, offsets_of, sums_between
-from tripmart.llm.piece_model import PieceModel
+from tripmart.llm.piece_model import NO_DUMMY_PREFIX, PieceModel
 from tripmart.llm.text import or_empty
-from tripmart.llm.workers import ship_library, text_slices
+from tripmart.llm.workers import built_once, ship_library, text_slices
 
 _IDS_AT_ONCE = 2**19
 
@@ -31,6 +33,26 @@ class PieceMismatchError(RuntimeError):
     """The ``sentencepiece`` library encodes or decodes something differently."""
 
 
+class CheckedPieceModel(PieceModel):
+    """Compares all that it merges and decodes with what the library makes of the same."""
+
+    def __init__(self, serialized: bytes) -> None:
+        super().__init__(serialized)
+        self._for_texts = SentencePieceProcessor(model_proto=serialized)
+        self._for_stretches = SentencePieceProcessor(model_proto=serialized + NO_DUMMY_PREFIX)
+
+    def encode_stretches(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = super().encode_stretches(stretches)
+        expected = self._for_stretches.encode(stretches.to_numpy(False).tolist(), num_threads=1)
+        _require_equal(list_array(ids, offsets_of(sizes)), expected, "encodes")
+        return ids, sizes
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        texts, rows = super().decode(ids, offsets), np.split(ids, offsets[1:-1])
+        _require_equal(texts, [self._for_texts.decode(row.tolist()) or "" for row in rows], "decodes")
+        return texts
+
+
 @dataclass(frozen=True)
 class PieceVocabulary:
     """A SentencePiece model that executors can use without seeing its file."""
@@ -41,18 +63,18 @@ class PieceVocabulary:
     def load(cls, spark: SparkSession, path: str | Path) -> PieceVocabulary:
         """Raises ``ValueError`` for a model that ``PieceModel`` refuses."""
         serialized = Path(path).read_bytes()
-        _model(serialized)
+        PieceModel(serialized)
         ship_library(spark)
         return cls(spark.sparkContext.broadcast(serialized))
 
     @property
     def surfaces(self) -> pa.Array:
         """The bytes that each id stands for."""
-        return _model(self.serialized.value).surfaces
+        return self._model().surfaces
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one slice of valid texts in a row, and each text's offset among them."""
-        return _model(self.serialized.value).encode(texts)
+        return self._model().encode(texts)
 
     def ids_of(self, text: Column | str, verify: bool = True) -> Column:
         """A text's ids, without a begin or an end id.
@@ -60,15 +82,10 @@ class PieceVocabulary:
         A null or empty text has none. Bytes that are not valid UTF-8 are read as U+FFFD.
         """
 
-        def encode_slice(texts: pa.Array) -> pa.Array:
-            ids = list_array(*self.encode(texts))
-            if verify:
-                library = _library(self.serialized.value)
-                _require_equal(ids, library.encode(texts.to_pylist(), num_threads=1), "encodes")
-            return ids
-
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([encode_slice(texts[rows]) for rows in text_slices(texts)])
+            model = self._model(verify)
+            encoded = (list_array(*model.encode(texts[rows])) for rows in text_slices(texts))
+            return pa.concat_arrays(list(encoded))
 
         return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(or_empty(text)))
 
@@ -80,16 +97,11 @@ class PieceVocabulary:
         """
 
         def decode_slice(lists: pa.Array) -> pa.Array:
-            model = _model(self.serialized.value)
+            model = self._model(verify)
             offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
             given = lists.flatten().fill_null(-1).to_numpy()
             is_foreign = (given < 0) | (given >= len(model.surfaces))
-            known = np.where(is_foreign, 0, given)
-            texts = model.decode(known, offsets)
-            if verify:
-                rows = [row.tolist() for row in np.split(known, offsets[1:-1])]
-                library = _library(self.serialized.value)
-                _require_equal(texts, [library.decode(row) if row else "" for row in rows], "decodes")
+            texts = model.decode(np.where(is_foreign, 0, given), offsets)
             is_sound = pc.and_(lists.is_valid(), sums_between(is_foreign, offsets) == 0)
             return pc.if_else(is_sound, texts, None)
 
@@ -99,6 +111,9 @@ class PieceVocabulary:
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def _model(self, verify: bool = False) -> PieceModel:
+        return built_once(self.serialized, CheckedPieceModel if verify else PieceModel)
+
 
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, verify: bool = True) -> DataFrame:
     """Per document: ``doc_id`` and its ``ids``, as ``PieceVocabulary.ids_of`` gives them."""
@@ -118,13 +133,3 @@ def _require_equal(own: pa.Array, theirs: list, verb: str) -> None:
             f"sentencepiece {verb} a row as {expected[row].as_py()!s:.200}, "
             f"not as {own[row].as_py()!s:.200}"
         )
-
-
-@lru_cache(maxsize=2)
-def _model(serialized: bytes) -> PieceModel:
-    return PieceModel(serialized)
-
-
-@lru_cache(maxsize=2)
-def _library(serialized: bytes) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=serialized)
