@@ -146,6 +146,28 @@ def test_extreme_exponents_give_null_or_zero_and_still_set_flags(spark):
     assert not any(zero[flag] for flag in flags)
 
 
+def test_exponents_of_any_length_keep_their_order_and_their_distances(spark):
+    def net(total: str, tip: str) -> dict[str, str]:
+        return {"total_amount": total, "tip_amount": tip, "extra": total, "mta_tax": f"-{tip}"}
+
+    cases = [(net(f"2e{10**18}", f"2e{2 * 10**18}"), None), (net(f"1e+{'0' * 40}2", "1"), 99)]
+    for power in (10**15, 3 * 10**15, 10**16, 10**18, 19 * 10**30, 10**400):
+        cases += [
+            (net(f"2e{power}", f"2.0E+0{power} "), 0),
+            (net(f"200e{power - 2}", f"0.2e{power + 1}"), 0),
+            (net(f"2e{power}", f"2e{power - 1}"), None),
+            (net(f"20e{power - 1}", f"2e{power + 10**15}"), None),
+            (net("0.005", f"1e-{power}"), 0),
+        ]
+    tiny = [{"extra": "0.005", "mta_tax": f"1e-{10**30}", "airport_fee": f"-9e-{10**n}"} for n in (29, 31)]
+
+    *rows, below_half, above_half = staged_from_text(spark, [*(fields for fields, _ in cases), *tiny])
+
+    for row, (fields, expected) in zip(rows, cases, strict=True):
+        assert row.net_amount_excl_tips == row.total_surcharges == expected, fields
+    assert (below_half.total_surcharges, 100 * above_half.total_surcharges) == (0, 1)
+
+
 def test_ratios_round_half_away_from_zero(spark):
     pairs = [(a, b) for a in range(-30, 31) for b in (-8, -3, 0, 3, 8, 16, 200)]
     pairs.append((10**17 - 1, 2 * 10**18))

@@ -23,7 +23,9 @@ MONEY_SUM = Decimals(20, 2)
 PERCENT = Decimals(20, 2)
 
 _UNITS = Decimals(28, 0)
-_LARGEST_EXPONENT = 2**61
+# No text is so long that its digits could bridge as many places as these digits can count.
+_EXPONENT_TAIL = 15
+_BELOW_ALL_PLACES = -(2**62)
 _NUMBER_TEXT = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
@@ -32,9 +34,14 @@ def finite_or_zero(double: str) -> str:
     return f"IF(abs({double}) < DOUBLE('Infinity'), {double}, 0D)"
 
 
+def is_number(text: str) -> str:
+    """Whether text spells a plain or scientific number."""
+    return f"({text} RLIKE r'{_NUMBER_TEXT}')"
+
+
 def number_or_zero(text: str) -> str:
-    """Text that spells a plain or scientific number, or else the text ``0``."""
-    return f"IF({text} RLIKE r'{_NUMBER_TEXT}', {text}, '0')"
+    """Text that spells a number, or else the text ``0``."""
+    return f"IF({is_number(text)}, {text}, '0')"
 
 
 def cut_to_integer(double: str) -> str:
@@ -69,23 +76,45 @@ def shortest_text(double: str) -> str:
     return f"IF(length(STRING({double})) < 16, STRING({double}), {shortest})"
 
 
-def cut_sum(terms: Mapping[str, int], digits: int, text: str = "term") -> str:
+def with_gaps_closed(number_texts: str) -> str:
+    """An array of number texts, with exponents that fit 64 bits and give the same sum once it is cut.
+
+    An exponent's head, all but its last digits, is replaced by its rank among the heads and their
+    successors, which are ordered as digit strings. Heads that were equal or one apart stay so, and
+    all others stay too far apart for their terms to touch.
+    """
+    digits = r"regexp_extract(term, r'[eE][+-]?+(\d+)')"
+    head = f"trim(LEADING '0' FROM left({digits}, length({digits}) - {_EXPONENT_TAIL}))"
+    stem = "trim(TRAILING '9' FROM head)"
+    successor = f"""left({stem}, length({stem}) - 1) || (INT('0' || right({stem}, 1)) + 1)
+        || repeat('0', length(head) - length({stem}))"""
+    marks = f"flatten(transform(heads || array(''), head -> array(head, {successor})))"
+    rank = f"""size(filter(array_distinct({marks}), mark ->
+        IF(length(mark) = length(head), mark < head, length(mark) < length(head))))"""
+    opening = "regexp_extract(term, '[^eE]*+[eE][+-]?', 0)"
+    closed = f"IF(head = '', term, {opening} || {rank} || right({digits}, {_EXPONENT_TAIL}))"
+    heads = f"array(transform({number_texts}, term -> {head}))"
+    return f"transform({heads}, heads -> zip_with({number_texts}, heads, (term, head) -> {closed}))[0]"
+
+
+def cut_sum(terms: Mapping[str, int], digits: int, text: str | None = None) -> str:
     """The exact sum of numbers times whole factors, in units of ``10 ** -digits``, cut toward zero.
 
-    ``text`` spells a number, called ``term``, as number text. No decimal type is wide enough for
-    terms such as 1e300, 0.005 and -1e300, so they are added digit by digit. That is slow, and meant
-    for the rare rows that ``rounded`` cannot decide. The result is null beyond 28 digits.
+    The terms are number text, or doubles that ``text`` spells, calling each ``term``. No decimal
+    type is wide enough for terms such as 1e300, 0.005 and -1e300, so they are added digit by digit.
+    That is slow, and meant for the rare rows that ``rounded`` cannot decide. The result is null
+    beyond 28 digits.
     """
-    exponent = "regexp_extract(spelled, '[eE]([^ ]+)')"
-    huge = f"BIGINT(signum(try_cast({exponent} AS DOUBLE))) * {_LARGEST_EXPONENT}"
-    shift = f"coalesce(try_cast({exponent} AS DECIMAL(18,0)), {huge}, 0)"
+    given = f"array({', '.join(terms)})"
+    texts = f"transform({given}, term -> {text})" if text else with_gaps_closed(given)
+    shift = "nvl(try_cast(regexp_extract(spelled, '[eE]([^ ]+)') AS BIGINT), 0)"
     whole_digits = r"length(regexp_extract(spelled, r'\A[ +-]*(\d*)'))"
     factors = ", ".join(map(str, terms.values()))
     parsed = rf"""transform(
-        transform(array({", ".join(terms)}), term -> {text}),
+        {texts},
         (spelled, n) -> named_struct(
             'factor', array({factors})[n] * IF(spelled RLIKE r'\A *-', -1, 1),
-            'first_place', BIGINT({shift}) + {whole_digits} + {digits - 1},
+            'first_place', {shift} + {whole_digits} + {digits - 1},
             'figures', regexp_extract_all(regexp_extract(spelled, '[^eE]*', 0), r'\d', 0)))"""
     # Each digit as its place above the unit and its signed value; the two zeros mark the unit.
     placed = f"""sort_array(array((0L, 0L), (-1L, 0L)) || flatten(transform({parsed}, number ->
@@ -106,7 +135,7 @@ def cut_sum(terms: Mapping[str, int], digits: int, text: str = "term") -> str:
         return f"2 * (so_far.col2 div {step}) + BIGINT(signum(so_far.col2 % {step}))"
 
     halves = f"""aggregate(
-        filter(placed, digit -> digit.col1 < 0), ({-2 * _LARGEST_EXPONENT}L, 0L),
+        filter(placed, digit -> digit.col1 < 0), ({_BELOW_ALL_PLACES}L, 0L),
         (so_far, digit) -> (digit.col1 + 0, {carried("digit.col1 - so_far.col1")} + 2 * digit.col2),
         so_far -> {carried("1")})"""
     total = f"transform(array({placed}), placed -> 2 * {whole} + {halves})"

@@ -64,11 +64,11 @@ _SECONDS = "dropoff_second - pickup_second"
 
 class _NumberSource(NamedTuple):
     """How to read a number: as the ``estimate`` and the ``exact`` value that ``numbers.rounded``
-    needs, as the ``text`` of all its digits, and for whether it ``is_positive``."""
+    needs, as the ``text`` that ``numbers.cut_sum`` needs, and for whether it ``is_positive``."""
 
     estimate: Callable[[str], str]
     exact: Callable[[str], str]
-    text: Callable[[str], str]
+    text: str | None
     is_positive: Callable[[str], str]
 
     def rounded(self, column: str) -> str:
@@ -80,14 +80,14 @@ class _NumberSource(NamedTuple):
         digits = MONEY.scale + 1
         return numbers.rounded(
             " + ".join(f"{sign} * {self.estimate(amount)}" for amount, sign in signs.items()),
-            f"{numbers.cut_sum(signs, digits, self.text('term'))} * 1E-{digits}BD",
+            f"{numbers.cut_sum(signs, digits, self.text)} * 1E-{digits}BD",
             MONEY,
             size=" + ".join(f"abs({self.estimate(amount)})" for amount in signs),
         )
 
     def speed(self) -> str:
         miles, digits = "trip_distance", MILES.scale + 1
-        cut = numbers.cut_sum({miles: clock.HOUR}, digits, self.text("term"))
+        cut = numbers.cut_sum({miles: clock.HOUR}, digits, self.text)
         quotient = f"transform(array({cut}), cut -> (cut - cut % seconds) / seconds)[0]"
         return numbers.rounded(
             f"try_divide({self.estimate(miles)} * {clock.HOUR}, seconds)",
@@ -99,10 +99,10 @@ class _NumberSource(NamedTuple):
 _FROM_DOUBLES = _NumberSource(
     estimate="nanvl(coalesce({}, 0D), 0D)".format,
     exact=numbers.finite_or_zero,
-    text=lambda double: numbers.shortest_text(numbers.finite_or_zero(double)),
+    text=numbers.shortest_text(numbers.finite_or_zero("term")),
     is_positive=lambda double: f"{numbers.finite_or_zero(double)} > 0",
 )
-_FROM_TEXT = _NumberSource("DOUBLE({})".format, numbers.castable, str, numbers.is_positive_text)
+_FROM_TEXT = _NumberSource("DOUBLE({})".format, numbers.castable, None, numbers.is_positive_text)
 
 
 def picked_up_in(raw: DataFrame, period: Period) -> DataFrame:
@@ -131,6 +131,13 @@ def staged_number(column: str) -> str:
     return _FROM_DOUBLES.rounded(column)
 
 
+def staged_number_text(column: str) -> str:
+    """SQL for a delivered passenger count, distance or amount that is a number, as it is stored."""
+    if column == "passenger_count":
+        return numbers.parse_integer(column)
+    return _FROM_TEXT.rounded(column)
+
+
 def valid_trips(raw: DataFrame, *staged_numbers: str) -> DataFrame:
     """The raw trips that reach staging, for work on source ids and codes.
 
