@@ -16,7 +16,9 @@ from tests.support import assert_same_rows, frame, frame_of, trip, tuples, write
 from tripmart.plans import loading
 from tripmart.runtime import session_setting
 from tripmart.schemas import PROCESSED_FIELDS, RAW_TRIPS, TAXI_ZONES
+from tripmart.sources import folder
 from tripmart.sources.deliveries import (
+    number_lines,
     parse_lines,
     read_delivery,
     read_foreign_csv,
@@ -197,6 +199,44 @@ def test_lines_written_out_as_split_files_give_the_same_rows(spark, awkward, tmp
         assert_same_rows(read, expected.drop("line_id", "file_name"))
 
 
+def test_split_files_lose_their_first_line_and_are_numbered_without_python(spark, tmp_path):
+    files = {f"{size}.csv": [f"line {n % 7}" * (n % 5) for n in range(size)] for size in (1, 3, 900)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1k"):
+        read, numbered = read_foreign_csv(spark, str(tmp_path)), number_lines(spark, str(tmp_path))
+
+    assert not re.search("Python|Arrow", read._jdf.queryExecution().executedPlan().toString())
+    assert read.rdd.getNumPartitions() > 10
+    assert Counter(vendor or "" for (vendor,) in tuples(read, "vendorid")) == Counter(
+        line for lines in files.values() for line in lines[1:]
+    )
+    assert sorted((Path(name).name, *rest) for _, name, *rest in tuples(numbered)) == [
+        (name, *line) for name, lines in files.items() for line in enumerate(lines, 1)
+    ]
+
+
+def test_footers_are_read_on_the_executors_wherever_arrow_can_open_them(spark, tmp_path, monkeypatch):
+    layouts = [RAW_TRIPS, RAW_TRIPS | {"vendorid": "bigint"}, {"trip_id": "bigint"}]
+    for n in range(9):
+        write_parquet(tmp_path / "a b%20#" / f"{n}.parquet", [trip(n)], layouts[n % 3])
+    opened, through_hadoop = [], folder._layouts_through_hadoop
+
+    def noting(spark, files):
+        opened.extend(files)
+        return through_hadoop(spark, files)
+
+    def grouped(path: str) -> list[list[int]]:
+        return [[int(Path(f).stem) for f in files] for files in folder.group_by_layout(spark, [path])]
+
+    monkeypatch.setattr(folder, "_layouts_through_hadoop", noting)
+    spark.conf.set("fs.viewfs.mounttable.trips.link./landing", tmp_path.as_uri())
+
+    assert grouped(str(tmp_path)) == [[0, 3, 6], [1, 4, 7], [2, 5, 8]] and opened == []
+    assert grouped("viewfs://trips/landing") == grouped(str(tmp_path)) and len(opened) == 9
+
+
 def short_texts(alphabet: str, longest: int) -> list[str]:
     return ["".join(text) for n in range(longest + 1) for text in product(alphabet, repeat=n)]
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions import labels
-from tripmart.functions.sql import derive, literal
+from tripmart.functions.sql import aggregate, derive, literal
+from tripmart.operators.skew import join_lookup
+from tripmart.runtime import materialize
 from tripmart.schemas import NUMBERS, PROCESSED_FIELDS, PROCESSED_LINES, PROCESSED_TEXT, ddl
 
 # Quotes may only enclose whole fields; within one, two in a row stand for one.
@@ -18,6 +18,7 @@ _WELL_FORMED = r'\A[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
 # Left to its defaults, Spark's parser gives a meaning to backslashes and NUL characters.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
+_FILES = "spark.sql.files"
 # A file whose fields may span lines is read by one task, so none may be large.
 TRIPS_PER_FILE = 500_000
 
@@ -61,26 +62,53 @@ def read_foreign_csv(spark: SparkSession, *paths: str) -> DataFrame:
     Each file's first line is skipped whatever it holds, and every other gives a row, even an empty
     one. An unclosed quote spoils only its own line, and a large file is split between tasks.
     """
-
-    # Spark numbers no lines, and finding the first with a window would shuffle them all.
-    def after_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = 0
-        for batch in batches:
-            opened = np.append(previous, batch["opens_file"].to_numpy())
-            previous = opened[-1]
-            yield batch.select(["line_text"]).filter((opened[1:] == 0) | (np.diff(opened) == 0))
-
-    lines = spark.read.text(list(dict.fromkeys(paths)), lineSep="\n").selectExpr(
+    # Spark numbers no lines. But if every split has a task to itself, as it does when opening one
+    # costs all that a task may read, then a file's first line is the first row of its task.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(f"{_FILES}.openCostInBytes", session.conf.get(f"{_FILES}.maxPartitionBytes"))
+    session.conf.unset(f"{_FILES}.maxPartitionNum")
+    opens_task = "line_id = shiftleft(BIGINT(spark_partition_id()), 33)"
+    lines = _split_lines(session, paths).where(f"NOT (split_start = 0 AND {opens_task})")
+    planned = lines.select("line_text")._jdf
+    pinned = spark._jsparkSession.createDataFrame(planned.rdd(), planned.schema())
+    return parse_lines(DataFrame(pinned, spark))
+
+
+def number_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """All lines of some text files as a table of ``PROCESSED_LINES``, numbered from 1 in each file.
+
+    A line's number is its place in its split plus the sizes of the splits before, so no file has to
+    pass through one task.
+    """
+    lines, split = materialize(_split_lines(spark, paths)), ["file_name", "split_start"]
+    sizes = aggregate(lines.groupBy(*split), last_id="max(line_id)", size="count(*)")
+    last_no = "sum(size) OVER (PARTITION BY file_name ORDER BY split_start)"
+    placed = join_lookup(lines, materialize(derive(sizes, last_no=last_no)), split, counts="size")
+    return derive(placed, line_no="last_no - (last_id - line_id)").select(*PROCESSED_LINES)
+
+
+def _split_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(dict.fromkeys(paths)), lineSep="\n").selectExpr(
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
         "value AS line_text",
-        "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opens_file",
     )
-    return parse_lines(lines.mapInArrow(after_first_lines, "line_text string"))
+
+
+def read_landed_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """CSV files that were landed in Parquet, one row per line."""
+    return spark.read.schema(ddl(PROCESSED_LINES)).parquet(*paths)
 
 
 def read_line_table(spark: SparkSession, *paths: str) -> DataFrame:
-    """Parse CSV files that were landed in Parquet, one row per line, skipping each first line."""
-    lines = spark.read.schema(ddl(PROCESSED_LINES)).parquet(*paths)
-    return parse_lines(lines.where("line_no <> 1").drop("line_no"))
+    """Parse CSV files that were landed in Parquet, skipping each first line."""
+    return parse_lines(read_landed_lines(spark, *paths).where("line_no <> 1").drop("line_no"))
+
+
+def field_count(line: str) -> str:
+    """SQL for the number of fields of a well-formed line; an empty line has one."""
+    return f"""(length(regexp_replace({line}, '"[^"]*+"|[^",]++', '')) + 1)"""
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import cache
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.runtime import file_system, hadoop_path
 
+_NOT_DATA = re.compile(r"/[._][^/]*$|\._COPYING_$")
+_FEW_FILES = 4
 _FOOTERS_AT_ONCE = 32
+_GROUPS = "layout string, path_list array<string>"
 
 
 class Folder:
@@ -33,6 +42,10 @@ class Folder:
     def names(self, subfolder: str) -> list[str]:
         return sorted(s.getPath().getName() for s in self._files.listStatus(self._entry(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all the files of a folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
@@ -63,10 +76,20 @@ class Folder:
 
 def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path or glob pattern names."""
-    matches = file_system(spark, pattern).globStatus(hadoop_path(spark, pattern))
-    if not matches:
-        raise FileNotFoundError(f"Nothing found at {pattern}")
-    return sorted(status.getPath().toString() for status in matches)
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+
+def data_files(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    """The files at or below some paths, less those that Spark's readers pass over."""
+    files, folders = set(), []
+    for status in (status for pattern in patterns for status in _matches(spark, pattern)):
+        path = status.getPath().toString()
+        if status.isDirectory():
+            folders.append(as_pattern(path))
+        elif not _NOT_DATA.search(path):
+            files.add(path)
+    below = _listing(spark, folders).inputFiles() if folders else []
+    return sorted(files | {hadoop_path(spark, unquote(uri)).toString() for uri in below})
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
@@ -80,21 +103,60 @@ def as_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def parquet_layouts(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """Each file at or below ``paths``, with the schema in its footer. No rows are read."""
+def group_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The Parquet files at or below ``paths``, in groups with the same schema. No rows are read.
+
+    The executors read the footers and group the files. Footers are read from here only if they are
+    too few to be worth a job, or lie on a file system that Hadoop can open and Arrow cannot.
+    """
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @cache
+        def files_at(root: str) -> tuple[FileSystem, str] | None:
+            with suppress(pa.ArrowException, OSError):
+                return FileSystem.from_uri(re.sub("^s3a:", "s3:", root) + "/")
+
+        def layout(path: str) -> str | None:
+            root, rest = re.fullmatch(r"(?s)([^:]+:(?://[^/]*)?)(.*)", path).groups()
+            with suppress(pa.ArrowException, OSError):
+                if found := files_at(root):
+                    with found[0].open_input_file(found[1].rstrip("/") + rest) as file:
+                        return "".join(map(str, pq.read_metadata(file).schema))
+
+        for batch in batches:
+            layouts = pa.array(map(layout, batch["path"].to_pylist()), pa.string())
+            files = pa.table({"layout": layouts, "path": batch["path"]})
+            yield from files.group_by("layout").aggregate([("path", "list")]).to_batches()
+
+    unread, alike = data_files(spark, paths), defaultdict(list)
+    if len(unread) > _FEW_FILES:
+        names = spark.createDataFrame(pa.table({"path": unread}))
+        for layout, files in names.mapInArrow(grouped, _GROUPS).collect():
+            alike[layout] += files
+        unread = alike.pop(None, [])
+    for file, layout in zip(unread, _layouts_through_hadoop(spark, unread), strict=True):
+        alike[layout].append(file)
+    return sorted(sorted(set(files)) for files in alike.values())
+
+
+def _layouts_through_hadoop(spark: SparkSession, files: Sequence[str]) -> list[str]:
     settings = spark._jsparkSession.sessionState().newHadoopConf()
-    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
     converter = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
     schema_only = converter.SKIP_ROW_GROUPS
 
-    def layout(uri: str) -> tuple[str, str]:
-        path = as_path(unquote(uri))
-        footer = read_footer(settings, path, schema_only)
-        return path.toString(), footer.getFileMetaData().getSchema().toString()
+    def layout(file: str) -> str:
+        footer = read_footer(settings, hadoop_path(spark, file), schema_only)
+        return footer.getFileMetaData().getSchema().toString()
 
     with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        return dict(pool.map(layout, sorted(_listing(spark, paths).inputFiles())))
+        return list(pool.map(layout, files))
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    if matches := file_system(spark, pattern).globStatus(hadoop_path(spark, pattern)):
+        return matches
+    raise FileNotFoundError(f"Nothing found at {pattern}")
 
 
 def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

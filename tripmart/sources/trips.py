@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions import numbers
 from tripmart.functions.sql import derive
 from tripmart.schemas import RAW_TRIPS
-from tripmart.sources.folder import as_pattern, expand_glob, parquet_layouts
+from tripmart.sources.folder import as_pattern, expand_glob, group_by_layout
 
 # Only files of the current layout have this column.
 _NEWEST_COLUMN = "cbd_congestion_fee"
@@ -63,8 +63,9 @@ def _scans(spark: SparkSession, patterns: Sequence[str]) -> list[DataFrame]:
         raise ValueError("Name at least one trip file")
     roots = {path for pattern in patterns for path in expand_glob(spark, pattern)}
     alike = defaultdict(list)
-    for file, layout in parquet_layouts(spark, patterns).items():
-        alike[layout, _partitioned_root(file, roots)].append(as_pattern(file))
+    for layout, files in enumerate(group_by_layout(spark, patterns)):
+        for file in files:
+            alike[layout, _partitioned_root(file, roots)].append(as_pattern(file))
     if not alike:
         raise FileNotFoundError(f"No trip file lies in {', '.join(patterns)}")
     return [
