@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import frame_of, tuples
 from tripmart.sources import store as stores
+from tripmart.sources.compaction import compact
 from tripmart.sources.store import MissingTableError, Partitioning, Table
 
 PLAIN = Table("plain", ("id",))
@@ -113,7 +114,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(store, rows):
         with store.update() as draft:
             draft.append(BY_TENS, rows((n, "a"), (10 + n, "b")))
     scattered = store.read(BY_TENS)
-    store.compact(BY_TENS)
+    compact(store, BY_TENS)
 
     assert sorted(tuples(store.read(BY_TENS))) == sorted(tuples(scattered))
     assert (len(scattered.inputFiles()), len(store.read(BY_TENS).inputFiles())) == (6, 2)

@@ -7,7 +7,8 @@ in force. Until then readers see the version before::
     version-000001.json
     fact_trip/write=<id>/pickup_day=20250710/part-....parquet
 
-A store has one writer at a time. It never removes a folder; ``unused_folders`` tells which may go.
+A store has one writer at a time. It never removes a folder that another run wrote;
+``unused_folders`` tells which may go.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tripmart.operators.pruning import near_ids
+from tripmart.runtime import file_system, hadoop_path
 from tripmart.sources.folder import Folder
 
 # The most rows that changing one of them can cause to be written again.
@@ -84,17 +86,20 @@ class Snapshot:
         """The folders, and single files of others, that this version reads, within the store."""
         return {f"{name}/{part}" for name, table in self._tables.items() for part in table["parts"]}
 
+    def parts(self, table: Table) -> Parts:
+        return self._tables[table.name]["parts"] if table in self else {}
+
     def partitions(self, table: Table) -> set[int | None]:
-        return set(self._parts(table).values())
+        return set(self.parts(table).values())
 
     def read(self, table: Table, partitions: Collection[int | None] | None = None) -> DataFrame:
         """A table's rows, or those of some partitions; other folders are not even listed."""
-        parts = self._parts(table)
+        parts = self.parts(table)
         return self._rows(table, [p for p in parts if partitions is None or parts[p] in partitions])
 
     def read_with_partition(self, table: Table) -> DataFrame:
         """A table with its partition column, for queries that filter on it themselves."""
-        return self._scan(table, self._parts(table))
+        return self._scan(table, self.parts(table))
 
     def get(self, table: Table) -> DataFrame | None:
         return self.read(table) if table in self else None
@@ -105,7 +110,7 @@ class Snapshot:
         Those columns alone are searched, in the partitions that ``rows`` belong to. Whole rows
         are then read only from the files with a match. ``rows`` should be cheap to read again.
         """
-        keys, parts = rows.select(*(on or table.key)), self._parts(table)
+        keys, parts = rows.select(*(on or table.key)), self.parts(table)
         wanted = table.partitioning.values_in(rows) if table.partitioning else {None}
         files = self._files_with(table, [part for part in parts if parts[part] in wanted], keys)
         return self._rows(table, files).join(keys.distinct(), keys.columns, "left_semi")
@@ -122,9 +127,6 @@ class Snapshot:
         found = stored.join(keys.distinct(), keys.columns, "left_semi").select("_file").distinct()
         return {file for (file,) in found.collect()}
 
-    def _parts(self, table: Table) -> Parts:
-        return self._tables[table.name]["parts"] if table in self else {}
-
     def _rows(self, table: Table, parts: Collection[str]) -> DataFrame:
         rows = self._scan(table, parts)
         return rows.drop(table.partitioning.column) if table.partitioning else rows
@@ -151,6 +153,10 @@ class Draft(Snapshot):
     computation. Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, path: str, contents: dict[str, Any]) -> None:
+        super().__init__(spark, path, contents)
+        self.written: dict[Table, Parts] = {}
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table."""
         return self.replace_partitions(table, self.partitions(table), rows)
@@ -162,7 +168,7 @@ class Draft(Snapshot):
         self, table: Table, partitions: Collection[int | None], rows: DataFrame
     ) -> DataFrame:
         """Take some partitions out of a table and add ``rows``."""
-        kept = {p: value for p, value in self._parts(table).items() if value not in partitions}
+        kept = {p: value for p, value in self.parts(table).items() if value not in partitions}
         return self._rows(table, self._put(table, kept, rows))
 
     def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
@@ -170,7 +176,7 @@ class Draft(Snapshot):
 
         Only the files that hold one of those keys are rewritten.
         """
-        before = self._parts(table)
+        before = self.parts(table)
         added = self._put(table, before, rows)
         written = self._rows(table, added)
         touched, keys = set(added.values()), written.select(*table.key)
@@ -182,25 +188,39 @@ class Draft(Snapshot):
             self._put(table, self._without(table, outdated), others.select(*rows.columns))
         return written
 
+    def rewrite(
+        self,
+        table: Table,
+        parts: Collection[str],
+        arrange: Callable[[DataFrame], DataFrame],
+        rows_per_file: int | None = None,
+    ) -> None:
+        """Write the rows of some parts again, in the tasks that ``arrange`` deals them into."""
+        kept = {part: value for part, value in self.parts(table).items() if part not in parts}
+        self._put(table, kept, arrange(self._rows(table, parts)), rows_per_file)
+
     def to_json(self) -> str:
         return json.dumps({"properties": self.properties, "tables": self._tables})
 
     def _without(self, table: Table, files: set[str]) -> Parts:
         """A table's parts less some files; their folders give way to the other files in them."""
-        parts, base = dict(self._parts(table)), Folder(self.spark, f"{self.path}/{table.name}")
+        parts, base = dict(self.parts(table)), Folder(self.spark, f"{self.path}/{table.name}")
         for folder in {_parent(file) for file in files} & parts.keys():
             parts |= dict.fromkeys(_data_files(base, folder), parts.pop(folder))
         return {part: value for part, value in parts.items() if part not in files}
 
-    def _put(self, table: Table, kept: Parts, rows: DataFrame) -> Parts:
+    def _put(
+        self, table: Table, kept: Parts, rows: DataFrame, rows_per_file: int | None = None
+    ) -> Parts:
         """Write ``rows`` to a new folder and make the table consist of it and ``kept``."""
         if kept and dict(self._rows(table, ()).dtypes) != dict(rows.dtypes):
             raise ValueError(f"New rows of {table.name} must have the columns of the stored ones")
         folder = f"write={uuid.uuid4().hex}"
         base = f"{self.path}/{table.name}"
+        limit = {"maxRecordsPerFile": rows_per_file or ROWS_PER_FILE}
         if table.partitioning:
             column = table.partitioning.column
-            writer = _arranged(table, rows).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            writer = _arranged(table, rows).write.options(**limit)
             writer.partitionBy(column).parquet(f"{base}/{folder}")
             added: Parts = {
                 f"{folder}/{name}": int(name.removeprefix(f"{column}="))
@@ -208,9 +228,10 @@ class Draft(Snapshot):
                 if name.startswith(f"{column}=")
             }
         else:
-            rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{base}/{folder}")
+            rows.write.options(**limit).parquet(f"{base}/{folder}")
             added = {folder: None}
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "parts": kept | added}
+        self.written[table] = self.written.get(table, {}) | added
         return added
 
 
@@ -221,6 +242,7 @@ class TableStore:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._own_folders: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -255,13 +277,17 @@ class TableStore:
         draft = Draft(self.spark, self.path, {} if start_empty else self._contents(base))
         yield draft
         self._folder.create_text(_version_file(base + 1), draft.to_json())
+        self._own_folders |= {f"{t.name}/{part}" for t in draft.written for part in draft.written[t]}
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have left in small files."""
-        with self.update() as draft:
-            by = [table.partitioning.column] if table.partitioning else []
-            rows = draft.read_with_partition(table)
-            draft.write(table, (rows if table.sorted_by else rows.hint("rebalance", *by)).drop(*by))
+    def remove_own_unused(self) -> None:
+        """Remove the folders that this very object wrote, and that the last version does not read.
+
+        Earlier versions that read them are unreadable afterwards.
+        """
+        used, files = self.snapshot().folders, file_system(self.spark, self.path)
+        for folder in self._own_folders - used - set(map(_parent, used)):
+            files.delete(hadoop_path(self.spark, f"{self.path}/{folder}"), True)
+            self._own_folders.remove(folder)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that earlier versions read, and none of the last ``keep_versions`` does.

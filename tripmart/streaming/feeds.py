@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.runtime import temporary_results
 from tripmart.schemas import Layout, ddl
+from tripmart.sources.compaction import merge_small_parts
 from tripmart.sources.store import Draft, TableStore
 
 
@@ -37,6 +38,8 @@ def start_into(
     The batch's number is published with its tables. If Spark replays a batch after a stop, it is
     therefore applied only if it had not got through. With ``every``, such as ``"1 minute"``, the
     query keeps running; without, it ends when it has caught up.
+
+    The same version merges the small parts that earlier batches left where this one writes.
     """
     progress = f"{name}_last_batch"
 
@@ -45,6 +48,7 @@ def start_into(
             return
         with temporary_results(store.spark), store.update() as draft:
             apply(draft, batch)
+            merge_small_parts(draft)
             draft.properties[progress] = batch_id
 
     writer = stream.writeStream.foreachBatch(apply_once)
