@@ -119,3 +119,24 @@ def test_a_named_query_is_shown(run):
 )
 def test_mistakes_end_with_a_message(run, line, message):
     assert message in run(line, exit_code=1)
+
+
+def test_deliveries_are_audited_and_received_trips_loaded_and_compacted(run, tmp_path):
+    (tmp_path / "in.csv").write_text('header\nan "unclosed quote\n')
+    load = "load-days --trips {raw_trips} --zones {taxi_zones} --store {tmp}/trips"
+
+    assert "in.csv|1         |0             |1 " in run("audit --input {tmp}/in.csv --output {tmp}/a")
+    assert json.loads(run(load))["added_trips"] > 100
+    assert json.loads(run("compact --store {tmp}/trips --rows-per-file 5"))["rewritten_days"] > 0
+    assert "pickup_day=" in run("unused --store {tmp}/trips")
+
+
+def test_trips_are_settled_and_earlier_figures_reproduced(spark, run):
+    inputs = "--trips {raw_trips} --corrections {trip_corrections} --store {tmp}/books"
+
+    settled = json.loads(run(f"settle {inputs}"))
+    run(f"revisions {inputs}")
+
+    kept = sum(settled["outcomes"][name]["records"] for name in ("settled", "open_refund"))
+    assert spark.read.parquet(settled["path"]).count() == kept
+    assert "|2025-07-" in run("as-known --store {tmp}/books --period 2025-07 --on 2025-09-30")

@@ -24,6 +24,7 @@ from tripmart.reporting import suite
 from tripmart.reporting.dashboard import MissingReportError, publish_dashboard
 from tripmart.reporting.suite import ReportChoiceError, ReportSettings
 from tripmart.runtime import build_session, temporary_results
+from tripmart.sources import deliveries
 from tripmart.sources.store import MissingTableError, TableStore
 from tripmart.sources.trips import read_trip_history
 from tripmart.sources.zones import read_zones
@@ -31,7 +32,16 @@ from tripmart.streaming import corrections as correction_streams
 from tripmart.streaming import demand as demand_streams
 from tripmart.streaming import trips as trip_streams
 from tripmart.streaming.feeds import read_feed
-from tripmart.warehouse import corrections, increments, load, prepare
+from tripmart.warehouse import (
+    corrections,
+    daily_loads,
+    delivery_audit,
+    increments,
+    load,
+    prepare,
+    revisions,
+    settlement,
+)
 from tripmart.warehouse.quality import LoadRefused, last_report
 from tripmart.warehouse.star import Parameter, Warehouse
 
@@ -49,6 +59,7 @@ STREAMS = {
     "latest-corrections": (correction_streams.stream_latest_corrections, ("corrections",)),
     "correction-matches": (correction_streams.stream_correction_matches, ("trips", "corrections")),
 }
+LINE_READERS = {"csv": deliveries.number_lines, "lines": deliveries.read_landed_lines}
 PARAMETER_TYPES = {"int": int, "float": float, "str": str}
 
 _SHARED_OPTIONS = {
@@ -116,15 +127,31 @@ def build_parser() -> argparse.ArgumentParser:
     option("--input", required=True, nargs="+", help="files or folders of processed trips")
     option("--format", choices=load.CSV_READERS, default="csv")
 
+    option = command("audit", _audit, "output", "rows")
+    option("--input", required=True, nargs="+", help="files or folders of processed trips")
+    option("--format", choices=LINE_READERS, default="csv")
+
     option = command("build", _build, "trips", "zones", "outside", "warehouse")
     option("--deliveries", help="the folder for the CSV, if not within the warehouse")
 
     option = command("load-month", _load_month, "trips", "zones", "outside", "warehouse")
     option("--month", required=True, help="the file_month to load, such as 2025-07")
 
+    command("load-days", _load_days, "trips", "zones", "outside", "store")
+    option = command("compact", _compact, "store")
+    option("--rows-per-file", type=int, default=daily_loads.ROWS_PER_FILE)
+
     command("merge-corrections", _merge_corrections, "trips", "corrections", "store")
     command("correct", _correct, "corrections", "zones", "outside", "warehouse")
 
+    option = command("settle", _settle, "trips", "corrections", "store")
+    option("--max-drift", type=int, default=60, help="the seconds by which a ride's copies differ")
+
+    command("revisions", _revisions, "trips", "corrections", "store")
+    option = command("as-known", _as_known, "store", "save", "rows")
+    option("--period", required=True, type=Period.parse, help="2025-07 or 2025-07-01..2025-07-15")
+    option("--on", required=True, type=date.fromisoformat, help="the date of the report")
+
     option = command("reports", _reports, "warehouse", "rows")
     option("--only", nargs="+", default=suite.ALL_REPORTS, metavar="REPORT", help="of %(default)s")
     option("--output", help="save the results in this folder instead of showing them")
@@ -196,6 +223,13 @@ def _load(spark: SparkSession, options: Options) -> None:
     print(json.dumps(asdict(report)))
 
 
+def _audit(spark: SparkSession, options: Options) -> None:
+    """Store what a load would drop or spoil of processed CSV files, and show each file's counts."""
+    lines = LINE_READERS[options.format](spark, *options.input)
+    files = delivery_audit.audit_deliveries(TableStore(spark, options.output), lines)
+    files.orderBy("file_name").show(options.rows, truncate=False)
+
+
 def _build(spark: SparkSession, options: Options) -> None:
     """Prepare raw trip files and reload the warehouse from them."""
     report = load.build_warehouse(
@@ -216,6 +250,40 @@ def _load_month(spark: SparkSession, options: Options) -> None:
         print(json.dumps(asdict(report)))
 
 
+def _load_days(spark: SparkSession, options: Options) -> None:
+    """Stage newly received trips into a stored table, each exactly once."""
+    store, raw = TableStore(spark, options.store), read_trip_history(spark, *options.trips)
+    added = daily_loads.load_received_trips(store, raw, _zones(spark, options))
+    print(json.dumps({"added_trips": added}))
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that load-days leaves; unused then lists those that were replaced."""
+    days = daily_loads.compact_trips(TableStore(spark, options.store), options.rows_per_file)
+    print(json.dumps({"rewritten_days": len(days)}))
+
+
+def _settle(spark: SparkSession, options: Options) -> None:
+    """Store the trips that earned money, and quarantine all others with their outcome."""
+    store, raw = TableStore(spark, options.store), read_trip_history(spark, *options.trips)
+    totals = settlement.settle_trips(store, raw, _corrections(spark, options), options.max_drift)
+    outcomes = {name: {"records": n, "amount": str(amount)} for name, n, amount in totals.collect()}
+    print(json.dumps({"path": settlement.settled_folder(store), "outcomes": outcomes}))
+
+
+def _revisions(spark: SparkSession, options: Options) -> None:
+    """Store every version of each day's trips and revenue."""
+    raw = read_trip_history(spark, *options.trips)
+    versions = revisions.revenue_revisions(raw, _corrections(spark, options))
+    TableStore(spark, options.store).save(revisions.REVENUE_REVISIONS, versions)
+
+
+def _as_known(spark: SparkSession, options: Options) -> None:
+    """Give a period's daily figures as they were known on a date, from the stored revisions."""
+    store = TableStore(spark, options.store)
+    _deliver(revisions.figures_as_known(store, options.period, options.on), options)
+
+
 def _merge_corrections(spark: SparkSession, options: Options) -> None:
     """Merge raw trips and their corrections into a stored trip table."""
     store, raw = TableStore(spark, options.store), read_trip_history(spark, *options.trips)

@@ -9,7 +9,17 @@ from tripmart.plans.defaults import MONTH
 from tripmart.plans.inputs import Inputs, new_store
 from tripmart.reporting import reports
 from tripmart.runtime import materialize
-from tripmart.warehouse import corrections, facts, increments, load, model, staging
+from tripmart.warehouse import (
+    corrections,
+    daily_loads,
+    facts,
+    increments,
+    load,
+    model,
+    revisions,
+    settlement,
+    staging,
+)
 from tripmart.warehouse import zone_history as history
 from tripmart.warehouse.star import Warehouse
 
@@ -71,6 +81,32 @@ def reconcile_stale_daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.selectExpr(f"{clock.date_of_key('date_key')} AS full_date", "* EXCEPT (date_key)")
 
 
+def revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each day's trips and revenue, with the dates on which it was known."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark, "revisions")
+    versions = revisions.revenue_revisions(inputs.raw(), inputs.read("trip_corrections"))
+    return store.save(revisions.REVENUE_REVISIONS, versions)
+
+
+def settle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips that really earned money apart from the rest; returns each one's outcome."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark, "settlement")
+    settlement.settle_trips(store, inputs.raw(), inputs.read("trip_corrections"))
+    return settlement.ledger(store.snapshot())
+
+
+def compact_stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load trips by the day of their arrival and compact them; returns each pickup day's totals,
+    and in how many files it lay before and after."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark, "trips")
+    daily_loads.load_received_trips(store, inputs.raw(), inputs.zones())
+    loaded = daily_loads.day_totals(store).selectExpr("pickup_date_key", "files AS files_before")
+    before = materialize(loaded)
+    daily_loads.compact_trips(store)
+    both = daily_loads.day_totals(store).join(before, "pickup_date_key")
+    return both.selectExpr("* EXCEPT (files)", "files AS files_after")
+
+
 def zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each zone's labels with the dates on which it was valid."""
     versions = _zone_versions(Inputs(spark, data_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.analytics import billing
 from tripmart.plans import defaults
 from tripmart.plans.inputs import Inputs, new_store
-from tripmart.warehouse import load, profiling, quality, staging
+from tripmart.sources.deliveries import read_landed_lines
+from tripmart.warehouse import delivery_audit, load, profiling, quality, staging
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,14 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_staged_columns(staging.stage_processed_trips(processed, keep=[]))
 
 
+def audit_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV lines that a load would drop, and the values that it would spoil."""
+    lines = read_landed_lines(spark, Inputs(spark, data_dir).path("processed_lines"))
+    store = new_store(spark, "audit")
+    delivery_audit.audit_deliveries(store, lines)
+    return store.read(delivery_audit.FINDINGS)
+
+
 def check_fact_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load another operator's trips, and count the missing measures of both stored facts."""
     processed = Inputs(spark, data_dir).read("processed_trips")
