@@ -57,7 +57,8 @@ def test_each_rule_of_the_settlement_sees_only_what_the_last_one_left(spark, sto
     assert {("reversed", 2, 0), ("duplicate", 3, 10)} < set(tuples(totals))
     kept = read_trips(spark, settlement.settled_folder(store))
     assert dict(kept.dtypes) == RAW_TRIPS
-    assert dict(tuples(kept, "trip_id", "file_month")) == {8: "2025-07", 9: "2025-07", 10: "2025-08"}
+    months = dict(tuples(kept, "trip_id", "file_month"))
+    assert months == {8: "2025-07", 9: "2025-07", 10: "2025-08"}
 
     # A second run that stops after it has written its trips publishes none of them.
     monkeypatch.setattr(settlement, "ledger", lambda _: 1 / 0)
@@ -91,7 +92,8 @@ def test_every_earlier_figure_can_be_reproduced(spark, store):
         (july(11), july(15), july(16), 1, 10, 1, 10),
         (july(11), july(16), None, 0, 0, -1, -10),
     ]
-    assert [tuples(figures_as_known(store, Period.month(2025, 7), july(n))) for n in (9, 14, 15)] == [
+    month = Period.month(2025, 7)
+    assert [tuples(figures_as_known(store, month, july(n))) for n in (9, 14, 15)] == [
         [],
         [(july(10), 3, 16)],
         [(july(10), 2, 6), (july(11), 1, 10)],
@@ -105,7 +107,7 @@ def test_the_audit_names_each_problem_and_counts_every_file(spark, store):
 
     # Deliberately corrupted for the test.
     files = {
-        "only a header": ['a "broken header'],
+        "header": ['a "broken header'],
         "clean": ["", line(pu_zone=f'" {"é" * 119}, "', fare_amount=" 99999999.994\r")],
         "dirty": [
             "header",
@@ -120,7 +122,7 @@ def test_the_audit_names_each_problem_and_counts_every_file(spark, store):
 
     counts = audit_deliveries(store, frame(spark, lines, PROCESSED_LINES))
 
-    assert sorted(tuples(counts)) == [("clean", 1, 1, 0), ("dirty", 4, 1, 4), ("only a header", 0, 0, 0)]
+    assert sorted(tuples(counts)) == [("clean", 1, 1, 0), ("dirty", 4, 1, 4), ("header", 0, 0, 0)]
     described = ("line_no", "field_name", "problem", "value_text", "is_loaded")
     assert sorted(tuples(store.read(FINDINGS), *described)) == [
         (2, "line", "malformed", None, False),

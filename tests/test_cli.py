@@ -125,7 +125,9 @@ def test_deliveries_are_audited_and_received_trips_loaded_and_compacted(run, tmp
     (tmp_path / "in.csv").write_text('header\nan "unclosed quote\n')
     load = "load-days --trips {raw_trips} --zones {taxi_zones} --store {tmp}/trips"
 
-    assert "in.csv|1         |0             |1 " in run("audit --input {tmp}/in.csv --output {tmp}/a")
+    counts = run("audit --input {tmp}/in.csv --output {tmp}/findings")
+
+    assert "in.csv|1|0|1|" in counts.replace(" ", "")
     assert json.loads(run(load))["added_trips"] > 100
     assert json.loads(run("compact --store {tmp}/trips --rows-per-file 5"))["rewritten_days"] > 0
     assert "pickup_day=" in run("unused --store {tmp}/trips")

@@ -119,6 +119,6 @@ def test_the_named_query_reports_every_staged_day(spark, ordinary):
 
     days = maintenance.compact_stored_trips(spark, ordinary.folder).collect()
 
-    assert sorted(day[:3] for day in days) == [(day, trips[day], revenue[day]) for day in sorted(trips)]
+    assert sorted(day[:3] for day in days) == sorted(zip(trips, trips.values(), revenue.values()))
     assert all(day.files_before >= day.loads >= 1 <= day.files_after <= 2 for day in days)
     assert sum(day.files_before for day in days) > 3 * sum(day.files_after for day in days)

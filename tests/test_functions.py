@@ -159,9 +159,11 @@ def test_exponents_of_any_length_keep_their_order_and_their_distances(spark):
             (net(f"20e{power - 1}", f"2e{power + 10**15}"), None),
             (net("0.005", f"1e-{power}"), 0),
         ]
-    tiny = [{"extra": "0.005", "mta_tax": f"1e-{10**30}", "airport_fee": f"-9e-{10**n}"} for n in (29, 31)]
+    tie = {"extra": "0.005", "mta_tax": f"1e-{10**30}"}
+    records = [fields for fields, _ in cases]
+    records += [tie | {"airport_fee": f"-9e-{10**digits}"} for digits in (29, 31)]
 
-    *rows, below_half, above_half = staged_from_text(spark, [*(fields for fields, _ in cases), *tiny])
+    *rows, below_half, above_half = staged_from_text(spark, records)
 
     for row, (fields, expected) in zip(rows, cases, strict=True):
         assert row.net_amount_excl_tips == row.total_surcharges == expected, fields

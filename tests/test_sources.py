@@ -200,7 +200,7 @@ def test_lines_written_out_as_split_files_give_the_same_rows(spark, awkward, tmp
 
 
 def test_split_files_lose_their_first_line_and_are_numbered_without_python(spark, tmp_path):
-    files = {f"{size}.csv": [f"line {n % 7}" * (n % 5) for n in range(size)] for size in (1, 3, 900)}
+    files = {f"{k}.csv": [f"line {n % 7}" * (n % 5) for n in range(k)] for k in (1, 3, 900)}
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
 
@@ -217,7 +217,7 @@ def test_split_files_lose_their_first_line_and_are_numbered_without_python(spark
     ]
 
 
-def test_footers_are_read_on_the_executors_wherever_arrow_can_open_them(spark, tmp_path, monkeypatch):
+def test_executors_read_the_footers_wherever_arrow_can_open_them(spark, tmp_path, monkeypatch):
     layouts = [RAW_TRIPS, RAW_TRIPS | {"vendorid": "bigint"}, {"trip_id": "bigint"}]
     for n in range(9):
         write_parquet(tmp_path / "a b%20#" / f"{n}.parquet", [trip(n)], layouts[n % 3])
@@ -228,7 +228,8 @@ def test_footers_are_read_on_the_executors_wherever_arrow_can_open_them(spark, t
         return through_hadoop(spark, files)
 
     def grouped(path: str) -> list[list[int]]:
-        return [[int(Path(f).stem) for f in files] for files in folder.group_by_layout(spark, [path])]
+        groups = folder.group_by_layout(spark, [path])
+        return [[int(Path(file).stem) for file in files] for files in groups]
 
     monkeypatch.setattr(folder, "_layouts_through_hadoop", noting)
     spark.conf.set("fs.viewfs.mounttable.trips.link./landing", tmp_path.as_uri())

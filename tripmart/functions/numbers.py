@@ -77,7 +77,7 @@ def shortest_text(double: str) -> str:
 
 
 def with_gaps_closed(number_texts: str) -> str:
-    """An array of number texts, with exponents that fit 64 bits and give the same sum once it is cut.
+    """An array of number texts with exponents that fit 64 bits, and the same sum once it is cut.
 
     An exponent's head, all but its last digits, is replaced by its rank among the heads and their
     successors, which are ordered as digit strings. Heads that were equal or one apart stay so, and
@@ -94,7 +94,8 @@ def with_gaps_closed(number_texts: str) -> str:
     opening = "regexp_extract(term, '[^eE]*+[eE][+-]?', 0)"
     closed = f"IF(head = '', term, {opening} || {rank} || right({digits}, {_EXPONENT_TAIL}))"
     heads = f"array(transform({number_texts}, term -> {head}))"
-    return f"transform({heads}, heads -> zip_with({number_texts}, heads, (term, head) -> {closed}))[0]"
+    each = f"zip_with({number_texts}, heads, (term, head) -> {closed})"
+    return f"transform({heads}, heads -> {each})[0]"
 
 
 def cut_sum(terms: Mapping[str, int], digits: int, text: str | None = None) -> str:

@@ -31,8 +31,8 @@ findings AS (
             WHEN CASE field_name
                 WHEN 'passenger_count'
                     THEN TRY_CAST(trunc(TRY_CAST(value_text AS DECIMAL(38, 18))) AS BIGINT) IS NULL
-                WHEN 'trip_distance' THEN (abs(TRY_CAST(value_text AS DECIMAL(38, 18))) < 9999999.9995)
-                    IS NOT TRUE
+                WHEN 'trip_distance'
+                    THEN (abs(TRY_CAST(value_text AS DECIMAL(38, 18))) < 9999999.9995) IS NOT TRUE
                 ELSE (abs(TRY_CAST(value_text AS DECIMAL(38, 18))) < 99999999.995) IS NOT TRUE
             END THEN 'too_large'
         END AS problem
@@ -48,7 +48,8 @@ findings AS (
                 replace(line_text, chr(13), '') || ',', '(("([^"]|"")*"|[^",]*),){24}'
             ) THEN 'field_count'
             WHEN line_id IN (
-                SELECT trip_id FROM text_editions WHERE edition = 'lines' AND pickup_dt >= dropoff_dt
+                SELECT trip_id FROM text_editions
+                WHERE edition = 'lines' AND pickup_dt >= dropoff_dt
             ) THEN 'time_order'
         END
     FROM read_processed_csv

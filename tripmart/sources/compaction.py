@@ -55,7 +55,7 @@ def compact(store: TableStore, table: Table, rows_per_file: int = ROWS_PER_FILE)
         raise ValueError("A file holds at least one row")
     by = table.partitioning
     stored = store.snapshot().read_with_partition(table)
-    files = stored.selectExpr(f"{by.column if by else 0} AS _partition", "input_file_name() AS file")
+    files = derive(stored, _partition=by.column if by else "0", file="input_file_name()")
     partitions = aggregate(
         files.groupBy("_partition", "file").count().groupBy("_partition"),
         _lots=f"(sum(count) + {rows_per_file - 1}) DIV {rows_per_file}",

@@ -277,7 +277,8 @@ class TableStore:
         draft = Draft(self.spark, self.path, {} if start_empty else self._contents(base))
         yield draft
         self._folder.create_text(_version_file(base + 1), draft.to_json())
-        self._own_folders |= {f"{t.name}/{part}" for t in draft.written for part in draft.written[t]}
+        for table, parts in draft.written.items():
+            self._own_folders.update(f"{table.name}/{part}" for part in parts)
 
     def remove_own_unused(self) -> None:
         """Remove the folders that this very object wrote, and that the last version does not read.

@@ -60,7 +60,7 @@ def compact_trips(store: TableStore, rows_per_file: int = ROWS_PER_FILE) -> set[
 
 
 def day_totals(store: TableStore) -> DataFrame:
-    """Per pickup day: its trips and revenue, the loads that brought it, and the files it lies in."""
+    """Per pickup day: its trips and revenue, and how many loads and files it is made of."""
     trips = derive(store.read(RECEIVED_TRIPS), file="input_file_name()")
     return aggregate(
         trips.groupBy("pickup_date_key"),

@@ -30,7 +30,7 @@ REVENUE_REVISIONS = Table(
 
 
 def revenue_revisions(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """A row per pickup date and date ``known_on`` on which its valid trips or their revenue changed.
+    """A row per pickup date and date ``known_on`` on which its valid trips or revenue changed.
 
     It has the new ``trips`` and ``revenue``, their changes, and the date when it was
     ``superseded_on``, null for the current one. A known correction prevails even over a record that

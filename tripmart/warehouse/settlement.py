@@ -1,6 +1,6 @@
 """Settlement: from all received records to the trips that really earned money.
 
-Every record gets the first outcome that applies, and each rule sees only what the earlier ones left:
+Every record gets the first outcome that applies, and each rule sees only what the others left:
 
 - ``withdrawn``: its vendor's last correction deletes it.
 - ``rejected``: as corrected, it would not reach staging.
@@ -57,8 +57,8 @@ def settle_trips(
             "others": lambda: draft.write(UNSETTLED_TRIPS, quarantine),
         }
         run_concurrently(store.spark, writes)
-        by_outcome = ledger(draft).groupBy("outcome")
-        totals = aggregate(by_outcome, records="count(*)", amount=numbers.sum_or_zero("total_amount"))
+        amount = numbers.sum_or_zero("total_amount")
+        totals = aggregate(ledger(draft).groupBy("outcome"), records="count(*)", amount=amount)
         return draft.write(OUTCOME_TOTALS, totals)
 
 
@@ -69,7 +69,8 @@ def ledger(settlement: Snapshot) -> DataFrame:
         settlement.read(SETTLED_TRIPS).selectExpr("trip_id", total),
         outcome="IF(total_amount < 0, 'open_refund', 'settled')",
     )
-    others = settlement.read(UNSETTLED_TRIPS).selectExpr("trip_id", "outcome", "other_trip_id", total)
+    quarantine = settlement.read(UNSETTLED_TRIPS)
+    others = quarantine.selectExpr("trip_id", "outcome", "other_trip_id", total)
     return others.unionByName(kept, allowMissingColumns=True)
 
 
