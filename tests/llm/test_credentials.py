@@ -88,7 +88,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_megabytes_of_hostile_runs_are_scanned_in_linear_time(spark):
     runs = ["word+", "a+", "a.", "a@", "a-", "7", "1.", " ", "\t", "a:/", "AKIA", "Aa1", "token"]
     texts = [run * (2_000_000 // len(run)) for run in runs]
-    texts += [f"{start}{run * 2_000_000}" for start, run in zip(["token=", "a@b.", "a://", "\n"], " .- ")]
+    texts += [start + start[-1] * 2_000_000 for start in ("token= ", "a@b.", "a://-", "\n ")]
     docs = documents(spark, [(n, f"{text}; {ACCESS_ID}") for n, text in enumerate(texts)])
 
     started = time.monotonic()

@@ -19,7 +19,8 @@ from tests.support import tuples
 from tripmart.llm.hard_negatives import Band, ColumnBlock, mine_hard_negatives
 
 BAND = Band(Fraction(3, 10), Fraction(9, 10))
-SCHEMA = pa.schema({"vec_id": pa.int64(), "label": pa.string(), "embedding": pa.list_(pa.float64())})
+IS_ANCHOR = "vec_id % 10 = 0"
+SCHEMA = pa.schema({"vec_id": "int64", "label": "string", "embedding": pa.list_(pa.float64())})
 ODD_VECTORS = [
     (None, "a", [1.0] * 20),
     (1000, None, [1.0] * 20),
@@ -60,8 +61,9 @@ def plainly(rows, positives: int, negatives: int) -> Counter:
             for vec_id, label, vector in sound
             if vec_id != anchor_id
         )
+        others = [(vec_id, -score) for score, vec_id, same in ranked if not same]
         for best, positive_id in [(-s, n) for s, n, same in ranked if same][:positives]:
-            hard = [(n, -s) for s, n, same in ranked if not same and 3 * best <= -10 * s <= 9 * best]
+            hard = [(n, score) for n, score in others if 3 * best <= 10 * score <= 9 * best]
             for rank, (negative_id, score) in enumerate(hard[:negatives], 1):
                 found[anchor_id, positive_id, rank, negative_id, best, score] += 1
     return found
@@ -95,17 +97,15 @@ def test_most_values_stay_unread_where_few_dimensions_decide():
     assert block.values_read < 0.15 * vectors.size
 
 
-@pytest.mark.parametrize(("block_components", "batch_anchors"), [(10**6, 1000), (900, 7)])
-def test_every_anchor_gets_exactly_its_hard_negatives(spark, block_components, batch_anchors):
+@pytest.mark.parametrize("tile", [(10**6, 1000), (900, 7)])
+def test_every_anchor_gets_exactly_its_hard_negatives(spark, tile):
     draw = random.Random(0)
     coarse = [-0.5, -0.001, 0.0, 0.25, 0.5]
     rows = [(n, draw.choice("aaabc"), draw.choices(coarse, k=20)) for n in range(200)]
     rows += [(200 + n, draw.choice("ab"), rows[0][2]) for n in range(100)]
     rows += [*ODD_VECTORS, *[(2001, "c", [0.125] * 20)] * 60]
 
-    mined = mine_hard_negatives(
-        vectors_of(spark, rows), F.expr("vec_id % 10 = 0"), 3, 4, BAND, 256, block_components, batch_anchors
-    )
+    mined = mine_hard_negatives(vectors_of(spark, rows), F.expr(IS_ANCHOR), 3, 4, BAND, 256, *tile)
 
     expected = plainly(rows, 3, 4)
     assert Counter(tuples(mined)) == expected and {1060, 1100, -1090} < {row[0] for row in expected}
@@ -114,5 +114,5 @@ def test_every_anchor_gets_exactly_its_hard_negatives(spark, block_components, b
 
 @pytest.mark.parametrize("rows", [[], ODD_VECTORS[:7], [(1, "a", [1.0])]])
 def test_without_a_sound_anchor_nothing_is_mined(spark, rows):
-    mined = mine_hard_negatives(vectors_of(spark, rows), F.expr("vec_id % 10 = 0"), 3, 4, BAND)
+    mined = mine_hard_negatives(vectors_of(spark, rows), F.expr(IS_ANCHOR), 3, 4, BAND)
     assert mined.collect() == [] and len(mined.columns) == 6

@@ -70,10 +70,10 @@ def kneser_ney(counts: Counter):
 
 
 def test_among_a_hundred_languages_every_figure_is_the_textbooks(spark, hundred, hundred_texts):
-    textbook = [
-        kneser_ney(Counter(g for _, text, lang in hundred_texts if lang == name for g in grams_of(text)))
-        for name in sorted(HUNDRED)
-    ]
+    counts = {name: Counter() for name in sorted(HUNDRED)}
+    for _, text, name in hundred_texts:
+        counts[name].update(grams_of(text))
+    textbook = list(map(kneser_ney, counts.values()))
     asked = [prose(7000 + n, 1 + n % 5, HUNDRED[name]) for n, name in enumerate([*HUNDRED][::9])]
     asked += [" 1 Kalo?? zz 힣힣 힣é", "k", hundred_texts[-2][1][5000:5300]]
     docs, known = documents(spark, enumerate(asked)), hundred.calibration
@@ -113,10 +113,11 @@ def test_calibration_is_what_its_definition_says():
     found = calibrate(np.array(entropies), np.array(lengths), np.array(truth), 0.05)
 
     def fit(sharpness: float) -> float:
-        odds = [([math.exp(-sharpness * n**0.5 * (e - row[own])) for e in row], own) for row, n, own in texts]
-        return sum(math.log(row[own] / sum(row)) for row, own in odds) - sharpness
+        leads = ([sharpness * n**0.5 * (row[own] - e) for e in row] for row, n, own in texts)
+        return -sum(math.log(sum(map(math.exp, lead))) for lead in leads) - sharpness
 
-    typical = [statistics.median(row[own] for row, _, own in texts if n in (own, 3)) for n in range(4)]
+    measured = ([row[own] for row, _, own in texts if n in (own, 3)] for n in range(4))
+    typical = list(map(statistics.median, measured))
     excesses = sorted((row[own] - typical[own]) / math.sqrt(1 + 200 / n) for row, n, own in texts)
     assert found.typical == pytest.approx(typical)
     assert found.tolerance == pytest.approx(excesses[190] + 0.3 / math.sqrt(199))
@@ -138,8 +139,8 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, mo
 
 def test_a_language_learned_from_a_single_text_can_reject(spark, models):
     rows = [(1, prose(1, 50, "жэюя")), (2, prose(2, 50, "жэюяшщцч"))]
-    found = identify_languages(documents(spark, rows), models)
-    assert sorted(tuples(found, "doc_id", "lang", "rejected")) == [(1, "cc", False), (2, "cc", True)]
+    found = identify_languages(documents(spark, rows), models).orderBy("doc_id")
+    assert tuples(found, "lang", "rejected") == [("cc", False), ("cc", True)]
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, models):

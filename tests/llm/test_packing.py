@@ -171,7 +171,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 @pytest.mark.parametrize("rows", [CHATS, []], ids=["odd", "empty"])
 def test_conversations_bear_loss_on_the_assistants_turns_alone(spark, vocabulary, plain_ids, rows):
     expected = defaultdict(list)
-    for conv_id, turn, role, text in sorted(set(rows), key=lambda row: -1 if row[1] is None else row[1]):
+    in_order = sorted(set(rows), key=lambda row: -1 if row[1] is None else row[1])
+    for conv_id, turn, role, text in in_order:
         tokens = expected[conv_id, (turn or 0) // 16]
         tokens += [(n, False) for n in plain_ids(f"{role or ''}:")[:-1]]
         tokens += [(n, role == "assistant") for n in plain_ids(text)]

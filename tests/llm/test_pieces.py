@@ -52,8 +52,9 @@ def test_any_texts_get_the_librarys_ids(both, texts):
 
 def test_stretches_of_every_length_get_the_librarys_ids(both):
     letters = prose(0, 3000).replace(" ", "")
-    texts = [*AWKWARD_TEXTS, *(run[:n] for run in (letters, " " * 300, "=" * 300) for n in range(300))]
-    assert encoded(both[0], [*texts, letters]) == both[1].encode([*texts, letters])
+    texts = [run[:n] for run in (letters, " " * 300, "=" * 300) for n in range(300)]
+    texts += [*AWKWARD_TEXTS, letters]
+    assert encoded(both[0], texts) == both[1].encode(texts)
 
 
 def test_a_text_encoded_in_portions_has_the_same_ids(both, monkeypatch):

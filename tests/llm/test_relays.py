@@ -17,7 +17,7 @@ from tripmart.llm.workers import ship_library
 def test_each_sender_learns_which_of_its_keys_occur_again(spark, fan_out, hops):
     network, draw = Network.reaching(20, fan_out), np.random.default_rng(0)
     sent = [np.unique([0, *draw.integers(0, 200 * network.buckets, 3 * n)]) for n in range(45)]
-    messages = [network.send(n, own // 200, np.uint32(own % 200), b"%d" % n) for n, own in enumerate(sent)]
+    messages = [network.send(n, *divmod(np.uint32(sent[n]), 200), b"%d" % n) for n in range(45)]
     ship_library(spark)
 
     replies = network.replies(spark.createDataFrame(pa.concat_tables(messages))).toArrow()

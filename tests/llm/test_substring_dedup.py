@@ -65,7 +65,8 @@ def test_the_rest_of_a_text_keeps_its_spacing_and_is_shuffled_once(spark, tmp_pa
 
     assert sorted(row[:2] for row in tuples(cleaned)) == [(1, " é\n\nc\td "), (2, "")]
     plan = plan_of(cleaned).partition("== Initial Plan ==")[0]
-    assert plan.count("InArrow") == 1 and "Bucketed: true" in plan and "partitioning(lot" not in plan
+    assert plan.count("InArrow") == 1
+    assert "Bucketed: true" in plan and "partitioning(lot" not in plan
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 50))]])

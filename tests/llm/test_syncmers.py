@@ -61,11 +61,11 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
 
 
 def plain_likeness(left: str, right: str) -> float:
-    places = [defaultdict(list), defaultdict(list)]
-    for own, written in zip(places, (left, right)):
+    here, there = defaultdict(list), defaultdict(list)
+    for own, written in ((here, left), (there, right)):
         for position, hashed in (anchor.split(":") for anchor in written.split()):
             own[hashed].append(int(position))
-    matches = {(b - a, a) for key in list(places[0]) for a, b in zip(places[0][key], places[1][key])}
+    matches = {(b - a, a) for hashed in here for a, b in zip(here[hashed], there[hashed])}
     chained = sum(
         shift == 0 or any((shift, place + step) in matches for step in range(-16, 17) if step)
         for shift, place in matches

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
+from hashlib import sha256
 from itertools import accumulate, product
 
 import numpy as np
@@ -54,8 +54,9 @@ def groups_of(text: str | None, a, b) -> list[tuple[list[int], list[int]]]:
     if not text or "▁" in text:
         return []
     ours, theirs = a.encode(f" {text}", add_special_tokens=False), b.encode(text)
-    sizes = (1 if b.is_byte(n) else len(b.id_to_piece(n).replace("▁", " ").encode()) for n in theirs)
-    ending = dict(zip(accumulate(map(len, ours.tokens)), ours.ids)), dict(zip(accumulate(sizes), theirs))
+    pieces = (b"?" if b.is_byte(n) else b.id_to_piece(n).replace("▁", " ").encode() for n in theirs)
+    sides = (ours.tokens, ours.ids), (pieces, theirs)
+    ending = [dict(zip(accumulate(map(len, tokens)), ids)) for tokens, ids in sides]
     groups = [([], [])]
     for end in sorted({*ending[0], *ending[1]}):
         for members, side in zip(groups[-1], ending):
@@ -144,7 +145,7 @@ def test_the_named_query_on_realistic_documents(spark, data_root, libraries):
 
     found = tuples(queries.token_alignments(spark, str(data_root / "sf0.001")))
 
-    digested = [(*row, text and hashlib.sha256(text.encode()).hexdigest()) for *row, text in expected]
+    digested = [(*row, text and sha256(text.encode()).hexdigest()) for *row, text in expected]
     assert sorted(found) == sorted(digested)
 
 

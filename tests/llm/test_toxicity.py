@@ -142,7 +142,8 @@ def plain_segments(text: str, marked: dict[str, float], otherwise: float) -> lis
 
 def test_lexicon_law_passages_and_scores_equal_those_of_plain_python(spark):
     footer = prose(-1, 20)
-    examples = [(rude(n, 40, 3 if n % 3 == 0 else n % 20 == 1), int(n % 3 == 0)) for n in range(150)]
+    insults = [3 if n % 3 == 0 else int(n % 20 == 1) for n in range(150)]
+    examples = [(rude(n, 40, count), count // 3) for n, count in enumerate(insults)]
     examples = [(f"{text} {footer}" if n % 2 else text, y) for n, (text, y) in enumerate(examples)]
     examples += [(edited(rude(500, 60), n, 2), 1) for n in range(12)] + [("so short", 0)]
     examples = list(dict(examples).items())
@@ -152,10 +153,10 @@ def test_lexicon_law_passages_and_scores_equal_those_of_plain_python(spark):
         return ((xxhash.xxh64_intdigest(text, 42) + 2**63) % 2**64 - 2**63) % 5
 
     editions = [plain_lexicon([e for e in weighted if fold(e[0]) != n]) for n in range(6)]
-    searched = [
-        (y, sum(own) / len(own), len(own), [s for *_, s in plain_segments(text, *editions[fold(text)])])
-        for text, y, own in weighted
-    ]
+    searched = []
+    for text, y, own in weighted:
+        found = plain_segments(text, *editions[fold(text)])
+        searched.append((y, sum(own) / len(own), len(own), [score for *_, score in found]))
     clean = [(weight, (n, len(s), sum(s) - 2 * len(s))) for y, weight, n, s in searched if not y]
     mean_weight = sum(weight for weight, _ in clean) / len(clean)
     words, segments, excess = (sum(w * x[n] for w, x in clean) / mean_weight + 1 for n in range(3))
@@ -188,7 +189,8 @@ def test_lexicon_law_passages_and_scores_equal_those_of_plain_python(spark):
     for text, row in zip(unseen, scores_of(spark, model, unseen), strict=True):
         found, length = plain_segments(text, *editions[-1]), len(text.split())
         tested = [(*segment, -math.expm1(-by_chance(segment[2], length))) for segment in found]
-        assert list(map(tuple, row.passages)) == [pytest.approx(p, 1e-4) for p in tested if p[3] <= 0.05]
+        significant = [pytest.approx(passage, 1e-4) for passage in tested if passage[3] <= 0.05]
+        assert list(map(tuple, row.passages)) == significant
         assert row.score == pytest.approx(probability(evidence([s for *_, s in found], length)))
 
 

@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer of the ``tokenizers`` library, with the bytes that its ids stand for."""
+"""A byte-level BPE tokenizer of the ``tokenizers`` library, with the bytes of its tokens."""
 
 from __future__ import annotations
 
@@ -104,7 +104,7 @@ class _WordEncoder:
         return ids.view(np.int32), offsets[np.searchsorted(bounds, text_offsets)] // 4
 
     def _follows_blank(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return self._is_blank[data.take(places - 2, mode="clip"), data.take(places - 1, mode="clip")]
+        return self._is_blank[tuple(data.take(places - back, mode="clip") for back in (2, 1))]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Many words go into one call. Only a text's last can end blank, and it ends its call."""

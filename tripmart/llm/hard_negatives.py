@@ -1,4 +1,4 @@
-"""Exact hard-negative mining by a vertical scan with branch and bound (BOND; de Vries et al., 2002).
+"""Exact hard-negative mining by BOND, a vertical scan with bounds (de Vries et al., 2002).
 
 A block of vectors is held column by column. An anchor reads the columns in the order of its own
 components' magnitudes and keeps a partial inner product for every candidate. The columns' minima

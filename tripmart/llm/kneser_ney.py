@@ -70,11 +70,11 @@ class Scorer:
     """Cross-entropies within one task, from a sorted hash array of weights for each language."""
 
     def __init__(self, weights: pa.Table) -> None:
-        hashes, values = mix(weights["key"].to_numpy().view(np.uint64)), weights["weight"].to_numpy()
-        order = np.argsort(weights["language"].to_numpy(), kind="stable")
-        numbers, firsts = np.unique(weights["language"].to_numpy()[order], return_index=True)
-        self._languages = numbers.astype(np.int64)
-        self._models = [HashArray.of(hashes[own], values[own]) for own in np.split(order, firsts)[1:]]
+        keys, languages, values = (weights[n].to_numpy() for n in ("key", "language", "weight"))
+        hashes, order = mix(keys.view(np.uint64)), np.argsort(languages, kind="stable")
+        self._languages, firsts = np.unique(languages[order].astype(np.int64), return_index=True)
+        by_language = np.split(order, firsts)[1:]
+        self._models = [HashArray.of(hashes[rows], values[rows]) for rows in by_language]
 
     def __call__(self, batch: pa.RecordBatch) -> pa.ListArray:
         texts, width = batch["text"], len(self._models)
@@ -95,7 +95,8 @@ class Scorer:
             "language": np.tile(self._languages, len(texts)),
             "characters": np.repeat(lengths, width),
         }
-        return list_array(pa.record_batch(measured).to_struct_array(), np.arange(len(texts) + 1) * width)
+        by_text = np.arange(len(texts) + 1) * width
+        return list_array(pa.record_batch(measured).to_struct_array(), by_text)
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def estimate_weights(occurrences: DataFrame) -> DataFrame:
     )
     once, twice = (F.count_if(F.col("n") == n) + 1 for n in (1, 2))
     discounts = counts.groupBy("language", "order").agg((once / (once + 2 * twice)).alias("cut"))
-    shares = join_lookup(counts, materialize(discounts), ["language", "order"], "inner").withColumns(
+    shares = join_lookup(counts, materialize(discounts), ["language", "order"]).withColumns(
         {"share": F.expr("(n - cut) / total"), "leftover": F.expr("cut * kinds / total")}
     )
 

@@ -84,8 +84,8 @@ def train_language_models(
         own = own.withColumn("language", F.col("language") - first)
         return CharacterModels(own, len(names), broadcast_rows)
 
-    calibration = calibrate(*_measured(models(len(names)), held_back, max_held_back), rejection_rate)
-    return LanguageModels(names, models(0), calibration)
+    unseen = _measured(models(len(names)), held_back, max_held_back)
+    return LanguageModels(names, models(0), calibrate(*unseen, rejection_rate))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -123,8 +123,8 @@ def calibrate(
 ) -> Calibration:
     """From unseen texts' cross-entropies by language, their lengths and their true languages.
 
-    The tolerance is pooled over the languages, so a small one rejects by what the others have shown.
-    A language without any such text takes the median of all as its typical cross-entropy.
+    The tolerance is pooled over the languages, so a small one rejects by what the others have
+    shown. A language without any such text takes the median of all as its typical cross-entropy.
     """
     if not len(truth):
         return Calibration((UNSEEN_ENTROPY,) * entropies.shape[1], 0.0, 1.0)
@@ -140,7 +140,8 @@ def calibrate(
         return -np.logaddexp.reduce(log_odds, axis=1).sum() - sharpness
 
     tolerance = np.quantile(excess, 1 - rejection_rate, method="higher") + doubt
-    return Calibration(tuple(typical.tolist()), float(tolerance), float(max(SHARPNESS_GRID, key=fit)))
+    sharpness = max(SHARPNESS_GRID, key=fit)
+    return Calibration(tuple(typical.tolist()), float(tolerance), float(sharpness))
 
 
 def _held_back(texts: DataFrame, most_per_language: float) -> DataFrame:
@@ -164,7 +165,8 @@ def _measured(
     results = sample["result"].combine_chunks()
     rows = pc.list_parent_indices(results).to_numpy()
     entropy, language, characters = (field.to_numpy() for field in results.flatten().flatten())
-    entropies, lengths = np.full((len(sample), trial.languages), UNSEEN_ENTROPY), np.ones(len(sample))
+    entropies = np.full((len(sample), trial.languages), UNSEEN_ENTROPY)
+    lengths = np.ones(len(sample))
     entropies[rows, language], lengths[rows] = entropy, characters
     return entropies, lengths, sample["language"].to_numpy()
 

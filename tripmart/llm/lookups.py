@@ -70,7 +70,8 @@ class Lookup:
         keys_of, prepare, names = self.keys_of, self.prepare, asking.select("inputs.*").columns
 
         def slices_of(lot: pa.Table) -> Iterator[pa.RecordBatch]:
-            return (part for batch in lot.select(names).to_batches() for part in batch_slices(batch))
+            for batch in lot.select(names).to_batches():
+                yield from batch_slices(batch)
 
         def ask(lot: pa.Table) -> pa.Table:
             keys = np.empty(0, np.int64)

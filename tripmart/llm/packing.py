@@ -87,8 +87,8 @@ def pack_conversations(
     """Pack conversations, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A turn is the ids of its role and a colon, then those of its text and the end id. The last two
-    bear a loss where the role is ``learner``. A null role or text is empty. Turns go in the order of
-    their number, null first, then of role and text, and a row that is repeated counts once.
+    bear a loss where the role is ``learner``. A null role or text is empty. Turns go in the order
+    of their number, null first, then of role and text, and a row that is repeated counts once.
 
     A conversation is one example, so that it stays in one sequence if it can. For no task to hold
     an endless one, each ``part`` of ``part_turns`` turn numbers is an example of its own. Should a

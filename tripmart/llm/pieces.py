@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding of a corpus, checked against the ``sentencepiece`` library.
 
 ``piece_model`` does the work on Arrow batches, several times faster than the library does. With
-``verify``, the library also encodes every batch of stretches that is merged, and decodes every batch
-of ids, and a single differing id or character fails the job. So no id goes out unchecked, though
-the library need not merge a word again for each time that it occurs.
+``verify``, the library also encodes every batch of stretches that is merged, and decodes every
+batch of ids, and a single differing id or character fails the job. So no id goes out unchecked,
+though the library need not merge a word again for each time that it occurs.
 
 Both directions are columns of the rows where they lie, so nothing is shuffled or stored.
 """
@@ -49,7 +49,8 @@ class CheckedPieceModel(PieceModel):
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         texts, rows = super().decode(ids, offsets), np.split(ids, offsets[1:-1])
-        _require_equal(texts, [self._for_texts.decode(row.tolist()) or "" for row in rows], "decodes")
+        expected = [self._for_texts.decode(row.tolist()) or "" for row in rows]
+        _require_equal(texts, expected, "decodes")
         return texts
 
 
@@ -120,9 +121,9 @@ def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, verify: bool = T
     return docs.select("doc_id", vocabulary.ids_of("text", verify).alias("ids"))
 
 
-def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary, verify: bool = True) -> DataFrame:
+def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, verify: bool = True) -> DataFrame:
     """Per row: ``doc_id``, ``ids`` and their ``text``, as ``PieceVocabulary.text_of`` gives it."""
-    return encoded.select("doc_id", "ids", vocabulary.text_of("ids", verify).alias("text"))
+    return rows.select("doc_id", "ids", vocabulary.text_of("ids", verify).alias("text"))
 
 
 def _require_equal(own: pa.Array, theirs: list, verb: str) -> None:

@@ -1,11 +1,11 @@
 """Telling many senders which of their keys another has too, in few and large rows.
 
-Each key belongs to a bucket, which sees all its copies. A sender packs its keys into one message per
-receiver. If every sender wrote to every bucket, messages would multiply with the square of the data
-and shrink to one key each. So nobody writes to more than ``fan_out`` receivers: beyond that many
-buckets, keys travel through relays as in a butterfly network, and each hop settles one digit of the
-bucket's number. A relay holds about as much as a bucket, and passes each distinct key on once, so a
-key that every sender has thins out on the way. Replies go back along the same path.
+Each key belongs to a bucket, which sees all its copies. A sender packs its keys into one message
+per receiver. If every sender wrote to every bucket, messages would multiply with the square of the
+data and shrink to one key each. So nobody writes to more than ``fan_out`` receivers: beyond that
+many buckets, keys travel through relays as in a butterfly network, and each hop settles one digit
+of the bucket's number. A relay holds about as much as a bucket, and passes each distinct key on
+once, so a key that every sender has thins out on the way. Replies go back along the same path.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ MESSAGES = "sender long, receiver long, key_bytes long, payload binary, buckets
 
 
 class SortedGroups(NamedTuple):
-    """The order that sorts some rows and, in that order, whether each differs from the one before."""
+    """The order that sorts some rows and, in that order, whether each differs from the last."""
 
     order: np.ndarray
     is_first: np.ndarray
@@ -82,7 +82,8 @@ class Network:
         span = self.base ** (self.hops - 1)
         receivers = buckets.astype(np.int64) // span * span + sender % span
         cuts = np.flatnonzero(np.diff(receivers, prepend=-1))
-        offsets, nothing = np.append(cuts, len(keys)), pa.nulls(len(cuts), pa.binary())
+        offsets = np.append(cuts, len(keys))
+        addresses = binary_array(buckets.astype(np.uint32), offsets)
         memos = [memo if n == sender % len(cuts) else None for n in range(len(cuts))]
         return pa.table(
             {
@@ -90,7 +91,7 @@ class Network:
                 "receiver": receivers[cuts],
                 "key_bytes": np.full(len(cuts), keys.itemsize),
                 "payload": binary_array(keys, offsets),
-                "buckets": binary_array(buckets.astype(np.uint32), offsets) if span > 1 else nothing,
+                "buckets": addresses if span > 1 else pa.nulls(len(cuts), pa.binary()),
                 "memo": pa.array(memos, pa.binary()),
             }
         )

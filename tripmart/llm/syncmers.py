@@ -123,7 +123,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     """
 
     def share(both: Column) -> Column:
-        chained = F.aggregate(chain_anchors(both[0], both[1])["anchors"], F.lit(0), lambda a, b: a + b)
+        chains = chain_anchors(both[0], both[1])
+        chained = F.aggregate(chains, F.lit(0), lambda total, chain: total + chain["anchors"])
         either = F.size(both[0]) + F.size(both[1])
         return let(chained, lambda n: F.coalesce(F.try_divide(n, either - n), F.lit(1.0)))
 
@@ -133,15 +134,16 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 def align_fingerprints(
     pairs: DataFrame, keys: Sequence[str], left: Column | str, right: Column | str
 ) -> DataFrame:
-    """A row for each of ``chain_anchors`` of each pair, after the struct ``pair`` of its ``keys``."""
+    """A row for each pair's ``chain_anchors``, after the struct ``pair`` of its ``keys``."""
     return pairs.select(F.struct(*keys).alias("pair"), F.inline(chain_anchors(left, right)))
 
 
 def _matches(left: Column | str, right: Column | str) -> Column:
     """Each match as one number, its shift above its left position, in ascending order.
 
-    Both sides are sorted together by hash, side and position. A run of left anchors is then followed
-    by the right ones with its hash, so that no anchor is compared with more than one other.
+    Both sides are sorted together by hash, side and position. A run of left anchors is then
+    followed by the right ones with its hash, so that no anchor is compared with more than one
+    other.
     """
 
     def keys(anchors: Column | str, side: int) -> Column:

@@ -80,8 +80,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     band = f"part DIV {1024 * _FILES_PER_TASK}"
     placed = running_sums(corpus, ["corpus"], "part", band, ["tokens", "files"])
     return (
-        placed.selectExpr("INT(running_files) AS number", "name", "running_tokens - tokens AS start")
-        .repartitionById(max(files.count(), 1), "number")
+        placed.selectExpr("INT(running_files) AS file", "name", "running_tokens - tokens AS start")
+        .repartitionById(max(files.count(), 1), "file")
         .mapInArrow(partial(_read_parts, folder), "doc_id long, start long, ids binary")
     )
 

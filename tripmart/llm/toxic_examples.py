@@ -73,7 +73,7 @@ def weighted_examples(
 
 
 def word_divisors(holders: np.ndarray, in_family: np.ndarray) -> np.ndarray:
-    """What to divide each word's weight by, given how many examples hold each shingle of its text."""
+    """What to divide each word's weight by, from how many examples hold each shingle of a text."""
     copies = _covering(np.max, holders, SHINGLE_WORDS)
     passage = min(PASSAGE_WORDS, len(copies))
     bridged = _covering(np.min, _windows(np.max, copies, passage), passage)
@@ -136,7 +136,8 @@ def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         keys, places = distinct(shingles)
         held, _ = distinct(np.repeat(np.arange(len(examples)), np.diff(offsets)) << 32 | places)
         is_toxic = examples["toxic"].to_numpy()[held >> 32] == 1
-        holders = (np.bincount(some & 0xFFFFFFFF, minlength=len(keys)) for some in (held, held[is_toxic]))
+        shingles = held & 0xFFFFFFFF
+        holders = np.bincount(shingles), np.bincount(shingles[is_toxic], minlength=len(keys))
         yield pa.record_batch([keys, *holders], ["key", "holders", "toxic"])
 
 

@@ -116,7 +116,8 @@ class Scanner:
 
     def __init__(self, otherwise: Sequence[float], marked: pa.Table) -> None:
         self._otherwise = otherwise
-        self._places = HashArray.of(marked["key"].to_numpy().view(np.uint64), np.arange(len(marked)))
+        features = marked["key"].to_numpy().view(np.uint64)
+        self._places = HashArray.of(features, np.arange(len(features)))
         scores = pc.list_flatten(marked["scores"]).to_numpy().reshape(-1, len(otherwise))
         # The last row is that of a feature that is not found, whose place is -1.
         self._scores = np.vstack([scores, np.zeros(len(otherwise))])
@@ -133,8 +134,9 @@ class Scanner:
             scores = self._scores[places[:, words.kinds[hits]], editions[rows]].max(axis=0)
             numbers = hits + (n_words - words.offsets[:-1])[rows]
             origins = (n_points - words.text_offsets[:-1])[rows]
-            found = (rows, numbers, scores, words.starts[hits] + origins, words.ends[hits] + origins)
-            for row, number, score, start, end in zip(*(each[scores > 0].tolist() for each in found)):
+            starts, ends = words.starts[hits] + origins, words.ends[hits] + origins
+            marked = (each[scores > 0].tolist() for each in (rows, numbers, scores, starts, ends))
+            for row, number, score, start, end in zip(*marked, strict=True):
                 unmarked = number - last_marked.get(row, number - 1) - 1
                 scans[row].add(unmarked * self._otherwise[editions[row]], start, start)
                 scans[row].add(score, start, end)
@@ -176,7 +178,7 @@ class ToxicityModel:
     slope: float
 
     def assess(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
-        """Each ``row`` with its ``verdict``, a ``score`` and ``passages``; see ``score_toxicity``."""
+        """Each ``row`` with its ``verdict``, which has the columns of ``score_toxicity``."""
 
         def verdict(found: Column) -> Column:
             def tested(segment: Column) -> Column:
@@ -205,8 +207,8 @@ def train_toxicity_model(
     """Learn from the documents for whose ``doc_id`` the ``labels`` give ``toxic`` as 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by a hash and up to half from each class,
-    and what they copy from each other counts once. Null labels are ignored, an id labelled both ways
-    is toxic, and equal texts take the label of their majority, toxic if it is tied.
+    and what they copy from each other counts once. Null labels are ignored, an id labelled both
+    ways is toxic, and equal texts take the label of their majority, toxic if it is tied.
 
     Every word or stem is marked whose log-odds reach ``min_log_odds`` and whose G-test statistic
     reaches ``min_deviance``. Calibration scores each example with a lexicon learned without it, and
@@ -217,7 +219,8 @@ def train_toxicity_model(
         raise ValueError("A word marks toxic text only if its log-odds are above 0")
     examples = weighted_examples(docs, labels, max_examples, broadcast_rows)
     examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
-    lexicon = Lexicon(*_marked(feature_counts(examples), min_log_odds, min_deviance), broadcast_rows)
+    marked, otherwise = _marked(_feature_counts(examples), min_log_odds, min_deviance)
+    lexicon = Lexicon(marked, otherwise, broadcast_rows)
 
     searched = materialize(
         lexicon.search(examples, F.col("fold")).selectExpr(
@@ -247,14 +250,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return model.assess(docs).where(F.col("verdict.score") < threshold).select("row.*")
 
 
-def feature_counts(examples: DataFrame) -> DataFrame:
+def _feature_counts(examples: DataFrame) -> DataFrame:
     """Each feature's ``key`` with its weighted ``clean`` and ``toxic`` counts, by lexicon edition.
 
     The key 0 counts all words. Features too rare in toxic texts for any edition are left out.
     """
 
     def by_edition(label: int) -> Column:
-        is_counted = (f"cell % 2 = {label} AND cell DIV 2 <> {left_out}" for left_out in range(FOLDS + 1))
+        is_counted = (f"cell % 2 = {label} AND cell DIV 2 <> {fold}" for fold in range(FOLDS + 1))
         return F.array(*(F.expr(f"sum(IF({cells}, n, 0))") * _COUNT_UNIT for cells in is_counted))
 
     return materialize(
@@ -267,29 +270,34 @@ def feature_counts(examples: DataFrame) -> DataFrame:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A word counts once per text, at its highest weight, so no text marks it by repeating it."""
     for batch in batches:
         for cell in batch["cell"].unique():
             for examples in batch_slices(batch.filter(pc.equal(batch["cell"], cell))):
                 words = WholeTexts.of(examples["text"])
-                divisors = flat_bytes(examples["divisors"])[0].view(np.int32)
-                owners = np.repeat(np.arange(len(examples)), np.diff(words.offsets))
-                seen, places = distinct(owners << 32 | words.kinds)
-                weights, by_word = np.zeros(len(seen)), np.zeros(words.features.shape[1], np.int64)
-                np.maximum.at(weights, places, 1 / divisors)
-                np.add.at(by_word, seen & 0xFFFFFFFF, np.ceil(weights / _COUNT_UNIT).astype(np.int64))
-
-                has_feature = words.features != NO_FEATURE
-                keys, places = distinct(np.append(words.features[has_feature].view(np.int64), _EVERY_WORD))
+                by_word = _word_counts(words, flat_bytes(examples["divisors"])[0].view(np.int32))
+                stem, word = np.nonzero(words.features != NO_FEATURE)
+                features = words.features[stem, word].view(np.int64)
+                keys, places = distinct(np.append(features, _EVERY_WORD))
                 counts = np.zeros(len(keys), np.int64)
-                np.add.at(counts, places, np.append(by_word[np.nonzero(has_feature)[1]], by_word.sum()))
-                yield pa.record_batch({"key": keys, "cell": pa.repeat(cell, len(keys)), "n": counts})
+                np.add.at(counts, places, np.append(by_word[word], by_word.sum()))
+                cells = pa.repeat(cell, len(keys))
+                yield pa.record_batch({"key": keys, "cell": cells, "n": counts})
+
+
+def _word_counts(words: WholeTexts, divisors: np.ndarray) -> np.ndarray:
+    """A word counts once per text, at its highest weight, so no text marks it by repeating it."""
+    owners = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
+    seen, places = distinct(owners << 32 | words.kinds)
+    weights, counts = np.zeros(len(seen)), np.zeros(words.features.shape[1], np.int64)
+    np.maximum.at(weights, places, 1 / divisors)
+    np.add.at(counts, seen & 0xFFFFFFFF, np.ceil(weights / _COUNT_UNIT).astype(np.int64))
+    return counts
 
 
 def _marked(
     counts: DataFrame, min_log_odds: float, min_deviance: float
 ) -> tuple[DataFrame, tuple[float, ...]]:
-    """The features that pass both tests in some edition, and each edition's score of other words."""
+    """The features that pass both tests in some edition, and each one's score of other words."""
     every_word = counts.where(F.col("key") == _EVERY_WORD).first()
     totals = zip(every_word.clean, every_word.toxic) if every_word else [(0.0, 0.0)] * (FOLDS + 1)
     editions = [_Edition(number, *sizes) for number, sizes in enumerate(totals)]

@@ -1,4 +1,4 @@
-"""Texts as words, the runs of letters in lower case, with a hash for each word and for its stems."""
+"""Texts as words, the runs of letters in lower case, with hashes of each and of its stems."""
 
 from __future__ import annotations
 
