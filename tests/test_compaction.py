@@ -14,7 +14,7 @@ from tests.support import NOON, bag, expected_rows, frame, trip, tuples
 from tripmart.plans import maintenance
 from tripmart.schemas import TAXI_ZONES
 from tripmart.sources import compaction
-from tripmart.sources.compaction import PARTS_PER_TIER, merge_small_parts
+from tripmart.sources.compaction import FOLDERS_PER_TIER, merge_small_folders
 from tripmart.sources.folder import Folder
 from tripmart.sources.store import Partitioning, Table, TableStore
 from tripmart.warehouse.daily_loads import (
@@ -52,11 +52,11 @@ def test_after_two_hundred_batches_a_table_still_has_few_parts(spark, store, mon
     for batch in range(200):
         with store.update() as draft:
             draft.append(LOG, spark.range(batch, batch + 1, numPartitions=1))
-            merge_small_parts(draft)
+            merge_small_folders(draft)
             most_parts = max(most_parts, len(draft.parts(LOG)))
 
     assert sorted(tuples(store.read(LOG))) == list(zip(range(200))) and store.version == 200
-    assert most_parts <= 3 * PARTS_PER_TIER
+    assert most_parts <= 3 * FOLDERS_PER_TIER
     assert max(file.stat().st_size for file in Path(store.path).glob("version-*")) < 1500
     assert sum(pq.read_metadata(file).num_rows for file in files_of(store)) <= 3 * 200
 
@@ -66,16 +66,29 @@ def test_settled_parts_and_other_partitions_are_not_merged(spark, store, monkeyp
     for n in range(4):
         with store.update() as draft:
             draft.append(table, spark.range(n, n + 1))
-    monkeypatch.setattr(compaction, "PARTS_PER_TIER", 2)
+    monkeypatch.setattr(compaction, "FOLDERS_PER_TIER", 2)
 
     for settled_bytes, expected in ((1, {0: 3, 1: 2}), (2**30, {0: 2, 1: 2})):
         monkeypatch.setattr(compaction, "SETTLED_BYTES", settled_bytes)
         with store.update() as draft:
             draft.append(table, spark.range(1))
-            merge_small_parts(draft)
+            merge_small_folders(draft)
         assert Counter(store.snapshot().parts(table).values()) == expected
 
 
+def test_an_upsert_does_not_have_the_rest_of_a_large_folder_written_again(spark, store):
+    table = Table("keyed", ("id",))
+    store.save(table, spark.range(20, numPartitions=20))
+    at_first = set(store.read(table).inputFiles())
+
+    for changed in (3, 4):
+        with store.update() as draft:
+            draft.upsert(table, spark.range(changed, changed + 1))
+            merge_small_folders(draft)
+
+    assert len(at_first & set(store.read(table).inputFiles())) == 18
+
+
 def test_days_end_in_few_files_with_the_same_rows_and_take_later_loads_once(store, load):
     assert load(store, TRIPS[:120]) == 120
     assert all(len(pq.read_table(file)["received_on"].unique()) == 1 for file in files_of(store))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -16,32 +17,39 @@ from tripmart.runtime import materialize, temporary_results
 from tripmart.sources.folder import Folder
 from tripmart.sources.store import ROWS_PER_FILE, Draft, Table, TableStore
 
-PARTS_PER_TIER = 6
-# Parts below the first size share the lowest tier. Those of the second are large enough to stay.
+FOLDERS_PER_TIER = 6
+# Folders below the first size share the lowest tier. Those of the second are large enough to stay.
 SMALL_BYTES = 2**20
 SETTLED_BYTES = 2**30
 
 
-def merge_small_parts(draft: Draft) -> None:
-    """In the partitions that a draft adds to, merge earlier parts of about the same size.
+def merge_small_folders(draft: Draft, size_of: Callable[[str], int] | None = None) -> None:
+    """In the partitions that a draft adds to, merge earlier folders of about the same size.
 
-    Sizes fall into tiers, each ``PARTS_PER_TIER`` times the one below, and a tier is merged once it
-    has that many parts. So a partition has a few parts per tier besides its settled ones, and a row
-    is written again about once per tier, however many batches follow.
+    Sizes fall into tiers, each ``FOLDERS_PER_TIER`` times the one below, and a tier is merged once
+    it has that many folders. So a partition has a few folders per tier besides its settled ones,
+    and a row is written again about once per tier, however many batches follow. The files that
+    upserts leave of a folder still count as that one folder, or each upsert would have it merged
+    anew.
+
+    Folders never change, so a caller may pass a ``size_of`` that remembers those of the store.
     """
+    size_of = size_of or Folder(draft.spark, draft.path).size
     for table, written in list(draft.written.items()):
-        earlier, touched = defaultdict(list), set(written.values())
+        earlier = {partition: defaultdict(list) for partition in written.values()}
         for part, partition in draft.parts(table).items():
-            if partition in touched and part not in written:
-                earlier[partition].append(part)
-
-        folder, tiers = Folder(draft.spark, f"{draft.path}/{table.name}"), defaultdict(list)
-        for partition, parts in earlier.items():
-            for part in parts if len(parts) >= PARTS_PER_TIER else []:
-                if (size := folder.size(part)) < SETTLED_BYTES:
-                    tier = math.ceil(math.log(max(size / SMALL_BYTES, 1), PARTS_PER_TIER))
-                    tiers[partition, tier].append(part)
-        if due := {part for tier in tiers.values() if len(tier) >= PARTS_PER_TIER for part in tier}:
+            if partition in earlier and part not in written:
+                folder = part.rpartition("/")[0] if part.endswith(".parquet") else part
+                earlier[partition][folder].append(part)
+
+        tiers = defaultdict(list)
+        for partition, folders in earlier.items():
+            for folder in folders if len(folders) >= FOLDERS_PER_TIER else []:
+                if (size := size_of(f"{table.name}/{folder}")) < SETTLED_BYTES:
+                    tier = math.ceil(math.log(max(size / SMALL_BYTES, 1), FOLDERS_PER_TIER))
+                    tiers[partition, tier].append(folders[folder])
+        full = (tier for tier in tiers.values() if len(tier) >= FOLDERS_PER_TIER)
+        if due := {part for tier in full for parts in tier for part in parts}:
             draft.rewrite(table, due, partial(_gathered, table))
 
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.runtime import temporary_results
 from tripmart.schemas import Layout, ddl
-from tripmart.sources.compaction import merge_small_parts
+from tripmart.sources.compaction import merge_small_folders
+from tripmart.sources.folder import Folder
 from tripmart.sources.store import Draft, TableStore
 
+_REMEMBERED_SIZES = 2**18
+
 
 def read_feed(
     spark: SparkSession, path: str, layout: Layout, files_per_batch: int | None = None
@@ -39,16 +43,17 @@ def start_into(
     therefore applied only if it had not got through. With ``every``, such as ``"1 minute"``, the
     query keeps running; without, it ends when it has caught up.
 
-    The same version merges the small parts that earlier batches left where this one writes.
+    The same version merges the small folders that earlier batches left where this one writes.
     """
     progress = f"{name}_last_batch"
+    size_of = lru_cache(_REMEMBERED_SIZES)(Folder(store.spark, store.path).size)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.snapshot().properties.get(progress, -1):
             return
         with temporary_results(store.spark), store.update() as draft:
             apply(draft, batch)
-            merge_small_parts(draft)
+            merge_small_folders(draft, size_of)
             draft.properties[progress] = batch_id
 
     writer = stream.writeStream.foreachBatch(apply_once)

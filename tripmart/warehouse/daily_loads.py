@@ -25,7 +25,7 @@ ROWS_PER_FILE = 1_000_000
 def load_received_trips(store: TableStore, raw: DataFrame, zones: DataFrame) -> int:
     """Add the valid trips that the store lacks, with their ``received_on``; returns how many.
 
-    Trips are recognised by their id, so files may be loaded again or overlap, before or after a
+    Trips are recognised by their id, so a load may repeat or overlap an earlier one, also after a
     compaction. Several days' arrivals are loaded by one job, and each still gets files of its own.
     """
     dated = derive(raw, received_on="DATE(received_at)")
