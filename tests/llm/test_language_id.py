@@ -13,10 +13,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_DOCS, documents, plan_of, prose
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 from tripmart.llm import lookups
 from tripmart.llm.language_id import (
     SHARPNESS_GRID,
+    LanguageModels,
     calibrate,
     identify_languages,
     train_language_models,
@@ -143,6 +144,13 @@ def test_a_language_learned_from_a_single_text_can_reject(spark, models):
     assert tuples(found, "lang", "rejected") == [("cc", False), ("cc", True)]
 
 
+def test_saved_models_decide_as_before(spark, models, tmp_path):
+    docs = documents(spark, [row[:2] for row in TRAINING[-20:]])
+    models.save(str(tmp_path))
+    loaded = LanguageModels.load(spark, str(tmp_path))
+    assert_same_rows(identify_languages(docs, loaded), identify_languages(docs, models))
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, models):
     rows = list(enumerate(["12 + 3 \u0301", "𝒁", *(text for _, text in ODD_DOCS)]))
 

@@ -17,7 +17,13 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_DOCS, documents, plan_of, prose
 from tests.support import assert_same_rows, frame_of, tuples
 from tripmart.llm.toxic_examples import weighted_examples
-from tripmart.llm.toxicity import SegmentScan, drop_toxic, score_toxicity, train_toxicity_model
+from tripmart.llm.toxicity import (
+    SegmentScan,
+    ToxicityModel,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tripmart.llm.word_features import Words
 
 # Insults made up for the test.
@@ -248,6 +254,13 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_rows(spark, model):
     assert_same_rows(kept, drop_toxic(docs, model))
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    texts = [rude(n, 50, n % 4) for n in range(8)]
+    model.save(str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    assert scores_of(spark, loaded, texts) == scores_of(spark, model, texts)
+
+
 def test_every_passage_of_a_long_text_is_found_also_in_new_inflections(spark, model):
     passages = ["FIZZGOGS, é grumblewort", "snarkled ka grumbleface lo fizzgog"]
     text = f"𝒁 {prose(1, 9000)} {passages[0]} {prose(2, 9000)} {passages[1]}"

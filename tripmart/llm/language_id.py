@@ -8,11 +8,12 @@ those of some held-back text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.kneser_ney import UNSEEN_ENTROPY, CharacterModels, count_grams, estimate_weights
@@ -20,6 +21,7 @@ from tripmart.llm.lookups import BROADCAST_ROWS
 from tripmart.llm.text import let
 from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
+from tripmart.sources.folder import Folder
 
 UNDETERMINED = "und"
 HELD_BACK_SHARE = 0.1
@@ -48,6 +50,19 @@ class LanguageModels:
     models: CharacterModels
     calibration: Calibration
 
+    def save(self, folder: str) -> None:
+        """Write the models to a new folder, where they outlast the job's intermediate results."""
+        self.models.weights.write.parquet(f"{folder}/weights")
+        text = json.dumps({"languages": self.languages, **asdict(self.calibration)})
+        Folder(self.models.weights.sparkSession, folder).create_text("model.json", text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModels:
+        saved = json.loads(Folder(spark, folder).read_text("model.json"))
+        names, typical = tuple(saved.pop("languages")), tuple(saved.pop("typical"))
+        models = CharacterModels(spark.read.parquet(f"{folder}/weights"), len(names))
+        return cls(names, models, Calibration(typical, **saved))
+
 
 def train_language_models(
     docs: DataFrame,

@@ -1,7 +1,7 @@
 """Giving Python tasks the entries that they need of a table of any size.
 
 Lexicons, language models and pair counts all grow with the corpus. Such a table is counted, and
-broadcast if it is small. Otherwise nothing of it reaches the driver: the rows that consult it are
+broadcast if it is small. Otherwise nothing of it is collected: the rows that consult it are
 dealt into lots, each lot asks once for each of its distinct keys, and a join brings it just those
 entries. A key that every document needs thus costs one request per lot. Both ways run the same
 code on the same entries, and so give the same results.

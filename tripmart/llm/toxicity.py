@@ -14,17 +14,18 @@ and stem. A long text is scanned in portions, with only its segments carried fro
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import HashArray, distinct, flat_bytes
@@ -34,6 +35,7 @@ from tripmart.llm.toxic_examples import weighted_examples
 from tripmart.llm.word_features import NO_FEATURE, WholeTexts, word_portions
 from tripmart.llm.workers import batch_slices
 from tripmart.runtime import materialize
+from tripmart.sources.folder import Folder
 
 THRESHOLD = 0.5
 FOLDS = 5
@@ -97,7 +99,7 @@ class Lexicon:
 
     marked: DataFrame
     otherwise: tuple[float, ...]
-    broadcast_rows: int
+    broadcast_rows: int = BROADCAST_ROWS
 
     def search(self, docs: DataFrame, edition: Column | int = FOLDS) -> DataFrame:
         """Each ``row`` with its ``result``: its ``words`` and maximal ``segments``."""
@@ -177,6 +179,19 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, where it outlasts the job's intermediate results."""
+        self.lexicon.marked.write.parquet(f"{folder}/lexicon")
+        line = {"intercept": self.intercept, "slope": self.slope}
+        text = json.dumps({"otherwise": self.lexicon.otherwise, "law": astuple(self.law), **line})
+        Folder(self.lexicon.marked.sparkSession, folder).create_text("model.json", text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        saved = json.loads(Folder(spark, folder).read_text("model.json"))
+        lexicon = Lexicon(spark.read.parquet(f"{folder}/lexicon"), tuple(saved["otherwise"]))
+        return cls(lexicon, ExtremeValueLaw(*saved["law"]), saved["intercept"], saved["slope"])
+
     def assess(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
         """Each ``row`` with its ``verdict``, which has the columns of ``score_toxicity``."""
 
