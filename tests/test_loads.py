@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, frame, frame_of, trip, tuples, write_parquet
-from tripmart.schemas import PROCESSED_FIELDS, RAW_TRIPS, TAXI_ZONES, ddl
+from tripmart.plans.quality import check_fact_values
+from tripmart.schemas import PROCESSED_FIELDS, PROCESSED_TRIPS, RAW_TRIPS, TAXI_ZONES, ddl
 from tripmart.sources.store import MissingTableError
 from tripmart.warehouse import dimensions, increments, load, model, quality
 from tripmart.warehouse.staging import stage_trips
@@ -208,3 +209,14 @@ def test_locations_keep_their_keys_and_only_gain_flags(spark, zones, store):
         (2, "Brinmoor", True, False, "b"),
     ]
     assert_same_rows(increments.upsert_locations(store, raw, zones, "a"), second)
+
+
+def test_a_net_amount_of_two_different_huge_numbers_counts_as_missing(spark, tmp_path):
+    times = dict(zip(PROCESSED_FIELDS[1:], ["2025-07-10 12:00:00", "2025-07-10 12:10:00"]))
+    total = {"total_amount": f"2e{10**18}", **times}
+    records = [{"record_id": n, "tip_amount": f"2e{n * 10**18}", **total} for n in (1, 2)]
+    write_parquet(tmp_path / "processed_trips.parquet", records, PROCESSED_TRIPS)
+
+    counts = tuples(check_fact_values(spark, str(tmp_path)))
+
+    assert ("fact_trip", "net_amount_excl_tips", 2, 1) in counts
