@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import AWKWARD_TEXTS, ODD_DOCS, documents, plan_of, prose
 from tests.support import tuples
-from tripmart.llm import lookups, queries
+from tripmart.llm import lookups, queries, token_alignment
 from tripmart.llm.arrays import list_array
 from tripmart.llm.byte_vocabulary import ByteVocabulary
 from tripmart.llm.token_alignment import (
@@ -30,6 +30,7 @@ from tripmart.llm.token_alignment import (
 from tripmart.runtime import materialize
 
 ROWS = [*ODD_DOCS, *enumerate([*AWKWARD_TEXTS, *(prose(n, n) for n in range(60))])]
+PAIRS = pa.schema({"key": pa.int64(), "documents": pa.int64()})
 COUNTS = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -127,6 +128,24 @@ def test_groups_counts_and_scores_are_exact(aligned, libraries, monkeypatch, bro
     assert ("ArrowEvalPython" in plan_of(scored)) == (broadcast_rows > 10)
 
 
+def test_a_long_text_in_portions_gives_the_same(byte_vocabulary, piece_vocabulary, monkeypatch):
+    def results(text: str) -> list:
+        doc = pa.record_batch({"doc_id": [1], "text": [text]})
+        (aligned,) = token_alignment._aligned(byte_vocabulary, piece_vocabulary, [doc])
+        pairs = pa.Table.from_batches(token_alignment._documents_per_pair([aligned]), PAIRS)
+        entries = pairs.append_column("is_best", [pairs["key"].to_numpy() % 2 == 0]).sort_by("key")
+        scores = token_alignment._PairCounts(entries)(aligned)
+        return [aligned, entries, scores, token_alignment._written(aligned)]
+
+    texts = [*AWKWARD_TEXTS, prose(1, 200), f"{prose(2, 30)} ", f"{prose(3, 30)} ▁ end", ""]
+    whole = list(map(results, texts))
+
+    monkeypatch.setattr(token_alignment, "_TEXT_AT_ONCE", 9)
+    monkeypatch.setattr(token_alignment, "_TOKENS_AT_ONCE", 20)
+
+    assert list(map(results, texts)) == whole
+
+
 def test_a_group_with_billions_of_links_is_counted_without_listing_them(spark):
     def packed(values):
         return np.array(values, "<u4").tobytes()

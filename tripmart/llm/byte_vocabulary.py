@@ -34,6 +34,7 @@ class ByteVocabulary:
     """
 
     definition: Broadcast
+    splits_words = True
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | Path) -> ByteVocabulary:

@@ -14,7 +14,8 @@ import heapq
 import re
 import struct
 from collections import defaultdict
-from itertools import groupby, pairwise
+from functools import cached_property
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -73,6 +74,7 @@ class PieceModel:
         scores = [struct.unpack("<f", _last(entry, _SCORE, bytes(4)))[0] for entry in entries]
         self._unknown = int(np.argmax(self._kinds == _UNKNOWN))
         self._merges = Merges(normal, np.array(scores), self._unknown)
+        self.splits_words = not any(SPACE in piece.lstrip(SPACE) for piece in normal)
         self._cache = WordCache(_CACHED_STRETCHES, len(pieces))
         self._adds_space = bool(_last(normalizer, _DUMMY_PREFIX, True))
         self._byte_ids = None
@@ -80,9 +82,7 @@ class PieceModel:
             self._byte_ids = np.array([pieces.index(f"<0x{n:02X}>") for n in range(256)], np.int32)
         self._opens_word = np.array([piece in normal and piece[0] == SPACE for piece in pieces])
         unknown = _last(trainer, _UNKNOWN_SURFACE, " ⁇ ".encode())
-        self.surfaces = pa.array(
-            [_surface(piece, kind, unknown) for piece, kind in zip(pieces, self._kinds, strict=True)]
-        )
+        self.surfaces = pa.array(map(_surface, pieces, self._kinds, repeat(unknown)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some valid texts in a row, and each text's offset among them."""
@@ -127,7 +127,8 @@ class PieceModel:
         ids, sizes = self._merges.apply(_code_points(data), offsets)
         if self._byte_ids is not None:
             # A character that is no piece is always a stretch of its own.
-            is_stranger, lengths = ids[offsets_of(sizes)[:-1]] == self._unknown, np.diff(byte_offsets)
+            is_stranger = ids[offsets_of(sizes)[:-1]] == self._unknown
+            lengths = np.diff(byte_offsets)
             ids = np.repeat(ids, np.repeat(np.where(is_stranger, lengths, 1), sizes))
             ids[ids == self._unknown] = self._byte_ids[data[np.repeat(is_stranger, lengths)]]
             sizes = np.where(is_stranger, lengths, sizes)
@@ -185,7 +186,10 @@ class Merges:
         self._merged = np.array([*spelled.values(), inert], np.int32)
         self._turns = np.unique(-scores, return_inverse=True)[1].astype(np.int32)[self._merged]
         self._turns[-1] = _NEVER
-        self._by_pair = dict(zip(spelled, zip(self._turns.tolist(), self._merged.tolist())))
+
+    @cached_property
+    def _by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self._pairs, zip(self._turns.tolist(), self._merged.tolist())))
 
     def cuts(self, points: np.ndarray) -> np.ndarray:
         """Before each character and after the last: whether no piece can reach across."""

@@ -48,6 +48,11 @@ class CheckedPieceModel(PieceModel):
         return ids, sizes
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        if len(ids) > _IDS_AT_ONCE:
+            # The library needs over a hundred bytes for each id, so it gets a long row in parts.
+            for part in np.array_split(ids, len(ids) // _IDS_AT_ONCE + 1):
+                self.decode(part, np.array([0, len(part)]))
+            return super().decode(ids, offsets)
         texts, rows = super().decode(ids, offsets), np.split(ids, offsets[1:-1])
         expected = [self._for_texts.decode(row.tolist()) or "" for row in rows]
         _require_equal(texts, expected, "decodes")
@@ -73,6 +78,11 @@ class PieceVocabulary:
         """The bytes that each id stands for."""
         return self._model().surfaces
 
+    @property
+    def splits_words(self) -> bool:
+        """Whether no piece reaches from a word into the space after it."""
+        return self._model().splits_words
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one slice of valid texts in a row, and each text's offset among them."""
         return self._model().encode(texts)

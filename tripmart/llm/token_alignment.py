@@ -1,4 +1,4 @@
-"""Aligning the tokens that two tokenizers make of the same texts, as distillation between them needs.
+"""Aligning the tokens that two tokenizers make of the same texts, as for distillation.
 
 Every token covers an interval of its text's bytes. The tokens of both sides are sorted by their
 start, and a group breaks where a start reaches the running maximum of the ends before it. A group
@@ -7,13 +7,15 @@ is linked to each of the other side's. Counting in how many documents two ids ar
 table that maps one vocabulary onto the other.
 
 Texts are aligned where they lie. Only counts of id pairs are shuffled, after each task has summed
-its own. Ids and group sizes are binary values of little-endian unsigned 32-bit integers.
+its own. A long text is taken in portions, cut where both sides end a token. Ids and group sizes are
+binary values of little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from tripmart.llm.arrays import (
     HashArray,
     binary_array,
+    bounded_slices,
     distinct,
     flat_bytes,
     offsets_of,
@@ -35,7 +38,7 @@ from tripmart.llm.byte_vocabulary import after_space
 from tripmart.llm.lookups import BROADCAST_ROWS, Lookup
 from tripmart.llm.text import or_empty
 from tripmart.llm.tokenizing import ID_TYPE
-from tripmart.llm.workers import batch_slices, ship_library
+from tripmart.llm.workers import batch_slices, portions, ship_library
 from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 
@@ -44,6 +47,10 @@ _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, " + ",
     f"{name} binary" for name in _TOKENS
 )
 _ID_BITS = 32
+# Sorting both sides' tokens takes about a hundred bytes for each byte of text.
+_TEXT_AT_ONCE = 2**19
+_TOKENS_AT_ONCE = 2**19
+_BETWEEN_WORDS = re.compile(rb"(?s)(?<=[!-~]) (?=.)")
 # In a larger group, equal ids are expanded together, or a long run of one letter would be squared.
 _SMALL_GROUP = 64
 
@@ -55,6 +62,9 @@ class ByteTokenizer(Protocol):
     @property
     def surfaces(self) -> pa.Array: ...
 
+    @property
+    def splits_words(self) -> bool: ...
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]: ...
 
 
@@ -103,7 +113,7 @@ def score_links(
     entries = pairs.selectExpr(f"(a_id << {_ID_BITS}) + b_id AS key", "documents", "is_best")
     lookup = Lookup(
         materialize(entries),
-        lambda batch: [_links(batch).pairs],
+        lambda batch: (groups.links().pairs for groups in _Groups.of(batch)),
         _PairCounts,
         "struct<n_best: long, count_sum: long>",
         broadcast_rows=broadcast_rows,
@@ -160,38 +170,59 @@ class _Side(NamedTuple):
 def _aligned(
     a: ByteTokenizer, b: ByteTokenizer, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for docs in (docs for batch in batches for docs in batch_slices(batch)):
-        ours, theirs = _Side.of(a, docs["text"]), _Side.of(b, docs["text"])
-        usable = ours.spells_text & theirs.spells_text
-        usable &= pc.binary_length(docs["text"]).to_numpy() > 0
-        ours, theirs = ours.only(usable), theirs.only(usable)
-
-        # Both sides now spell the same bytes, so all texts lie on one line and end their groups.
-        bounds = [offsets_of(side.byte_lengths) for side in (ours, theirs)]
-        groups = coalesce_intervals(
-            np.concatenate([side[:-1] for side in bounds]),
-            np.concatenate([side[1:] for side in bounds]),
-            np.repeat(np.int8([0, 1]), [len(ours.ids), len(theirs.ids)]),
-        )
-        a_sizes, b_sizes = map(np.bincount, np.split(groups, [len(ours.ids)]))
-        group_offsets = np.searchsorted(offsets_of(a_sizes), ours.offsets)
-        yield pa.record_batch(
-            {
-                "doc_id": docs["doc_id"],
-                "n_a": np.diff(ours.offsets),
-                "n_b": np.diff(theirs.offsets),
-                "n_groups": np.diff(group_offsets),
-                "n_links": sums_between(a_sizes * b_sizes, group_offsets),
-                "a_ids": binary_array(ours.ids.astype(ID_TYPE), ours.offsets),
-                "b_ids": binary_array(theirs.ids.astype(ID_TYPE), theirs.offsets),
-                "a_sizes": binary_array(a_sizes.astype(ID_TYPE), group_offsets),
-                "b_sizes": binary_array(b_sizes.astype(ID_TYPE), group_offsets),
-            }
-        )
+    for docs in (docs for batch in batches for docs in batch_slices(batch, _TEXT_AT_ONCE)):
+        first, later = docs["text"], []
+        if a.splits_words and b.splits_words:
+            first, *later = portions(first, _BETWEEN_WORDS, _TEXT_AT_ONCE)
+        # The space with which a later portion begins is the one that the tokenizers add.
+        parts = [_aligned_texts(a, b, first)]
+        parts += (_aligned_texts(a, b, pc.utf8_slice_codeunits(part, 1)) for part in later)
+        yield (_joined(parts) if later else parts[0]).add_column(0, "doc_id", docs["doc_id"])
+
+
+def _aligned_texts(a: ByteTokenizer, b: ByteTokenizer, texts: pa.Array) -> pa.RecordBatch:
+    ours, theirs = _Side.of(a, texts), _Side.of(b, texts)
+    usable = ours.spells_text & theirs.spells_text & (pc.binary_length(texts).to_numpy() > 0)
+    ours, theirs = ours.only(usable), theirs.only(usable)
+
+    # Both sides now spell the same bytes, so all texts lie on one line and end their groups.
+    bounds = [offsets_of(side.byte_lengths) for side in (ours, theirs)]
+    groups = coalesce_intervals(
+        np.concatenate([side[:-1] for side in bounds]),
+        np.concatenate([side[1:] for side in bounds]),
+        np.repeat(np.int8([0, 1]), [len(ours.ids), len(theirs.ids)]),
+    )
+    a_sizes, b_sizes = map(np.bincount, np.split(groups, [len(ours.ids)]))
+    group_offsets = np.searchsorted(offsets_of(a_sizes), ours.offsets)
+    return pa.record_batch(
+        {
+            "n_a": np.diff(ours.offsets),
+            "n_b": np.diff(theirs.offsets),
+            "n_groups": np.diff(group_offsets),
+            "n_links": sums_between(a_sizes * b_sizes, group_offsets),
+            "a_ids": binary_array(ours.ids.astype(ID_TYPE), ours.offsets),
+            "b_ids": binary_array(theirs.ids.astype(ID_TYPE), theirs.offsets),
+            "a_sizes": binary_array(a_sizes.astype(ID_TYPE), group_offsets),
+            "b_sizes": binary_array(b_sizes.astype(ID_TYPE), group_offsets),
+        }
+    )
+
+
+def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One document from its aligned portions; it has no tokens if one of them has none."""
+    if spoiled := [part for part in parts if not part["n_groups"][0].as_py()]:
+        return spoiled[0]
+    columns = {name: [part[name] for part in parts] for name in parts[0].column_names}
+    return pa.record_batch(
+        {
+            name: pc.binary_join_element_wise(*own, b"") if name in _TOKENS else reduce(pc.add, own)
+            for name, own in columns.items()
+        }
+    )
 
 
 class _Links(NamedTuple):
-    """Some documents' distinct ``pairs``, and for each link its pair's place and how often it is."""
+    """Some documents' distinct ``pairs``, and each link's place among them and its multiplicity."""
 
     pairs: np.ndarray
     places: np.ndarray
@@ -199,23 +230,54 @@ class _Links(NamedTuple):
     offsets: np.ndarray
 
 
-def _integers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(column)
-    return data.view(ID_TYPE).astype(np.int64), offsets // ID_TYPE.itemsize
+class _Groups(NamedTuple):
+    """The groups of some aligned documents in a row, with each document's offset among them."""
 
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    offsets: np.ndarray
 
-def _links(batch: pa.RecordBatch) -> _Links:
-    """Expand every group into the pairs of its two sides."""
-    (a_ids, _), (b_ids, _), (a_sizes, groups), (b_sizes, _) = (_integers(batch[n]) for n in _TOKENS)
-    is_large = np.minimum(a_sizes, b_sizes).max(initial=0) > _SMALL_GROUP
-    if is_large:
-        a_ids, a_sizes, a_repeats = _tallied(a_ids, a_sizes)
-        b_ids, b_sizes, b_repeats = _tallied(b_ids, b_sizes)
-    partners = np.repeat(b_sizes, a_sizes)
-    theirs = ranges(np.repeat(offsets_of(b_sizes)[:-1], a_sizes), partners)
-    pairs, places = distinct(np.repeat(a_ids << _ID_BITS, partners) + b_ids[theirs])
-    repeats = np.repeat(a_repeats, partners) * b_repeats[theirs] if is_large else 1
-    return _Links(pairs, places, repeats, offsets_of(a_sizes * b_sizes)[groups])
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Iterator[_Groups]:
+        """One slice of documents at once or, if it is a single long one, in portions."""
+        a_ids, b_ids, a_sizes, b_sizes = (flat_bytes(batch[n])[0].view(ID_TYPE) for n in _TOKENS)
+        offsets = flat_bytes(batch["a_sizes"])[1] // ID_TYPE.itemsize
+        parts = list(bounded_slices(a_sizes + b_sizes, _TOKENS_AT_ONCE)) if len(batch) == 1 else []
+        for part in parts or [slice(None)]:
+            sizes = a_sizes[part].astype(np.int64), b_sizes[part].astype(np.int64)
+            ours, a_ids = np.split(a_ids, [sizes[0].sum()])
+            theirs, b_ids = np.split(b_ids, [sizes[1].sum()])
+            yield cls(ours.astype(np.int64), theirs, *sizes, offsets.clip(max=len(sizes[0])))
+
+    def links(self) -> _Links:
+        """Expand every group into the pairs of its two sides."""
+        a_ids, b_ids, a_sizes, b_sizes, offsets = self
+        is_large = np.minimum(a_sizes, b_sizes).max(initial=0) > _SMALL_GROUP
+        if is_large:
+            a_ids, a_sizes, a_repeats = _tallied(a_ids, a_sizes)
+            b_ids, b_sizes, b_repeats = _tallied(b_ids, b_sizes)
+        partners = np.repeat(b_sizes, a_sizes)
+        theirs = ranges(np.repeat(offsets_of(b_sizes)[:-1], a_sizes), partners)
+        pairs, places = distinct(np.repeat(a_ids << _ID_BITS, partners) + b_ids[theirs])
+        repeats = np.repeat(a_repeats, partners) * b_repeats[theirs] if is_large else 1
+        return _Links(pairs, places, repeats, offsets_of(a_sizes * b_sizes)[offsets])
+
+    def written(self) -> pa.Array:
+        """Each token with the sign before it, less the first sign of each document."""
+        sizes = np.column_stack([self.a_sizes, self.b_sizes]).ravel()
+        is_ours = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
+        ids = np.empty(len(is_ours), np.int64)
+        ids[is_ours], ids[~is_ours] = self.a_ids, self.b_ids
+
+        used = np.bincount(ids) > 0
+        numbers = pc.binary_replace_slice(pa.array(np.flatnonzero(used)).cast("string"), 0, 0, ",")
+        data, starts = flat_bytes(numbers.take((np.cumsum(used) - 1)[ids]))
+        data, openings = data.copy(), starts[offsets_of(sizes)]
+        data[openings[:-1:2]], data[openings[1::2]] = ord(";"), ord("|")
+        signed = binary_array(data, openings[2 * self.offsets])
+        return pc.binary_replace_slice(signed, 0, 1, b"").view(pa.string())
 
 
 def _tallied(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,47 +288,38 @@ def _tallied(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _documents_per_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(docs: pa.RecordBatch) -> pa.Table:
+        parts = map(_Groups.links, _Groups.of(docs))
+        if len(docs) == 1:
+            pairs = reduce(np.union1d, (links.pairs for links in parts))
+            return pa.table({"key": pairs, "n": np.ones_like(pairs)})
+        (links,) = parts
+        owners = np.repeat(np.arange(len(docs)), np.diff(links.offsets))
+        seen = np.sort((owners << _ID_BITS) + links.places)
+        once = seen[np.diff(seen, prepend=-1) != 0] & (2**_ID_BITS - 1)
+        return pa.table({"key": links.pairs, "n": np.bincount(once)})
+
     for batch in batches:
-        counted = []
-        for links in map(_links, batch_slices(batch)):
-            owners = np.repeat(np.arange(len(links.offsets) - 1), np.diff(links.offsets))
-            seen = np.sort((owners << _ID_BITS) + links.places)
-            once = seen[np.diff(seen, prepend=-1) != 0] & (2**_ID_BITS - 1)
-            counted.append(pa.table({"key": links.pairs, "n": np.bincount(once)}))
-        summed = pa.concat_tables(counted).group_by("key", use_threads=False)
-        yield from summed.aggregate([("n", "sum")]).rename_columns({"n_sum": "documents"}).to_batches()
+        counts = pa.concat_tables(map(counted, batch_slices(batch)))
+        summed = counts.group_by("key", use_threads=False).aggregate([("n", "sum")])
+        yield from summed.rename_columns({"n_sum": "documents"}).to_batches()
 
 
 class _PairCounts:
-    """Sums the counts over each document's links. An entry's lowest bit says if it is a best one."""
+    """Sums the counts over each document's links. An entry's lowest bit marks a best pair."""
 
     def __init__(self, entries: pa.Table) -> None:
         keys, documents, is_best = (entries[n].to_numpy() for n in ("key", "documents", "is_best"))
         self._entries = HashArray.of(keys, 2 * documents + is_best)
 
     def __call__(self, batch: pa.RecordBatch) -> pa.StructArray:
-        links = _links(batch)
-        entries = self._entries.get(links.pairs, 0).take(links.places)
-        sums = {"n_best": entries & 1, "count_sum": entries >> 1}
-        return pa.record_batch(
-            {name: sums_between(each * links.repeats, links.offsets) for name, each in sums.items()}
-        ).to_struct_array()
+        n_best = count_sum = 0
+        for links in map(_Groups.links, _Groups.of(batch)):
+            entries = self._entries.get(links.pairs, 0).take(links.places)
+            n_best += sums_between((entries & 1) * links.repeats, links.offsets)
+            count_sum += sums_between((entries >> 1) * links.repeats, links.offsets)
+        return pa.record_batch({"n_best": n_best, "count_sum": count_sum}).to_struct_array()
 
 
 def _written(batch: pa.RecordBatch) -> pa.Array:
-    """Write each token with the sign before it, and take the first sign of each document away."""
-    (a_ids, a_offsets), (b_ids, b_offsets), (a_sizes, _), (b_sizes, _) = (
-        _integers(batch[name]) for name in _TOKENS
-    )
-    sizes = np.column_stack([a_sizes, b_sizes]).ravel()
-    is_ours = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
-    ids = np.empty(len(is_ours), np.int64)
-    ids[is_ours], ids[~is_ours] = a_ids, b_ids
-
-    used = np.bincount(ids) > 0
-    numbers = pc.binary_replace_slice(pa.array(np.flatnonzero(used)).cast(pa.string()), 0, 0, ",")
-    data, starts = flat_bytes(numbers.take((np.cumsum(used) - 1)[ids]))
-    data, openings = data.copy(), starts[offsets_of(sizes)[:-1]]
-    data[openings[0::2]], data[openings[1::2]] = ord(";"), ord("|")
-    written = binary_array(data, starts[a_offsets + b_offsets])
-    return pc.binary_replace_slice(written, 0, 1, b"").view(pa.string())
+    return pc.binary_join_element_wise(*map(_Groups.written, _Groups.of(batch)), ";")

@@ -7,7 +7,7 @@ import math
 import re
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary, WeakSet
@@ -26,6 +26,7 @@ from tripmart.runtime import file_system, hadoop_path, materialize, session_sett
 
 SLICE_BYTES = 2 * 2**20
 ANY_CHARACTER = re.compile(rb"[^\x80-\xBF]")
+WHITE_SPACE = re.compile(rb"\s")
 
 Built = TypeVar("Built")
 
@@ -60,9 +61,14 @@ def built_once(shared: Broadcast, build: Callable[[Any], Built]) -> Built:
     return made[build]
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, jobs hand rows to Python a few slices at a time, however wide they are."""
-    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES)
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this block, jobs read wide rows and hand them to Python a few megabytes at a time."""
+    with (
+        session_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", 128),
+        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES),
+    ):
+        yield
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -70,36 +76,39 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
     After each, the memory that Arrow would otherwise hold on to goes back to the executor.
     """
-    return _slices(pc.binary_length(texts).fill_null(0).to_numpy())
+    return _slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
 
 
-def batch_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def batch_slices(batch: pa.RecordBatch, limit: int | None = None) -> Iterator[pa.RecordBatch]:
     """As ``text_slices``, by the size of all the string and binary values of a row."""
     sizes = np.zeros(len(batch), np.int64)
     for column in batch.columns:
         if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
-    return (batch[rows] for rows in _slices(sizes))
+    return (batch[rows] for rows in _slices(sizes, limit or SLICE_BYTES))
 
 
-def _slices(sizes: np.ndarray) -> Iterator[slice]:
-    for rows in bounded_slices(sizes, SLICE_BYTES):
+def _slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    for rows in bounded_slices(sizes, limit):
         yield rows
         pa.default_memory_pool().release_unused()
 
 
-def portions(texts: pa.Array, cut_before: re.Pattern[bytes] = ANY_CHARACTER) -> Iterator[pa.Array]:
+def portions(
+    texts: pa.Array, cut_before: re.Pattern[bytes] = ANY_CHARACTER, limit: int | None = None
+) -> Iterator[pa.Array]:
     """One of ``text_slices`` as it is or, if it is a single long text, in consecutive portions.
 
-    A portion ends where the pattern first matches beyond ``SLICE_BYTES``. It has as many rows as
+    A portion ends where the pattern first matches beyond a slice's size. It has as many rows as
     the slice and copies nothing, so that an operator can add up its results row by row.
     """
-    if len(texts) != 1 or len(data := flat_bytes(texts)[0]) <= SLICE_BYTES:
+    limit = limit or SLICE_BYTES
+    if len(texts) != 1 or len(data := flat_bytes(texts)[0]) <= limit:
         yield texts
         return
     start = 0
     while start < len(data):
-        cut = cut_before.search(data.data, start + SLICE_BYTES)
+        cut = cut_before.search(data.data, start + limit)
         end = cut.start() if cut else len(data)
         yield binary_array(data[start:end], np.array([0, end - start])).view(pa.string())
         start = end
@@ -131,7 +140,8 @@ def deal_into_lots(
     and binary values, within the limits. A row's lot depends on its contents alone, so a task that
     is run again deals the same way, and copies of a text under different ids part company. A row
     that is repeated more often than one lot holds is counted, and its copies are dealt out singly.
-    With ``part_copies`` that goes for every repeated row, and a column ``copy`` numbers them from 0.
+    With ``part_copies`` that goes for every repeated row, and a column ``copy`` numbers them from
+    0.
     """
     if size is None:
         values = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
