@@ -51,6 +51,12 @@ def test_portions_change_no_result(monkeypatch, operator, portion_bytes):
     assert [OPERATORS[operator](text).to_pylist() for text in texts] == whole
 
 
+def test_portions_change_no_token(monkeypatch, vocabulary, plain_ids):
+    monkeypatch.setattr(workers, "SLICE_BYTES", 100)
+    for text in (PAGE, *AWKWARD_TEXTS):
+        assert vocabulary.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_portions_change_no_word_of_an_example(monkeypatch):
     whole = Words(pa.array([PAGE]))
     monkeypatch.setattr(workers, "SLICE_BYTES", 100)

@@ -10,8 +10,8 @@ operator says otherwise:
 
 Intermediate results go to the cluster's shared folder, so a lost executor costs only its tasks.
 
-Python works on a few megabytes of text at a time. SimHash, language and toxicity scoring also take
-a single long text in portions, so that beside the text they hold only one portion and its longest
-word. Tokenizing, substring deduplication and toxicity training hold some numbers for each token or
-word of the text at hand.
+Python works on a few megabytes of text at a time. SimHash, language identification and toxicity
+scoring also take a single long text in portions, so that beside the text they hold only one portion
+and its longest word. Tokenizing and token alignment do likewise, and hold their output. Substring
+deduplication and toxicity training hold some numbers for each word of the text at hand.
 """

@@ -10,7 +10,6 @@ A text without words has the fingerprint zero, and links like any other.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise, repeat
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import bounded_slices, offsets_of, ranges
 from tripmart.llm.components import connected_components, spanning_stars
-from tripmart.llm.workers import portions, ship_library, text_function
+from tripmart.llm.workers import WHITE_SPACE, portions, ship_library, text_function
 from tripmart.operators.skew import join_lookup
 from tripmart.runtime import materialize
 
@@ -33,7 +32,6 @@ SEED = 42
 TILE_SIZE = 1024
 
 _PAIRS_AT_ONCE = 2**20
-_WHITE_SPACE = re.compile(rb"\s")
 
 
 def simhash(text: bytes | Iterable[bytes], shingle_words: int = SHINGLE_WORDS) -> int:
@@ -164,7 +162,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 
 def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:
-    parts = (part.cast(pa.binary()).to_pylist() for part in portions(texts, _WHITE_SPACE))
+    parts = (part.cast(pa.binary()).to_pylist() for part in portions(texts, WHITE_SPACE))
     encoded = [chain.from_iterable(parts)] if len(texts) == 1 else next(parts)
     return pa.array([simhash(text, shingle_words) for text in encoded], pa.int64())
 

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tripmart.llm.arrays import binary_array, flat_bytes, mix, offsets_of
-from tripmart.llm.workers import built_once, ship_library, text_slices
+from tripmart.llm.workers import WHITE_SPACE, built_once, portions, ship_library, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
@@ -71,6 +71,10 @@ class Encoder:
         """The ids of all texts in a row, and how many each text has."""
         if not self.by_word:
             return self._encode_each(texts.to_pylist())
+        ids, sizes = zip(*map(self._encode_by_word, portions(texts, WHITE_SPACE)), strict=True)
+        return np.concatenate(ids), sum(sizes)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct_ids = self._cache.look_up(coded.dictionary, self._encode_words)
