@@ -121,14 +121,21 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     That is 1 for equal texts, also empty ones, and 1/3 for texts that have one half in common.
     """
+    return anchor_likeness(anchors_in(left), anchors_in(right))
+
+
+def anchor_likeness(left: Column | str, right: Column | str) -> Column:
+    """``likeness`` of two lists of anchors, for comparing one fingerprint with several others."""
 
     def share(both: Column) -> Column:
         chains = chain_anchors(both[0], both[1])
         chained = F.aggregate(chains, F.lit(0), lambda total, chain: total + chain["anchors"])
+        # Most pairs share no anchor at all, which is much quicker to see than to chain them.
+        chained = F.when(F.arrays_overlap(both[0]["hash"], both[1]["hash"]), chained).otherwise(0)
         either = F.size(both[0]) + F.size(both[1])
         return let(chained, lambda n: F.coalesce(F.try_divide(n, either - n), F.lit(1.0)))
 
-    return let(F.array(anchors_in(left), anchors_in(right)), share)
+    return let(F.array(left, right), share)
 
 
 def align_fingerprints(
