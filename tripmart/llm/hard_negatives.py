@@ -7,7 +7,7 @@ from the bitmap each candidate that can no longer be among the best of any wante
 When the last column is read the bounds are zero, and what is left is exact.
 
 Rows are dealt into blocks and anchors into batches, both of bounded size, and one task scans one
-block for one batch. Nothing is broadcast or collected, and a label or a vector that a third of all
+block for one batch. No vector is collected, and a label or a vector that a third of all
 rows share spreads like any other. The work is that of an exact search: anchors times rows.
 """
 

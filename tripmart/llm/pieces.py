@@ -1,9 +1,9 @@
 """SentencePiece encoding and decoding of a corpus, checked against the ``sentencepiece`` library.
 
-``piece_model`` does the work on Arrow batches, several times faster than the library does. With
-``verify``, the library also encodes every batch of stretches that is merged, and decodes every
-batch of ids, and a single differing id or character fails the job. So no id goes out unchecked,
-though the library need not merge a word again for each time that it occurs.
+``piece_model`` does the work on Arrow batches. With ``verify``, the library also encodes every
+batch of stretches that is merged, and decodes every batch of ids, and a single differing id or
+character fails the job. It checks a stretch when that is merged, and not again at each occurrence,
+which would triple the cost. Where texts are cut into stretches follows from the vocabulary alone.
 
 Both directions are columns of the rows where they lie, so nothing is shuffled or stored.
 """
