@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of
 from tests.support import tuples
+from tripmart.llm import hard_negatives
 from tripmart.llm.hard_negatives import Band, ColumnBlock, mine_hard_negatives
 
 BAND = Band(Fraction(3, 10), Fraction(9, 10))
@@ -52,7 +53,7 @@ def plainly(rows, positives: int, negatives: int) -> Counter:
         (vec_id, label, tuple(math.floor(256 * x) for x in vector))
         for vec_id, label, vector in rows
         if None not in (vec_id, label, vector)
-        and all(x is not None and abs(x) < 1e100 for x in vector)
+        and all(x is not None and math.isfinite(x) for x in vector)
     ]
     found = Counter()
     for anchor_id, own_label, anchor in {row for row in sound if row[0] % 10 == 0}:
@@ -61,6 +62,7 @@ def plainly(rows, positives: int, negatives: int) -> Counter:
             for vec_id, label, vector in sound
             if vec_id != anchor_id
         )
+        ranked = [pair for pair in ranked if abs(pair[0]) < 2**63]
         others = [(vec_id, -score) for score, vec_id, same in ranked if not same]
         for best, positive_id in [(-s, n) for s, n, same in ranked if same][:positives]:
             hard = [(n, score) for n, score in others if 3 * best <= 10 * score <= 9 * best]
@@ -112,6 +114,44 @@ def test_every_anchor_gets_exactly_its_hard_negatives(spark, tile):
     assert "Cartesian" not in plan_of(mined) and "NestedLoop" not in plan_of(mined)
 
 
+def test_vectors_of_any_size_take_part_wherever_their_score_fits(spark):
+    draw, huge = random.Random(1), 2.0**100
+    sizes = [1.0] * 5 + [1e7, 1e13, 1e30]
+    rows = [
+        (n, draw.choice("ab"), [size * draw.choice([-1, 0, 0.5, 1]) for _ in range(12)])
+        for n, size in enumerate(draw.choices(sizes, k=150))
+    ]
+    # The first two terms of these rows' scores are far beyond 64 bits, and cancel.
+    rows += [(200, "c", [huge, huge, 1.0]), (201, "c", [huge, -huge, 1000.0])]
+    rows += [(202, "d", [-huge, huge, 500.0]), (203, "d", [-1e-30, 0.004, 400.0])]
+
+    mined = mine_hard_negatives(vectors_of(spark, rows), F.expr(IS_ANCHOR), 3, 4, BAND)
+
+    expected = plainly(rows, 3, 4)
+    assert Counter(tuples(mined)) == expected
+    assert {(200, 201, 1, 202), (200, 201, 2, 203)} <= {row[:4] for row in expected}
+    assert max(row[4] for row in expected) > 2**61
+
+
+def test_one_outlying_row_does_not_stop_the_pruning(monkeypatch):
+    draw, blocks = np.random.default_rng(0), []
+    vectors = np.vstack([draw.integers(-100, 100, (5000, 128)), np.full(128, -(10**9))])
+    anchor = draw.permutation((10_000 * 0.6 ** np.arange(128)).astype(np.int64) + 1)
+    rows = pa.table({"vec_id": range(5001), "label": [0] * 5001, "vector": list(1.0 * vectors)})
+    asking = {"anchor_id": -1, "anchor_digest": 0, "label": 0, "vector": 1.0 * anchor}
+    anchors = pa.Table.from_pylist([asking | {"windows": [[0, 10**9]]}])
+
+    def noted(vectors: np.ndarray) -> ColumnBlock:
+        blocks.append(ColumnBlock(vectors))
+        return blocks[-1]
+
+    monkeypatch.setattr(hard_negatives, "ColumnBlock", noted)
+    found = hard_negatives._scan_block(rows, anchors, 10, True)
+
+    assert found["vec_id"].to_pylist() == list(np.argsort(-vectors @ anchor)[:10])
+    assert sum(block.values_read for block in blocks) < 0.15 * vectors.size
+
+
 @pytest.mark.parametrize("rows", [[], ODD_VECTORS[:7], [(1, "a", [1.0])]])
 def test_without_a_sound_anchor_nothing_is_mined(spark, rows):
     mined = mine_hard_negatives(vectors_of(spark, rows), F.expr(IS_ANCHOR), 3, 4, BAND)

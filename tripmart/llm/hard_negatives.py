@@ -30,8 +30,11 @@ BLOCK_COMPONENTS = 2**21
 BATCH_ANCHORS = 2048
 
 _COLUMNS_PER_STEP = 8
-# Every partial product and bound stays within this, so that sums of two of them fit 64 bits.
-_LARGEST_SCORE = 2**61
+_LARGEST_SCORE = 2**63 - 1
+# While partial products and bounds stay below this, sums of two of them fit 64 bits.
+_SAFE_SUM = 2**61
+# Rows with a component this many times the usual largest are scanned apart from the others.
+_OUTLYING = 16
 _ANCHOR = ["anchor_id", "anchor_digest"]
 _MATCHED = ["label", "vector"]
 _FOUND = "anchor_id long, anchor_digest long, window int, vec_id long, score long"
@@ -60,15 +63,15 @@ class Band:
 
 
 def quantized(vector: Column | str, scale: float) -> Column:
-    """A vector with each component ``x`` as the integer ``floor(scale * x)``.
+    """A vector with each component ``x`` as ``floor(scale * x)``, in doubles, so of any size.
 
-    It is null if the vector is, if a component is null or not finite, or if one is so large that
-    inner products might not fit 64 bits: the dimension times its square must be below 2 ** 61.
+    It is null if the vector is, or if a scaled component is null or not finite.
     """
-    limit = F.sqrt(F.try_divide(F.lit(float(_LARGEST_SCORE)), F.size(vector))) - 1
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    is_sound = F.forall(scaled, lambda x: F.abs(x) < limit)
-    return F.when(is_sound, F.transform(scaled, lambda x: F.floor(x)))
+    is_sound = F.forall(scaled, lambda x: F.abs(x) < math.inf)
+    # Spark's floor gives a long. A double too large for one has no fraction.
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
+    return F.when(is_sound, whole)
 
 
 def mine_hard_negatives(
@@ -90,7 +93,8 @@ def mine_hard_negatives(
     with a score below zero has an empty band.
 
     A row takes no part if its id, label or quantized vector is null. A repeated row is a candidate
-    each time, and an anchor once. Other columns are ignored, and no rows give no result.
+    each time, and an anchor once. Other columns are ignored, and no rows give no result. Scores are
+    exact for components of any size; a pair whose score does not fit a long is passed over.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score``
     and ``negative_score``.
@@ -133,12 +137,15 @@ def mine_hard_negatives(
 
 
 class ColumnBlock:
-    """Integer vectors, held as one contiguous column per dimension, with each column's range."""
+    """Integer vectors, held as one contiguous column per dimension, with each column's range.
+
+    A search that might overflow 64 bits is carried out in Python's integers.
+    """
 
     def __init__(self, vectors: np.ndarray) -> None:
         self._least, self._most = vectors.min(axis=0), vectors.max(axis=0)
-        narrowest = np.min_scalar_type(-int(np.abs(vectors).max(initial=0)) - 1)
-        self._columns = np.ascontiguousarray(vectors.T, narrowest)
+        self._largest = int(np.abs(vectors).max(initial=1))
+        self._columns = np.ascontiguousarray(vectors.T, np.min_scalar_type(-self._largest - 1))
         self.values_read = 0
 
     def search(
@@ -148,6 +155,8 @@ class ColumnBlock:
 
         Ties go to the earlier row.
         """
+        reach = len(anchor) * int(np.abs(anchor).max(initial=1)) * self._largest
+        anchor = anchor.astype(np.int64 if reach < _SAFE_SUM else object)
         order = np.argsort(-np.abs(anchor), kind="stable")[: np.count_nonzero(anchor)]
         extremes = anchor[order] * np.array([self._least[order], self._most[order]])
         least_unread, most_unread = (
@@ -155,14 +164,15 @@ class ColumnBlock:
             for terms in (extremes.min(axis=0), extremes.max(axis=0))
         )
         # Floating point multiplies faster, and is exact for integers of up to 24 bits.
-        exact = np.float32 if np.abs(extremes).max(axis=0).sum() < 2**24 else np.int64
+        is_narrow = reach < _SAFE_SUM and np.abs(extremes).max(axis=0).sum() < 2**24
+        exact = np.float32 if is_narrow else anchor.dtype
 
         rows = np.flatnonzero(eligible)
-        partial = np.zeros(len(rows), np.int64)
+        partial = np.zeros(len(rows), anchor.dtype)
         floors, ceilings = [low for low, _ in windows], [high for _, high in windows]
         for first in range(0, len(order), _COLUMNS_PER_STEP):
             step = order[first : first + _COLUMNS_PER_STEP]
-            partial += self._products(anchor[step].astype(exact), step, rows)
+            partial += self._products(anchor[step].astype(exact), step, rows).astype(anchor.dtype)
             least, most = least_unread[first + len(step)], most_unread[first + len(step)]
             bitmap = np.zeros(len(rows), bool)
             for window, ceiling in enumerate(ceilings):
@@ -179,7 +189,7 @@ class ColumnBlock:
         for floor, ceiling in zip(floors, ceilings, strict=True):
             inside = np.flatnonzero(_between(partial, floor, ceiling))
             best = inside[np.argsort(-partial[inside], kind="stable")[:k]]
-            found.append((rows[best], partial[best]))
+            found.append((rows[best], partial[best].astype(np.int64)))
         return found
 
     def _products(self, weights: np.ndarray, step: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -188,7 +198,7 @@ class ColumnBlock:
         values = self._columns[step] if is_dense else self._columns[np.ix_(step, rows)]
         self.values_read += values.size
         products = weights @ values.astype(weights.dtype)
-        return (products[rows] if is_dense else products).astype(np.int64)
+        return products[rows] if is_dense else products
 
 
 @dataclass(frozen=True)
@@ -234,22 +244,39 @@ def _scan_block(rows: pa.Table, anchors: pa.Table, k: int, same_label: bool) ->
         both = pa.concat_tables([side.select(_MATCHED) for side in (rows, anchors)])
         labels = both["label"].combine_chunks().dictionary_encode().indices.to_numpy()
         vectors = _padded(both["vector"].combine_chunks())
-        block, row_labels = ColumnBlock(vectors[: len(rows)]), labels[: len(rows)]
         row_ids, anchor_ids = rows["vec_id"].to_numpy(), anchors["anchor_id"].to_numpy()
-        for anchor, windows in enumerate(anchors["windows"].to_pylist()):
-            eligible = (row_labels == labels[len(rows) + anchor]) == same_label
-            eligible &= row_ids != anchor_ids[anchor]
-            best = block.search(vectors[len(rows) + anchor], eligible, windows, k)
-            found += [np.broadcast_arrays(anchor, n, *hits) for n, hits in enumerate(best)]
+        for part in _by_magnitude(vectors[: len(rows)]):
+            block = ColumnBlock(_whole(vectors[part]))
+            own_labels, own_ids = labels[part], row_ids[part]
+            for anchor, windows in enumerate(anchors["windows"].to_pylist()):
+                eligible = (own_labels == labels[len(rows) + anchor]) == same_label
+                eligible &= own_ids != anchor_ids[anchor]
+                best = block.search(_whole(vectors[len(rows) + anchor]), eligible, windows, k)
+                for window, (places, scores) in enumerate(best):
+                    found.append(np.broadcast_arrays(anchor, window, part[places], scores))
     anchor, window, row, score = np.concatenate(found, axis=1)
     columns = {name: anchors[name].take(anchor) for name in _ANCHOR}
     hits = {"window": window.astype(np.int32), "vec_id": rows["vec_id"].take(row), "score": score}
     return pa.table(columns | hits)
 
 
+def _by_magnitude(vectors: np.ndarray) -> list[np.ndarray]:
+    """The usual rows and the outlying ones, of which a single one would loosen every bound."""
+    largest = np.abs(vectors).max(axis=1, initial=1)
+    is_outlying = largest / _OUTLYING > np.quantile(largest, 0.9, method="lower")
+    return [np.flatnonzero(part) for part in (~is_outlying, is_outlying) if part.any()]
+
+
+def _whole(values: np.ndarray) -> np.ndarray:
+    """Doubles without a fraction as integers: of 64 bits if all fit, and else as Python's."""
+    if np.abs(values).max(initial=0) < _SAFE_SUM:
+        return values.astype(np.int64)
+    return np.frompyfunc(int, 1, 1)(values)
+
+
 def _padded(vectors: pa.ListArray) -> np.ndarray:
     sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max()), np.int64)
+    matrix = np.zeros((len(sizes), sizes.max()))
     matrix[np.arange(sizes.max()) < sizes[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
