@@ -10,18 +10,55 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpus import AWKWARD_TEXTS, ODD_DOCS, documents, plan_of, prose
 from tests.support import tuples
 from tripmart.llm import queries, workers
 from tripmart.llm.arrays import list_array, offsets_of
-from tripmart.llm.piece_model import NO_DUMMY_PREFIX, PieceModel
-from tripmart.llm.pieces import CheckedPieceModel, PieceMismatchError, decode_pieces, encode_pieces
+from tripmart.llm.piece_model import PieceModel
+from tripmart.llm.pieces import (
+    CheckedPieceModel,
+    PieceMismatchError,
+    PieceVocabulary,
+    audit_pieces,
+    decode_pieces,
+    encode_pieces,
+)
+
+
+def field(number: int, value: bytes) -> bytes:
+    """A field of a protocol buffer that holds text or a message."""
+    size, head = len(value), [number << 3 | 2]
+    while size >= 0x80:
+        size, head = size >> 7, [*head, size & 0x7F | 0x80]
+    return bytes([*head, size]) + value
+
+
+MARKERS = ["<a>", "<a>>", "a><", "▁<b>", "\n", "\n\n", "e▁a", "🙂="]
 
 # Settings to append to a model file, where they override its own.
+NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 REMOVES_SPACES = b"\x1a\x02\x20\x01"
+PLAIN_SPACES = b"\x1a\x02\x28\x00"
 UNIGRAM = b"\x12\x02\x18\x01"
+UNUSED_PIECE = field(1, field(1, b"<unused>") + b"\x18\x05")
+USER_DEFINED = b"".join(field(1, field(1, marker.encode()) + b"\x18\x04") for marker in MARKERS)
+NFKC = field(
+    3,
+    SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf", add_dummy_prefix=True, escape_whitespaces=True
+    ).serialized_normalizer_spec(),
+)
+VARIANTS = {
+    "as it is": b"",
+    "no dummy prefix": NO_DUMMY_PREFIX,
+    "removes spaces": REMOVES_SPACES + NO_DUMMY_PREFIX,
+    "user-defined pieces": USER_DEFINED,
+    "all rules": USER_DEFINED + NFKC + REMOVES_SPACES,
+    "no byte pieces": b"",
+    "all rules, no byte pieces": USER_DEFINED + NFKC + REMOVES_SPACES,
+}
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +66,10 @@ def serialized(tokenizer_folder) -> bytes:
     return (tokenizer_folder / queries.PIECE_VOCABULARY_FILE).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["as it is", "no dummy prefix", "no byte pieces"])
+@pytest.fixture(scope="module", params=list(VARIANTS))
 def both(request, serialized) -> tuple[PieceModel, SentencePieceProcessor]:
-    if request.param == "no dummy prefix":
-        serialized += NO_DUMMY_PREFIX
-    if request.param == "no byte pieces":
+    serialized += VARIANTS[request.param]
+    if "no byte pieces" in request.param:
         first, last = (serialized.index(piece) - 4 for piece in (b"<0x00>", b"<0xFF>"))
         without_fallback = b"\x12\x03\x98\x02\x00"
         serialized = serialized[:first] + serialized[last + 17 :] + without_fallback
@@ -50,6 +86,16 @@ def test_any_texts_get_the_librarys_ids(both, texts):
     assert encoded(both[0], texts) == both[1].encode(texts)
 
 
+def test_markers_and_rewritten_characters_get_the_librarys_ids(both):
+    draw, parts = random.Random(0), [*MARKERS, " ", " ", "<", ">", "<b>", "the", "Ａ", "ﬁ", "①", "𠮷"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(2000)]
+    expected = both[1].encode(texts)
+
+    assert encoded(both[0], texts) == expected
+    decoded = both[0].decode(*both[0].encode(pa.array(texts)))
+    assert decoded.to_pylist() == [both[1].decode(ids) or "" for ids in expected]
+
+
 def test_stretches_of_every_length_get_the_librarys_ids(both):
     letters = prose(0, 3000).replace(" ", "")
     texts = [run[:n] for run in (letters, " " * 300, "=" * 300) for n in range(300)]
@@ -66,14 +112,15 @@ def test_a_text_encoded_in_portions_has_the_same_ids(both, monkeypatch):
 def test_any_ids_are_decoded_as_the_library_does(both):
     draw = random.Random(0)
     likely = [0, 1, 2, 3 + 0x20, 3 + 0xC3, 3 + 0xA9, 3 + 0xE2, 3 + 0x96, 3 + 0x81, 259, 261, 28705]
-    for _ in range(120):
-        pool = draw.sample(likely, 4) + [draw.randrange(30_000)]
+    for _ in range(300):
+        last_ids = range(both[1].vocab_size())[-len(MARKERS) :]
+        pool = draw.sample(likely, 4) + [draw.randrange(30_000), draw.choice(last_ids)]
         rows = [draw.choices(pool, k=draw.randrange(6)) for _ in range(draw.randint(1, 3))]
         ids, offsets = np.array(sum(rows, []), np.int32), offsets_of(list(map(len, rows)))
         assert both[0].decode(ids, offsets).to_pylist() == [both[1].decode(r) or "" for r in rows]
 
 
-@pytest.mark.parametrize("setting", [REMOVES_SPACES, UNIGRAM])
+@pytest.mark.parametrize("setting", [PLAIN_SPACES, UNUSED_PIECE, UNIGRAM])
 def test_a_model_that_merging_cannot_reproduce_is_refused(serialized, setting):
     with pytest.raises(ValueError, match="merging"):
         PieceModel(serialized + setting)
@@ -114,3 +161,26 @@ def test_what_the_library_does_otherwise_is_an_error(serialized):
         model.encode(pa.array([prose(0, 200)]))
     with pytest.raises(PieceMismatchError, match="sentencepiece decodes a row as"):
         model.decode(np.array([300]), np.array([0, 1]))
+
+
+def test_a_model_with_all_rules_passes_its_checks_on_a_corpus(spark, serialized, tmp_path):
+    path, rows = tmp_path / "rules.model", [*ODD_DOCS, *enumerate(AWKWARD_TEXTS + MARKERS)]
+    path.write_bytes(serialized + VARIANTS["all rules"])
+    library, vocabulary = SentencePieceProcessor(str(path)), PieceVocabulary.load(spark, path)
+    docs = documents(spark, rows)
+
+    found = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
+
+    assert Counter((n, tuple(ids)) for n, ids, _ in tuples(found)) == Counter(
+        (n, tuple(library.encode(text or ""))) for n, text in rows
+    )
+    assert Counter(tuples(audit_pieces(docs, vocabulary))) == Counter((n, True) for n, _ in rows)
+    assert audit_pieces(documents(spark, []), vocabulary).isEmpty()
+
+
+def test_an_audit_notices_a_text_that_is_cut_in_the_wrong_places(serialized):
+    model = CheckedPieceModel(serialized)
+    # Deliberately corrupted for the test: every character becomes a stretch of its own.
+    model._merges._joins[:] = False
+
+    assert model.agrees(pa.array(["", "the", "漢"])).to_pylist() == [True, False, True]

@@ -6,6 +6,10 @@ merged, the pairs that the new symbol forms with its neighbours join, and so on
 
 No merge crosses the place between two characters that no piece holds side by side. Texts are cut
 there into stretches, mostly words, and a stretch that was seen lately is not merged again.
+
+A model may have rules that come before merging. Its character map and its removal of extra spaces
+are applied by the library's normalizer. Its user-defined pieces are then taken out, the leftmost
+first and the longest among those, and only the text between them is merged.
 """
 
 from __future__ import annotations
@@ -21,10 +25,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 
 from tripmart.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, sums_between
 from tripmart.llm.tokenizing import ID_TYPE, WordCache
-from tripmart.llm.workers import portions
+from tripmart.llm.workers import portions, text_slices
 
 SPACE = "▁"
 
@@ -33,10 +38,10 @@ _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = 1, 2, 3, 4, 6
 _BPE = 2
-# Appended to a model, this overrides its setting that puts a space before each text.
-NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+# Appended to a model, this turns off its character map, its first space and its removal of spaces.
+NO_REWRITING = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 # Stretches of up to these lengths are merged side by side; a longer one gets a heap.
 _WIDTHS = (1, 4, 6, 8, 10, 12, 16, 24, 48, 128)
@@ -48,8 +53,8 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 class PieceModel:
     """Built from the bytes of a ``.model`` file.
 
-    A model that would rewrite the text before merging, or that has user-defined or unused pieces,
-    is refused, as is one of another kind than BPE.
+    A model is refused if it is of another kind than BPE, has unused pieces, rewrites decoded text,
+    or marks spaces otherwise than by a sign before the word.
     """
 
     def __init__(self, serialized: bytes) -> None:
@@ -60,12 +65,10 @@ class PieceModel:
         if _last(trainer, _MODEL_TYPE, 1) != _BPE:
             raise ValueError("This vocabulary is not of the merging (BPE) kind")
         if (
-            _last(normalizer, _CHARACTER_MAP, b"")
-            or _last(normalizer, _REMOVE_EXTRA_SPACES, True)
-            or not _last(normalizer, _ESCAPE_SPACES, True)
+            not _last(normalizer, _ESCAPE_SPACES, True)
             or _last(trainer, _SPACE_AS_SUFFIX, False)
             or _last(_fields(b"".join(model[_DENORMALIZER])), _CHARACTER_MAP, b"")
-            or not np.isin(self._kinds, (_NORMAL, _UNKNOWN, _CONTROL, _BYTE)).all()
+            or not np.isin(self._kinds, (_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE)).all()
         ):
             raise ValueError("This vocabulary needs rules besides merging")
 
@@ -74,19 +77,36 @@ class PieceModel:
         scores = [struct.unpack("<f", _last(entry, _SCORE, bytes(4)))[0] for entry in entries]
         self._unknown = int(np.argmax(self._kinds == _UNKNOWN))
         self._merges = Merges(normal, np.array(scores), self._unknown)
-        self.splits_words = not any(SPACE in piece.lstrip(SPACE) for piece in normal)
+        reserved = {pieces[n]: n for n in np.flatnonzero(self._kinds == _USER_DEFINED).tolist()}
+        self._trims = bool(_last(normalizer, _REMOVE_EXTRA_SPACES, True))
+        has_rules = reserved or self._trims or _last(normalizer, _CHARACTER_MAP, b"")
+        self._rules = _Rules(serialized, reserved) if has_rules else None
+        self.splits_words = not has_rules and not any(SPACE in p.lstrip(SPACE) for p in normal)
+        self._space = normal[SPACE]
         self._cache = WordCache(_CACHED_STRETCHES, len(pieces))
         self._adds_space = bool(_last(normalizer, _DUMMY_PREFIX, True))
         self._byte_ids = None
         if _last(trainer, _BYTE_FALLBACK, False):
             self._byte_ids = np.array([pieces.index(f"<0x{n:02X}>") for n in range(256)], np.int32)
-        self._opens_word = np.array([piece in normal and piece[0] == SPACE for piece in pieces])
+        self._opens_word = np.isin(self._kinds, (_NORMAL, _USER_DEFINED))
+        self._opens_word &= [piece.startswith(SPACE) for piece in pieces]
         unknown = _last(trainer, _UNKNOWN_SURFACE, " ⁇ ".encode())
         self.surfaces = pa.array(map(_surface, pieces, self._kinds, repeat(unknown)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some valid texts in a row, and each text's offset among them."""
-        encoded, counts, unfinished = [], np.zeros(len(texts), np.int64), b" " * self._adds_space
+        if not self._rules:
+            return self._merged(texts, b" " * self._adds_space)
+        plain, following, text_offsets = self._rules.apply(texts)
+        merged = [self._merged(plain[rows], b"") for rows in text_slices(plain)]
+        ids = np.concatenate([ids for ids, _ in merged])
+        sizes, has_next = np.concatenate([np.diff(own) for _, own in merged]), following >= 0
+        ids = np.insert(ids, np.cumsum(sizes)[has_next], following[has_next])
+        return ids, offsets_of(sizes + has_next)[text_offsets]
+
+    def _merged(self, texts: pa.Array, prefix: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, by merging alone; ``prefix`` goes before each text that is not empty."""
+        encoded, counts, unfinished = [], np.zeros(len(texts), np.int64), prefix
         parts = list(portions(texts))
         for number, portion in enumerate(parts):
             marked = pc.binary_replace_slice(portion, 0, 0, unfinished)
@@ -105,6 +125,8 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts that rows of ids spell; a byte that is no part of a character is U+FFFD."""
+        if self._trims:
+            ids, offsets = self._without_leading_spaces(ids, offsets)
         visible = np.flatnonzero(self._kinds[ids] != _CONTROL)
         firsts = np.append(visible, len(ids))[np.searchsorted(visible, offsets[:-1])]
         is_marked = np.append(self._opens_word[ids], False)[firsts] & (firsts < offsets[1:])
@@ -118,7 +140,8 @@ class PieceModel:
             texts = spelled.cast(pa.string())
         except pa.ArrowInvalid:
             texts = self._decode_runs(ids, offsets)
-        return pc.if_else(is_marked & self._adds_space, pc.utf8_slice_codeunits(texts, 1), texts)
+        is_marked &= self._adds_space or self._trims
+        return pc.if_else(is_marked, pc.utf8_slice_codeunits(texts, 1), texts)
 
     def encode_stretches(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some stretches in a row, and how many each has."""
@@ -147,6 +170,14 @@ class PieceModel:
         stays[offsets] = True
         return ids[stays[:-1]], offsets_of(stays[:-1])[offsets]
 
+    def _without_leading_spaces(
+        self, ids: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each row from its first id that is neither a control piece nor a lone space."""
+        seen = offsets_of((self._kinds[ids] != _CONTROL) & (ids != self._space))
+        stays = seen[1:] > np.repeat(seen[offsets[:-1]], np.diff(offsets))
+        return ids[stays], offsets_of(stays)[offsets]
+
     def _decode_runs(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         surfaces, texts = self.surfaces.to_pylist(), []
         for start, end in pairwise(offsets):
@@ -157,6 +188,26 @@ class PieceModel:
         return pa.array(texts, pa.string())
 
 
+class _Rules:
+    """What a model does to a text before merging: rewrite it, and take out ``reserved`` pieces."""
+
+    def __init__(self, serialized: bytes, reserved: dict[str, int]) -> None:
+        self._normalize = SentencePieceProcessor(model_proto=serialized).normalize
+        self._reserved = reserved
+        longest_first = map(re.escape, sorted(reserved, key=len, reverse=True))
+        self._split = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
+
+    def apply(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The parts left to merge, the id after each or -1, and each text's offset among them."""
+        plain, following, offsets = [], [], [0]
+        for text in texts.to_pylist():
+            parts = self._split(self._normalize(text))
+            plain += parts[::2]
+            following += [*map(self._reserved.get, parts[1::2]), -1]
+            offsets.append(len(plain))
+        return pa.array(plain, pa.string()), np.array(following, np.int32), np.array(offsets)
+
+
 class Merges:
     """Which adjacent symbols spell a piece, and the turn of each such pair on the agenda.
 
@@ -276,7 +327,7 @@ def _code_points(data: np.ndarray) -> np.ndarray:
 def _surface(piece: str, kind: int, unknown: bytes) -> bytes:
     if kind == _BYTE:
         return bytes.fromhex(piece[3:5])
-    return {_NORMAL: piece.replace(SPACE, " ").encode(), _UNKNOWN: unknown, _CONTROL: b""}[kind]
+    return {_UNKNOWN: unknown, _CONTROL: b""}.get(kind, piece.replace(SPACE, " ").encode())
 
 
 def _fields(message: bytes) -> defaultdict[int, list]:

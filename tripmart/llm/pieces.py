@@ -3,7 +3,8 @@
 ``piece_model`` does the work on Arrow batches. With ``verify``, the library also encodes every
 batch of stretches that is merged, and decodes every batch of ids, and a single differing id or
 character fails the job. It checks a stretch when that is merged, and not again at each occurrence,
-which would triple the cost. Where texts are cut into stretches follows from the vocabulary alone.
+which would triple the cost. Where texts are cut into stretches follows from the vocabulary alone;
+``audit_pieces`` pays that cost to compare whole texts, as is worth doing once for a new model.
 
 Both directions are columns of the rows where they lie, so nothing is shuffled or stored.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripmart.llm.arrays import bounded_slices, list_array, offsets_of, sums_between
-from tripmart.llm.piece_model import NO_DUMMY_PREFIX, PieceModel
+from tripmart.llm.piece_model import NO_REWRITING, PieceModel
 from tripmart.llm.text import or_empty
 from tripmart.llm.workers import built_once, ship_library, text_slices
 
@@ -39,7 +40,7 @@ class CheckedPieceModel(PieceModel):
     def __init__(self, serialized: bytes) -> None:
         super().__init__(serialized)
         self._for_texts = SentencePieceProcessor(model_proto=serialized)
-        self._for_stretches = SentencePieceProcessor(model_proto=serialized + NO_DUMMY_PREFIX)
+        self._for_stretches = SentencePieceProcessor(model_proto=serialized + NO_REWRITING)
 
     def encode_stretches(self, stretches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = super().encode_stretches(stretches)
@@ -58,6 +59,12 @@ class CheckedPieceModel(PieceModel):
         _require_equal(texts, expected, "decodes")
         return texts
 
+    def agrees(self, texts: pa.Array) -> pa.Array:
+        """For each text: whether the library, given it whole, arrives at the same ids."""
+        ids, offsets = self.encode(texts)
+        expected = map(self._for_texts.encode, texts.to_pylist())
+        return pa.array(map(np.array_equal, np.split(ids, offsets[1:-1]), expected), pa.bool_())
+
 
 @dataclass(frozen=True)
 class PieceVocabulary:
@@ -122,6 +129,15 @@ class PieceVocabulary:
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def agrees_on(self, text: Column | str) -> Column:
+        """Whether the library encodes a whole text as ``ids_of`` does."""
+
+        def compare(texts: pa.Array) -> pa.Array:
+            model = self._model(verify=True)
+            return pa.concat_arrays([model.agrees(texts[rows]) for rows in text_slices(texts)])
+
+        return F.arrow_udf(compare, "boolean")(F.make_valid_utf8(or_empty(text)))
+
     def _model(self, verify: bool = False) -> PieceModel:
         return built_once(self.serialized, CheckedPieceModel if verify else PieceModel)
 
@@ -136,6 +152,11 @@ def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, verify: bool = T
     return rows.select("doc_id", "ids", vocabulary.text_of("ids", verify).alias("text"))
 
 
+def audit_pieces(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
+    """Per document: ``doc_id``, and whether the library ``agrees`` on the ids of its whole text."""
+    return docs.select("doc_id", vocabulary.agrees_on("text").alias("agrees"))
+
+
 def _require_equal(own: pa.Array, theirs: list, verb: str) -> None:
     expected = pa.array(theirs, own.type)
     if not own.equals(expected):
