@@ -170,6 +170,54 @@ def test_a_long_span_chains_past_those_within_it(spark):
     assert tuples(chained, "chain") == [(1,), (1,), (1,), (2,), (1,)]
 
 
+def chains_plainly(spans, gap: int) -> list[tuple]:
+    chains = []
+    for key, first, last, n, lowest in sorted(spans, key=lambda span: (str(span[0]), span[1])):
+        if chains and chains[-1][0] == key and first - chains[-1][2] <= gap:
+            _, first, reach, before, least = chains.pop()
+            last, n, lowest = max(last, reach), n + before, min(lowest, least)
+        chains.append((key, first, last, n, lowest))
+    return chains
+
+
+@pytest.mark.parametrize(("gap", "band"), [(0, 10), (3, 50), (12, 5), (3, 10**6)])
+def test_chains_are_the_same_wherever_bands_cut_them(spark, gap, band):
+    draw, spans = random.Random(gap), []
+    for n in range(900):
+        first, length = draw.randrange(-3000, 3000), draw.choice([0] * 20 + [1, 2, 10, 170])
+        spans.append((draw.choice([None, 1, 1, 2]), first, first + length, 1, n))
+    spans += spans[:20]
+    columns = "key int, first_time bigint, last_time bigint, n bigint, lowest bigint"
+    rows, totals = frame_of(spark, columns, spans), {"n": "sum", "lowest": "min"}
+
+    every = intervals.merge_spans(rows, ["key"], gap, totals, band=band)
+    pairs = intervals.merge_spans(rows, ["key"], gap, totals, having="n = 2", band=band)
+
+    expected = chains_plainly(spans, gap)
+    assert Counter(tuples(every)) == Counter(expected)
+    assert Counter(tuples(pairs)) == Counter(chain for chain in expected if chain[3] == 2)
+    assert intervals.merge_spans(rows.limit(0), ["key"], gap, totals).isEmpty()
+
+
+def test_no_task_sorts_the_whole_of_an_endless_chain(spark, monkeypatch):
+    largest, chain_spans = [], intervals.chain_spans
+
+    def measured(spans, key, gap):
+        largest.append(spans.groupBy(*key).count().selectExpr("max(count)").first()[0])
+        return chain_spans(spans, key, gap)
+
+    monkeypatch.setattr(intervals, "chain_spans", measured)
+    minutes = spark.range(-50 * 1440, 50 * 1440).selectExpr("1 AS key", "60 * id AS time")
+    spans = intervals.slot_spans(minutes, ["key"], "time", 60, {"n": "count(*)"})
+
+    chains = intervals.merge_spans(spans, ["key"], 60, {"n": "sum"})
+
+    assert tuples(chains) == [(1, -50 * 86_400, 50 * 86_400 - 60, 100 * 1440)]
+    assert max(largest) <= 1440
+    slots = intervals.slots_of_chains(chains, 60)
+    assert sorted(tuples(slots, "slot")) == sorted(tuples(spans, "slot"))
+
+
 def test_series_are_filled_from_end_to_end(spark):
     points = [(1, 20, 7), (None, 0, 1), (None, 30, None)]
     rows = frame_of(spark, "key int, at bigint, n int", points)

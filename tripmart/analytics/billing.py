@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions import numbers
 from tripmart.functions.sql import aggregate, derive
-from tripmart.operators.intervals import chain_spans, slot_of, slot_spans
+from tripmart.operators.intervals import merge_spans, slot_of, slot_spans, slots_of_chains
 from tripmart.operators.numbering import freeze_order, number_rows
 from tripmart.operators.running import exact_quantiles
 from tripmart.operators.skew import join_lookup, salt_of
@@ -95,26 +95,20 @@ def near_duplicate_trips(raw: DataFrame, max_drift: int = 60) -> DataFrame:
 
     Trips with the same vendor, route, distance and total are linked if their pickups are at most
     ``max_drift`` seconds apart, and a group is all that such links connect. In time order that is
-    a run without a larger gap, so no pairs are formed.
+    a run without a larger gap, so no pairs are formed. Runs are found day by day and then joined
+    at the midnights, so a ride that recurs through all history is not one task's work.
     """
     ride = ["total_amount", "trip_distance", *ROUTE, "vendorid"]
-    trips = derive(valid_trips(raw, "total_amount", "trip_distance"), salt=_SALT)
-    measures = {"trips": "count(*)", "lowest_id": "min(trip_id)"}
-    spans = slot_spans(trips, [*ride, "salt"], "pickup_second", max_drift, measures)
+    trips = valid_trips(raw, "total_amount", "trip_distance")
+    measures = {"group_size": "count(*)", "group_id": "min(trip_id)"}
+    spans = slot_spans(trips, ride, "pickup_second", max_drift, measures)
+    totals = {"group_size": "sum", "group_id": "min"}
+    groups = merge_spans(spans, ride, max_drift, totals, having="group_size > 1")
 
     # Structs compare equal also where their fields are null.
     as_key = f"struct({', '.join(ride)}) AS ride"
-    chain = f"(PARTITION BY {', '.join(ride)}, chain)"
-    groups = chain_spans(spans, ride, max_drift).selectExpr(
-        "slot",
-        "salt",
-        as_key,
-        f"min(lowest_id) OVER {chain} AS group_id",
-        f"sum(trips) OVER {chain} AS group_size",
-    )
-    slot = slot_of("pickup_second", max_drift)
-    return (
-        trips.selectExpr("trip_id", f"{slot} AS slot", "salt", as_key)
-        .join(materialize(groups.where("group_size > 1")), ["slot", "salt", "ride"])
-        .selectExpr("trip_id", "group_id", "group_size", "trip_id <> group_id AS is_surplus")
+    by_slot = materialize(slots_of_chains(groups, max_drift).selectExpr("slot", as_key, *totals))
+    slotted = trips.selectExpr("trip_id", f"{slot_of('pickup_second', max_drift)} AS slot", as_key)
+    return join_lookup(slotted, by_slot, ["slot", "ride"], "inner").selectExpr(
+        "trip_id", "group_id", "group_size", "trip_id <> group_id AS is_surplus"
     )

@@ -17,6 +17,8 @@ from tripmart.operators.running import running_sums
 from tripmart.operators.skew import join_lookup, salt_of
 from tripmart.runtime import materialize
 
+_SLOTS_AT_ONCE = 1024
+
 
 def interval_timeline(rows: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key and ``tick``: its starts or ends as ``events``, and all ``started`` and ``ended``.
@@ -101,9 +103,62 @@ def slot_spans(
 def chain_spans(spans: DataFrame, key: Sequence[str], gap: int) -> DataFrame:
     """Give the same ``chain`` number to a key's spans that are linked by gaps of at most ``gap``.
 
-    Spans run from ``first_time`` to ``last_time`` and may overlap or contain each other.
+    Spans run from ``first_time`` to ``last_time`` and may overlap or contain each other. One task
+    sorts all the spans of a key, so a key with a long history calls for ``merge_spans``.
     """
     order = f"PARTITION BY {', '.join(key)} ORDER BY first_time, last_time"
     reach = f"max(last_time) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     marked = derive(spans, chain=f"IF(first_time - {reach} <= {gap}, 0, 1)")
     return derive(marked, chain=f"sum(chain) OVER ({order})")
+
+
+def merge_spans(
+    spans: DataFrame,
+    key: Sequence[str],
+    gap: int,
+    totals: Mapping[str, str],
+    having: str = "true",
+    band: int = DAY,
+) -> DataFrame:
+    """One row per chain of ``chain_spans``: its key, ``first_time``, ``last_time`` and totals.
+
+    ``totals`` says of each further column whether to take its ``sum``, ``min`` or ``max``. Only the
+    chains that meet the condition ``having`` are returned. Null keys equal each other.
+
+    Spans are cut where bands of time meet, and each band of a key is chained on its own. Only its
+    first and its last chain can go on in another band. So a task sorts either one band of a key or
+    two rows per band, even if a single chain runs through all history.
+    """
+    combined = {"first_time": "min", "last_time": "max", **totals}
+
+    def merged(parts: DataFrame) -> DataFrame:
+        chains = chain_spans(parts, [*key, "_band"], gap).groupBy(*key, "_band", "chain")
+        return aggregate(chains, **{c: f"{how}({c})" for c, how in combined.items()}).drop("chain")
+
+    # The parts of a cut span touch, so they chain again, and only the first carries its totals.
+    cut = derive(
+        _in_bands(spans, band),
+        first_time="greatest(first_time, _band)",
+        last_time=f"least(last_time, _band + {band})",
+        **{column: f"IF(first_time >= _band, {column}, NULL)" for column in totals},
+    )
+    may_go_on = f"first_time - {gap} <= _band OR last_time + {gap} >= _band + {band}"
+    pieces = merged(cut).where(f"{may_go_on} OR ({having})")
+    return merged(derive(pieces, _band=f"IF({may_go_on}, NULL, _band)")).drop("_band").where(having)
+
+
+def slots_of_chains(chains: DataFrame, gap: int) -> DataFrame:
+    """Each chain of ``slot_spans`` once per ``slot``, by which rows find theirs with an equality.
+
+    A chain has a row in every slot from its first to its last, and shares none with another chain.
+    """
+    band = _SLOTS_AT_ONCE * (gap + 1)
+    first = f"greatest({slot_of('first_time', gap)}, _band)"
+    slots = f"explode(sequence({first}, least(last_time, _band + {band - 1}), {gap + 1}))"
+    return derive(_in_bands(chains, band), slot=slots).drop("_band")
+
+
+def _in_bands(spans: DataFrame, band: int) -> DataFrame:
+    """Each span once for every band that it touches, with that band's start."""
+    first, last = floor_to("first_time", band), floor_to("last_time", band)
+    return derive(spans, _band=f"explode(sequence({first}, {last}, {band}))")

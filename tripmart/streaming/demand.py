@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions import clock, numbers
 from tripmart.functions.sql import aggregate, derive
-from tripmart.operators.intervals import chain_spans, slot_spans
+from tripmart.operators.intervals import merge_spans, slot_spans
 from tripmart.runtime import materialize
 from tripmart.sources.store import Draft, Partitioning, Table, TableStore
 from tripmart.streaming.feeds import start_into
@@ -102,7 +102,7 @@ def stream_pickup_bursts(
 
     A late trip can join two old bursts, so a batch is chained together with the stored bursts of
     the days within ``max_gap`` of its pickups. Only spans are sorted, at most one per ``max_gap``
-    and zone.
+    and zone, and each day on its own, so a batch may as well hold years.
     """
     zone = ["pulocationid"]
 
@@ -121,13 +121,13 @@ def stream_pickup_bursts(
                 "trips",
             )
             spans = spans.unionByName(stored)
-        bursts = aggregate(
-            chain_spans(spans, zone, max_gap).groupBy(*zone, "chain"),
-            first_pickup=clock.from_seconds("min(first_time)"),
-            last_pickup=clock.from_seconds("max(last_time)"),
-            trips="sum(trips)",
+        bursts = merge_spans(spans, zone, max_gap, {"trips": "sum"}).selectExpr(
+            *zone,
+            f"{clock.from_seconds('first_time')} AS first_pickup",
+            f"{clock.from_seconds('last_time')} AS last_pickup",
+            "trips",
         )
-        written = draft.replace_partitions(PICKUP_BURSTS, reached, bursts.drop("chain"))
+        written = draft.replace_partitions(PICKUP_BURSTS, reached, bursts)
         by_day = derive(written, last_day=PICKUP_BURSTS.partitioning.expression).groupBy("last_day")
         renewed = aggregate(by_day, first_day=clock.date_key("min(first_pickup)")).collect()
         untouched = [(end, start) for end, start in starts.items() if end not in reached]
