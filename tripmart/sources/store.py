@@ -18,7 +18,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +45,12 @@ class Partitioning:
     """A partition column, and the SQL giving its value: an integer with few distinct values.
 
     In a sorted table, the rows of a partition that have the same ``stretch`` share their files.
+    Each write may choose its own stretches, and the table stays the same table.
     """
 
     column: str
     expression: str
-    stretch: str = "0"
+    stretch: str = field(default="0", compare=False)
 
     def values_in(self, rows: DataFrame) -> set[int]:
         return {row[0] for row in rows.selectExpr(self.expression).distinct().collect()}

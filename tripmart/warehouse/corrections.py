@@ -19,6 +19,7 @@ from tripmart.schemas import TRIP_FIELDS
 from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import write_dimensions
+from tripmart.warehouse.layout import trip_files
 from tripmart.warehouse.quality import LoadRefused, validate
 from tripmart.warehouse.staging import picked_up_on, stage_pickups, stage_trips
 
@@ -122,7 +123,7 @@ def correct_warehouse(store: TableStore, corrections: DataFrame, zones: DataFram
         located = ["trip_id", *(role.key for role in model.DAILY_ROLES)]
         outdated = materialize(_corrected_by(winners, draft.read(model.FACT_TRIP).select(*located)))
         tables = write_dimensions(draft, restated)
-        current = draft.upsert(model.FACT_TRIP, facts.fact_trip(restated, tables), outdated)
+        current = draft.upsert(trip_files(draft), facts.fact_trip(restated, tables), outdated)
         touched = materialize(facts.cells_of(outdated.union(current.select(*located))))
         days = model.BY_CELL_DAY.values_in(touched)
         tables[model.FACT_TRIP] = draft.read(model.FACT_TRIP, days)

@@ -12,6 +12,7 @@ from tripmart.runtime import temporary_results
 from tripmart.sources.store import Snapshot, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import Scope, dim_location, write_dimensions
+from tripmart.warehouse.layout import plan_trip_files
 from tripmart.warehouse.quality import LoadRefused, LoadReport, validate
 from tripmart.warehouse.staging import stage_trips
 
@@ -56,7 +57,8 @@ def load_month(
     staged = stage_trips(records, zones)
     with temporary_results(store.spark), store.update() as draft:
         tables = write_dimensions(draft, staged)
-        added = draft.append(model.FACT_TRIP, facts.fact_trip(staged, tables))
+        laid_out = plan_trip_files(draft, staged, tables)
+        added = draft.append(laid_out, facts.fact_trip(staged, tables))
         touched = draft.append(
             CELL_LOADS, derive(facts.cells_of(added), file_month=literal(file_month))
         )

@@ -16,6 +16,7 @@ from tripmart.sources.folder import fingerprint
 from tripmart.sources.store import Draft, Table, TableStore
 from tripmart.warehouse import facts, model
 from tripmart.warehouse.dimensions import write_dimensions
+from tripmart.warehouse.layout import plan_trip_files
 from tripmart.warehouse.prepare import deliver_trips
 from tripmart.warehouse.quality import LoadReport, validate
 from tripmart.warehouse.staging import stage_processed_trips
@@ -34,8 +35,9 @@ def load_warehouse(
 ) -> LoadReport:
     """Build, check and publish the eight dimensions and both facts of staged trips.
 
-    The trips are read twice, for the dimensions and for the fact. Keeping them as the staging
-    table first pays where they are parsed from text, and allows the check of their columns.
+    The trips are read twice, for the dimensions and for the fact, and their days and locations are
+    counted to plan its files. Keeping them as the staging table first pays where they are parsed
+    from text, and allows the check of their columns.
     ``source_ids`` records whether ``trip_id`` is the id that vendors' corrections refer to.
     """
     with temporary_results(store.spark), store.update(start_empty=True) as draft:
@@ -45,7 +47,8 @@ def load_warehouse(
         tables |= write_dimensions(draft, staged)
 
         def add_facts() -> LoadReport:
-            trips = draft.write(model.FACT_TRIP, facts.fact_trip(staged, tables))
+            laid_out = plan_trip_files(draft, staged, tables)
+            trips = draft.write(laid_out, facts.fact_trip(staged, tables))
             return _together(
                 draft,
                 lambda: validate(tables | {model.FACT_TRIP: trips}, only=[model.FACT_TRIP]),
@@ -125,11 +128,12 @@ def _load_mart(
 ) -> LoadReport:
     with temporary_results(store.spark), store.update(start_empty=True) as draft:
         tables = write_dimensions(draft, staged, dimensions)
-        report = _together(
-            draft,
-            lambda: validate(tables),
-            lambda: _add(draft, tables, fact, build(staged, tables)),
-        )
+
+        def add_fact() -> LoadReport:
+            laid_out = plan_trip_files(draft, staged, tables) if fact == model.FACT_TRIP else fact
+            return _add(draft, tables, laid_out, build(staged, tables))
+
+        report = _together(draft, lambda: validate(tables), add_fact)
         draft.properties["load"] = asdict(report)
     return report
 
