@@ -142,7 +142,7 @@ class Snapshot:
             schema.add(table.partitioning.column, IntegerType())
             reader = reader.option("basePath", base)
         if not parts:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls)
         return reader.schema(schema).parquet(*(f"{base}/{part}" for part in parts)).drop("write")
 
