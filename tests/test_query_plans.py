@@ -10,7 +10,7 @@ import pytest
 from tripmart.period import Period
 from tripmart.plans import named_queries
 from tripmart.reporting.suite import ReportSettings, run_chosen_reports
-from tripmart.runtime import session_setting
+from tripmart.runtime import materialize, session_setting
 from tripmart.sources.deliveries import read_line_table
 from tripmart.warehouse import dimensions, facts, load, model, staging
 from tripmart.warehouse.star import Warehouse
@@ -145,3 +145,33 @@ def test_the_widest_steps_generate_code_that_the_jvm_compiles(spark, awkward, st
 
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
     assert not re.search(r"\bExchange", plan_of(from_raw))
+
+
+def working_memory(step) -> int:
+    """The bytes that the sorts and hash tables of an executed plan took."""
+    own, children = step.metrics().get("peakMemory"), step.children()
+    below = sum(working_memory(children.apply(n)) for n in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+@pytest.mark.parametrize(
+    ("is_stored", "file_month"),
+    [(False, "2025-07"), (True, "2025-07"), (True, None)],
+    ids=["first month", "later month", "no month"],
+)
+def test_more_trips_between_the_same_locations_take_no_more_memory(
+    spark, awkward, store, is_stored, file_month
+):
+    staged = materialize(awkward.staged(measures=()))
+    if is_stored:
+        store.save(model.DIM_LOCATION, dimensions.dim_location(staged, file_month="2025-06"))
+    scope = dimensions.Scope(store.snapshot().get(model.DIM_LOCATION))
+
+    def memory_for(copies: int) -> int:
+        trips = staged.selectExpr("*", f"explode(sequence(1, {copies}))")
+        with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            members = dimensions.dim_location(trips, scope, file_month)
+            assert members.collect()
+        return working_memory(members._jdf.queryExecution().executedPlan())
+
+    assert 0 < memory_for(1000) <= memory_for(1)

@@ -122,14 +122,21 @@ def dim_location(
     ends = trips.selectExpr(
         *scope.by,
         f"stack(2, {both_ends}) AS ({', '.join(ZONE_LABELS)})",
-        "has_airport_fee AS is_airport",
-        "is_cbd_trip AS is_cbd",
+        "has_airport_fee",
+        "is_cbd_trip",
+    )
+    # Spark sorts all rows to take a group's least or greatest text, so trips are reduced to their
+    # locations before they meet a month, be it their own or a stored one.
+    seen = aggregate(
+        ends.groupBy(*scope.by, *ZONE_LABELS),
+        is_airport="bool_or(has_airport_fee)",
+        is_cbd="bool_or(is_cbd_trip)",
     )
     if file_month is not None:
         month = literal(file_month)
-        ends = derive(ends, first_file_month=month, last_file_month=month)
+        seen = derive(seen, first_file_month=month, last_file_month=month)
     members = derive(
-        _keyed(model.DIM_LOCATION, ends, scope),
+        _keyed(model.DIM_LOCATION, seen, scope),
         is_airport=f"is_airport OR {labels.is_airport_zone('zone_name', 'service_zone')}",
     )
     leading = [*scope.by, "location_key"]
